@@ -95,8 +95,11 @@ def load_config(path: str) -> Config:
 
     ``${NAME}`` in a value is replaced from the environment, which keeps passwords out of the file.
     """
-    with open(path, encoding="utf-8") as file:
-        document = _expand_variables(yaml.safe_load(file) or {})
+    try:
+        with open(path, encoding="utf-8") as file:
+            document = _expand_variables(yaml.safe_load(file) or {})
+    except (OSError, yaml.YAMLError) as error:
+        raise ConfigurationError(f"cannot read the configuration: {error}") from error
     sources = document.get("data_sources") or {}
     return Config(
         sources=tuple(_section(Source, {"name": name, **values}) for name, values in sources.items()),

@@ -6,6 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from churnwell.functions.parsing import parse_as
+from churnwell.schemas import STRING
 
 # Nulls are written out, and times keep their microseconds.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -64,6 +68,13 @@ def as_object(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def as_type(value: Column, data_type: DataType) -> Column:
+    """The value in a declared type, else null. Text has to be a JSON string; other scalars may be quoted or not."""
+    if isinstance(data_type, ArrayType):
+        return F.transform(as_array(value), lambda element: as_type(element, data_type.elementType))
+    return as_string(value) if data_type == STRING else parse_as(value.try_cast("string"), data_type)
+
+
 def row_as_json(columns: Iterable[str]) -> Column:
     """The named columns as one JSON object with sorted keys."""
     quoted = ["`" + name.replace("`", "``") + "`" for name in sorted(columns)]

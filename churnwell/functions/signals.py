@@ -26,10 +26,14 @@ def reaches(value: Column, threshold: float) -> Column:
     return F.coalesce(value >= threshold, F.lit(False))
 
 
+def floored_share(count: Column, total: Column) -> Column:
+    """A bin's share of its sample, floored. The shares are not normalised again."""
+    return F.greatest(per_unit(count, total), F.lit(SHARE_FLOOR))
+
+
 def bin_shares(counts: Column) -> Column:
-    """Each bin's share of a histogram, floored and not normalised again."""
-    total = array_sum(counts)
-    return F.transform(counts, lambda count: F.greatest(per_unit(count, total), F.lit(SHARE_FLOOR)))
+    """The share of each bin of a histogram."""
+    return F.transform(counts, lambda count: floored_share(count, array_sum(counts)))
 
 
 def stability_term(baseline_share: Column, current_share: Column) -> Column:

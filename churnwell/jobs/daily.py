@@ -30,6 +30,7 @@ from churnwell.sources.feature_store import FeatureStore
 from churnwell.sources.landing import LandingZone, table_deliveries
 from churnwell.sources.tables import publish, read_reports
 
+STAGES = ("ingest", "validate", "features", "train", "deploy", "monitor", "retrain")
 STAGE = struct(stage_no=INT, stage=STRING, records=LONG, detail=STRING)
 
 # Tuning forests and boosted trees is left to the training job; the daily refit uses the cheapest candidate.
@@ -63,12 +64,11 @@ class DailyRun:
         again resumes at the stage that did not end.
         """
         ledger = BatchLog(self.spark, self._today("stages"), STAGE)
-        stages = (self.ingest, self.validate, self.features, self.train, self.deploy, self.monitor, self.retrain)
-        for stage_no, stage in enumerate(stages, 1):
-            if not ledger.has(stage.__name__):
-                records, detail = stage()
-                note = {"stage_no": stage_no, "stage": stage.__name__, "records": records, "detail": detail}
-                ledger.append(local_frame(self.spark, [note], STAGE), stage.__name__)
+        for stage_no, stage in enumerate(STAGES, 1):
+            if not ledger.has(stage):
+                records, detail = getattr(self, stage)()
+                note = {"stage_no": stage_no, "stage": stage, "records": records, "detail": detail}
+                ledger.append(local_frame(self.spark, [note], STAGE), stage)
         return ledger.read().orderBy("stage_no")
 
     def ingest(self) -> tuple[int, str]:

@@ -6,16 +6,21 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwell.config import Source
 from churnwell.errors import ConfigurationError
+from churnwell.functions.documents import member_text
+from churnwell.functions.parsing import parse_as
 from churnwell.functions.times import utc_now
 from churnwell.operators.groups import stack
+from churnwell.operators.quality import key_profile
+from churnwell.schemas import STRING
 from churnwell.session import collect_bounded
 from churnwell.sources import csv_files
 from churnwell.sources.database import read_database
-from churnwell.sources.landing import LandingZone, csv_deliveries, jsonl_deliveries, table_deliveries
-from churnwell.sources.raw_zone import read_staged_lines
+from churnwell.sources.landing import LandingZone, accepted_files, csv_deliveries, jsonl_deliveries, table_deliveries
+from churnwell.sources.raw_zone import documents, read_staged_lines
 
 MAX_SOURCES = 1_000
 
@@ -56,6 +61,22 @@ def extract(spark: SparkSession, source: Source) -> DataFrame:
     if source.source_type == "object_store_csv" and "://" not in source.uri:
         raise ConfigurationError(f"source {source.name!r} needs a location with a scheme, such as s3a://")
     encoding = source.options.get("encoding", "utf-8")
-    if source.options.get("splittable"):
-        return table_deliveries(csv_files.read_uniform_csv(spark, source.uri, encoding), source.name)
-    return csv_deliveries(csv_files.read_objects(spark, source.uri, encoding, source.name))
+    objects = csv_files.read_objects(spark, source.uri, encoding, source.name)
+    if not source.options.get("splittable"):
+        return csv_deliveries(objects)
+    records = table_deliveries(csv_files.read_uniform_csv(spark, source.uri, encoding), source.name)
+    return stack([records, accepted_files(objects, source.name)])
+
+
+def check_keys(spark: SparkSession, sources: Sequence[Source], raw_root: str, loaded_at: datetime) -> DataFrame:
+    """How the declared ``primary_key`` of each source that has one holds up in the snapshot of ``loaded_at``."""
+    profiles = []
+    for source in sources:
+        if source.primary_key:
+            lines = read_staged_lines(spark, LandingZone(spark, raw_root).folder(source.name, loaded_at))
+            key = parse_as(member_text(F.col("document"), source.primary_key), STRING).alias(source.primary_key)
+            profile = key_profile(documents(lines).select(key, "line_text"), source.primary_key)
+            profiles.append(profile.select(F.lit(source.name).alias("source_name"), "*"))
+    if not profiles:
+        raise ConfigurationError("no source declares a primary_key")
+    return stack(profiles)

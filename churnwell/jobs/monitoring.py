@@ -11,9 +11,9 @@ from churnwell.config import DEFAULT_MONITORING, MonitoringSettings
 from churnwell.functions.times import at
 from churnwell.operators.health import HEALTH_REPORT, health_report, snapshot_reports
 from churnwell.operators.snapshots import SnapshotSeries
-from churnwell.schemas import SNAPSHOT, STRING, TIMESTAMP, VARIANT, struct
+from churnwell.schemas import NUMERIC_INPUTS, SCORE, SNAPSHOT, STRING, TIMESTAMP, VARIANT, struct
 from churnwell.sources.batches import BatchLog
-from churnwell.sources.tables import read_reports, write_reports
+from churnwell.sources.tables import read_parquet, read_reports, write_reports
 
 REPORT_HISTORY = struct(report_id=STRING, feature_created_at=TIMESTAMP, report=VARIANT, created_at=TIMESTAMP)
 
@@ -23,12 +23,13 @@ def run_monitoring(
     reference_path: str,
     current_path: str,
     output: str,
-    reference_accuracy: float,
-    current_accuracy: float,
+    reference_accuracy: float | None,
+    current_accuracy: float | None,
     settings: MonitoringSettings = DEFAULT_MONITORING,
 ) -> DataFrame:
     """``write_health_report`` for two scored snapshots in Parquet."""
-    reference, current = spark.read.parquet(reference_path), spark.read.parquet(current_path)
+    paths = reference_path, current_path
+    reference, current = (read_parquet(spark, path, [*NUMERIC_INPUTS, SCORE]) for path in paths)
     return write_health_report(reference, current, output, reference_accuracy, current_accuracy, settings)
 
 

@@ -53,7 +53,7 @@ class RawAudit:
 
     def rejected_files(self) -> DataFrame:
         """The files that the latest load rejected."""
-        return self._files.read(self._files.batches()[-1:]).where(F.col("malformed_lines") > 0)
+        return raw_zone.malformed_files(self._files.read(self._files.batches()[-1:]))
 
     def _copy(self, lines: DataFrame, load: str, loaded_at: datetime) -> None:
         documents = raw_zone.sound_documents(lines, self._files.read([load]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -26,7 +27,7 @@ RUN = struct(
     run_id=STRING,
     model_name=STRING,
     model_version=STRING,
-    artifact_uri=STRING,
+    artifact=STRING,
     params=STRING,
     metrics=METRICS,
     data_version=STRING,
@@ -40,8 +41,8 @@ def data_version(examples: DataFrame) -> str:
 
 
 def save_and_reload(model: FittedModel, path: str) -> FittedModel:
-    """Save a model with its preprocessing, and return the saved copy, so that what is used is what is kept."""
-    model.stages.write().overwrite().save(path)
+    """Save a model with its preprocessing at a new location, and return the saved copy."""
+    model.stages.save(path)
     return replace(model, stages=PipelineModel.load(path))
 
 
@@ -81,8 +82,9 @@ class ModelRegistry:
             if register:
                 newest = self._registered(model.name).agg(F.max(F.col("model_version").cast("int"))).first()[0]
                 version = max(newest or 0, after_version) + 1
-                run |= {"model_version": str(version), "artifact_uri": f"{self.root}/models/{model.name}/{version}"}
-                model.stages.write().overwrite().save(run["artifact_uri"])
+                artifact = f"models/{model.name}/{version}-{uuid.uuid4().hex[:8]}"
+                model.stages.save(f"{self.root}/{artifact}")
+                run |= {"model_version": str(version), "artifact": artifact}
             self.runs.append(local_frame(self.spark, [run], RUN), run_id)
         return self.runs.read([run_id]).first()
 
@@ -98,7 +100,8 @@ class ModelRegistry:
         run = runs.orderBy(F.desc("recorded_at")).first()
         if run is None:
             raise ModelError(f"no model {name or 'of any name'}, version {version or 'any'}, in {self.root}")
-        return FittedModel(run["model_name"], run["model_version"], PipelineModel.load(run["artifact_uri"]))
+        stages = PipelineModel.load(f"{self.root}/{run['artifact']}")
+        return FittedModel(run["model_name"], run["model_version"], stages)
 
     def _registered(self, name: str | None) -> DataFrame:
         runs = self.runs.read().where(F.col("model_version").isNotNull())

@@ -6,7 +6,8 @@ of any size costs one scan, which shuffles one row of counters per feature and t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,19 @@ from pyspark.sql import functions as F
 
 from churnwell.config import DEFAULT_MONITORING
 from churnwell.functions.numbers import array_sum, to_decimals
-from churnwell.functions.signals import bin_shares, reaches, stability_index, stability_term
-from churnwell.operators.groups import join_groups, stack
+from churnwell.functions.signals import bin_shares, floored_share, reaches, stability_index, stability_term
+from churnwell.operators.groups import join_groups, melt, stack
 from churnwell.operators.input_statistics import numeric_values
 from churnwell.operators.quantiles import approximate_quantiles, exact_quantiles
 from churnwell.operators.skew import broadcast_if_small
-from churnwell.schemas import NUMERIC_INPUTS
-from churnwell.session import materialize
+from churnwell.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from churnwell.session import collect_bounded, materialize
 
 # What is added to the maximum when equal-width bins stand in for quantiles, so that a constant has a range.
 RANGE_PADDING = 1e-6
 
+_EDGES_BY_FEATURE = "_edges_by_feature"
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -70,17 +73,19 @@ class Binning:
             F.when(F.col("equal_width"), even).otherwise(distinct).alias("edges"),
         )
 
-    def histograms(self, frame: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def histograms(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group and feature, the number of finite ``values`` and their ``counts`` per bin.
 
-        A bin includes its lower edge and the last one both. Values outside the edges are in no bin.
-        ``frame`` may be a stream.
+        Each row brings its edges along, by feature. A bin includes its lower edge and the last one both;
+        values outside the edges are in no bin.
         """
         value = F.col("value")
         edges_passed = sum(F.when(value >= F.get("edges", place), 1).otherwise(0) for place in range(1, self.bins))
         in_range = value.between(F.get("edges", 0), F.try_element_at("edges", F.lit(-1)))
-        binned = join_groups(self.values(frame, by), edges.select(*self.keys, "edges"), self.keys).withColumn(
-            "_bin", F.when(in_range, F.least(edges_passed, F.size("edges") - 2))
+        binned = (
+            self.values(frame, [*by, _EDGES_BY_FEATURE])
+            .withColumn("edges", F.try_element_at(_EDGES_BY_FEATURE, "feature"))
+            .withColumn("_bin", F.when(in_range, F.least(edges_passed, F.size("edges") - 2)))
         )
         counts = F.array(*(F.count_if(F.col("_bin") == place) for place in range(self.bins)))
         return binned.groupBy(*by, *self.keys).agg(F.count("value").alias("values"), counts.alias("counts"))
@@ -94,20 +99,21 @@ class Baseline:
     """The bins and the histograms of the data that later samples are compared with."""
 
     binning: Binning
-    edges: DataFrame
     profile: DataFrame
+    with_edges: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def fit(cls, frame: DataFrame, binning: Binning = DEFAULT_BINNING) -> Baseline:
         """Fit bins on ``frame``. ``profile`` can be stored and later given to ``from_profile``."""
-        edges = _for_joining(materialize(binning.edges(frame)), binning)
-        histograms = _as_sample(binning.histograms(frame, edges), "baseline")
-        return cls(binning, edges, join_groups(histograms, edges, binning.keys))
+        edges = materialize(binning.edges(frame))
+        with_edges = _edge_lookup(edges, binning)
+        histograms = _as_sample(binning.histograms(with_edges(frame)), "baseline")
+        return cls(binning, join_groups(histograms, edges, binning.keys), with_edges)
 
     @classmethod
     def from_profile(cls, profile: DataFrame, binning: Binning = DEFAULT_BINNING) -> Baseline:
         """A baseline from its stored profile; the rows that it was fitted on are not needed."""
-        return cls(binning, _for_joining(profile, binning), profile)
+        return cls(binning, profile, _edge_lookup(profile, binning))
 
     def bins(self) -> DataFrame:
         """One row per feature and bin, with its edges and the baseline's count."""
@@ -123,7 +129,7 @@ class Baseline:
 
     def histograms(self, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The histograms of each ``by`` group of ``current``, a table or a stream, over these bins."""
-        return _as_sample(self.binning.histograms(current, self.edges, by), "current")
+        return _as_sample(self.binning.histograms(self.with_edges(current), by), "current")
 
     def judge(
         self, histograms: DataFrame, threshold: float = DEFAULT_MONITORING.psi_threshold, how: str = "left"
@@ -177,9 +183,46 @@ def bin_comparison(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return shares.withColumn("psi_term", stability_term(F.col("baseline_share"), F.col("current_share")))
 
 
-def _for_joining(edges: DataFrame, binning: Binning) -> DataFrame:
-    """Without segments there is one short row per feature; with them the size has to be measured."""
-    return broadcast_if_small(edges) if binning.segments else F.broadcast(edges)
+def category_drift(
+    baseline: DataFrame,
+    current: DataFrame,
+    features: Sequence[str] = CATEGORICAL_INPUTS,
+    threshold: float = DEFAULT_MONITORING.psi_threshold,
+) -> DataFrame:
+    """The stability index of categorical features, with each category as a bin.
+
+    ``unseen_values`` counts the current values that the baseline lacks, which a model encodes as all zeros.
+    """
+    sides = {"baseline": baseline, "current": current}
+    samples = stack([rows.select(F.lit(side).alias("_side"), *features) for side, rows in sides.items()])
+    counts = materialize(
+        melt(samples, ["_side"], {name: F.col(name) for name in features})
+        .dropna(subset="value")
+        .groupBy("feature", "value")
+        .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
+    )
+    totals = counts.groupBy("feature").agg(*(F.sum(side).alias(f"{side}_values") for side in sides))
+    shares = [floored_share(F.col(side), F.col(f"{side}_values")) for side in sides]
+    drift = (
+        counts.join(F.broadcast(totals), "feature")
+        .groupBy(*totals.columns)
+        .agg(
+            F.sum(F.when(F.col("baseline") == 0, F.col("current")).otherwise(0)).alias("unseen_values"),
+            F.sum(F.when(F.col("baseline_values") > 0, stability_term(*shares))).alias("psi"),
+        )
+    )
+    return drift.withColumn("drifted", reaches(F.col("psi"), threshold))
+
+
+def _edge_lookup(edges: DataFrame, binning: Binning) -> Callable[[DataFrame], DataFrame]:
+    """What gives rows their edges: a literal of a few numbers per feature or, with segments, a join."""
+    if not binning.segments:
+        found = dict(collect_bounded(edges.select("feature", "edges"), len(binning.features), "features"))
+        literal = F.from_json(F.lit(json.dumps(found)), "map<string,array<double>>")
+        return lambda rows: rows.withColumn(_EDGES_BY_FEATURE, literal)
+    by_feature = F.map_from_entries(F.collect_list(F.struct("feature", "edges"))).alias(_EDGES_BY_FEATURE)
+    per_segment = broadcast_if_small(materialize(edges.groupBy(*binning.segments).agg(by_feature)))
+    return lambda rows: join_groups(rows, per_segment, binning.segments)
 
 
 def _as_sample(histograms: DataFrame, side: str) -> DataFrame:

@@ -17,7 +17,7 @@ from churnwell.operators.groups import join_groups
 from churnwell.operators.ordering import SLICE, slice_by_range, with_running
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import LABEL, SCORE
-from churnwell.session import materialize
+from churnwell.session import materialize, shuffle_partitions
 
 CONFUSION_CELLS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 
@@ -131,6 +131,20 @@ def threshold_sweep(
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per group and band of scores, the mean score beside the share that really churned.
+
+    Class-balanced models overstate the risk, which ROC AUC cannot show and a budget has to allow for.
+    """
+    score, churned = F.col(SCORE), F.col(LABEL)
+    return scored.groupBy(*by, F.least(F.floor(score * bins) + 1, F.lit(bins)).cast("int").alias("bin_no")).agg(
+        F.count("*").alias("labelled_rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(churned).alias("churn_rate"),
+        F.avg((score - churned) * (score - churned)).alias("brier_score"),
+    )
+
+
 def _class_counts() -> list[Column]:
     return [F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")]
 
@@ -141,8 +155,7 @@ def _pairs() -> Column:
 
 def _area_under_curve(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
     """Merge the counts per score within even slices of the score range, then merge the slices."""
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scores = slice_by_range(counts, [SCORE], by).repartitionById(partitions, SLICE)
+    scores = slice_by_range(counts, [SCORE], by).repartitionById(shuffle_partitions(counts.sparkSession), SLICE)
     slices = _merge_blocks(scores.withColumn("_wins", _pairs() / 2), [SLICE, *by], SCORE, also_sum)
     return _with_auc(_merge_blocks(slices, by, SLICE, also_sum))
 

@@ -1,4 +1,4 @@
-"""Per-customer churn features from CRM accounts, billing contracts and product events.
+"""Per-customer churn features from CRM accounts, subscriptions and product events.
 
 Events and subscriptions are reduced to one row per customer before any join, with partial aggregation, so a
 customer who owns a third of the events costs the shuffle no more than any other.

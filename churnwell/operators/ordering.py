@@ -17,6 +17,7 @@ from churnwell.session import materialize
 
 SLICE = "_slice"
 _OPENING = "_opening"
+_ONE_GROUP = "_one_group"
 
 Ordering = Sequence[Column | str]
 
@@ -37,7 +38,9 @@ def with_running(
 
     ``aggregates`` gives each column a function that can merge its own results: ``F.sum``, ``F.min`` or ``F.max``.
     """
-    sliced = materialize(slice_by_range(frame, order, by))
+    # Without a group column, Spark would warn that the window over the slices' summaries gathers "all data".
+    sliced = materialize(slice_by_range(frame, order, by).withColumn(_ONE_GROUP, F.lit(True)))
+    by = by or [_ONE_GROUP]
     summaries = sliced.groupBy(SLICE, *by).agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
     slices = Window.partitionBy(*by).orderBy(SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)

@@ -31,9 +31,9 @@ class Check:
         """Whether a row of ``frame`` breaks the rule; null counts as no."""
         raise NotImplementedError
 
-    def outcome(self, frame: DataFrame) -> Column:
-        """Aggregate the number of violations and the values behind them."""
-        return _outcome(F.count_if(self.broken(frame)))
+    def offenders(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame | None:
+        """For a rule about values rather than rows, each offending value with its number of ``violations``."""
+        return None
 
 
 @dataclass(frozen=True)
@@ -53,20 +53,16 @@ class UniqueKey(Check):
     name: ClassVar[str] = "unique_key"
 
     @property
-    def occurrences(self) -> str:
-        """The name of the column that says how often a key occurs."""
-        return f"_occurrences_{self.column}"
-
-    def repeats(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The keys that occur more than once."""
-        counted = frame.groupBy(*by, self.column).agg(F.count("*").alias(self.occurrences))
-        return counted.where(self.broken(counted))
+    def marker(self) -> str:
+        """The column in which ``flag_rows`` notes a key's surplus rows."""
+        return f"_surplus_{self.column}"
 
     def broken(self, frame: DataFrame) -> Column:
-        return F.col(self.occurrences) > 1
+        return F.col(self.marker) > 0
 
-    def outcome(self, frame: DataFrame) -> Column:
-        return _outcome(_total(F.col(self.occurrences) - 1))
+    def offenders(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        surplus = frame.groupBy(*by, self.column).agg((F.count("*") - 1).alias("violations"))
+        return surplus.where(F.col("violations") > 0)
 
 
 @dataclass(frozen=True)
@@ -83,9 +79,8 @@ class AcceptedValues(Check):
         """The row's value as text if it is not accepted, else null."""
         return F.when(self.broken(frame), F.col(self.column).cast("string"))
 
-    def outcome(self, frame: DataFrame) -> Column:
-        unexpected = F.sort_array(F.collect_set(self.unexpected(frame)))
-        return _outcome(F.size(unexpected), unexpected)
+    def offenders(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return frame.where(self.broken(frame)).select(*by, self.column).distinct().withColumn("violations", F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -126,18 +121,24 @@ CUSTOMER_CHECKS = (
 )
 
 
-def run_checks(frame: DataFrame, checks: Sequence[Check] = CUSTOMER_CHECKS, by: Sequence[str] = ()) -> DataFrame:
+def run_checks(
+    frame: DataFrame, checks: Sequence[Check] = CUSTOMER_CHECKS, by: Sequence[str] = (), list_values: bool = True
+) -> DataFrame:
     """One row per group and check, with ``gate_passed`` telling whether the group passed all of them.
 
-    All checks share one aggregation, apart from one more for each key that has to be unique.
+    The checks on rows share one aggregation. ``list_values`` puts a check's distinct unexpected values in its
+    row; for a column that may hold millions of them, turn it off and get them from ``unexpected_values``.
     """
     slots = {f"_check_{place}": check for place, check in enumerate(checks)}
-    shared = [check.outcome(frame).alias(slot) for slot, check in slots.items() if not isinstance(check, UniqueKey)]
-    parts = [frame.groupBy(*by).agg(F.count("*").alias("_rows"), *shared)] + [
-        check.repeats(frame, by).groupBy(*by).agg(check.outcome(frame).alias(slot))
-        for slot, check in slots.items()
-        if isinstance(check, UniqueKey)
-    ]
+    on_rows, on_values = [F.count("*").alias("_rows")], []
+    for slot, check in slots.items():
+        if (offenders := check.offenders(frame, by)) is None:
+            on_rows.append(_outcome(F.count_if(check.broken(frame))).alias(slot))
+        else:
+            listed = list_values and isinstance(check, AcceptedValues)
+            values = F.sort_array(F.collect_list(check.column)) if listed else None
+            on_values.append(offenders.groupBy(*by).agg(_outcome(_total(F.col("violations")), values).alias(slot)))
+    parts = [frame.groupBy(*by).agg(*on_rows), *on_values]
     results = F.array(
         *(
             F.struct(
@@ -174,7 +175,8 @@ def flag_rows(frame: DataFrame, checks: Sequence[Check] = CUSTOMER_CHECKS) -> Da
     counted = frame
     for check in checks:
         if isinstance(check, UniqueKey):
-            counted = lookup(counted, check.column, check.repeats(frame))
+            repeats = check.offenders(frame).withColumnRenamed("violations", check.marker)
+            counted = lookup(counted, check.column, repeats)
     names = F.array(*(F.when(check.broken(counted), check.name) for check in checks))
     flagged = counted.select(*frame.columns, F.array_distinct(F.array_compact(names)).alias("failed_checks"))
     return flagged.withColumn("quarantined", F.size("failed_checks") > 0)

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwell.session import shuffle_partitions
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
-SAMPLE_FRACTION = 0.005
+SAMPLED_ROWS_OF_A_HOT_KEY = 50
 SALTS = 1_024
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -38,19 +40,17 @@ NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(key: str, *frames: DataFrame, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """Estimate the most frequent keys of ``frames`` from a sample of their key column.
+    """Estimate, from a sample of the key column, which keys would fill half a shuffle partition or more.
 
-    Any other key has fewer than about ``min_rows`` rows, or less than ``1 / MAX_HOT_KEYS`` of all rows.
+    A key with fewer than ``min_rows`` rows is never worth a plan of its own.
     """
-    fraction = min(1.0, SAMPLE_FRACTION * HOT_KEY_ROWS / min_rows)
+    fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / min_rows)
     keys = reduce(DataFrame.union, (frame.select(key) for frame in frames)).sample(fraction, seed=0)
-    frequent = (
-        keys.groupBy(F.xxhash64(key).alias("hash"))
-        .count()
-        .where(F.col("count") >= min_rows * fraction)
-        .orderBy(F.desc("count"))
-    )
-    return HotKeys(tuple(row["hash"] for row in frequent.take(MAX_HOT_KEYS)))
+    counts = keys.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    frequent = dict(counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
+    total = frequent.pop(None, 0)
+    least = max(min_rows * fraction, total / shuffle_partitions(keys.sparkSession) / 2)
+    return HotKeys(tuple(key_hash for key_hash, rows in frequent.items() if rows >= least))
 
 
 def lookup(rows: DataFrame, key: str, *tables: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -12,5 +12,4 @@ from datetime import datetime
 AS_OF = datetime(2025, 7, 1)
 CHAMPION_VERSION = "7"
 CHALLENGER_VERSION = "8"
-REFERENCE_ACCURACY = 0.90
-CURRENT_ACCURACY = 0.82
+ACCURACIES = (0.90, 0.82)

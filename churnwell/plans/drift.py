@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnwell.functions.scores import is_probability
 from churnwell.functions.times import week_of
-from churnwell.operators.drift import DEFAULT_BINNING, Baseline, Binning, bin_comparison
+from churnwell.operators.drift import DEFAULT_BINNING, Baseline, Binning, bin_comparison, category_drift
 from churnwell.operators.health import drift_history
 from churnwell.operators.input_statistics import numeric_values
 from churnwell.operators.quantiles import approximate_quantiles
@@ -47,6 +47,12 @@ def segment_feature_drift(spark: SparkSession, data_dir: str, segment: str = "pl
     return drift.select(segment, "feature", "baseline_values", "current_values", "psi", "drifted")
 
 
+def categorical_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift of the three categorical inputs, and how many current values the baseline has never seen."""
+    series = snapshot_series(spark, data_dir)
+    return category_drift(series.earliest, series.latest)
+
+
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature drift over bins from a quantile sketch, for baselines too large to sort."""
     drift = _latest_against_baseline(spark, data_dir, Binning(approximate=True, decimals=None)).dropna(subset="psi")

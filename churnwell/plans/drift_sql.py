@@ -96,6 +96,22 @@ SEGMENT_FEATURE_DRIFT = f"""
 WITH {_DRIFT_PER_PLAN} SELECT plan_type, feature, baseline_values, current_values, psi, drifted FROM drift
 """
 
+CATEGORICAL_FEATURE_DRIFT = f"""
+WITH counts AS (
+    SELECT feature, count(*) FILTER (NOT is_current) AS b, count(*) FILTER (is_current) AS c
+    FROM (SELECT *, false AS is_current FROM {EARLIEST} UNION ALL SELECT *, true FROM {LATEST})
+         UNPIVOT (category FOR feature IN (plan_type, billing_interval, subscription_status))
+    GROUP BY feature, category)
+SELECT feature, sum(b)::BIGINT AS baseline_values, sum(c)::BIGINT AS current_values,
+       coalesce(sum(c) FILTER (b = 0), 0)::BIGINT AS unseen_values,
+       CASE WHEN baseline_values > 0 THEN sum((now - was) * ln(now / was)) END AS psi,
+       coalesce(psi >= 0.2::DOUBLE, false) AS drifted
+FROM (SELECT *, greatest(b / greatest(sum(b) OVER (PARTITION BY feature), 1), 1e-6) AS was,
+             greatest(c / greatest(sum(c) OVER (PARTITION BY feature), 1), 1e-6) AS now
+      FROM counts)
+GROUP BY feature
+"""
+
 FEATURE_DRIFT_HISTORY = f"""
 WITH {DRIFT_OF_EVERY_PAIR}
 SELECT part AS feature_created_at, feature, first(psi ORDER BY segment) AS psi,

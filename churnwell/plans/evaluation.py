@@ -78,6 +78,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.approximate_roc_auc(monthly, [*MODEL, "month_start"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each served model and tenth of the score range, the predicted against the observed churn rate."""
+    return evaluation.calibration(_outcomes(spark, data_dir), MODEL)
+
+
 def retention_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served model's outreach, captured churners and spend at thresholds from 5 to 95 percent."""
     return evaluation.threshold_sweep(_outcomes(spark, data_dir), MODEL)

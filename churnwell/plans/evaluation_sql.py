@@ -84,6 +84,12 @@ SELECT model_name, model_version, month_start, positives, labelled_rows - positi
 FROM ({metrics_of(_MONTHLY, "model_name, model_version, month_start", "count(*) FILTER (churned = 1) AS positives")})
 """
 
+SCORE_CALIBRATION = f"""
+SELECT model_name, model_version, least(floor(score * 10) + 1, 10)::INT AS bin_no, count(*) AS labelled_rows,
+       avg(score) AS mean_score, avg(churned) AS churn_rate, avg((score - churned) ** 2) AS brier_score
+FROM {OUTCOMES} GROUP BY ALL
+"""
+
 RETENTION_THRESHOLD_SWEEP = f"""
 SELECT model_name, model_version, threshold_percent, {_BUSINESS_FIGURES}
 FROM (SELECT *, score >= threshold_percent / 100 AS flagged

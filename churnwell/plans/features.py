@@ -56,6 +56,16 @@ def event_type_pivot(spark: SparkSession, data_dir: str, output: str | None = No
     return stored.select(CUSTOMER, F.explode(cells).alias("event_type", "event_count"))
 
 
+def customer_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's event counts, active days and last event, whether or not the CRM knows the customer."""
+    return features.engagement(read_table(spark, data_dir, "product_events"))
+
+
+def latest_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one subscription per customer that the features are taken from."""
+    return features.latest_subscriptions(read_table(spark, data_dir, "subscriptions"))
+
+
 def latest_subscription_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most recently started subscriptions. Ties would double the customer in a careless join."""
     return features.tied_latest_subscriptions(read_table(spark, data_dir, "subscriptions"))

@@ -91,6 +91,21 @@ LEFT JOIN product_events USING (customer_id, event_type)
 GROUP BY customer_id, event_type
 """
 
+CUSTOMER_ENGAGEMENT = """
+SELECT customer_id, count(event_id) FILTER (event_type = 'feature_use') AS feature_use,
+       count(event_id) FILTER (event_type = 'login') AS login,
+       count(event_id) FILTER (event_type = 'payment_failed') AS payment_failed,
+       count(event_id) FILTER (event_type = 'support_ticket') AS support_ticket, count(event_id) AS total_events,
+       count(DISTINCT event_timestamp::DATE) AS active_days, max(event_timestamp) AS last_event_at
+FROM product_events WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+LATEST_SUBSCRIPTION = """
+SELECT * FROM subscriptions WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY subscription_start DESC, subscription_id DESC,
+    billing_interval DESC, auto_renew DESC, subscription_status DESC, subscription_end DESC) = 1
+"""
+
 LATEST_SUBSCRIPTION_WITH_TIES = """
 SELECT *, count(*) OVER (PARTITION BY customer_id, subscription_start) AS tied_rows
 FROM subscriptions WHERE customer_id IS NOT NULL

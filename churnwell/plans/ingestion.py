@@ -7,20 +7,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from churnwell.functions.documents import as_array, as_object, as_string, member, member_text
-from churnwell.functions.parsing import parse_as
+from churnwell.functions.documents import as_object, as_string, member
 from churnwell.functions.times import STAMP_PATTERN, from_stamp
 from churnwell.jobs.ingestion import ingest_objects
 from churnwell.jobs.raw_audit import RawAudit
 from churnwell.plans import AS_OF
-from churnwell.schemas import CUSTOMER, DOUBLE, SOURCE_SCHEMAS, TIMESTAMP
+from churnwell.schemas import CUSTOMER, SOURCE_SCHEMAS, STRING
 from churnwell.session import run_folder
 from churnwell.sources import csv_files, raw_zone
 from churnwell.sources.tables import publish, read_table
 
 logger = logging.getLogger(__name__)
 
+# What is read of a landed event: the source's columns, and the tags that some events carry.
+EVENT_DOCUMENT = {
+    **{field.name: field.dataType for field in SOURCE_SCHEMAS["product_events"]},
+    "context.tags": ArrayType(STRING),
+}
+
 
 def ingest_sources(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Land every source's CSV exports as one JSON-lines snapshot, and return the manifest."""
@@ -28,8 +34,13 @@ def ingest_sources(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every CSV export as the text that it is, for looking into a file without altering it."""
-    return csv_files.raw_fields(csv_files.split_into_blocks(read_table(spark, data_dir, "source_objects")))
+    """Every field of every CSV export as the text that it is. ``undecodable_csv_files`` lists what is left out."""
+    return csv_files.raw_fields(_export_blocks(spark, data_dir))
+
+
+def undecodable_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports that are not in the encoding they claim, with the reason, to be sent back to their owners."""
+    return csv_files.rejected_files(_export_blocks(spark, data_dir))
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str, source: str = "product_events") -> DataFrame:
@@ -40,7 +51,7 @@ def csv_typed_scan(spark: SparkSession, data_dir: str, source: str = "product_ev
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each CSV export would be inferred as, to find files that stand out."""
-    return csv_files.infer_types(csv_files.split_into_blocks(read_table(spark, data_dir, "source_objects")))
+    return csv_files.infer_types(_export_blocks(spark, data_dir))
 
 
 def jsonl_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,22 +63,16 @@ def jsonl_scan(spark: SparkSession, data_dir: str, output: str | None = None) ->
     lines = snapshots.where(F.col("loaded_at_utc").rlike(rf"\A{STAMP_PATTERN}\z"))
     output = output or run_folder(spark, "file_verdicts")
     verdicts = publish(raw_zone.file_verdicts(lines), output)
-    for verdict in verdicts.where(F.col("malformed_lines") > 0).take(20):
-        logger.error("%s has malformed lines and is skipped; %s lists all such files", verdict["source_file"], output)
-
-    document, strings = F.col("document"), ("event_id", CUSTOMER, "event_timestamp", "event_type")
-    fields = raw_zone.sound_documents(lines, verdicts).select(
-        from_stamp(F.col("loaded_at_utc")).alias("loaded_at"),
-        *(as_string(member(document, name)).alias(name) for name in strings),
-        member_text(document, "event_value").alias("event_value"),
-        F.transform(as_array(member(document, "context.tags")), as_string).alias("context_tags"),
-    )
-    return fields.withColumns(
-        {
-            "event_timestamp": parse_as(F.col("event_timestamp"), TIMESTAMP),
-            "event_value": parse_as(F.col("event_value"), DOUBLE),
-        }
-    )
+    if message := raw_zone.describe_malformed(verdicts):
+        logger.error("%s; they are skipped, and listed in %s", message, output)
+    loaded_at = from_stamp(F.col("loaded_at_utc")).alias("loaded_at")
+    return raw_zone.sound_documents(lines, verdicts).select(loaded_at, *raw_zone.declared_fields(EVENT_DOCUMENT))
+
+
+def malformed_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged JSON-lines files that a load rejects, with how many good records each holds back."""
+    lines = raw_zone.in_files(read_table(spark, data_dir, "staged_lines"))
+    return raw_zone.malformed_files(raw_zone.file_verdicts(lines))
 
 
 def raw_audit_load(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
@@ -90,3 +95,7 @@ def staged_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw snapshot's size and checksum beside the previous load's, to spot stale or shrunken loads."""
     return raw_zone.with_previous_load(raw_zone.snapshot_manifest(read_table(spark, data_dir, "staged_lines")))
+
+
+def _export_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.split_into_blocks(read_table(spark, data_dir, "source_objects"))

@@ -43,7 +43,7 @@ FROM {SNAPSHOT_LINES} WHERE source_name = 'product_events' AND {IN_SOUND_FILE}
 
 RAW_AUDIT_LOAD = f"""
 SELECT source_file, {json_string("document", "customer_id")} AS customer_id,
-       len(list_distinct(json_keys(document)))::INT AS field_count, json(document)::VARCHAR AS raw_json
+       len(list_distinct(json_keys(document)))::INT AS field_count, json_normalize(document)::VARCHAR AS raw_json
 FROM {LINES} WHERE {IN_SOUND_FILE}
 """
 
@@ -53,3 +53,18 @@ FROM (SELECT source_file, count(*) FILTER (is_record) AS records,
              coalesce(string_agg(line_text, '' ORDER BY line_no) FILTER (is_record), '') AS content
       FROM {LINES} GROUP BY source_file)
 """
+
+MALFORMED_STAGED_FILES = f"""
+SELECT source_file, count(document) AS records, count(*) - count(document) AS malformed_lines
+FROM {LINES} WHERE is_record GROUP BY source_file HAVING malformed_lines > 0
+"""
+
+MANIFEST_DIFF_WITHOUT_CHECKSUM = f"""
+SELECT source_name, loaded_at_utc, file_count, records, lag(records) OVER loads AS previous_records,
+       records - previous_records AS record_change, content <> lag(content) OVER loads AS content_changed
+FROM (SELECT source_name, loaded_at_utc, count(DISTINCT source_file) AS file_count,
+             count(*) FILTER (is_record) AS records,
+             coalesce(list(line_text ORDER BY line_text) FILTER (is_record), []) AS content
+      FROM {SNAPSHOT_LINES} GROUP BY source_name, loaded_at_utc)
+WINDOW loads AS (PARTITION BY source_name ORDER BY loaded_at_utc)
+"""

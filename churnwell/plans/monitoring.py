@@ -13,7 +13,7 @@ from churnwell.jobs.monitoring import extend_report_history, write_health_report
 from churnwell.jobs.retraining import retrain_if_needed
 from churnwell.ml.registry import ModelRegistry
 from churnwell.operators import health, served_scores
-from churnwell.plans import AS_OF, CURRENT_ACCURACY, REFERENCE_ACCURACY
+from churnwell.plans import ACCURACIES, AS_OF
 from churnwell.plans.drift import snapshot_series
 from churnwell.plans.features import training_frame
 from churnwell.plans.scoring import registered_model
@@ -26,7 +26,7 @@ def model_health_report(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    accuracies: tuple[float, float] = (REFERENCE_ACCURACY, CURRENT_ACCURACY),
+    accuracies: tuple[float | None, float | None] = ACCURACIES,
     settings: MonitoringSettings = DEFAULT_MONITORING,
 ) -> DataFrame:
     """Write the health report on the latest snapshot against the baseline, and return it as one flat row."""
@@ -93,7 +93,12 @@ def retrain_when_triggered(
 
 
 def daily_churn_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    accuracies: tuple[float | None, float | None] = ACCURACIES,
+    settings: MonitoringSettings = DEFAULT_MONITORING,
 ) -> DataFrame:
     """Run the whole day, from ingestion to the retraining decision, and return one row per stage."""
     return DailyRun(
@@ -103,9 +108,10 @@ def daily_churn_run(
         sources=dict(zip(SOURCE_SCHEMAS, read_sources(spark, data_dir))),
         scored_snapshots=read_table(spark, data_dir, "scored_snapshots"),
         fallback_model=registered_model(spark, data_dir),
-        reference_accuracy=REFERENCE_ACCURACY,
-        current_accuracy=CURRENT_ACCURACY,
+        reference_accuracy=accuracies[0],
+        current_accuracy=accuracies[1],
         initial_features=read_table(spark, data_dir, "offline_features"),
+        monitoring=settings,
     ).run()
 
 
@@ -113,7 +119,7 @@ def _stored_report(
     spark: SparkSession,
     data_dir: str,
     output: str | None,
-    accuracies: tuple[float, float] = (REFERENCE_ACCURACY, CURRENT_ACCURACY),
+    accuracies: tuple[float | None, float | None] = ACCURACIES,
     settings: MonitoringSettings = DEFAULT_MONITORING,
 ) -> DataFrame:
     series, output = snapshot_series(spark, data_dir), output or run_folder(spark, "health_report")

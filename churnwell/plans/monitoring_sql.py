@@ -2,6 +2,7 @@
 
 from churnwell.plans.common_sql import EARLIEST, EARLIEST_TIME, IS_PROBABILITY, LATEST, with_label
 from churnwell.plans.drift_sql import DRIFT_OF_EVERY_PAIR, LATEST_DRIFT
+from churnwell.plans.validation_sql import QUARANTINE_BAD_CUSTOMERS
 
 MEAN_SCORE = f"avg(churn_probability) FILTER {IS_PROBABILITY}"
 
@@ -95,3 +96,18 @@ FROM (SELECT *, date_trunc('week', scored_at)::DATE AS week_start FROM predictio
 WHERE customer_id IS NOT NULL AND scored_at IS NOT NULL AND {IS_PROBABILITY}
 GROUP BY ROLLUP (week_start)
 """
+
+DAILY_STAGE_RECORDS = f"""
+WITH kept AS (SELECT * FROM ({QUARANTINE_BAD_CUSTOMERS}) WHERE NOT quarantined)
+SELECT unnest(range(1, 8))::INT AS stage_no,
+       unnest(['ingest', 'validate', 'features', 'train', 'deploy', 'monitor', 'retrain']) AS stage,
+       unnest([(SELECT count(*) FROM crm_customers) + (SELECT count(*) FROM subscriptions)
+                   + (SELECT count(*) FROM product_events),
+               (SELECT count(*) FROM kept),
+               (SELECT count(*) FROM (SELECT customer_id FROM kept UNION SELECT customer_id FROM offline_features)),
+               (SELECT count(*) FROM kept WHERE churned IN (0, 1)),
+               (SELECT count(*) FROM kept),
+               current_records,
+               should_retrain::BIGINT]) AS records
+FROM ({MODEL_HEALTH_REPORT})
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwell.config import DEFAULT_TRAINING, TrainingSettings
-from churnwell.ml.preprocessing import Preprocessing
+from churnwell.ml.preprocessing import entry_columns, fit_preprocessing
 from churnwell.operators import input_statistics, sampling
 from churnwell.operators.features import labelled
 from churnwell.operators.groups import with_unique_key
@@ -41,11 +43,13 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save the preprocessing on the earliest snapshot, and turn every feature row into its vector."""
+    """Fit the preprocessing on the earliest snapshot, save it at a new ``output``, and vectorise every row."""
     snapshots = read_table(spark, data_dir, "scored_snapshots")
     output = output or run_folder(spark, "preprocessing")
-    Preprocessing.fit(SnapshotSeries(snapshots).earliest).write().overwrite().save(output)
-    return snapshots.select(CUSTOMER, SNAPSHOT, Preprocessing.load(output).vector().alias("model_vector"))
+    fit_preprocessing(SnapshotSeries(snapshots).earliest).save(output)
+    saved = PipelineModel.load(output)
+    vector = F.array(*entry_columns(saved)).cast("array<double>")
+    return saved.transform(snapshots).select(CUSTOMER, SNAPSHOT, vector.alias("model_vector"))
 
 
 def _labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from churnwell.plans.common_sql import EARLIEST, EARLIEST_TIME, IS_PROBABILITY, with_score
 from churnwell.plans.drift_sql import DRIFT_OF_EVERY_PAIR
 from churnwell.plans.evaluation_sql import OUTCOMES
+from churnwell.plans.features_sql import CUSTOMER_ENGAGEMENT, LATEST_SUBSCRIPTION
 from churnwell.plans.ingestion_sql import LINES, json_string
 from churnwell.plans.monitoring_sql import MEAN_SCORE
 from churnwell.plans.validation_sql import REQUEST_RECORDS
@@ -27,22 +28,13 @@ SELECT event_timestamp::DATE AS event_day, count(*) AS total_rows,
 FROM product_events GROUP BY event_day
 """
 
-STREAM_ENGAGEMENT_FEATURES = """
-SELECT customer_id, count(event_id) FILTER (event_type = 'feature_use') AS feature_use,
-       count(event_id) FILTER (event_type = 'login') AS login,
-       count(event_id) FILTER (event_type = 'payment_failed') AS payment_failed,
-       count(event_id) FILTER (event_type = 'support_ticket') AS support_ticket, count(event_id) AS total_events,
-       count(DISTINCT event_timestamp::DATE) AS active_days, max(event_timestamp) AS last_event_at,
-       support_ticket / greatest(total_events, 1) AS support_ticket_rate,
+STREAM_ENGAGEMENT_FEATURES = f"""
+SELECT *, support_ticket / greatest(total_events, 1) AS support_ticket_rate,
        payment_failed / greatest(total_events, 1) AS payment_failure_rate
-FROM product_events WHERE customer_id IS NOT NULL GROUP BY customer_id
+FROM ({CUSTOMER_ENGAGEMENT})
 """
 
-STREAM_LATEST_SUBSCRIPTION = """
-SELECT * FROM subscriptions WHERE customer_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY subscription_start DESC, subscription_id DESC,
-    billing_interval DESC, auto_renew DESC, subscription_status DESC, subscription_end DESC) = 1
-"""
+STREAM_LATEST_SUBSCRIPTION = LATEST_SUBSCRIPTION
 
 STREAM_ONLINE_FEATURES = f"""
 SELECT {_STORED_COLUMNS}

@@ -1,11 +1,13 @@
 """Parquet tables that are written in named batches, so that a job can stop anywhere and be run again.
 
-A batch is a folder, and it counts once Spark has put its ``_SUCCESS`` marker there. Readers see finished
-batches only, and writing a finished batch again does nothing. A table has one writer at a time.
+Every attempt at a batch has a folder of its own, which counts once Spark has put its ``_SUCCESS`` marker there.
+Readers see finished batches only, writing a finished batch again does nothing, and nothing is ever removed.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
@@ -18,6 +20,7 @@ from churnwell.session import local_frame
 from churnwell.sources import files
 
 _WHOLE, _CHANGES = "whole", "changes"
+_ATTEMPT_DIGITS = 8
 
 
 class BatchLog:
@@ -26,36 +29,40 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
         self.spark, self.root, self.schema = spark, root, schema
 
-    def path(self, batch: str) -> str:
-        """The folder of a batch."""
-        return f"{self.root}/batch-{quote(batch, safe='')}"
-
     def batches(self) -> list[str]:
         """The names of the finished batches, in sorted order."""
-        markers = files.matching(self.spark, f"{files.literally(self.root)}/batch-*/_SUCCESS")
-        return sorted(unquote(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
+        return sorted(self._finished("*"))
 
     def has(self, batch: str) -> bool:
         """Whether a batch is finished."""
-        return files.exists(self.spark, f"{self.path(batch)}/_SUCCESS")
+        return bool(self._finished(quote(batch, safe="")))
 
     def next_batch(self) -> str:
-        """A name that sorts after those of the finished batches, for tables whose batches are only counted."""
-        return numbered(len(self.batches()))
+        """The next free number, for tables whose batches' names start with one."""
+        return numbered(max((int(batch.partition("-")[0]) + 1 for batch in self.batches()), default=0))
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Write ``rows`` as a batch, in place of an unfinished attempt, unless it is finished already."""
+        """Write ``rows`` as a batch, unless it is finished already."""
         if not self.has(batch):
             writer = rows.select(*self.schema.names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.path(batch), mode="overwrite")
+            writer.parquet(f"{self.root}/batch-{quote(batch, safe='')}-{uuid.uuid4().hex[:_ATTEMPT_DIGITS]}")
+
+    def folders(self, batches: Sequence[str] | None = None) -> list[str]:
+        """Where the given batches lie, or all finished ones, as paths to give to a reader."""
+        finished = self._finished("*")
+        return [files.literally(finished[batch]) for batch in (finished if batches is None else batches)]
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        paths = [self.path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(files.literally, paths))
+        if folders := self.folders(batches):
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return local_frame(self.spark, [], self.schema)
+
+    def _finished(self, pattern: str) -> dict[str, str]:
+        markers = f"{files.literally(self.root)}/batch-{pattern}-{'?' * _ATTEMPT_DIGITS}/_SUCCESS"
+        folders = [marker.removesuffix("/_SUCCESS") for marker in files.matching(self.spark, markers)]
+        return {unquote(folder.rpartition("/batch-")[2].rpartition("-")[0]): folder for folder in folders}
 
 
 class KeyedTable:
@@ -77,7 +84,7 @@ class KeyedTable:
 
     def stored_schema(self) -> StructType:
         """The schema as the newest files have it, descriptions included."""
-        return self._log.spark.read.parquet(self._log.path(self._log.batches()[-1])).schema
+        return self._log.spark.read.parquet(*self._log.folders(self._log.batches()[-1:])).schema
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a step."""
@@ -114,9 +121,8 @@ class KeyedTable:
         return base, change_sets
 
     def _write(self, rows: DataFrame, kind: str, step: str) -> None:
-        steps = self.steps()
-        if step not in steps:
-            self._log.append(rows, f"{numbered(len(steps))}-{kind}-{step}")
+        if step not in self.steps():
+            self._log.append(rows, f"{self._log.next_batch()}-{kind}-{step}")
 
 
 def numbered(number: int) -> str:

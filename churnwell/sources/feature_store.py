@@ -48,7 +48,7 @@ class FeatureStore:
         """``rows`` in the tables' columns, types and descriptions. An absent column is an error."""
         require_columns(rows, self.schema.names, "data for the feature table")
         return rows.select(
-            *(F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in self.schema)
+            [F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in self.schema]
         )
 
     def admit(self, rows: DataFrame) -> DataFrame:
@@ -109,6 +109,6 @@ class FeatureStore:
         )
 
     def _refuse(self, keys: DataFrame, fault: str) -> None:
-        examples = keys.where(F.col(self.key).isNull() | F.col("_ambiguous")).select(self.key).take(5)
+        examples = [row[self.key] for row in keys.where(F.col(self.key).isNull() | F.col("_ambiguous")).take(5)]
         if examples:
-            raise DataQualityError(f"null or {fault} {self.key} in feature rows, such as {[row[0] for row in examples]}")
+            raise DataQualityError(f"null or {fault} {self.key} in feature rows, such as {examples}")

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from churnwell.errors import SourceError
+from churnwell.errors import ConfigurationError, SourceError
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,10 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def require_path(spark: SparkSession, path: str) -> None:
-    """Raise unless ``path``, which may hold wildcards, matches something."""
-    if not matching(spark, path):
-        raise SourceError(f"no such file or folder: {path}")
+def required(spark: SparkSession, pattern: str) -> list[str]:
+    """What ``pattern`` matches, as paths to give to a reader. It is an error if there is nothing."""
+    paths = matching(spark, pattern)
+    if not paths:
+        raise SourceError(f"no such file or folder: {pattern}")
+    return [literally(path) for path in paths]
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -55,6 +57,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise SourceError(f"cannot move {source} to {target}")
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside ``path`` that it is one of the library's outputs, and so may be replaced.
+
+    A location that holds anything else is refused, so that a mistyped argument cannot cost anyone their data.
+    """
+    system, location = _resolve(spark, qualified(spark, path))
+    _, note = _resolve(spark, f"{location.getParent().toString()}/.{location.getName()}.churnwell")
+    if not system.exists(note):
+        if system.exists(location) and len(system.listStatus(location)):
+            raise ConfigurationError(f"will not replace {path}, which churnwell did not write")
+        system.create(note).close()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder under ``parent`` to prepare files in. What is left in it at the end is removed."""

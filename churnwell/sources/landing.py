@@ -52,11 +52,14 @@ def csv_deliveries(objects: DataFrame) -> DataFrame:
 def jsonl_deliveries(lines: DataFrame, source_name: str) -> DataFrame:
     """Deliveries from JSON-lines files. A file with a malformed line is an error."""
     verdicts = materialize(raw_zone.file_verdicts(lines))
-    if malformed := verdicts.where(F.col("malformed_lines") > 0).take(20):
-        raise SourceError(f"malformed JSON lines in files such as {sorted(row['source_file'] for row in malformed)}")
-    accepted = F.to_json(F.struct(F.col("source_file").alias("object_key")))
+    raw_zone.require_well_formed(verdicts)
     records = _deliveries(raw_zone.documents(lines), source_name, _RECORD, F.to_json("document"))
-    return records.unionByName(_deliveries(verdicts, source_name, _VERDICT, accepted))
+    return stack([records, accepted_files(verdicts.withColumnRenamed("source_file", "object_key"), source_name)])
+
+
+def accepted_files(objects: DataFrame, source_name: str) -> DataFrame:
+    """Deliveries that only say that the files named by ``object_key`` were read."""
+    return _deliveries(objects, source_name, _VERDICT, row_as_json(["object_key"]))
 
 
 def table_deliveries(table: DataFrame, source_name: str) -> DataFrame:
@@ -68,7 +71,7 @@ class LandingZone:
     """The writing side of the raw zone under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
+        self.spark, self.root = spark, files.qualified(spark, root)
         self.manifest = BatchLog(spark, f"{self.root}/_manifest", MANIFEST)
 
     def folder(self, source_name: str, loaded_at: datetime) -> str:

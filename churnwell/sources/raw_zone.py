@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from churnwell.errors import SourceError
 from churnwell.functions.checksums import content_checksum
-from churnwell.functions.documents import member_text, with_document
+from churnwell.functions.documents import as_type, member, member_text, with_document
 from churnwell.functions.parsing import is_blank, parse_as
 from churnwell.operators.groups import side_by_side
 from churnwell.operators.ordering import with_row_number
@@ -29,12 +30,13 @@ from churnwell.session import collect_bounded, in_parallel, materialize, spread
 from churnwell.sources import files
 
 JSONL_FILES = r".*[.]jsonl"
-SNAPSHOT_FILES = r"([^/]+)/loaded_at=([^/]+)/[^/]*[.]jsonl"
+SNAPSHOT_FILES = r"[^/]+/loaded_at=[^/]+/[^/]*[.]jsonl"
 SNAPSHOT_KEY = ("source_name", "loaded_at_utc")
 
 # What a snapshot has to pass, besides being well-formed, to be used.
 SNAPSHOT_CHECKS = {"customers": CUSTOMER_CHECKS}
 
+MAX_NAMED_FILES = 1_000
 LINES_PER_BLOCK = 256
 FILE_CHECKSUM = struct(source_file=STRING, records=LONG, record_bytes=LONG, checksum=STRING)
 
@@ -44,12 +46,11 @@ def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) ->
 
     ``numbered`` adds ``line_no``, at the price of a sort.
     """
-    files.require_path(spark, root)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     prefix = files.qualified(spark, root) + "/"
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(files.required(spark, root), lineSep="\n", recursiveFileLookup=True).select(
         F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_split"),
     )
     if not numbered:
@@ -60,7 +61,7 @@ def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) ->
 
 def in_files(lines: DataFrame, pattern: str = JSONL_FILES) -> DataFrame:
     """The lines of the files whose whole name matches a regular expression."""
-    return lines.where(F.col("source_file").rlike(_whole(pattern)))
+    return lines.where(F.col("source_file").rlike(rf"(?s)\A(?:{pattern})\z"))
 
 
 def in_snapshots(lines: DataFrame, source: str | None = None, stamps: Sequence[str] | None = None) -> DataFrame:
@@ -74,9 +75,9 @@ def in_snapshots(lines: DataFrame, source: str | None = None, stamps: Sequence[s
         for folder in folders:
             chosen |= F.col("source_file").startswith(folder)
         lines = lines.where(chosen)
-    return in_files(lines, SNAPSHOT_FILES).withColumns(
-        {name: F.regexp_extract("source_file", _whole(SNAPSHOT_FILES), no) for no, name in enumerate(SNAPSHOT_KEY, 1)}
-    )
+    source_folder, load_folder = (F.split_part("source_file", F.lit("/"), F.lit(depth)) for depth in (1, 2))
+    stamp = F.substr(load_folder, F.lit(len("loaded_at=") + 1))
+    return in_files(lines, SNAPSHOT_FILES).withColumns({"source_name": source_folder, "loaded_at_utc": stamp})
 
 
 def documents(lines: DataFrame) -> DataFrame:
@@ -92,12 +93,45 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 def sound_documents(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents of the files that have no malformed line, going by stored ``file_verdicts``."""
-    malformed = verdicts.where(F.col("malformed_lines") > 0).select("source_file")
+    malformed = malformed_files(verdicts).select("source_file")
     return documents(lines).join(broadcast_if_small(malformed), "source_file", "left_anti")
 
 
+def malformed_files(verdicts: DataFrame) -> DataFrame:
+    """The ``file_verdicts`` of the files that have a malformed line."""
+    return verdicts.where(F.col("malformed_lines") > 0)
+
+
+def describe_malformed(verdicts: DataFrame) -> str | None:
+    """A message that names the malformed files, if there are any."""
+    names = [row["source_file"] for row in malformed_files(verdicts).orderBy("source_file").take(MAX_NAMED_FILES + 1)]
+    more = " and more" if len(names) > MAX_NAMED_FILES else ""
+    return f"malformed JSON lines in {', '.join(names[:MAX_NAMED_FILES])}{more}" if names else None
+
+
+def require_well_formed(verdicts: DataFrame) -> None:
+    """Raise, naming the files, if any of them has a malformed line."""
+    if message := describe_malformed(verdicts):
+        raise SourceError(message)
+
+
+def declared_fields(fields: Mapping[str, DataType]) -> list[Column]:
+    """A document's values at dotted paths, in their declared types. ``context.tags`` becomes ``context_tags``."""
+    return [
+        as_type(member(F.col("document"), path), data_type).alias(path.replace(".", "_"))
+        for path, data_type in fields.items()
+    ]
+
+
+def read_jsonl(spark: SparkSession, location: str, fields: Mapping[str, DataType]) -> DataFrame:
+    """Typed rows from JSON-lines files. A missing file is an error, and so is a malformed one."""
+    lines = read_staged_lines(spark, location)
+    require_well_formed(file_verdicts(lines))
+    return documents(lines).select(*declared_fields(fields))
+
+
 def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The documents' top-level fields in ``schema``. One that is empty, absent or unparsable is null."""
+    """Landed records back in their source's schema. As in a CSV export, an empty field is a missing one."""
     texts = documents(lines).select(*(member_text(F.col("document"), name).alias(name) for name in schema.names))
     return texts.select(*(parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema))
 
@@ -171,7 +205,7 @@ def check_snapshots(snapshot_lines: DataFrame, checks: Sequence[Check] = ()) ->
     failed = F.array().cast("array<struct<check_name: string, column_name: string, violations: bigint>>")
     if checks:
         failure = F.when(~F.col("passed"), F.struct("check_name", "column_name", "violations"))
-        results = run_checks(parsed.where("_well_formed"), checks, SNAPSHOT_KEY)
+        results = run_checks(parsed.where("_well_formed"), checks, SNAPSHOT_KEY, list_values=False)
         failures = results.groupBy(*SNAPSHOT_KEY).agg(F.sort_array(F.collect_list(failure)).alias("failed_checks"))
         verdicts, failed = side_by_side([verdicts, failures], SNAPSHOT_KEY), F.coalesce("failed_checks", failed)
     return verdicts.withColumn("failed_checks", failed).withColumn(
@@ -206,9 +240,5 @@ def newest_sound_snapshots(
     return dict(zip(sources, found))
 
 
-def _whole(pattern: str) -> str:
-    return rf"(?s)\A(?:{pattern})\z"
-
-
 def _line_counts(well_formed: Column) -> list[Column]:
     return [F.count_if(well_formed).alias("records"), F.count_if(~well_formed).alias("malformed_lines")]

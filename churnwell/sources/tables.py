@@ -16,11 +16,17 @@ from churnwell.session import local_frame
 from churnwell.sources import files
 
 
+def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+    """A Parquet file or folder. It is an error if it is missing or lacks any of ``columns``."""
+    dataset = spark.read.parquet(*files.required(spark, path))
+    require_columns(dataset, columns, path)
+    return dataset
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of ``<data_dir>/<name>.parquet``, a file or a folder. An absent column is an error."""
-    table, columns = spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLE_SCHEMAS[name].names
-    require_columns(table, columns, name)
-    return table.select(*columns)
+    """The declared columns of ``<data_dir>/<name>.parquet``, a file or a folder."""
+    columns = TABLE_SCHEMAS[name].names
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", columns).select(*columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,6 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the one copy of the Parquet dataset at ``path``, and read it from there."""
+    files.claim(frame.sparkSession, path)
     frame.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -54,6 +61,7 @@ def publish_once(spark: SparkSession, build: Callable[[], DataFrame], path: str)
 
 def publish_snapshots(frame: DataFrame, path: str, times: Sequence[datetime]) -> DataFrame:
     """Replace the snapshots taken at ``times`` in a history, leave the others alone, and read them back."""
+    files.claim(frame.sparkSession, path)
     stamped = frame.withColumn("snapshot", stamp_of(F.col(SNAPSHOT)))
     stamped.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="snapshot")
     history = frame.sparkSession.read.schema(StructType([*frame.schema]).add("snapshot", STRING)).parquet(path)
@@ -62,6 +70,7 @@ def publish_snapshots(frame: DataFrame, path: str, times: Sequence[datetime]) ->
 
 def write_reports(reports: DataFrame, path: str) -> None:
     """Replace the reports at ``path`` with one nested JSON document per row."""
+    files.claim(reports.sparkSession, path)
     reports.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
 
 
