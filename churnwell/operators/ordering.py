@@ -19,6 +19,7 @@ SLICE = "_slice"
 _OPENING = "_opening"
 _ONE_GROUP = "_one_group"
 
+Aggregates = Mapping[str, Callable[[str], Column]]
 Ordering = Sequence[Column | str]
 
 
@@ -32,43 +33,82 @@ def slice_by_range(frame: DataFrame, order: Ordering, by: Sequence[str] = ()) ->
 
 
 def with_running(
-    frame: DataFrame, aggregates: Mapping[str, Callable[[str], Column]], order: Ordering, by: Sequence[str] = ()
+    frame: DataFrame, aggregates: Aggregates, order: Ordering, by: Sequence[str] = (), where: Column | None = None
 ) -> DataFrame:
     """Add ``<column>_so_far``, over the group's rows up to this one, and ``<column>_overall``, over all.
 
     ``aggregates`` gives each column a function that can merge its own results: ``F.sum``, ``F.min`` or ``F.max``.
+    ``where`` keeps only the rows at certain positions. It has to hold for a slice, summed up as one row, whenever
+    it holds for a row in it; the other slices are then neither shuffled again nor sorted.
     """
     # Without a group column, Spark would warn that the window over the slices' summaries gathers "all data".
     sliced = materialize(slice_by_range(frame, order, by).withColumn(_ONE_GROUP, F.lit(True)))
     by = by or [_ONE_GROUP]
+    if sliced.rdd.getNumPartitions() > 1:
+        running = _across_slices(sliced, aggregates, order, by, where)
+    else:
+        running = _in_one_window(sliced, aggregates, order, by)
+    added = [f"{name}_{extent}" for extent in ("so_far", "overall") for name in aggregates]
+    return (running if where is None else running.where(where)).select(*frame.columns, *added)
+
+
+def with_row_number(frame: DataFrame, name: str, order: Ordering, by: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows from 1 without gaps, as a ``bigint``."""
+    return _counted(frame, order, by).select(*frame.columns, F.col("_rows_so_far").alias(name))
+
+
+def rows_at(frame: DataFrame, numbers: Column, name: str, order: Ordering, by: Sequence[str] = ()) -> DataFrame:
+    """``with_row_number`` for only the rows whose number is in an array, which may depend on the group."""
+    last = F.col("_rows_so_far")
+    wanted = F.exists(numbers, lambda number: number.between(last - F.col("_rows") + 1, last))
+    return _counted(frame, order, by, wanted).select(*frame.columns, last.alias(name))
+
+
+def _counted(frame: DataFrame, order: Ordering, by: Sequence[str], where: Column | None = None) -> DataFrame:
+    return with_running(frame.withColumn("_rows", F.lit(1).cast("long")), {"_rows": F.sum}, order, by, where)
+
+
+def _in_one_window(frame: DataFrame, aggregates: Aggregates, order: Ordering, by: Sequence[str]) -> DataFrame:
+    """The plain way, for what is known to be small: a single slice, or one row per slice."""
+    group = Window.partitionBy(*by).orderBy(*order)
+    ends = {"before": -1, "so_far": Window.currentRow, "overall": Window.unboundedFollowing}
+    return frame.withColumns(
+        {
+            f"{name}_{extent}": combine(name).over(group.rowsBetween(Window.unboundedPreceding, end))
+            for extent, end in ends.items()
+            for name, combine in aggregates.items()
+        }
+    )
+
+
+def _across_slices(
+    sliced: DataFrame, aggregates: Aggregates, order: Ordering, by: Sequence[str], where: Column | None
+) -> DataFrame:
+    """Put an opening row, which stands for all earlier slices, in front of each group's rows in each slice."""
+    partitions = sliced.rdd.getNumPartitions()
     summaries = sliced.groupBy(SLICE, *by).agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
-    slices = Window.partitionBy(*by).orderBy(SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = _in_one_window(summaries, aggregates, [SLICE], by)
     openings = summaries.select(
         SLICE,
         *by,
         F.lit(True).alias(_OPENING),
-        *(combine(name).over(earlier).alias(name) for name, combine in aggregates.items()),
-        *(combine(name).over(every).alias(f"{name}_overall") for name, combine in aggregates.items()),
+        *(F.col(f"{name}_before").alias(name) for name in aggregates),
+        *(f"{name}_overall" for name in aggregates),
     )
+    rows = stack([sliced, openings])
+    if where is not None:
+        slice_numbers = summaries.where(where).select(F.col(SLICE).alias("_needed")).distinct()
+        rows = rows.join(F.broadcast(slice_numbers), F.col(SLICE) == F.col("_needed"), "left_semi")
 
     so_far = (
         Window.partitionBy(SLICE, *by)
         .orderBy(F.asc_nulls_last(_OPENING), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = stack([sliced, openings]).repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
-    running = rows.select(
-        *frame.columns,
-        _OPENING,
-        *(combine(name).over(so_far).alias(f"{name}_so_far") for name, combine in aggregates.items()),
-        *(F.first(f"{name}_overall").over(so_far).alias(f"{name}_overall") for name in aggregates),
+    running = rows.repartitionById(partitions, SLICE).withColumns(
+        {
+            **{f"{name}_so_far": combine(name).over(so_far) for name, combine in aggregates.items()},
+            **{f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in aggregates},
+        }
     )
-    return running.where(F.col(_OPENING).isNull()).drop(_OPENING)
-
-
-def with_row_number(frame: DataFrame, name: str, order: Ordering, by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 1 without gaps, as a ``bigint``."""
-    counted = with_running(frame.withColumn("_one", F.lit(1).cast("long")), {"_one": F.sum}, order, by)
-    return counted.select(*frame.columns, F.col("_one_so_far").alias(name))
+    return running.where(F.col(_OPENING).isNull())

@@ -23,13 +23,12 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFra
     gathers only the two neighbours of each position.
     """
     counted = values.where(F.col("value").isNotNull()).groupBy(*by, "value").count()
-    ranked = with_running(counted, {"count": F.sum}, ["value"], by)
 
     # A value holds the ranks from (count_so_far - count) to (count_so_far - 1). It is a neighbour if the
     # last position before count_so_far lies less than one rank before its first.
     last_rank = F.greatest(F.col("count_overall") - 1, F.lit(1))
-    end = F.col("count_so_far") * parts - 1
-    neighbours = ranked.where(end % last_rank < (F.col("count") + 1) * parts)
+    is_neighbour = (F.col("count_so_far") * parts - 1) % last_rank < (F.col("count") + 1) * parts
+    neighbours = with_running(counted, {"count": F.sum}, ["value"], by, where=is_neighbour)
     gathered = neighbours.groupBy(*by).agg(
         F.max("count_overall").alias("value_count"),
         F.collect_list(F.struct("count_so_far", "value")).alias("_neighbours"),

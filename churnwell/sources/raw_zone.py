@@ -40,25 +40,28 @@ MAX_NAMED_FILES = 1_000
 LINES_PER_BLOCK = 256
 FILE_CHECKSUM = struct(source_file=STRING, records=LONG, record_bytes=LONG, checksum=STRING)
 
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
     """The lines of every file under ``root``, named relative to it. Large files are split among tasks.
 
     ``numbered`` adds ``line_no``, at the price of a sort.
     """
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    prefix = files.qualified(spark, root) + "/"
-    lines = spark.read.text(files.required(spark, root), lineSep="\n", recursiveFileLookup=True).select(
-        F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        F.col("_metadata.file_block_start").alias("_split"),
-    )
+    text = spark.read.text(files.required(spark, root), **_TEXT_OPTIONS)
+    lines = text.select(*_staged_columns(spark, root), F.col("_metadata.file_block_start").alias("_split"))
     if not numbered:
         return lines.drop("_split")
     ordered = lines.withColumn("_place", F.monotonically_increasing_id())
     return with_row_number(ordered, "line_no", ["_split", "_place"], ["source_file"]).drop("_split", "_place")
 
 
+def stream_staged_lines(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """``read_staged_lines`` as a stream that takes up each new file once."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(root, **_TEXT_OPTIONS).select(*_staged_columns(spark, root))
+
+
 def in_files(lines: DataFrame, pattern: str = JSONL_FILES) -> DataFrame:
     """The lines of the files whose whole name matches a regular expression."""
     return lines.where(F.col("source_file").rlike(rf"(?s)\A(?:{pattern})\z"))
@@ -240,5 +243,14 @@ def newest_sound_snapshots(
     return dict(zip(sources, found))
 
 
+def _staged_columns(spark: SparkSession, root: str) -> list[Column]:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    prefix = files.qualified(spark, root) + "/"
+    return [
+        F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    ]
+
+
 def _line_counts(well_formed: Column) -> list[Column]:
     return [F.count_if(well_formed).alias("records"), F.count_if(~well_formed).alias("malformed_lines")]

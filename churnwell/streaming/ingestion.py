@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from churnwell.functions.documents import as_string, member
 from churnwell.functions.times import day_of, utc_now
 from churnwell.jobs.raw_audit import AUDIT_ROW, audit_rows
-from churnwell.operators.groups import stack
+from churnwell.operators.groups import join_groups, stack
 from churnwell.operators.quality import AcceptedValues, NumericRange
-from churnwell.schemas import CUSTOMER, EVENT_TYPES
+from churnwell.operators.skew import broadcast_if_small
+from churnwell.schemas import BOOLEAN, CUSTOMER, DATE, EVENT_TYPES, LONG, STRING, struct
 from churnwell.sources import raw_zone
-from churnwell.sources.batches import BatchLog
-from churnwell.streaming.live import LiveTable, computed_once, first_deliveries, keep_table, start
+from churnwell.sources.batches import BatchLog, KeyedTable
+from churnwell.streaming.live import LiveTable, added_up, computed_once, start
+
+FAULTS = ("missing_keys", "duplicate_ids", "unexpected_types", "negative_values")
+DAILY_QUALITY = struct(event_day=DATE, total_rows=LONG, **dict.fromkeys(FAULTS, LONG), passed=BOOLEAN)
+DAILY_ID = struct(event_day=DATE, event_id=STRING)
 
 
 def load_raw_lines(
@@ -51,21 +56,38 @@ def load_raw_lines(
 def keep_event_quality(events: DataFrame, root: str, interval: str | None = None) -> LiveTable:
     """Keep counts of missing keys, repeated ids, unexpected types and negative values per event day.
 
-    Every row with an id adds one to ``duplicate_ids``, and an id's first row of the day takes one off again.
+    There are as many ids as events, too many to hold as stream state. So each batch's distinct ids are logged in
+    order of their day, and a batch looks for its own among the logged ones of just the days that it spans.
     """
-    day, has_id = day_of("event_timestamp").alias("event_day"), F.col("event_id").isNotNull()
-    faults = {
-        "missing_keys": ~has_id | F.col(CUSTOMER).isNull(),
-        "duplicate_ids": has_id,
-        "unexpected_types": AcceptedValues("event_type", EVENT_TYPES).broken(events),
-        "negative_values": NumericRange("event_value", minimum=0).broken(events),
-    }
-    counted = (F.when(fault, 1).otherwise(0).alias(name) for name, fault in faults.items())
-    tallies = events.select(day, F.lit(1).alias("total_rows"), *counted)
-    firsts = first_deliveries(events.where(has_id).select(day, "event_id"), ["event_day", "event_id"])
-    daily = (
-        stack([tallies, firsts.select("event_day", F.lit(-1).alias("duplicate_ids"))])
-        .groupBy("event_day")
-        .agg(*(F.sum(name).alias(name) for name in ("total_rows", *faults)))
-    )
-    return keep_table(daily.withColumn("passed", F.greatest(*faults) == 0), ["event_day"], root, interval)
+    spark = events.sparkSession
+    seen = BatchLog(spark, f"{root}/event_ids", DAILY_ID)
+    daily = KeyedTable(spark, f"{root}/table", DAILY_QUALITY, ["event_day"])
+    day, has_id = F.col("event_day"), F.col("event_id").isNotNull()
+
+    def update(rows: DataFrame, batch: str) -> None:
+        seen.append(rows.where(has_id).select(*DAILY_ID.names).distinct().sortWithinPartitions(day), batch)
+        tallies = rows.groupBy(day).agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(~has_id | F.col(CUSTOMER).isNull()).alias("missing_keys"),
+            F.count_if(has_id).alias("duplicate_ids"),
+            F.count_if(AcceptedValues("event_type", EVENT_TYPES).broken(rows)).alias("unexpected_types"),
+            F.count_if(NumericRange("event_value", minimum=0).broken(rows)).alias("negative_values"),
+        )
+        totals = added_up(daily, batch, [tallies, _first_sightings(seen, batch)], ["total_rows", *FAULTS])
+        daily.replace(totals.withColumn("passed", F.greatest(*FAULTS) == 0), batch)
+
+    dated = events.withColumn("event_day", day_of("event_timestamp"))
+    return LiveTable(start(dated, update, root, interval), daily.read)
+
+
+def _first_sightings(seen: BatchLog, batch: str) -> DataFrame:
+    """Corrections that take one off ``duplicate_ids`` for each id of the batch that its day has not had before."""
+    arriving = seen.read([batch])
+    corrections = [arriving.withColumn("duplicate_ids", F.lit(-1))]
+    if seen.batches()[0] < batch:
+        day = F.col("event_day")
+        first, last = arriving.agg(F.min(day), F.max(day)).first()
+        earlier = seen.read_before(batch).where(day.between(first, last) | day.isNull())
+        again = join_groups(earlier, broadcast_if_small(arriving), DAILY_ID.names, "left_semi").distinct()
+        corrections.append(again.withColumn("duplicate_ids", F.lit(1)))
+    return stack(corrections)

@@ -8,16 +8,19 @@ that is replayed after a stop therefore finds what it has written and does not w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnwell.operators.groups import stack
+from churnwell.session import shuffle_partitions
 from churnwell.sources.batches import KeyedTable, numbered
 
 DELIVERY_SALTS = 256
+STATE_STORES_FOR_FEW_KEYS = 8
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,15 @@ def keep_table(
     root: str,
     interval: str | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    few_keys: bool = False,
 ) -> LiveTable:
     """Keep the result of a streaming aggregation in ``<root>/table``, writing only the keys that change.
 
-    ``finish`` turns the changed rows into the stored ones.
+    ``finish`` turns the changed rows into the stored ones. ``few_keys`` says that the keys grow only with the
+    calendar, so that a handful of state stores will do instead of one for every shuffle partition.
     """
-    table = KeyedTable(aggregation.sparkSession, f"{root}/table", finish(aggregation).schema, keys)
+    spark = aggregation.sparkSession
+    table = KeyedTable(spark, f"{root}/table", finish(aggregation).schema, keys)
 
     def write(changed: DataFrame, batch: str) -> None:
         if batch in table.steps():
@@ -73,7 +79,14 @@ def keep_table(
         else:
             table.upsert(finish(changed), batch)
 
-    return LiveTable(start(aggregation, write, root, interval, "update"), table.read)
+    with _state_stores(spark, STATE_STORES_FOR_FEW_KEYS) if few_keys else nullcontext():
+        return LiveTable(start(aggregation, write, root, interval, "update"), table.read)
+
+
+def added_up(table: KeyedTable, batch: str, changes: Sequence[DataFrame], counters: Sequence[str]) -> DataFrame:
+    """A small table's counters after a batch: what they were before it, plus the batch's ``changes``."""
+    rows = stack([table.read(before=batch), *changes])
+    return rows.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in counters))
 
 
 @contextmanager
@@ -94,3 +107,14 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id() % DELIVERY_SALTS)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
+@contextmanager
+def _state_stores(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query takes its number of state stores from the session's shuffle partitions when it first starts."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(count, usual))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -18,7 +18,7 @@ from churnwell.operators.served_scores import dated_scores
 from churnwell.operators.skew import find_hot_keys, lookup
 from churnwell.schemas import CUSTOMER, DATE, DOUBLE, INT, LABEL, LONG, SCORE, SNAPSHOT, STRING, TIMESTAMP, struct
 from churnwell.sources.batches import BatchLog, KeyedTable
-from churnwell.streaming.live import LiveTable, keep_table, start
+from churnwell.streaming.live import LiveTable, added_up, keep_table, start
 
 # A prediction, which has a score, or a label, which has an outcome.
 ARRIVAL = struct(customer_id=STRING, happened_at=TIMESTAMP, churn_probability=DOUBLE, churned=INT)
@@ -39,7 +39,7 @@ def keep_daily_shift(
         .groupBy(day_of("scored_at").alias("scored_day"))
         .agg(F.count("*").alias("predictions"), *shift)
     )
-    return keep_table(daily, ["scored_day"], root, interval)
+    return keep_table(daily, ["scored_day"], root, interval, few_keys=True)
 
 
 def keep_feature_drift(
@@ -51,11 +51,12 @@ def keep_feature_drift(
 ) -> LiveTable:
     """Keep each snapshot's drift against a fixed baseline. The state is one histogram per snapshot and feature."""
 
-    def judge(histograms: DataFrame) -> DataFrame:
-        drift = baseline.judge(histograms, settings.psi_threshold)
+    def judge(changed: DataFrame) -> DataFrame:
+        drift = baseline.judge(changed, settings.psi_threshold)
         return drift.select(SNAPSHOT, "feature", "current_values", "psi", "drifted")
 
-    return keep_table(baseline.histograms(scored_rows, [SNAPSHOT]), [SNAPSHOT, "feature"], root, interval, judge)
+    histograms = baseline.histograms(scored_rows, [SNAPSHOT])
+    return keep_table(histograms, [SNAPSHOT, "feature"], root, interval, judge, few_keys=True)
 
 
 def keep_delayed_accuracy(
@@ -73,14 +74,9 @@ def keep_delayed_accuracy(
 
     def update(rows: DataFrame, batch: str) -> None:
         arrivals.append(rows, batch)
-        earlier = arrivals.read([name for name in arrivals.batches() if name < batch])
-        totals = (
-            stack([daily.read(before=batch), *_count_changes(arrivals.read([batch]), earlier)])
-            .groupBy("scored_day")
-            .agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
-        )
+        changes = _count_changes(arrivals.read([batch]), arrivals.read_before(batch))
         accuracy = classification_metrics(*map(F.col, CONFUSION_CELLS))["accuracy"]
-        daily.replace(totals.withColumn("accuracy", accuracy), batch)
+        daily.replace(added_up(daily, batch, changes, CONFUSION_CELLS).withColumn("accuracy", accuracy), batch)
 
     both = stack(
         [

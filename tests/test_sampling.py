@@ -40,6 +40,15 @@ def test_folds_differ_by_at_most_one_per_class_and_overall(spark, data_dir, as_i
         assert max(sizes) - min(sizes) <= 1
 
 
+@pytest.mark.parametrize("sizes", [(1, 0), (1, 1), (2, 2), (1, 7), (6, 8)])
+def test_classes_smaller_than_the_number_of_folds(spark, sizes):
+    rows = [(10 * label + number, label) for label, size in enumerate(sizes) for number in range(size)]
+    folded = sampling.with_folds(frame(spark, rows, "customer_id long, churned int"), folds=5).collect()
+    for labels in ({0}, {1}, {0, 1}):
+        counts = [sum(row["fold"] == fold and row["churned"] in labels for row in folded) for fold in range(5)]
+        assert max(counts) - min(counts) <= 1 and sum(counts) == sum(sizes[label] for label in labels)
+
+
 @settings(max_examples=200)
 @given(st.integers(0, 10**13), st.integers(1, 10**13), st.sampled_from([10, 25, 30]))
 def test_quotas_are_exact_at_any_size(stayers, churners, percent):

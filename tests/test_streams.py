@@ -9,8 +9,10 @@ import pytest
 from churnwell.ml import candidates
 from churnwell.plans import features, streams, streams_sql
 from churnwell.sources.batches import BatchLog
+from churnwell.sources.raw_zone import stream_staged_lines
 from churnwell.sources.tables import stream_table
 from churnwell.streaming.features import keep_engagement
+from churnwell.streaming.ingestion import load_raw_lines
 from churnwell.streaming.serving import score_requests
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import SNAPSHOT_TIMES, odd_rows, write_tables
@@ -81,6 +83,20 @@ def test_a_running_stream_takes_up_files_as_they_appear(spark, tmp_path):
         live.query.stop()
 
 
+def test_raw_files_are_loaded_once_as_they_land(spark, tmp_path):
+    def load():
+        lines = stream_staged_lines(spark, str(tmp_path / "raw"))
+        return load_raw_lines(lines, str(tmp_path / "audit")).when_done()
+
+    expected = []
+    for name in ("crm/loaded_at=1/a.jsonl", "crm/loaded_at=2/a.jsonl", "_staging/run/a.jsonl"):
+        (tmp_path / "raw" / name).parent.mkdir(parents=True)
+        # The second line is cut off on purpose.
+        (tmp_path / "raw" / name).write_text('{"customer_id": "a"}\n{"customer_id":\n')
+        expected += [] if name.startswith("_") else [(name, 1, 1, 1)]
+        assert_rows(load(), expected)
+
+
 def test_a_fitted_model_serves_requests_and_invalid_ones_are_set_aside(spark, odd_tables, tmp_path):
     data = candidates.TrainingSet.prepare(features.training_frame(spark, odd_tables))
     model = candidates.RANDOM_FOREST.fit(data, {"trees": 3, "depth": 2})
