@@ -25,6 +25,7 @@ from churnwell.session import build_session
 from churnwell.sources import raw_zone
 from churnwell.sources.feature_store import FeatureStore
 from churnwell.sources.tables import publish, read_parquet
+from churnwell.streaming.ingestion import load_raw_files
 
 PRINTED_ROWS = 50
 
@@ -79,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     with_config(with_time(job("check-keys", _check_keys, raw_root="the raw zone")), required=True)
 
-    load_raw = with_time(job("load-raw", _load_raw, raw_root="the raw zone", output="the audit table"))
+    load_raw = job("load-raw", _load_raw, raw_root="the raw zone", output="the audit table")
     load_raw.add_argument("--pattern", default=raw_zone.JSONL_FILES, help="a regular expression for file names")
 
     validate = job("validate", _validate, input_root=sources)
@@ -135,9 +136,7 @@ def _check_keys(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
 
 def _load_raw(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Copy new raw files into the audit table, and print the files that are rejected."""
-    audit = RawAudit(spark, arguments.output)
-    audit.load(raw_zone.read_staged_lines(spark, arguments.raw_root), arguments.as_of, arguments.pattern)
-    return audit.rejected_files()
+    return load_raw_files(RawAudit(spark, arguments.output), arguments.raw_root, pattern=arguments.pattern).when_done()
 
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -150,10 +149,8 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _features(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Build and publish the curated features."""
-    if arguments.raw_root:
-        lines = raw_zone.read_staged_lines(spark, arguments.raw_root)
-        return features.build_from_raw_zone(lines, arguments.output, arguments.as_of).groupBy().count()
-    return features.run_feature_job(spark, arguments.input_root, arguments.output, arguments.as_of).groupBy().count()
+    run = features.run_raw_zone_job if arguments.raw_root else features.run_feature_job
+    return run(spark, arguments.raw_root or arguments.input_root, arguments.output, arguments.as_of).groupBy().count()
 
 
 def _refresh_store(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

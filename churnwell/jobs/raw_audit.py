@@ -29,14 +29,15 @@ class RawAudit:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
         self.documents = BatchLog(spark, f"{root}/documents", AUDIT_ROW)
         self._files = BatchLog(spark, f"{root}/files", FILE_LOAD)
 
     def load(self, lines: DataFrame, loaded_at: datetime, pattern: str = raw_zone.JSONL_FILES) -> DataFrame:
         """Append the files that match ``pattern`` and are not loaded yet, and return the whole table.
 
-        A file with a malformed line is rejected whole and tried again by the next load. A load first lists
-        its files and then copies them; if it stopped in between, the copy is made up for first.
+        A file with a malformed line is rejected whole, and tried again if it is given again. A load first
+        lists its files and then copies them; if it stopped in between, the copy is made up for first.
         """
         lines = raw_zone.in_files(lines, pattern)
         for load in sorted(set(self._files.batches()) - set(self.documents.batches())):
@@ -52,8 +53,10 @@ class RawAudit:
         return self.documents.read()
 
     def rejected_files(self) -> DataFrame:
-        """The files that the latest load rejected."""
-        return raw_zone.malformed_files(self._files.read(self._files.batches()[-1:]))
+        """The files that were rejected and have not been loaded since."""
+        best = F.min(F.struct("malformed_lines", "records")).alias("best")
+        verdicts = self._files.read().groupBy("source_file").agg(best)
+        return raw_zone.malformed_files(verdicts.select("source_file", "best.records", "best.malformed_lines"))
 
     def _copy(self, lines: DataFrame, load: str, loaded_at: datetime) -> None:
         documents = raw_zone.sound_documents(lines, self._files.read([load]))

@@ -49,7 +49,7 @@ def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) ->
     ``numbered`` adds ``line_no``, at the price of a sort.
     """
     text = spark.read.text(files.required(spark, root), **_TEXT_OPTIONS)
-    lines = text.select(*_staged_columns(spark, root), F.col("_metadata.file_block_start").alias("_split"))
+    lines = text.select(_source_file(spark, root), _line_text(), F.col("_metadata.file_block_start").alias("_split"))
     if not numbered:
         return lines.drop("_split")
     ordered = lines.withColumn("_place", F.monotonically_increasing_id())
@@ -58,8 +58,15 @@ def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) ->
 
 def stream_staged_lines(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
     """``read_staged_lines`` as a stream that takes up each new file once."""
+    files.required(spark, root)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(root, **_TEXT_OPTIONS).select(*_staged_columns(spark, root))
+    return reader.text(root, **_TEXT_OPTIONS).select(_source_file(spark, root), _line_text())
+
+
+def list_staged_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``source_file`` of every file under ``root``, without opening any."""
+    listing = spark.read.load(files.required(spark, root), "binaryFile", recursiveFileLookup=True)
+    return listing.select(_source_file(spark, root))
 
 
 def in_files(lines: DataFrame, pattern: str = JSONL_FILES) -> DataFrame:
@@ -218,15 +225,17 @@ def check_snapshots(snapshot_lines: DataFrame, checks: Sequence[Check] = ()) ->
 
 def newest_sound_snapshots(
     lines: DataFrame,
+    listing: DataFrame,
     sources: Sequence[str],
     checks: Mapping[str, Sequence[Check]] = SNAPSHOT_CHECKS,
     at_a_time: int = 4,
 ) -> dict[str, str | None]:
     """The stamp of each source's newest snapshot that is not quarantined, if it has one.
 
-    Snapshots are checked newest first, a few at a time, so a long history is not parsed for nothing.
+    Snapshots are checked newest first, a few at a time, so a long history is not parsed for nothing. They are
+    found from ``listing``, which is anything that has every ``source_file``.
     """
-    names = in_snapshots(lines.select("source_file").distinct()).select(*SNAPSHOT_KEY).distinct()
+    names = in_snapshots(listing.select("source_file").distinct()).select(*SNAPSHOT_KEY).distinct()
     snapshots = sorted(collect_bounded(names, MAX_SNAPSHOTS, "raw snapshots"), reverse=True)
 
     def newest(source: str) -> str | None:
@@ -243,13 +252,15 @@ def newest_sound_snapshots(
     return dict(zip(sources, found))
 
 
-def _staged_columns(spark: SparkSession, root: str) -> list[Column]:
+def _source_file(spark: SparkSession, root: str) -> Column:
+    """A file's name under ``root``. It is file metadata alone, so a filter on it keeps files from being opened."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     prefix = files.qualified(spark, root) + "/"
-    return [
-        F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    ]
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file")
+
+
+def _line_text() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("line_text")
 
 
 def _line_counts(well_formed: Column) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnwell.functions.documents import as_string, member
 from churnwell.functions.times import day_of, utc_now
-from churnwell.jobs.raw_audit import AUDIT_ROW, audit_rows
+from churnwell.jobs.raw_audit import AUDIT_ROW, RawAudit, audit_rows
 from churnwell.operators.groups import join_groups, stack
 from churnwell.operators.quality import AcceptedValues, NumericRange
 from churnwell.operators.skew import broadcast_if_small
@@ -21,6 +21,18 @@ DAILY_QUALITY = struct(event_day=DATE, total_rows=LONG, **dict.fromkeys(FAULTS,
 DAILY_ID = struct(event_day=DATE, event_id=STRING)
 
 
+def load_raw_files(
+    audit: RawAudit, raw_root: str, interval: str | None = None, pattern: str = raw_zone.JSONL_FILES
+) -> LiveTable:
+    """Run the audit load on each file under ``raw_root`` once, without opening the files of earlier runs.
+
+    The table that is returned lists the rejected files.
+    """
+    lines = raw_zone.in_files(raw_zone.stream_staged_lines(audit.spark, raw_root), pattern)
+    query = start(lines, lambda rows, _: audit.load(rows, utc_now(), pattern), audit.root, interval)
+    return LiveTable(query, audit.rejected_files)
+
+
 def load_raw_lines(
     lines: DataFrame, root: str, interval: str | None = None, pattern: str = raw_zone.JSONL_FILES
 ) -> LiveTable:

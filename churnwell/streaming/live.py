@@ -38,7 +38,7 @@ class LiveTable:
 
 def start(
     stream: DataFrame,
-    write: Callable[[DataFrame, str], None],
+    write: Callable[[DataFrame, str], object],
     root: str,
     interval: str | None = None,
     output_mode: str = "append",

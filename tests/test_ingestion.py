@@ -18,6 +18,7 @@ from churnwell.config import Source
 from churnwell.errors import ConfigurationError, SourceError
 from churnwell.functions.checksums import content_checksum
 from churnwell.functions.documents import with_document
+from churnwell.jobs.features import run_raw_zone_job
 from churnwell.jobs.ingestion import run_ingestion
 from churnwell.jobs.raw_audit import RawAudit
 from churnwell.plans import AS_OF, features, ingestion
@@ -27,6 +28,7 @@ from churnwell.sources import files, raw_zone
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.database import read_database
 from churnwell.sources.landing import LandingZone, table_deliveries
+from churnwell.streaming.ingestion import load_raw_files
 from tests.brute_force import csv_records
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import BROKEN_JSON, frame, odd_rows, read_rows
@@ -199,6 +201,29 @@ def test_the_audit_load_skips_loaded_files_and_retries_rejected_ones(spark, tmp_
     assert audit.rejected_files().isEmpty()
 
 
+def test_jobs_on_the_raw_zone_leave_old_files_unopened(spark, tmp_path):
+    def land(day, *lines):
+        path = tmp_path / "raw" / "subscriptions" / f"loaded_at=2025060{day}T000000Z" / "part.jsonl"
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(lines))
+        return path
+
+    raw_root, audit = str(tmp_path / "raw"), RawAudit(spark, str(tmp_path / "audit"))
+    oldest = land(1, "{}")
+    assert load_raw_files(audit, raw_root).when_done().isEmpty()
+
+    # Hadoop checks a file against the checksum beside it, so with this wrong one any read of the file fails.
+    oldest.with_name(".part.jsonl.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"none")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        raw_zone.read_staged_lines(spark, raw_root).collect()
+    for day in range(2, 6):
+        land(day, "{}")
+    land(6, "{")
+    assert_rows(load_raw_files(audit, raw_root).when_done().drop("source_file"), [(0, 1)])
+    assert audit.documents.read().count() == 5
+    assert run_raw_zone_job(spark, raw_root, str(tmp_path / "curated"), AS_OF).isEmpty()
+
+
 def test_features_from_the_raw_zone_record_their_snapshots(spark, odd_tables, tmp_path):
     features.features_from_raw_zone(spark, odd_tables, str(tmp_path), datetime(2025, 7, 2))
     assert spark.read.json(str(tmp_path / "_lineage" / "data_version")).first().asDict() == {

@@ -14,6 +14,7 @@ from churnwell.plans.scoring_sql import SCORE_CURRENT_CUSTOMERS
 from churnwell.sources.landing import LandingZone
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.made_up import odd_rows, read_rows, write_tables
 from tests.stops import stopped_at
 
 
@@ -58,6 +59,15 @@ def test_a_better_challenger_becomes_the_next_version_once(spark, tables, tmp_pa
     assert_rows(runs.select("model_version", "params", "metrics.roc_auc"), [expected])
 
 
+def test_a_challenger_that_saw_one_class_is_recorded_but_not_promoted(spark, tables, tmp_path):
+    rows = odd_rows() | {"scored_snapshots": read_rows(tables, "scored_snapshots")}
+    rows["crm_customers"] = [(*row[:-1], 0) for row in rows["crm_customers"]]
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    [outcome] = monitoring.retrain_when_triggered(spark, write_tables(tmp_path, rows), registry.root).collect()
+    assert outcome["should_retrain"] and outcome[3:] == (None, None, False)
+    assert len(registry.runs.batches()) == 1 and not registry.has_models()
+
+
 def test_nothing_is_trained_on_a_negative_decision(spark, odd_tables, tmp_path):
     assert_rows(monitoring.retrain_when_triggered(spark, odd_tables, str(tmp_path)), [(False, 0, 0, None, None, False)])
     decisions = spark.read.parquet(str(tmp_path / "decisions" / "*"))
