@@ -22,7 +22,7 @@ from churnwell.ml.registry import ModelRegistry
 from churnwell.plans.catalogue import queries_by_name
 from churnwell.plans.monitoring import daily_churn_run
 from churnwell.session import build_session
-from churnwell.sources import raw_zone
+from churnwell.sources import json_lines
 from churnwell.sources.feature_store import FeatureStore
 from churnwell.sources.tables import publish, read_parquet
 from churnwell.streaming.ingestion import load_raw_files
@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     with_config(with_time(job("check-keys", _check_keys, raw_root="the raw zone")), required=True)
 
     load_raw = job("load-raw", _load_raw, raw_root="the raw zone", output="the audit table")
-    load_raw.add_argument("--pattern", default=raw_zone.JSONL_FILES, help="a regular expression for file names")
+    load_raw.add_argument("--pattern", default=json_lines.JSONL_FILES, help="a regular expression for file names")
 
     validate = job("validate", _validate, input_root=sources)
     validate.add_argument("--quarantine", help="write good and bad rows apart here instead of failing")

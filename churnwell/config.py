@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any, TypeVar
 
-import yaml
-
 from churnwell.errors import ConfigurationError
 from churnwell.schemas import MODEL_METRICS
 
@@ -95,6 +93,10 @@ def load_config(path: str) -> Config:
 
     ``${NAME}`` in a value is replaced from the environment, which keeps passwords out of the file.
     """
+    try:
+        import yaml
+    except ImportError as error:
+        raise ConfigurationError("reading a configuration file needs PyYAML") from error
     try:
         with open(path, encoding="utf-8") as file:
             document = _expand_variables(yaml.safe_load(file) or {})

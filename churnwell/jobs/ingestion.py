@@ -19,8 +19,8 @@ from churnwell.schemas import STRING
 from churnwell.session import collect_bounded
 from churnwell.sources import csv_files
 from churnwell.sources.database import read_database
+from churnwell.sources.json_lines import documents, read_staged_lines
 from churnwell.sources.landing import LandingZone, accepted_files, csv_deliveries, jsonl_deliveries, table_deliveries
-from churnwell.sources.raw_zone import documents, read_staged_lines
 
 MAX_SOURCES = 1_000
 

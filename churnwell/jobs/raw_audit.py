@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnwell.functions.times import at
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import LONG, STRING, TIMESTAMP, VARIANT, struct
-from churnwell.sources import raw_zone
+from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog
 
 AUDIT_ROW = struct(raw=VARIANT, source_file=STRING, loaded_at=TIMESTAMP)
@@ -33,13 +33,13 @@ class RawAudit:
         self.documents = BatchLog(spark, f"{root}/documents", AUDIT_ROW)
         self._files = BatchLog(spark, f"{root}/files", FILE_LOAD)
 
-    def load(self, lines: DataFrame, loaded_at: datetime, pattern: str = raw_zone.JSONL_FILES) -> DataFrame:
+    def load(self, lines: DataFrame, loaded_at: datetime, pattern: str = json_lines.JSONL_FILES) -> DataFrame:
         """Append the files that match ``pattern`` and are not loaded yet, and return the whole table.
 
         A file with a malformed line is rejected whole, and tried again if it is given again. A load first
         lists its files and then copies them; if it stopped in between, the copy is made up for first.
         """
-        lines = raw_zone.in_files(lines, pattern)
+        lines = json_lines.in_files(lines, pattern)
         for load in sorted(set(self._files.batches()) - set(self.documents.batches())):
             listed = broadcast_if_small(self._files.read([load]).select("source_file"))
             self._copy(lines.join(listed, "source_file", "left_semi"), load, loaded_at)
@@ -48,7 +48,7 @@ class RawAudit:
             lines = lines.join(broadcast_if_small(loaded), "source_file", "left_anti")
 
         load = self._files.next_batch()
-        self._files.append(raw_zone.file_verdicts(lines), load)
+        self._files.append(json_lines.file_verdicts(lines), load)
         self._copy(lines, load, loaded_at)
         return self.documents.read()
 
@@ -56,8 +56,8 @@ class RawAudit:
         """The files that were rejected and have not been loaded since."""
         best = F.min(F.struct("malformed_lines", "records")).alias("best")
         verdicts = self._files.read().groupBy("source_file").agg(best)
-        return raw_zone.malformed_files(verdicts.select("source_file", "best.records", "best.malformed_lines"))
+        return json_lines.malformed_files(verdicts.select("source_file", "best.records", "best.malformed_lines"))
 
     def _copy(self, lines: DataFrame, load: str, loaded_at: datetime) -> None:
-        documents = raw_zone.sound_documents(lines, self._files.read([load]))
+        documents = json_lines.sound_documents(lines, self._files.read([load]))
         self.documents.append(audit_rows(documents, loaded_at), load)

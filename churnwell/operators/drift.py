@@ -62,7 +62,7 @@ class Binning:
         find_quantiles = approximate_quantiles if self.approximate else exact_quantiles
         fitted = find_quantiles(self.values(baseline), self.keys, self.bins)
         low, high = F.col("quantiles")[0], F.col("quantiles")[self.bins] + RANGE_PADDING
-        distinct = F.array_distinct(F.transform("quantiles", lambda edge: self.comparable(edge)))
+        distinct = F.array_distinct(F.transform("quantiles", self.comparable))
         even = F.transform(
             F.sequence(F.lit(0), F.lit(self.bins)), lambda step: self.comparable(low + (high - low) * step / self.bins)
         )
@@ -201,6 +201,7 @@ def category_drift(
         .groupBy("feature", "value")
         .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
     )
+    # One row per feature, so it can be broadcast.
     totals = counts.groupBy("feature").agg(*(F.sum(side).alias(f"{side}_values") for side in sides))
     shares = [floored_share(F.col(side), F.col(f"{side}_values")) for side in sides]
     drift = (

@@ -97,6 +97,7 @@ def _across_slices(
     )
     rows = stack([sliced, openings])
     if where is not None:
+        # At most one number for each partition.
         slice_numbers = summaries.where(where).select(F.col(SLICE).alias("_needed")).distinct()
         rows = rows.join(F.broadcast(slice_numbers), F.col(SLICE) == F.col("_needed"), "left_semi")
 

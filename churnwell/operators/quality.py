@@ -9,15 +9,16 @@ from typing import Any, ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwell.errors import DataQualityError
+from churnwell.errors import DataQualityError, TooLargeError
 from churnwell.functions.numbers import present
 from churnwell.functions.parsing import parse_as
 from churnwell.operators.groups import melt, side_by_side, stack
-from churnwell.operators.skew import lookup
+from churnwell.operators.skew import lookup, measured_bytes
 from churnwell.schemas import CUSTOMER, DOUBLE, PLAN_TYPES, REVENUE, STRING
 from churnwell.session import collect_bounded
 
 MAX_CHECK_RESULTS = 100_000
+MAX_LISTED_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -127,7 +128,7 @@ def run_checks(
     """One row per group and check, with ``gate_passed`` telling whether the group passed all of them.
 
     The checks on rows share one aggregation. ``list_values`` puts a check's distinct unexpected values in its
-    row; for a column that may hold millions of them, turn it off and get them from ``unexpected_values``.
+    row, and it is an error if they are too many for one row; ``unexpected_values`` takes any number.
     """
     slots = {f"_check_{place}": check for place, check in enumerate(checks)}
     on_rows, on_values = [F.count("*").alias("_rows")], []
@@ -135,8 +136,7 @@ def run_checks(
         if (offenders := check.offenders(frame, by)) is None:
             on_rows.append(_outcome(F.count_if(check.broken(frame))).alias(slot))
         else:
-            listed = list_values and isinstance(check, AcceptedValues)
-            values = F.sort_array(F.collect_list(check.column)) if listed else None
+            values = _listed(offenders, check) if list_values and isinstance(check, AcceptedValues) else None
             on_values.append(offenders.groupBy(*by).agg(_outcome(_total(F.col("violations")), values).alias(slot)))
     parts = [frame.groupBy(*by).agg(*on_rows), *on_values]
     results = F.array(
@@ -265,6 +265,12 @@ def join_coverage(parent: DataFrame, children: Mapping[str, DataFrame], key: str
     return counts.agg(F.array(*reports).alias("tables")).select(F.inline("tables"))
 
 
+def _listed(offenders: DataFrame, check: Check) -> Column:
+    if measured_bytes(offenders.select(check.column)) > MAX_LISTED_BYTES:
+        raise TooLargeError(f"{check.name}({check.column}) fails with too many different values to list")
+    return F.sort_array(F.collect_list(check.column))
+
+
 def _total(count: Column) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 

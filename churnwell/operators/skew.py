@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from churnwell.session import shuffle_partitions
 
+# A key with fewer rows is never worth a plan of its own; the sample still holds some 50 of them.
 HOT_KEY_ROWS = 10_000
+SAMPLE_FRACTION = 0.005
+
 MAX_HOT_KEYS = 1_000
-SAMPLED_ROWS_OF_A_HOT_KEY = 50
 SALTS = 1_024
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -39,17 +41,13 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(key: str, *frames: DataFrame, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """Estimate, from a sample of the key column, which keys would fill half a shuffle partition or more.
-
-    A key with fewer than ``min_rows`` rows is never worth a plan of its own.
-    """
-    fraction = min(1.0, SAMPLED_ROWS_OF_A_HOT_KEY / min_rows)
-    keys = reduce(DataFrame.union, (frame.select(key) for frame in frames)).sample(fraction, seed=0)
+def find_hot_keys(key: str, *frames: DataFrame) -> HotKeys:
+    """Estimate, from a sample of the key column, which keys would fill half a shuffle partition or more."""
+    keys = reduce(DataFrame.union, (frame.select(key) for frame in frames)).sample(SAMPLE_FRACTION, seed=0)
     counts = keys.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
     frequent = dict(counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
     total = frequent.pop(None, 0)
-    least = max(min_rows * fraction, total / shuffle_partitions(keys.sparkSession) / 2)
+    least = max(HOT_KEY_ROWS * SAMPLE_FRACTION, total / shuffle_partitions(keys.sparkSession) / 2)
     return HotKeys(tuple(key_hash for key_hash, rows in frequent.items() if rows >= least))
 
 
@@ -75,5 +73,9 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
     A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(frame) if (size or 0) <= max_bytes else frame
+    return F.broadcast(frame) if measured_bytes(frame) <= max_bytes else frame
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of a frame's rows as JSON, from a pass over them rather than from the optimizer's estimate."""
+    return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

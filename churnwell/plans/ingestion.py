@@ -16,7 +16,7 @@ from churnwell.jobs.raw_audit import RawAudit
 from churnwell.plans import AS_OF
 from churnwell.schemas import CUSTOMER, SOURCE_SCHEMAS, STRING
 from churnwell.session import run_folder
-from churnwell.sources import csv_files, raw_zone
+from churnwell.sources import csv_files, json_lines, raw_zone
 from churnwell.sources.tables import publish, read_table
 
 logger = logging.getLogger(__name__)
@@ -62,17 +62,17 @@ def jsonl_scan(spark: SparkSession, data_dir: str, output: str | None = None) ->
     snapshots = raw_zone.in_snapshots(read_table(spark, data_dir, "staged_lines"), "product_events")
     lines = snapshots.where(F.col("loaded_at_utc").rlike(rf"\A{STAMP_PATTERN}\z"))
     output = output or run_folder(spark, "file_verdicts")
-    verdicts = publish(raw_zone.file_verdicts(lines), output)
-    if message := raw_zone.describe_malformed(verdicts):
+    verdicts = publish(json_lines.file_verdicts(lines), output)
+    if message := json_lines.describe_malformed(verdicts):
         logger.error("%s; they are skipped, and listed in %s", message, output)
     loaded_at = from_stamp(F.col("loaded_at_utc")).alias("loaded_at")
-    return raw_zone.sound_documents(lines, verdicts).select(loaded_at, *raw_zone.declared_fields(EVENT_DOCUMENT))
+    return json_lines.sound_documents(lines, verdicts).select(loaded_at, *json_lines.declared_fields(EVENT_DOCUMENT))
 
 
 def malformed_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged JSON-lines files that a load rejects, with how many good records each holds back."""
-    lines = raw_zone.in_files(read_table(spark, data_dir, "staged_lines"))
-    return raw_zone.malformed_files(raw_zone.file_verdicts(lines))
+    lines = json_lines.in_files(read_table(spark, data_dir, "staged_lines"))
+    return json_lines.malformed_files(json_lines.file_verdicts(lines))
 
 
 def raw_audit_load(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
@@ -89,7 +89,7 @@ def raw_audit_load(spark: SparkSession, data_dir: str, output: str | None = None
 
 def staged_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's record count and chained SHA-256, to verify it against what its sender stated."""
-    return raw_zone.file_checksums(raw_zone.in_files(read_table(spark, data_dir, "staged_lines")))
+    return json_lines.file_checksums(json_lines.in_files(read_table(spark, data_dir, "staged_lines")))
 
 
 def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,8 @@ class BatchLog:
         return bool(self._finished(quote(batch, safe="")))
 
     def next_batch(self) -> str:
-        """The next free number, for tables whose batches' names start with one."""
-        return numbered(max((int(batch.partition("-")[0]) + 1 for batch in self.batches()), default=0))
+        """The next free name, for tables whose batches are only numbered."""
+        return _number_after(self.batches())
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Write ``rows`` as a batch, unless it is finished already."""
@@ -50,7 +51,7 @@ class BatchLog:
 
     def folders(self, batches: Sequence[str] | None = None) -> list[str]:
         """Where the given batches lie, or all finished ones, as paths to give to a reader."""
-        finished = self._finished("*")
+        finished = self._finished(quote(batches[0], safe="") if batches and len(batches) == 1 else "*")
         return [files.literally(finished[batch]) for batch in (finished if batches is None else batches)]
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
@@ -74,6 +75,7 @@ class KeyedTable:
 
     A step writes either the whole table or only the changed rows, which is what keeps a small batch from
     rewriting a large table. Earlier versions are never touched, so a stop leaves the table whole.
+    An instance lists the table once, when it is first used, and from then on knows of its own steps.
     """
 
     def __init__(
@@ -84,11 +86,11 @@ class KeyedTable:
 
     def steps(self) -> list[str]:
         """The steps that have taken effect, oldest first."""
-        return [batch.split("-", 2)[2] for batch in self._log.batches()]
+        return [batch.split("-", 2)[2] for batch in self._batches]
 
     def stored_schema(self) -> StructType:
         """The schema as the newest files have it, descriptions included."""
-        return self._log.spark.read.parquet(*self._log.folders(self._log.batches()[-1:])).schema
+        return self._log.spark.read.parquet(*self._log.folders(self._batches[-1:])).schema
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a step."""
@@ -114,10 +116,14 @@ class KeyedTable:
             self.replace(self.read(), f"compaction-before-{step}")
             self._write(rows, _CHANGES, step)
 
+    @cached_property
+    def _batches(self) -> list[str]:
+        return self._log.batches()
+
     def _current(self, before: str | None = None) -> tuple[list[str], list[str]]:
         """The newest whole version, as a list of at most one batch, and the change sets after it."""
         base, change_sets = [], []
-        for batch in self._log.batches():
+        for batch in self._batches:
             _, kind, step = batch.split("-", 2)
             if step == before:
                 break
@@ -126,9 +132,15 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, step: str) -> None:
         if step not in self.steps():
-            self._log.append(rows, f"{self._log.next_batch()}-{kind}-{step}")
+            batch = f"{_number_after(self._batches)}-{kind}-{step}"
+            self._log.append(rows, batch)
+            self._batches.append(batch)
 
 
 def numbered(number: int) -> str:
     """A number as a batch name that sorts in numeric order."""
     return f"{number:010d}"
+
+
+def _number_after(batches: Sequence[str]) -> str:
+    return numbered(int(batches[-1].partition("-")[0]) + 1 if batches else 0)

@@ -21,7 +21,7 @@ from churnwell.functions.times import to_stamp
 from churnwell.operators.groups import stack
 from churnwell.schemas import LONG, STRING, struct
 from churnwell.session import in_parallel, materialize, spread
-from churnwell.sources import csv_files, files, raw_zone
+from churnwell.sources import csv_files, files, json_lines
 from churnwell.sources.batches import BatchLog
 
 MANIFEST = struct(
@@ -51,9 +51,9 @@ def csv_deliveries(objects: DataFrame) -> DataFrame:
 
 def jsonl_deliveries(lines: DataFrame, source_name: str) -> DataFrame:
     """Deliveries from JSON-lines files. A file with a malformed line is an error."""
-    verdicts = materialize(raw_zone.file_verdicts(lines))
-    raw_zone.require_well_formed(verdicts)
-    records = _deliveries(raw_zone.documents(lines), source_name, _RECORD, F.to_json("document"))
+    verdicts = materialize(json_lines.file_verdicts(lines))
+    json_lines.require_well_formed(verdicts)
+    records = _deliveries(json_lines.documents(lines), source_name, _RECORD, F.to_json("document"))
     return stack([records, accepted_files(verdicts.withColumnRenamed("source_file", "object_key"), source_name)])
 
 

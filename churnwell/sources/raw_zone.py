@@ -1,78 +1,33 @@
-"""Reading and verifying the raw zone: JSON-lines files under ``<source>/loaded_at=<stamp>/``.
+"""The snapshots of the raw zone, each being the JSON-lines files in one ``<source>/loaded_at=<stamp>/`` folder.
 
-Everything here works on *staged lines*, rows of ``source_file`` and ``line_text``, whether they come from
-files or from a table.
+Like ``json_lines``, this works on staged lines. ``landing`` is the side that writes snapshots.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from churnwell.errors import SourceError
 from churnwell.functions.checksums import content_checksum
-from churnwell.functions.documents import as_type, member, member_text, with_document
+from churnwell.functions.documents import member_text
 from churnwell.functions.parsing import is_blank, parse_as
 from churnwell.operators.groups import side_by_side
-from churnwell.operators.ordering import with_row_number
 from churnwell.operators.quality import CUSTOMER_CHECKS, Check, run_checks
-from churnwell.operators.skew import broadcast_if_small
 from churnwell.operators.snapshots import MAX_SNAPSHOTS
-from churnwell.schemas import LONG, STRING, struct
-from churnwell.session import collect_bounded, in_parallel, materialize, spread
-from churnwell.sources import files
+from churnwell.schemas import STRING
+from churnwell.session import collect_bounded, in_parallel, materialize
+from churnwell.sources.json_lines import documents, in_files, line_counts
 
-JSONL_FILES = r".*[.]jsonl"
 SNAPSHOT_FILES = r"[^/]+/loaded_at=[^/]+/[^/]*[.]jsonl"
 SNAPSHOT_KEY = ("source_name", "loaded_at_utc")
 
 # What a snapshot has to pass, besides being well-formed, to be used.
 SNAPSHOT_CHECKS = {"customers": CUSTOMER_CHECKS}
 
-MAX_NAMED_FILES = 1_000
-LINES_PER_BLOCK = 256
-FILE_CHECKSUM = struct(source_file=STRING, records=LONG, record_bytes=LONG, checksum=STRING)
-
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-
-
-def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
-    """The lines of every file under ``root``, named relative to it. Large files are split among tasks.
-
-    ``numbered`` adds ``line_no``, at the price of a sort.
-    """
-    text = spark.read.text(files.required(spark, root), **_TEXT_OPTIONS)
-    lines = text.select(_source_file(spark, root), _line_text(), F.col("_metadata.file_block_start").alias("_split"))
-    if not numbered:
-        return lines.drop("_split")
-    ordered = lines.withColumn("_place", F.monotonically_increasing_id())
-    return with_row_number(ordered, "line_no", ["_split", "_place"], ["source_file"]).drop("_split", "_place")
-
-
-def stream_staged_lines(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
-    """``read_staged_lines`` as a stream that takes up each new file once."""
-    files.required(spark, root)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(root, **_TEXT_OPTIONS).select(_source_file(spark, root), _line_text())
-
-
-def list_staged_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``source_file`` of every file under ``root``, without opening any."""
-    listing = spark.read.load(files.required(spark, root), "binaryFile", recursiveFileLookup=True)
-    return listing.select(_source_file(spark, root))
-
-
-def in_files(lines: DataFrame, pattern: str = JSONL_FILES) -> DataFrame:
-    """The lines of the files whose whole name matches a regular expression."""
-    return lines.where(F.col("source_file").rlike(rf"(?s)\A(?:{pattern})\z"))
-
 
 def in_snapshots(lines: DataFrame, source: str | None = None, stamps: Sequence[str] | None = None) -> DataFrame:
     """The lines of snapshot files, with ``source_name`` and ``loaded_at_utc`` from the folder.
@@ -90,88 +45,12 @@ def in_snapshots(lines: DataFrame, source: str | None = None, stamps: Sequence[s
     return in_files(lines, SNAPSHOT_FILES).withColumns({"source_name": source_folder, "loaded_at_utc": stamp})
 
 
-def documents(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with its ``document``: null if it is not one JSON object."""
-    records = lines.where(~is_blank(F.col("line_text")))
-    return with_document(spread(records), "line_text")
-
-
-def file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file with any content, how many of its lines are ``records`` and how many ``malformed_lines``."""
-    return documents(lines).groupBy("source_file").agg(*_line_counts(F.col("document").isNotNull()))
-
-
-def sound_documents(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents of the files that have no malformed line, going by stored ``file_verdicts``."""
-    malformed = malformed_files(verdicts).select("source_file")
-    return documents(lines).join(broadcast_if_small(malformed), "source_file", "left_anti")
-
-
-def malformed_files(verdicts: DataFrame) -> DataFrame:
-    """The ``file_verdicts`` of the files that have a malformed line."""
-    return verdicts.where(F.col("malformed_lines") > 0)
-
-
-def describe_malformed(verdicts: DataFrame) -> str | None:
-    """A message that names the malformed files, if there are any."""
-    names = [row["source_file"] for row in malformed_files(verdicts).orderBy("source_file").take(MAX_NAMED_FILES + 1)]
-    more = " and more" if len(names) > MAX_NAMED_FILES else ""
-    return f"malformed JSON lines in {', '.join(names[:MAX_NAMED_FILES])}{more}" if names else None
-
-
-def require_well_formed(verdicts: DataFrame) -> None:
-    """Raise, naming the files, if any of them has a malformed line."""
-    if message := describe_malformed(verdicts):
-        raise SourceError(message)
-
-
-def declared_fields(fields: Mapping[str, DataType]) -> list[Column]:
-    """A document's values at dotted paths, in their declared types. ``context.tags`` becomes ``context_tags``."""
-    return [
-        as_type(member(F.col("document"), path), data_type).alias(path.replace(".", "_"))
-        for path, data_type in fields.items()
-    ]
-
-
-def read_jsonl(spark: SparkSession, location: str, fields: Mapping[str, DataType]) -> DataFrame:
-    """Typed rows from JSON-lines files. A missing file is an error, and so is a malformed one."""
-    lines = read_staged_lines(spark, location)
-    require_well_formed(file_verdicts(lines))
-    return documents(lines).select(*declared_fields(fields))
-
-
 def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     """Landed records back in their source's schema. As in a CSV export, an empty field is a missing one."""
     texts = documents(lines).select(*(member_text(F.col("document"), name).alias(name) for name in schema.names))
     return texts.select(*(parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema))
 
 
-def file_checksums(lines: DataFrame) -> DataFrame:
-    """Per file, the SHA-256 of its non-blank lines joined in ``line_no`` order, with their number and size.
-
-    A chained hash cannot be split, so each file's bytes do stream through one task, in constant memory.
-    Sorting and joining the lines, which costs far more, is done beforehand in blocks spread over all tasks.
-    """
-    record = F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text"))
-    ordered = F.sort_array(F.collect_list(record))["line_text"]
-    blocks = lines.groupBy("source_file", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")).agg(
-        F.count(record).alias("records"), F.array_join(ordered, "").cast("binary").alias("content")
-    )
-    result_schema = to_arrow_schema(FILE_CHECKSUM)
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, file_blocks in groupby(rows, key=lambda row: row["source_file"]):
-            digest, records, size = hashlib.sha256(), 0, 0
-            for block in file_blocks:
-                digest.update(block["content"])
-                records, size = records + block["records"], size + len(block["content"])
-            yield pa.record_batch([[name], [records], [size], [digest.hexdigest()]], schema=result_schema)
-
-    by_file = blocks.repartition("source_file").sortWithinPartitions("source_file", "block")
-    return by_file.mapInArrow(chain, FILE_CHECKSUM)
-
-
 def snapshot_manifest(lines: DataFrame) -> DataFrame:
     """Per snapshot, its number of files and records and a checksum that ignores their order."""
     record = F.when(~is_blank(F.col("line_text")), F.col("line_text"))
@@ -211,7 +90,7 @@ def check_snapshots(snapshot_lines: DataFrame, checks: Sequence[Check] = ()) ->
         *(parse_as(member_text(F.col("document"), name), STRING).alias(name) for name in fields),
     )
     parsed = materialize(parsed) if checks else parsed
-    verdicts = parsed.groupBy(*SNAPSHOT_KEY).agg(*_line_counts(F.col("_well_formed")))
+    verdicts = parsed.groupBy(*SNAPSHOT_KEY).agg(*line_counts(F.col("_well_formed")))
     failed = F.array().cast("array<struct<check_name: string, column_name: string, violations: bigint>>")
     if checks:
         failure = F.when(~F.col("passed"), F.struct("check_name", "column_name", "violations"))
@@ -248,20 +127,5 @@ def newest_sound_snapshots(
                 return max(sound)
         return None
 
-    found = in_parallel(lines.sparkSession, [lambda source=source: newest(source) for source in sources])
+    found = in_parallel(lines.sparkSession, [partial(newest, source) for source in sources])
     return dict(zip(sources, found))
-
-
-def _source_file(spark: SparkSession, root: str) -> Column:
-    """A file's name under ``root``. It is file metadata alone, so a filter on it keeps files from being opened."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    prefix = files.qualified(spark, root) + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file")
-
-
-def _line_text() -> Column:
-    return F.regexp_replace("value", r"\r\z", "").alias("line_text")
-
-
-def _line_counts(well_formed: Column) -> list[Column]:
-    return [F.count_if(well_formed).alias("records"), F.count_if(~well_formed).alias("malformed_lines")]

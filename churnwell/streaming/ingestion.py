@@ -12,7 +12,7 @@ from churnwell.operators.groups import join_groups, stack
 from churnwell.operators.quality import AcceptedValues, NumericRange
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import BOOLEAN, CUSTOMER, DATE, EVENT_TYPES, LONG, STRING, struct
-from churnwell.sources import raw_zone
+from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog, KeyedTable
 from churnwell.streaming.live import LiveTable, added_up, computed_once, start
 
@@ -22,19 +22,19 @@ DAILY_ID = struct(event_day=DATE, event_id=STRING)
 
 
 def load_raw_files(
-    audit: RawAudit, raw_root: str, interval: str | None = None, pattern: str = raw_zone.JSONL_FILES
+    audit: RawAudit, raw_root: str, interval: str | None = None, pattern: str = json_lines.JSONL_FILES
 ) -> LiveTable:
     """Run the audit load on each file under ``raw_root`` once, without opening the files of earlier runs.
 
     The table that is returned lists the rejected files.
     """
-    lines = raw_zone.in_files(raw_zone.stream_staged_lines(audit.spark, raw_root), pattern)
+    lines = json_lines.in_files(json_lines.stream_staged_lines(audit.spark, raw_root), pattern)
     query = start(lines, lambda rows, _: audit.load(rows, utc_now(), pattern), audit.root, interval)
     return LiveTable(query, audit.rejected_files)
 
 
 def load_raw_lines(
-    lines: DataFrame, root: str, interval: str | None = None, pattern: str = raw_zone.JSONL_FILES
+    lines: DataFrame, root: str, interval: str | None = None, pattern: str = json_lines.JSONL_FILES
 ) -> LiveTable:
     """Append staged lines to ``<root>/documents``, and malformed ones to ``<root>/rejected_lines``.
 
@@ -45,7 +45,7 @@ def load_raw_lines(
     rejected = BatchLog(lines.sparkSession, f"{root}/rejected_lines", lines.schema)
 
     def load(rows: DataFrame, batch: str) -> None:
-        with computed_once(raw_zone.documents(rows)) as parsed:
+        with computed_once(json_lines.documents(rows)) as parsed:
             audit.append(audit_rows(parsed.where(F.col("document").isNotNull()), utc_now()), batch)
             rejected.append(parsed.where(F.col("document").isNull()), batch)
 
@@ -62,7 +62,7 @@ def load_raw_lines(
             )
         )
 
-    return LiveTable(start(raw_zone.in_files(lines, pattern), load, root, interval), summarise)
+    return LiveTable(start(json_lines.in_files(lines, pattern), load, root, interval), summarise)
 
 
 def keep_event_quality(events: DataFrame, root: str, interval: str | None = None) -> LiveTable:

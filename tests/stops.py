@@ -8,6 +8,7 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 class Stopped(Exception):
@@ -28,3 +29,11 @@ def stopped_at(owner: object, name: str, call_no: int = 1, after: bool = False)
 
     with patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all shuffle output and every cached block, as if the executors had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -24,7 +24,7 @@ from churnwell.jobs.raw_audit import RawAudit
 from churnwell.plans import AS_OF, features, ingestion
 from churnwell.plans.ingestion_sql import MANIFEST_DIFF_WITHOUT_CHECKSUM
 from churnwell.schemas import DOUBLE, SOURCE_SCHEMAS, STRING
-from churnwell.sources import files, raw_zone
+from churnwell.sources import files, json_lines
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.database import read_database
 from churnwell.sources.landing import LandingZone, table_deliveries
@@ -120,7 +120,7 @@ def test_sources_that_cannot_be_read_are_errors(spark, tmp_path):
     assert not (tmp_path / "raw").exists()
 
 
-def test_a_database_is_read_in_parallel_with_lower_case_names(spark, tmp_path):
+def test_a_database_is_read_in_parallel_and_no_connection_stays_open(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     starts = date(2025, 1, 1), None, date(2020, 1, 1), date(2022, 2, 2)
     rows = list(zip(("a ", "", None, "é"), starts, (True, None, False, True)))
@@ -135,6 +135,14 @@ def test_a_database_is_read_in_parallel_with_lower_case_names(spark, tmp_path):
     assert_rows(read_database(spark, replace(source, query="SELECT * FROM PLANS WHERE STARTED IS NULL")), rows[1:2])
     assert run_ingestion(spark, [source], str(tmp_path / "raw")).first()["records"] == 4
 
+    def extract(query):
+        return read_database(spark, replace(source, query=query, options={})).collect()
+
+    with pytest.raises(Exception, match="divide by zero"):
+        extract("SELECT 1 / (YEAR(STARTED) - 2022) AS RATIO FROM PLANS")
+    open_connections = "SELECT COUNT(*) AS N FROM SYSCS_DIAG.TRANSACTION_TABLE WHERE TYPE = 'UserTransaction'"
+    assert extract(open_connections) == [(1,)]
+
 
 def test_a_landed_table_reads_back_unchanged(spark, tmp_path):
     zone, events = LandingZone(spark, str(tmp_path)), odd_rows()["product_events"]
@@ -165,11 +173,11 @@ def test_only_one_well_formed_object_is_a_document(spark):
 def test_files_are_read_strictly_in_a_declared_schema(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text('{"n": "1.5", "in": {"tags": ["x", 1]}}\r\n\n{"n": 2}\n')
     fields = {"n": DOUBLE, "in.tags": ArrayType(STRING)}
-    assert_rows(raw_zone.read_jsonl(spark, str(tmp_path), fields), [(1.5, ["x", None]), (2.0, None)])
+    assert_rows(json_lines.read_jsonl(spark, str(tmp_path), fields), [(1.5, ["x", None]), (2.0, None)])
     for name in ("b.jsonl", "c.jsonl"):
         (tmp_path / name).write_text("{")
     with pytest.raises(SourceError, match="b.jsonl, c.jsonl"):
-        raw_zone.read_jsonl(spark, str(tmp_path), fields)
+        json_lines.read_jsonl(spark, str(tmp_path), fields)
 
 
 def test_a_file_that_is_split_among_tasks_keeps_its_chained_checksum(spark, tmp_path, as_if_large):
@@ -177,7 +185,7 @@ def test_a_file_that_is_split_among_tasks_keeps_its_chained_checksum(spark, tmp_
     (tmp_path / "a b+c%.jsonl").write_text("\n".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        checksums = raw_zone.file_checksums(raw_zone.read_staged_lines(spark, str(tmp_path), numbered=True))
+        checksums = json_lines.file_checksums(json_lines.read_staged_lines(spark, str(tmp_path), numbered=True))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     content = "".join(lines).encode()
@@ -215,7 +223,7 @@ def test_jobs_on_the_raw_zone_leave_old_files_unopened(spark, tmp_path):
     # Hadoop checks a file against the checksum beside it, so with this wrong one any read of the file fails.
     oldest.with_name(".part.jsonl.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"none")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        raw_zone.read_staged_lines(spark, raw_root).collect()
+        json_lines.read_staged_lines(spark, raw_root).collect()
     for day in range(2, 6):
         land(day, "{}")
     land(6, "{")

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from churnwell.errors import DataQualityError, SchemaError
+from churnwell.errors import DataQualityError, SchemaError, TooLargeError
 from churnwell.jobs.validation import gate_customers
 from churnwell.operators.quality import AcceptedValues, NotNull, NumericRange, UniqueKey, range_profile, run_checks
 from churnwell.plans import validation
@@ -52,6 +52,14 @@ def test_nan_is_missing_and_breaks_no_bound(spark):
     assert_rows(range_profile(table, [NumericRange("x", 0, 10)]), [("x", 4, 2, 1, 1, False)])
 
 
+def test_too_many_unexpected_values_are_counted_but_never_gathered(spark, monkeypatch):
+    monkeypatch.setattr("churnwell.operators.quality.MAX_LISTED_BYTES", 1_000)
+    table, check = spark.range(5_000), AcceptedValues("id", (0, 1))
+    assert run_checks(table, [check], list_values=False).first()["violations"] == 4_998
+    with pytest.raises(TooLargeError):
+        run_checks(table, [check])
+
+
 def test_groups_are_checked_apart(spark):
     table = frame(spark, [("a", 1), ("a", 1), ("b", 1), (None, None)], "g string, k int")
     results = run_checks(table, [UniqueKey("k"), NotNull("k")], ["g"])

@@ -7,7 +7,8 @@ import importlib
 import pytest
 
 from churnwell.plans.catalogue import queries_by_name
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
+from tests.stops import lose_executor_state
 
 WITH_SQL = [
     pytest.param(query, sql, id=name)
@@ -25,8 +26,12 @@ def test_on_sample_tables(spark, tables, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_on_odd_rows(spark, odd_tables, as_if_large, far_from_utc, query, sql):
-    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+def test_on_odd_rows_also_after_losing_the_executors(spark, odd_tables, as_if_large, far_from_utc, query, sql):
+    result = query(spark, odd_tables)
+    before = result.collect()
+    lose_executor_state(spark)
+    assert_matches_sql(result, sql, odd_tables)
+    assert_rows(result, before)
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)

@@ -9,7 +9,7 @@ import pytest
 from churnwell.ml import candidates
 from churnwell.plans import features, streams, streams_sql
 from churnwell.sources.batches import BatchLog
-from churnwell.sources.raw_zone import stream_staged_lines
+from churnwell.sources.json_lines import stream_staged_lines
 from churnwell.sources.tables import stream_table
 from churnwell.streaming.features import keep_engagement
 from churnwell.streaming.ingestion import load_raw_lines
