@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -88,11 +89,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def background(spark: SparkSession, workers: int = 8) -> Iterator[Callable[[Callable[[], Result]], Future[Result]]]:
+    """A function that starts a Spark action in a thread of its own, under the caller's job group and pool."""
+    pool = ThreadPoolExecutor(workers)
+    try:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]], workers: int = 8) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    """Run independent Spark actions side by side and return their results in order."""
+    with background(spark, workers) as start:
+        return [future.result() for future in list(map(start, actions))]
