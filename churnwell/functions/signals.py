@@ -26,14 +26,14 @@ def reaches(value: Column, threshold: float) -> Column:
     return F.coalesce(value >= threshold, F.lit(False))
 
 
-def floored_share(count: Column, total: Column) -> Column:
+def floored_share(count: Column, total: Column, floor: float = SHARE_FLOOR) -> Column:
     """A bin's share of its sample, floored. The shares are not normalised again."""
-    return F.greatest(per_unit(count, total), F.lit(SHARE_FLOOR))
+    return F.greatest(per_unit(count, total), F.lit(floor))
 
 
-def bin_shares(counts: Column) -> Column:
+def bin_shares(counts: Column, floor: float = SHARE_FLOOR) -> Column:
     """The share of each bin of a histogram."""
-    return F.transform(counts, lambda count: floored_share(count, array_sum(counts)))
+    return F.transform(counts, lambda count: floored_share(count, array_sum(counts), floor))
 
 
 def stability_term(baseline_share: Column, current_share: Column) -> Column:
@@ -41,9 +41,9 @@ def stability_term(baseline_share: Column, current_share: Column) -> Column:
     return (current_share - baseline_share) * F.log(current_share / baseline_share)
 
 
-def stability_index(baseline_counts: Column, current_counts: Column) -> Column:
-    """The population stability index (PSI) of two histograms over the same bins."""
-    return array_sum(F.zip_with(bin_shares(baseline_counts), bin_shares(current_counts), stability_term))
+def stability_index(baseline_shares: Column, current_shares: Column) -> Column:
+    """The population stability index (PSI) of two samples, from their shares of the same bins."""
+    return array_sum(F.zip_with(baseline_shares, current_shares, stability_term))
 
 
 def prediction_shift(

@@ -35,13 +35,15 @@ def log_entries(rows: DataFrame, model: ChurnModel) -> DataFrame:
     return scored.withColumns(absent).select(*(F.col(field.name).cast(field.dataType) for field in PREDICTION_LOG))
 
 
-def score_to_log(features: DataFrame, model: ChurnModel, log_root: str, scored_at: datetime) -> DataFrame:
+def score_to_log(
+    features: DataFrame, model: ChurnModel, log_root: str, scored_at: datetime, request_id: str | None = None
+) -> DataFrame:
     """Append the scores of ``features`` to the prediction log as one request, and return them.
 
-    The request is named after the model and ``scored_at``, so running it again adds nothing.
+    A request that is logged already adds nothing. Unless it is given an id, it is named after the time and the model.
     """
     log = BatchLog(features.sparkSession, log_root, PREDICTION_LOG)
-    request_id = f"{to_stamp(scored_at)}-{model.name}-{model.version}"
+    request_id = request_id or f"{to_stamp(scored_at)}-{model.name}-{model.version}"
     request = features.withColumns({"request_id": F.lit(request_id), "scored_at": at(scored_at)})
     log.append(log_entries(request, model), request_id)
     return log.read([request_id])

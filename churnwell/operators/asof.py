@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwell.operators.groups import stack
 from churnwell.operators.ordering import with_running
-from churnwell.operators.skew import HotKeys, find_hot_keys
+from churnwell.operators.skew import HotKeys, find_hot_keys, lookup
 
 _TIME = "_time"
 _MATCH = "_match"
@@ -83,9 +83,13 @@ def _match_per_key(questions: DataFrame, answers: DataFrame, key: str, forward:
 
 
 def _match_across_tasks(questions: DataFrame, answers: DataFrame, key: str, forward: bool) -> DataFrame:
-    """Answer each distinct instant once, on a timeline cut into even slices, and join the answers back."""
+    """Answer each distinct instant once, on a timeline cut into even slices, and join the answers back.
+
+    A single instant can be hot as well, when a row has been copied many times, so that join is salted too.
+    """
     timeline = stack([questions.select(key, _TIME, _ASKS).dropna(), answers])
     instants = timeline.groupBy(key, _TIME, _ASKS).agg(F.max(_MATCH).alias(_MATCH))
     carried = with_running(instants, {_MATCH: F.min if forward else F.max}, _timeline_order(forward), [key])
-    matches = carried.where(_ASKS).select(key, _TIME, F.col(f"{_MATCH}_so_far").alias(_MATCH))
-    return questions.join(matches, [key, _TIME], "left")
+    instant = F.struct(key, _TIME).alias("_instant")
+    matches = carried.where(_ASKS).select(instant, F.col(f"{_MATCH}_so_far").alias(_MATCH))
+    return lookup(questions.select("*", instant), "_instant", matches)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnwell.config import DEFAULT_MONITORING
 from churnwell.functions.numbers import array_sum, to_decimals
-from churnwell.functions.signals import bin_shares, floored_share, reaches, stability_index, stability_term
+from churnwell.functions.signals import SHARE_FLOOR, bin_shares, floored_share, reaches, stability_index, stability_term
 from churnwell.operators.groups import join_groups, melt, stack
 from churnwell.operators.input_statistics import numeric_values
 from churnwell.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -23,8 +23,7 @@ from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from churnwell.session import collect_bounded, materialize
 
-# What is added to the maximum when equal-width bins stand in for quantiles, so that a constant has a range.
-RANGE_PADDING = 1e-6
+SIDES = ("baseline", "current")
 
 _EDGES_BY_FEATURE = "_edges_by_feature"
 
@@ -35,12 +34,15 @@ class Binning:
 
     Each combination of the ``segments`` columns gets its own bins. Values and edges are compared at
     ``decimals`` places, so that the last bits of an interpolation cannot move a value to the next bin.
+    ``epsilon`` is the least share of a bin, and what equal-width bins add to the maximum so that a constant has
+    a range.
     """
 
     features: Sequence[str] = NUMERIC_INPUTS
     segments: Sequence[str] = ()
     bins: int = 10
     decimals: int | None = 9
+    epsilon: float = SHARE_FLOOR
     approximate: bool = False
 
     @property
@@ -61,7 +63,7 @@ class Binning:
         """The distinct quantiles as ``edges``, or equal-width edges where two or fewer are left."""
         find_quantiles = approximate_quantiles if self.approximate else exact_quantiles
         fitted = find_quantiles(self.values(baseline), self.keys, self.bins)
-        low, high = F.col("quantiles")[0], F.col("quantiles")[self.bins] + RANGE_PADDING
+        low, high = F.col("quantiles")[0], F.col("quantiles")[self.bins] + self.epsilon
         distinct = F.array_distinct(F.transform("quantiles", self.comparable))
         even = F.transform(
             F.sequence(F.lit(0), F.lit(self.bins)), lambda step: self.comparable(low + (high - low) * step / self.bins)
@@ -139,20 +141,17 @@ class Baseline:
         The index does not see values outside the baseline's range, which is why they are counted beside it.
         Without baseline values there is no index and no drift.
         """
-        empty = F.array_repeat(F.lit(0).cast("long"), self.binning.bins)
+        empty, floor = F.array_repeat(F.lit(0).cast("long"), self.binning.bins), self.binning.epsilon
         paired = (
             join_groups(histograms, self.profile, self.binning.keys, how)
             .fillna(0, ["baseline_values", "current_values"])
             .withColumn("current_counts", F.coalesce("current_counts", empty))
+            .withColumns({f"{side}_shares": bin_shares(F.col(f"{side}_counts"), floor) for side in SIDES})
         )
         has_bins = F.col("edges").isNotNull()
         outside = F.col("current_values") - array_sum(F.col("current_counts")).cast("long")
-        measured = paired.withColumns(
-            {
-                "out_of_range": F.when(has_bins, outside),
-                "psi": F.when(has_bins, stability_index(F.col("baseline_counts"), F.col("current_counts"))),
-            }
-        )
+        index = stability_index(F.col("baseline_shares"), F.col("current_shares"))
+        measured = paired.withColumns({"out_of_range": F.when(has_bins, outside), "psi": F.when(has_bins, index)})
         return measured.withColumn("drifted", reaches(F.col("psi"), threshold))
 
     def compare(
@@ -172,13 +171,9 @@ class Baseline:
 def bin_comparison(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Break the result of ``Baseline.compare`` down into what each bin adds to the index."""
     place = F.col("bin_no")
-    sides = ("baseline", "current")
+    figures = [f"{side}_{figure}" for figure in ("count", "share") for side in SIDES]
     shares = _per_bin(drift).select(
-        *by,
-        "feature",
-        place,
-        *(F.element_at(f"{side}_counts", place).alias(f"{side}_count") for side in sides),
-        *(F.element_at(bin_shares(F.col(f"{side}_counts")), place).alias(f"{side}_share") for side in sides),
+        *by, "feature", place, *(F.element_at(f"{figure}s", place).alias(figure) for figure in figures)
     )
     return shares.withColumn("psi_term", stability_term(F.col("baseline_share"), F.col("current_share")))
 
@@ -193,7 +188,7 @@ def category_drift(
 
     ``unseen_values`` counts the current values that the baseline lacks, which a model encodes as all zeros.
     """
-    sides = {"baseline": baseline, "current": current}
+    sides = dict(zip(SIDES, (baseline, current)))
     samples = stack([rows.select(F.lit(side).alias("_side"), *features) for side, rows in sides.items()])
     counts = materialize(
         melt(samples, ["_side"], {name: F.col(name) for name in features})

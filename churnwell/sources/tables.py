@@ -51,21 +51,34 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     """Make ``frame`` the one copy of the Parquet dataset at ``path``, and read it from there."""
     files.claim(frame.sparkSession, path)
     frame.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(files.literally(path))
 
 
 def publish_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
     """The dataset at ``path``, which is built and published only if no finished one is there."""
-    return spark.read.parquet(path) if files.exists(spark, f"{path}/_SUCCESS") else publish(build(), path)
+    if files.exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(files.literally(path))
+    return publish(build(), path)
 
 
 def publish_snapshots(frame: DataFrame, path: str, times: Sequence[datetime]) -> DataFrame:
     """Replace the snapshots taken at ``times`` in a history, leave the others alone, and read them back."""
-    files.claim(frame.sparkSession, path)
+    spark, stamps = frame.sparkSession, [to_stamp(time) for time in times]
+
+    def parts(stamp: str) -> list[str]:
+        return files.matching(spark, f"{files.literally(path)}/snapshot={stamp}/part-*")
+
+    files.claim(spark, path)
+    old_parts = {stamp: parts(stamp) for stamp in stamps}
     stamped = frame.withColumn("snapshot", stamp_of(F.col(SNAPSHOT)))
     stamped.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="snapshot")
-    history = frame.sparkSession.read.schema(StructType([*frame.schema]).add("snapshot", STRING)).parquet(path)
-    return history.where(F.col("snapshot").isin([to_stamp(time) for time in times])).drop("snapshot")
+    for stamp, old in old_parts.items():
+        # Spark replaces only the partitions that it has rows for.
+        if old and old == parts(stamp):
+            local_frame(spark, [], frame.schema).write.parquet(f"{path}/snapshot={stamp}", mode="overwrite")
+
+    history = spark.read.schema(StructType([*frame.schema]).add("snapshot", STRING)).parquet(files.literally(path))
+    return history.where(F.col("snapshot").isin(stamps)).drop("snapshot")
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
@@ -78,4 +91,4 @@ def read_reports(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """The reports at ``path``; no rows if none has been written yet."""
     if not files.exists(spark, path):
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).json(path, mode="FAILFAST")
+    return spark.read.schema(schema).json(files.literally(path), mode="FAILFAST")

@@ -127,3 +127,9 @@ def test_scored_snapshots_add_up_over_days_and_a_rerun_replaces_its_own(spark, o
         scored = scoring.score_current_customers(spark, odd_tables, str(tmp_path), datetime(2025, 7, day))
         assert scored.count() == identified
     assert spark.read.parquet(str(tmp_path)).count() == 2 * identified
+
+
+def test_a_rerun_without_rows_empties_its_snapshot(spark, odd_tables, empty_tables, tmp_path):
+    output = str(tmp_path / "scores [new]")
+    assert not scoring.score_current_customers(spark, odd_tables, output).isEmpty()
+    assert scoring.score_current_customers(spark, empty_tables, output).isEmpty()

@@ -117,6 +117,14 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_in_an_as_of_join(spark):
     assert largest_task_share(joined) < 0.25
 
 
+def test_copies_of_one_row_are_spread_in_an_as_of_join(spark):
+    right = with_hot_third(spark, "whale").withColumnRenamed("time", "next")
+    start = F.lit("2025-01-01").cast("timestamp_ntz")
+    joined = join_next(right.select("key", start.alias("time")), right, "key", "time", "next", days(1))
+    assert joined.where("key = 'whale' AND second(next) = 3").count() == 30_000
+    assert largest_task_share(joined) < 0.25
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not find_hot_keys("key", spark.range(2_000_000).select((F.col("id") % 100).alias("key")))
 

@@ -24,9 +24,9 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import SNAPSHOT_TIMES, frame
 
 
-def drift_of(spark, baseline, current):
+def drift_of(spark, baseline, current, **binning):
     samples = [frame(spark, [(float(value),) for value in sample], "x double") for sample in (baseline, current)]
-    return Baseline.fit(samples[0], Binning(features=["x"])).compare(samples[1]).first()
+    return Baseline.fit(samples[0], Binning(features=["x"], **binning)).compare(samples[1]).first()
 
 
 def evaluate(spark, columns):
@@ -55,6 +55,11 @@ def test_stability_indexes_worked_out_by_hand(spark, baseline, current, psi, out
     assert (result["out_of_range"], result["drifted"]) == (out_of_range, psi >= 0.2)
 
 
+def test_the_number_of_bins_and_the_least_share_can_be_chosen(spark):
+    result = drift_of(spark, range(8), [0, 1], bins=4, epsilon=0.01)
+    assert result["psi"] == pytest.approx(0.75 * math.log(4) + 3 * 0.24 * math.log(25))
+
+
 @given(st.lists(st.floats(-1e300, 1e300) | st.floats(0, 1), min_size=1, max_size=40))
 def test_a_sample_has_not_drifted_from_itself(spark, values):
     result = drift_of(spark, values, values[::-1])
