@@ -60,10 +60,6 @@ class BatchLog:
             return self.spark.read.schema(self.schema).parquet(*folders)
         return local_frame(self.spark, [], self.schema)
 
-    def read_before(self, batch: str) -> DataFrame:
-        """The rows of the finished batches whose names sort before ``batch``."""
-        return self.read([name for name in self.batches() if name < batch])
-
     def _finished(self, pattern: str) -> dict[str, str]:
         markers = f"{files.literally(self.root)}/batch-{pattern}-{'?' * _ATTEMPT_DIGITS}/_SUCCESS"
         folders = [marker.removesuffix("/_SUCCESS") for marker in files.matching(self.spark, markers)]

@@ -14,6 +14,7 @@ from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import BOOLEAN, CUSTOMER, DATE, EVENT_TYPES, LONG, STRING, struct
 from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog, KeyedTable
+from churnwell.streaming.history import History
 from churnwell.streaming.live import LiveTable, added_up, computed_once, start
 
 FAULTS = ("missing_keys", "duplicate_ids", "unexpected_types", "negative_values")
@@ -68,16 +69,15 @@ def load_raw_lines(
 def keep_event_quality(events: DataFrame, root: str, interval: str | None = None) -> LiveTable:
     """Keep counts of missing keys, repeated ids, unexpected types and negative values per event day.
 
-    There are as many ids as events, too many to hold as stream state. So each batch's distinct ids are logged in
-    order of their day, and a batch looks for its own among the logged ones of just the days that it spans.
+    Every row with an id adds one to ``duplicate_ids``, and an id's first sighting on a day takes one off again.
     """
     spark = events.sparkSession
-    seen = BatchLog(spark, f"{root}/event_ids", DAILY_ID)
     daily = KeyedTable(spark, f"{root}/table", DAILY_QUALITY, ["event_day"])
     day, has_id = F.col("event_day"), F.col("event_id").isNotNull()
+    seen = History(spark, f"{root}/event_ids", DAILY_ID, day)
 
     def update(rows: DataFrame, batch: str) -> None:
-        seen.append(rows.where(has_id).select(*DAILY_ID.names).distinct().sortWithinPartitions(day), batch)
+        arriving = seen.add(rows.where(has_id), batch, distinct=True)
         tallies = rows.groupBy(day).agg(
             F.count("*").alias("total_rows"),
             F.count_if(~has_id | F.col(CUSTOMER).isNull()).alias("missing_keys"),
@@ -85,21 +85,18 @@ def keep_event_quality(events: DataFrame, root: str, interval: str | None = None
             F.count_if(AcceptedValues("event_type", EVENT_TYPES).broken(rows)).alias("unexpected_types"),
             F.count_if(NumericRange("event_value", minimum=0).broken(rows)).alias("negative_values"),
         )
-        totals = added_up(daily, batch, [tallies, _first_sightings(seen, batch)], ["total_rows", *FAULTS])
+        changes = [tallies, _first_sightings(arriving, seen.near(batch))]
+        totals = added_up(daily, batch, changes, ["total_rows", *FAULTS])
         daily.replace(totals.withColumn("passed", F.greatest(*FAULTS) == 0), batch)
 
     dated = events.withColumn("event_day", day_of("event_timestamp"))
     return LiveTable(start(dated, update, root, interval), daily.read)
 
 
-def _first_sightings(seen: BatchLog, batch: str) -> DataFrame:
-    """Corrections that take one off ``duplicate_ids`` for each id of the batch that its day has not had before."""
-    arriving = seen.read([batch])
+def _first_sightings(arriving: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Rows that add up to minus one ``duplicate_ids`` for each arriving id that is not among the earlier ones."""
     corrections = [arriving.withColumn("duplicate_ids", F.lit(-1))]
-    if seen.batches()[0] < batch:
-        day = F.col("event_day")
-        first, last = arriving.agg(F.min(day), F.max(day)).first()
-        earlier = seen.read_before(batch).where(day.between(first, last) | day.isNull())
+    if earlier is not None:
         again = join_groups(earlier, broadcast_if_small(arriving), DAILY_ID.names, "left_semi").distinct()
         corrections.append(again.withColumn("duplicate_ids", F.lit(1)))
     return stack(corrections)

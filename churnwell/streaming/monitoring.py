@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from churnwell.config import DEFAULT_MONITORING, LABEL_HORIZON_DAYS, MonitoringSettings
 from churnwell.functions.scores import classification_metrics
 from churnwell.functions.signals import prediction_shift
-from churnwell.functions.times import at, day_of, days
+from churnwell.functions.times import day_of
 from churnwell.operators.drift import Baseline
 from churnwell.operators.evaluation import CONFUSION_CELLS, confusion_counts
 from churnwell.operators.features import labelled
 from churnwell.operators.groups import stack
 from churnwell.operators.labels import OBSERVED_AT, labelled_predictions, usable_predictions
 from churnwell.operators.served_scores import dated_scores
-from churnwell.operators.skew import find_hot_keys, lookup
+from churnwell.operators.skew import HotKeys, find_hot_keys, lookup
 from churnwell.schemas import CUSTOMER, DATE, DOUBLE, INT, LABEL, LONG, SCORE, SNAPSHOT, STRING, TIMESTAMP, struct
-from churnwell.sources.batches import BatchLog, KeyedTable
+from churnwell.sources.batches import KeyedTable
+from churnwell.streaming.history import History
 from churnwell.streaming.live import LiveTable, added_up, keep_table, start
 
 # A prediction, which has a score, or a label, which has an outcome.
@@ -69,12 +70,12 @@ def keep_delayed_accuracy(
     and adds what they contribute now. All other customers and days are left alone.
     """
     spark = predictions.sparkSession
-    arrivals = BatchLog(spark, f"{root}/arrivals", ARRIVAL)
+    arrivals = History(spark, f"{root}/arrivals", ARRIVAL, day_of("happened_at"))
     daily = KeyedTable(spark, f"{root}/table", DAILY_ACCURACY, ["scored_day"])
 
     def update(rows: DataFrame, batch: str) -> None:
-        arrivals.append(rows, batch)
-        changes = _count_changes(arrivals.read([batch]), arrivals.read_before(batch))
+        new = arrivals.add(rows, batch)
+        changes = _count_changes(new, arrivals.near(batch, LABEL_HORIZON_DAYS))
         accuracy = classification_metrics(*map(F.col, CONFUSION_CELLS))["accuracy"]
         daily.replace(added_up(daily, batch, changes, CONFUSION_CELLS).withColumn("accuracy", accuracy), batch)
 
@@ -87,24 +88,23 @@ def keep_delayed_accuracy(
     return LiveTable(start(both, update, root, interval), daily.read)
 
 
-def _count_changes(new: DataFrame, earlier: DataFrame) -> list[DataFrame]:
+def _count_changes(new: DataFrame, near: DataFrame | None) -> list[DataFrame]:
     """The daily counts with and, negated, without the new arrivals, over the earlier ones that they can affect.
 
     Those are the same customers' arrivals within the horizon. An old prediction whose label lies outside that
     span is counted in the same way both times, which cancels.
     """
-    first, last = new.agg(F.min("happened_at"), F.max("happened_at")).first()
-    horizon = days(LABEL_HORIZON_DAYS)
-    near = earlier.where(F.col("happened_at").between(at(first) - horizon, at(last) + horizon))
+    if near is None:
+        return [_daily_counts(new, 1, find_hot_keys(CUSTOMER, new))]
     hot = find_hot_keys(CUSTOMER, new, near)
     touched = new.select(CUSTOMER).distinct().withColumn("_touched", F.lit(True))
     known = lookup(near, CUSTOMER, touched, hot=hot).where("_touched").select(*ARRIVAL.names)
+    return [_daily_counts(known.union(new), 1, hot), _daily_counts(known, -1, hot)]
 
-    def daily_counts(arrivals: DataFrame, sign: int) -> DataFrame:
-        predictions = arrivals.select(CUSTOMER, F.col("happened_at").alias("scored_at"), SCORE)
-        labels = arrivals.select(CUSTOMER, F.col("happened_at").alias(OBSERVED_AT), LABEL)
-        matched = labelled_predictions(predictions, labels, hot)
-        counts = matched.groupBy(day_of("scored_at").alias("scored_day")).agg(*confusion_counts())
-        return counts.withColumns({cell: F.col(cell) * sign for cell in CONFUSION_CELLS})
 
-    return [daily_counts(known.union(new), 1), daily_counts(known, -1)]
+def _daily_counts(arrivals: DataFrame, sign: int, hot: HotKeys) -> DataFrame:
+    predictions = arrivals.select(CUSTOMER, F.col("happened_at").alias("scored_at"), SCORE)
+    labels = arrivals.select(CUSTOMER, F.col("happened_at").alias(OBSERVED_AT), LABEL)
+    matched = labelled_predictions(predictions, labels, hot)
+    counts = matched.groupBy(day_of("scored_at").alias("scored_day")).agg(*confusion_counts())
+    return counts.withColumns({cell: F.col(cell) * sign for cell in CONFUSION_CELLS})

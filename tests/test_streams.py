@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwell.ml import candidates
 from churnwell.plans import features, streams, streams_sql
+from churnwell.schemas import DATE, struct
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.json_lines import stream_staged_lines
 from churnwell.sources.tables import stream_table
 from churnwell.streaming.features import keep_engagement
+from churnwell.streaming.history import History
 from churnwell.streaming.ingestion import load_raw_lines
 from churnwell.streaming.serving import score_requests
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import SNAPSHOT_TIMES, odd_rows, write_tables
+from tests.made_up import SNAPSHOT_TIMES, frame, odd_rows, write_tables
 from tests.stops import stopped_at
 
 STREAMED_TABLES = {
@@ -54,6 +58,31 @@ def test_restarts_lose_no_row_and_count_none_twice(spark, tmp_path, query):
         assert_matches_sql(query(spark, data_dir, output), sql, data_dir)
 
 
+@pytest.mark.parametrize("query", [streams.stream_event_quality, streams.stream_delayed_accuracy])
+def test_rows_that_arrive_roughly_in_order_of_time(spark, tmp_path, query):
+    rows, random, batches = odd_rows(), Random(5), {}
+    for name in STREAMED_TABLES[query]:
+        for row in rows[name]:
+            time = next((value for value in row if isinstance(value, datetime)), None)
+            month = time.month % 12 + (random.random() < 0.1) if time else random.randrange(8)
+            batches.setdefault(month, {table: [] for table in STREAMED_TABLES[query]})[name].append(row)
+    for month in sorted(batches):
+        data_dir = write_tables(tmp_path / "in", batches[month], month)
+        result = query(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(result, getattr(streams_sql, query.__name__.upper()), data_dir)
+
+
+def test_looking_back_opens_only_the_batches_that_come_close(spark, tmp_path):
+    history = History(spark, str(tmp_path), struct(day=DATE), F.col("day"))
+    old, january, june = date(1969, 12, 31), date(2025, 1, 1), date(2025, 6, 1)
+    for batch, days in zip("1234", ([old, None], [january, june], [june + timedelta(5)], [None])):
+        history.add(frame(spark, [(day,) for day in days], "day date").coalesce(1), batch)
+    assert history.near("2") is None and history.near("3", margin_days=4) is None
+    assert_rows(history.near("3", margin_days=5), [(june,)])
+    assert len(history.near("3", margin_days=5).inputFiles()) == 1
+    assert_rows(history.near("4"), [(None,)])
+
+
 def test_a_late_label_displaces_the_one_matched_so_far(spark, tmp_path):
     def arrive(part, predictions=(), labels=()):
         data_dir = write_tables(tmp_path, {"prediction_logs": predictions, "observed_labels": labels}, part)
