@@ -6,16 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnwell.session import collect_bounded
 from churnwell.sources.batches import BatchLog
 
+DAYS_PER_ERA = 1_024
+MAX_ERAS = 10_000
+
 _UNDATED = "undated"
 
 
 class History:
     """The rows of every micro-batch, stored under the span of days that they cover.
 
-    Looking back from a batch opens only the batches that reach into its own days. So its cost follows how late
-    rows arrive, not how long the stream has run. Rows without a day are stored apart and are near each other.
+    Looking back from a batch lists all batches but opens only those that reach into its own days, so the data read
+    follows how late rows arrive. Rows without a day, or with one that is years off, are stored apart from the rest
+    of their batch, where they cannot stretch its span.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, day: Column) -> None:
@@ -23,13 +28,12 @@ class History:
 
     def add(self, rows: DataFrame, batch: str, distinct: bool = False) -> DataFrame:
         """Store a batch's rows, or only the ``distinct`` ones, and return them as stored."""
-        day = self._day
-        first, last, has_undated = rows.agg(F.min(day), F.max(day), F.bool_or(day.isNull())).first()
-        parts = {}
-        if first is not None:
-            parts[f"{batch}_{first}_{last}"] = day.isNotNull()
-        if has_undated:
-            parts[f"{batch}_{_UNDATED}"] = day.isNull()
+        era = F.floor(self._day / DAYS_PER_ERA)
+        spans = collect_bounded(rows.groupBy(era).agg(F.min(self._day), F.max(self._day)), MAX_ERAS, "eras")
+        parts = {
+            f"{batch}_{_UNDATED}" if number is None else f"{batch}_{first}_{last}": era.eqNullSafe(number)
+            for number, first, last in spans
+        }
         for name, belongs in parts.items():
             part = rows.where(belongs).select(*self._log.schema.names)
             self._log.append(part.distinct() if distinct else part, name)

@@ -75,12 +75,14 @@ def test_rows_that_arrive_roughly_in_order_of_time(spark, tmp_path, query):
 def test_looking_back_opens_only_the_batches_that_come_close(spark, tmp_path):
     history = History(spark, str(tmp_path), struct(day=DATE), F.col("day"))
     old, january, june = date(1969, 12, 31), date(2025, 1, 1), date(2025, 6, 1)
-    for batch, days in zip("1234", ([old, None], [january, june], [june + timedelta(5)], [None])):
+    arrivals = [old, None], [january, june], [june + timedelta(5)], [None, old, date(2030, 1, 1)]
+    for batch, days in zip("1234", arrivals):
         history.add(frame(spark, [(day,) for day in days], "day date").coalesce(1), batch)
     assert history.near("2") is None and history.near("3", margin_days=4) is None
     assert_rows(history.near("3", margin_days=5), [(june,)])
     assert len(history.near("3", margin_days=5).inputFiles()) == 1
-    assert_rows(history.near("4"), [(None,)])
+    assert_rows(history.near("4"), [(None,), (old,)])
+    assert len(history.near("4").inputFiles()) == 2
 
 
 def test_a_late_label_displaces_the_one_matched_so_far(spark, tmp_path):
