@@ -78,7 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = with_config(with_time(job("ingest", _ingest, raw_root="the raw zone")), required=True)
     ingest.add_argument("--source", action="append", help="only this source; can be repeated")
 
-    with_config(with_time(job("check-keys", _check_keys, raw_root="the raw zone")), required=True)
+    check_keys = with_config(job("check-keys", _check_keys, raw_root="the raw zone"), required=True)
+    check_keys.add_argument("--as-of", type=time, required=True, help="the time of the ingestion to check")
 
     load_raw = job("load-raw", _load_raw, raw_root="the raw zone", output="the audit table")
     load_raw.add_argument("--pattern", default=json_lines.JSONL_FILES, help="a regular expression for file names")
@@ -87,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     validate.add_argument("--quarantine", help="write good and bad rows apart here instead of failing")
 
     build = with_time(job("features", _features, output="the curated dataset, which is overwritten"))
+    build.add_argument("--allow-gaps", action="store_true", help="go on despite undecodable files or unsound sources")
     origin = build.add_mutually_exclusive_group(required=True)
     origin.add_argument("--input-root", help=sources)
     origin.add_argument("--raw-root", help="the raw zone, of which the newest sound snapshots are used")
@@ -150,7 +152,8 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _features(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Build and publish the curated features."""
     run = features.run_raw_zone_job if arguments.raw_root else features.run_feature_job
-    return run(spark, arguments.raw_root or arguments.input_root, arguments.output, arguments.as_of).groupBy().count()
+    root = arguments.raw_root or arguments.input_root
+    return run(spark, root, arguments.output, arguments.as_of, arguments.allow_gaps).groupBy().count()
 
 
 def _refresh_store(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -186,8 +189,8 @@ def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the whole day, from ingestion to the retraining decision."""
-    accuracies, settings = _accuracies(arguments), arguments.config.monitoring
-    return daily_churn_run(spark, arguments.data_dir, arguments.output, arguments.as_of, accuracies, settings)
+    settings = _accuracies(arguments), arguments.config.monitoring, arguments.config.training
+    return daily_churn_run(spark, arguments.data_dir, arguments.output, arguments.as_of, *settings)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

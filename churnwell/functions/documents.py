@@ -11,8 +11,14 @@ from pyspark.sql.types import ArrayType, DataType
 from churnwell.functions.parsing import parse_as
 from churnwell.schemas import STRING
 
-# Nulls are written out, and times keep their microseconds.
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Nulls are written out, and times are in UTC, without a zone and with their microseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": _TIME_FORMAT,
+    "timestampNTZFormat": _TIME_FORMAT,
+}
 
 
 def once(value: Column) -> Column:

@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwell.config import DEFAULT_MONITORING, MonitoringSettings, TrainingSettings
+from churnwell.config import DEFAULT_MONITORING, DEFAULT_TRAINING, MonitoringSettings, TrainingSettings
 from churnwell.functions.times import to_stamp
 from churnwell.jobs.monitoring import write_health_report
 from churnwell.jobs.scoring import publish_scored_snapshot
 from churnwell.jobs.training import train_and_register
 from churnwell.jobs.validation import quarantine_rows
+from churnwell.ml.candidates import LOGISTIC_REGRESSION
 from churnwell.ml.registry import ModelRegistry
 from churnwell.ml.scoring import ChurnModel
 from churnwell.operators.features import churn_features, model_frame
@@ -34,7 +35,7 @@ STAGES = ("ingest", "validate", "features", "train", "deploy", "monitor", "retra
 STAGE = struct(stage_no=INT, stage=STRING, records=LONG, detail=STRING)
 
 # Tuning forests and boosted trees is left to the training job; the daily refit uses the cheapest candidate.
-DAILY_TRAINING = TrainingSettings(candidates=("logistic_regression",))
+DAILY_CANDIDATES = (LOGISTIC_REGRESSION,)
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class DailyRun:
     reference_accuracy: float | None = None
     current_accuracy: float | None = None
     initial_features: DataFrame | None = None
-    training: TrainingSettings = DAILY_TRAINING
+    training: TrainingSettings = DEFAULT_TRAINING
     monitoring: MonitoringSettings = DEFAULT_MONITORING
 
     def run(self) -> DataFrame:
@@ -100,14 +101,14 @@ class DailyRun:
         sizes = class_sizes(examples)
         if len(sizes) < 2 or min(sizes.values()) < self.training.folds:
             return sum(sizes.values()), "too few labelled customers of each class to train"
-        champion = train_and_register(examples, self._registry.root, self.as_of, self.training).champion
-        if champion is None:
+        training = train_and_register(examples, self._registry.root, self.as_of, self.training, DAILY_CANDIDATES)
+        if (champion := training.champion) is None:
             return sum(sizes.values()), "no candidate reached the minimum score"
         return sum(sizes.values()), f"registered {champion['model_name']} version {champion['model_version']}"
 
     def deploy(self) -> tuple[int, str]:
         """Score the kept customers with the newest champion."""
-        model = self._registry.load() if self._registry.has_models() else self.fallback_model
+        model = self._registry.load() if self._registry.newest() else self.fallback_model
         features = self.spark.read.parquet(self._today("features"))
         scored = publish_scored_snapshot(features, model, f"{self.root}/scored_customers", self.as_of)
         return scored.count(), f"scored with {model.name} version {model.version}"

@@ -74,8 +74,9 @@ def check_keys(spark: SparkSession, sources: Sequence[Source], raw_root: str, lo
     for source in sources:
         if source.primary_key:
             lines = read_staged_lines(spark, LandingZone(spark, raw_root).folder(source.name, loaded_at))
-            key = parse_as(member_text(F.col("document"), source.primary_key), STRING).alias(source.primary_key)
-            profile = key_profile(documents(lines).select(key, "line_text"), source.primary_key)
+            name = source.primary_key.lower() if source.source_type == "database" else source.primary_key
+            key = parse_as(member_text(F.col("document"), name), STRING).alias(name)
+            profile = key_profile(documents(lines).select(key, "line_text"), name)
             profiles.append(profile.select(F.lit(source.name).alias("source_name"), "*"))
     if not profiles:
         raise ConfigurationError("no source declares a primary_key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwell.functions.times import at
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import LONG, STRING, TIMESTAMP, VARIANT, struct
+from churnwell.session import materialize
 from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog
 
@@ -30,34 +32,30 @@ class RawAudit:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
-        self.documents = BatchLog(spark, f"{root}/documents", AUDIT_ROW)
+        self._documents = BatchLog(spark, f"{root}/documents", AUDIT_ROW)
         self._files = BatchLog(spark, f"{root}/files", FILE_LOAD)
 
-    def load(self, lines: DataFrame, loaded_at: datetime, pattern: str = json_lines.JSONL_FILES) -> DataFrame:
-        """Append the files that match ``pattern`` and are not loaded yet, and return the whole table.
+    def load(self, lines: DataFrame, loaded_at: datetime, pattern: str = json_lines.JSONL_FILES) -> None:
+        """Append the files that match ``pattern`` and are not loaded yet.
 
-        A file with a malformed line is rejected whole, and tried again if it is given again. A load first
-        lists its files and then copies them; if it stopped in between, the copy is made up for first.
+        A file with a malformed line is rejected whole, and tried again if it is given again. The record of the
+        files is written last, and documents count only with it, so a load that stops has loaded nothing.
         """
         lines = json_lines.in_files(lines, pattern)
-        for load in sorted(set(self._files.batches()) - set(self.documents.batches())):
-            listed = broadcast_if_small(self._files.read([load]).select("source_file"))
-            self._copy(lines.join(listed, "source_file", "left_semi"), load, loaded_at)
         if self._files.batches():
             loaded = self._files.read().where(F.col("malformed_lines") == 0).select("source_file")
             lines = lines.join(broadcast_if_small(loaded), "source_file", "left_anti")
 
-        load = self._files.next_batch()
-        self._files.append(json_lines.file_verdicts(lines), load)
-        self._copy(lines, load, loaded_at)
-        return self.documents.read()
+        load, verdicts = uuid.uuid4().hex, materialize(json_lines.file_verdicts(lines))
+        self._documents.append(audit_rows(json_lines.sound_documents(lines, verdicts), loaded_at), load)
+        self._files.append(verdicts, load)
+
+    def read(self) -> DataFrame:
+        """The documents of all finished loads."""
+        return self._documents.read(self._files.batches())
 
     def rejected_files(self) -> DataFrame:
         """The files that were rejected and have not been loaded since."""
         best = F.min(F.struct("malformed_lines", "records")).alias("best")
         verdicts = self._files.read().groupBy("source_file").agg(best)
         return json_lines.malformed_files(verdicts.select("source_file", "best.records", "best.malformed_lines"))
-
-    def _copy(self, lines: DataFrame, load: str, loaded_at: datetime) -> None:
-        documents = json_lines.sound_documents(lines, self._files.read([load]))
-        self.documents.append(audit_rows(documents, loaded_at), load)

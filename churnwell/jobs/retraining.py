@@ -15,13 +15,15 @@ from churnwell.ml.candidates import LOGISTIC_REGRESSION, TrainingSet
 from churnwell.ml.comparison import holdout_figures
 from churnwell.ml.registry import ModelRegistry, data_version
 from churnwell.ml.scoring import ChurnModel
-from churnwell.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from churnwell.schemas import BOOLEAN, DOUBLE, LONG, MODEL, STRING, TIMESTAMP, struct
 from churnwell.session import local_frame
 from churnwell.sources.batches import BatchLog
 
 CHALLENGER_PARAMS = {"C": 1.0}
 
-DECISION = struct(decided_at=TIMESTAMP, should_retrain=BOOLEAN, reasons=ArrayType(STRING))
+DECISION = struct(
+    decided_at=TIMESTAMP, should_retrain=BOOLEAN, reasons=ArrayType(STRING), model_name=STRING, model_version=STRING
+)
 OUTCOME = struct(
     should_retrain=BOOLEAN,
     training_rows=LONG,
@@ -35,7 +37,7 @@ OUTCOME = struct(
 def retrain_if_needed(
     health_report: DataFrame,
     examples: DataFrame,
-    champion: ChurnModel,
+    first_champion: ChurnModel,
     registry: ModelRegistry,
     as_of: datetime,
     settings: TrainingSettings = DEFAULT_TRAINING,
@@ -45,13 +47,19 @@ def retrain_if_needed(
 
     The challenger becomes a new version only if, on the same holdout, it reaches the minimum ROC AUC and
     beats the champion. Its run is recorded either way. ``examples`` is not touched unless training is due.
+    The champion is the registry's newest model, or ``first_champion`` while it has none. The decision notes which,
+    so that a rerun does not compare the challenger with itself.
     """
     decisions, stamp = BatchLog(registry.spark, f"{registry.root}/decisions", DECISION), to_stamp(as_of)
-    decisions.append(health_report.select(at(as_of).alias("decided_at"), "retraining_decision.*"), stamp)
+    newest = registry.newest()
+    in_service = (F.lit(newest and newest[name]).cast("string").alias(name) for name in MODEL)
+    decisions.append(health_report.select(at(as_of).alias("decided_at"), "retraining_decision.*", *in_service), stamp)
     decision = decisions.read([stamp]).first()
     outcome = {"should_retrain": False, "training_rows": 0, "holdout_rows": 0, "promoted": False}
 
     if decision and decision["should_retrain"]:
+        name, version = decision["model_name"], decision["model_version"]
+        champion = first_champion if name is None else registry.load(name, version)
         split = split_examples(examples, settings)
         data = TrainingSet.prepare(split.where(~F.col("in_holdout")))
         challenger = LOGISTIC_REGRESSION.fit(data, CHALLENGER_PARAMS, settings.seed)

@@ -88,16 +88,16 @@ class ModelRegistry:
             self.runs.append(local_frame(self.spark, [run], RUN), run_id)
         return self.runs.read([run_id]).first()
 
-    def has_models(self) -> bool:
-        """Whether any model is registered."""
-        return not self._registered(None).isEmpty()
-
-    def load(self, name: str | None = None, version: str | None = None) -> FittedModel:
-        """The model registered last, optionally of one name and version. If there is none, it is an error."""
+    def newest(self, name: str | None = None, version: str | None = None) -> Row | None:
+        """The run of the model registered last, optionally of one name and version, if there is one."""
         runs = self._registered(name)
         if version is not None:
             runs = runs.where(F.col("model_version") == version)
-        run = runs.orderBy(F.desc("recorded_at")).first()
+        return runs.orderBy(F.desc("recorded_at")).first()
+
+    def load(self, name: str | None = None, version: str | None = None) -> FittedModel:
+        """The ``newest`` model. If there is none, it is an error."""
+        run = self.newest(name, version)
         if run is None:
             raise ModelError(f"no model {name or 'of any name'}, version {version or 'any'}, in {self.root}")
         stages = PipelineModel.load(f"{self.root}/{run['artifact']}")

@@ -34,9 +34,9 @@ def features_from_csv(
 def features_from_raw_zone(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Publish the curated dataset from each source's newest sound snapshot in the raw zone."""
+    """Publish the curated dataset from each source's newest sound raw snapshot; a source without one is empty."""
     lines = read_table(spark, data_dir, "staged_lines")
-    return build_from_raw_zone(lines, output or run_folder(spark, "features"), as_of)
+    return build_from_raw_zone(lines, lines, output or run_folder(spark, "features"), as_of, allow_gaps=True)
 
 
 def training_frame(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -78,8 +78,9 @@ def malformed_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_audit_load(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Load the staged JSON-lines files into the audit table, and show each stored document."""
     audit = RawAudit(spark, output or run_folder(spark, "raw_audit"))
+    audit.load(read_table(spark, data_dir, "staged_lines"), as_of)
     raw = F.col("raw")
-    return audit.load(read_table(spark, data_dir, "staged_lines"), as_of).select(
+    return audit.read().select(
         "source_file",
         as_string(member(raw, CUSTOMER)).alias(CUSTOMER),
         F.size(as_object(raw)).alias("field_count"),

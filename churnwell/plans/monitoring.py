@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwell.config import DEFAULT_MONITORING, MonitoringSettings
+from churnwell.config import DEFAULT_MONITORING, DEFAULT_TRAINING, MonitoringSettings, TrainingSettings
 from churnwell.jobs.daily import DailyRun
 from churnwell.jobs.monitoring import extend_report_history, write_health_report
 from churnwell.jobs.retraining import retrain_if_needed
@@ -98,7 +98,8 @@ def daily_churn_run(
     output: str | None = None,
     as_of: datetime = AS_OF,
     accuracies: tuple[float | None, float | None] = ACCURACIES,
-    settings: MonitoringSettings = DEFAULT_MONITORING,
+    monitoring: MonitoringSettings = DEFAULT_MONITORING,
+    training: TrainingSettings = DEFAULT_TRAINING,
 ) -> DataFrame:
     """Run the whole day, from ingestion to the retraining decision, and return one row per stage."""
     return DailyRun(
@@ -111,7 +112,8 @@ def daily_churn_run(
         reference_accuracy=accuracies[0],
         current_accuracy=accuracies[1],
         initial_features=read_table(spark, data_dir, "offline_features"),
-        monitoring=settings,
+        training=training,
+        monitoring=monitoring,
     ).run()
 
 

@@ -66,11 +66,11 @@ def stream_daily_prediction_shift(spark: SparkSession, data_dir: str, output: st
     root = output or run_folder(spark, "daily_shift")
     baseline = publish_once(
         spark,
-        lambda: snapshot_series(spark, data_dir).earliest.agg(mean_score(F.col(SCORE)).alias("mean")),
+        lambda: snapshot_series(spark, data_dir).earliest.agg(mean_score(F.col(SCORE)).alias("mean")).dropna(),
         f"{root}/baseline",
-    )
+    ).first()
     predictions = stream_table(spark, data_dir, "prediction_logs")
-    return monitoring.keep_daily_shift(predictions, baseline.first()["mean"], root).when_done()
+    return monitoring.keep_daily_shift(predictions, baseline and baseline["mean"], root).when_done()
 
 
 def stream_delayed_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing, at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def required(spark: SparkSession, pattern: str) -> list[str]:
     """What ``pattern`` matches, as paths to give to a reader. It is an error if there is nothing."""
     paths = matching(spark, pattern)

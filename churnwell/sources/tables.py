@@ -25,8 +25,12 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) ->
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of ``<data_dir>/<name>.parquet``, a file or a folder."""
-    columns = TABLE_SCHEMAS[name].names
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", columns).select(*columns)
+    path, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
+    table = read_parquet(spark, path, schema.names).select(*schema.names)
+    if table.schema.simpleString() == schema.simpleString():
+        return table
+    # The types of partition columns are only guessed from the folders' names.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,10 +45,11 @@ def read_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A standard table as a stream that takes up new files as they appear, a bounded number at a time."""
-    # A stream cannot name a single file, but it can name a pattern that matches only that file or folder.
-    only_this_table = f"{files.literally(data_dir)}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(only_this_table)
+    path, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
+    # A stream cannot name a single file, but it can name a pattern that matches only that file.
+    location = f"{data_dir}/{{{name}}}.parquet" if files.is_file(spark, path) else path
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(location).select(*schema.names)
 
 
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,9 +60,9 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
 
 
 def publish_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
-    """The dataset at ``path``, which is built and published only if no finished one is there."""
-    if files.exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(files.literally(path))
+    """The dataset at ``path``, which is built and published only as long as no finished one with rows is there."""
+    if files.exists(spark, f"{path}/_SUCCESS") and not (stored := spark.read.parquet(files.literally(path))).isEmpty():
+        return stored
     return publish(build(), path)
 
 

@@ -42,12 +42,12 @@ class History:
     def near(self, batch: str, margin_days: int = 0) -> DataFrame | None:
         """The rows of earlier batches within a margin of the batch's days; ``None`` if no batch comes that close."""
         spans = {name: _span(name) for name in self._log.batches()}
-        names, close = [], F.lit(False)
+        names, close = set(), F.lit(False)
         for own in (span for name, span in spans.items() if name.startswith(f"{batch}_")):
             reach = own and (own[0] - margin_days, own[1] + margin_days)
-            names += [name for name, span in spans.items() if name < batch and _overlap(span, reach)]
+            names |= {name for name, span in spans.items() if name < batch and _overlap(span, reach)}
             close |= self._day.between(*reach) if reach else self._day.isNull()
-        return self._log.read(names).where(close) if names else None
+        return self._log.read(sorted(names)).where(close) if names else None
 
 
 def _span(name: str) -> tuple[int, ...] | None:

@@ -12,11 +12,14 @@ from churnwell.operators.groups import join_groups, stack
 from churnwell.operators.quality import AcceptedValues, NumericRange
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import BOOLEAN, CUSTOMER, DATE, EVENT_TYPES, LONG, STRING, struct
+from churnwell.session import collect_bounded
 from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog, KeyedTable
 from churnwell.streaming.history import History
 from churnwell.streaming.live import LiveTable, added_up, computed_once, start
 
+MAX_REJECTED_FILES = 100_000
+
 FAULTS = ("missing_keys", "duplicate_ids", "unexpected_types", "negative_values")
 DAILY_QUALITY = struct(event_day=DATE, total_rows=LONG, **dict.fromkeys(FAULTS, LONG), passed=BOOLEAN)
 DAILY_ID = struct(event_day=DATE, event_id=STRING)
@@ -25,10 +28,13 @@ DAILY_ID = struct(event_day=DATE, event_id=STRING)
 def load_raw_files(
     audit: RawAudit, raw_root: str, interval: str | None = None, pattern: str = json_lines.JSONL_FILES
 ) -> LiveTable:
-    """Run the audit load on each file under ``raw_root`` once, without opening the files of earlier runs.
+    """Run the audit load on each file under ``raw_root`` once, without opening the files that are loaded.
 
-    The table that is returned lists the rejected files.
+    Files that were rejected are tried again at each start. The table that is returned lists them.
     """
+    if rejected := collect_bounded(audit.rejected_files(), MAX_REJECTED_FILES, "rejected files"):
+        is_rejected = F.col("source_file").isin([row["source_file"] for row in rejected])
+        audit.load(json_lines.read_staged_lines(audit.spark, raw_root).where(is_rejected), utc_now(), pattern)
     lines = json_lines.in_files(json_lines.stream_staged_lines(audit.spark, raw_root), pattern)
     query = start(lines, lambda rows, _: audit.load(rows, utc_now(), pattern), audit.root, interval)
     return LiveTable(query, audit.rejected_files)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from churnwell.errors import ConfigurationError
+from churnwell.errors import ConfigurationError, SourceError
 from churnwell.jobs.features import run_feature_job
 from churnwell.operators import features
 from churnwell.plans import features as queries
@@ -90,6 +90,12 @@ def test_the_feature_job_goes_from_csv_files_to_one_copy_in_parquet(spark, tmp_p
     columns = "auto_renew", "total_events", "mrr_per_active_day", "days_since_signup"
     assert_rows(curated.select(*columns), [(True, 2, 15.0, 2)])
 
+    (tmp_path / "product_events" / "3.csv").write_text("event_id,customer_id\né,a\n", encoding="iso-8859-1")
+    with pytest.raises(SourceError, match="3.csv"):
+        run_feature_job(spark, str(tmp_path), str(tmp_path / "curated"), JUNE)
+    without_it = run_feature_job(spark, str(tmp_path), str(tmp_path / "curated"), JUNE, allow_gaps=True)
+    assert without_it.first()["total_events"] == 2
+
 
 def test_an_output_that_holds_other_data_is_not_overwritten(spark, odd_tables, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")

@@ -19,7 +19,7 @@ from churnwell.errors import ConfigurationError, SourceError
 from churnwell.functions.checksums import content_checksum
 from churnwell.functions.documents import with_document
 from churnwell.jobs.features import run_raw_zone_job
-from churnwell.jobs.ingestion import run_ingestion
+from churnwell.jobs.ingestion import check_keys, run_ingestion
 from churnwell.jobs.raw_audit import RawAudit
 from churnwell.plans import AS_OF, features, ingestion
 from churnwell.plans.ingestion_sql import MANIFEST_DIFF_WITHOUT_CHECKSUM
@@ -28,6 +28,7 @@ from churnwell.sources import files, json_lines
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.database import read_database
 from churnwell.sources.landing import LandingZone, table_deliveries
+from churnwell.sources.raw_zone import typed_rows
 from churnwell.streaming.ingestion import load_raw_files
 from tests.brute_force import csv_records
 from tests.compare import assert_matches_sql, assert_rows
@@ -144,6 +145,18 @@ def test_a_database_is_read_in_parallel_and_no_connection_stays_open(spark, tmp_
     assert extract(open_connections) == [(1,)]
 
 
+def test_times_and_keys_from_a_database_survive_landing(spark, tmp_path, far_from_utc):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    rows, url = [("E1", datetime(2025, 1, 1, 10, 0, 0, 123456))], "jdbc:derby:memory:product;create=true"
+    frame(spark, rows, "EVENT_ID string, EVENT_TIMESTAMP timestamp_ntz").write.jdbc(url, "EVENTS")
+    sources, raw_root = [Source("events", "database", url, "EVENT_ID", "EVENTS")], str(tmp_path / "raw")
+    run_ingestion(spark, sources, raw_root, loaded_at=AS_OF)
+
+    landed = typed_rows(json_lines.read_staged_lines(spark, raw_root), SOURCE_SCHEMAS["product_events"])
+    assert_rows(landed.select("event_id", "event_timestamp"), rows)
+    assert check_keys(spark, sources, raw_root, AS_OF).first()["passed"]
+
+
 def test_a_landed_table_reads_back_unchanged(spark, tmp_path):
     zone, events = LandingZone(spark, str(tmp_path)), odd_rows()["product_events"]
     zone.land(table_deliveries(frame(spark, events, "product_events"), "events"), ["events"], AS_OF)
@@ -197,11 +210,14 @@ def test_the_audit_load_skips_loaded_files_and_retries_rejected_ones(spark, tmp_
     first = [("a.jsonl", 1, '{"n": {"m": 1}}'), ("a.jsonl", 2, '{"n": {"m": 1}}'), ("c.txt", 1, '{"n": {"m": 9}}')]
 
     def load(*lines):
-        table = audit.load(frame(spark, [*first, *lines], "staged_lines"), AS_OF)
-        return table.select("source_file", F.variant_get("raw", "$.n.m", "int"), "loaded_at")
-
-    with stopped_at(RawAudit, "_copy"):
-        load(("b.jsonl", 1, '{"n":'))
+        audit.load(frame(spark, [*first, *lines], "staged_lines"), AS_OF)
+        return audit.read().select("source_file", F.variant_get("raw", "$.n.m", "int"), "loaded_at")
+
+    for write_no in (1, 2):
+        with stopped_at(BatchLog, "append", write_no):
+            load(("b.jsonl", 1, '{"n":'))
+    audit.load(frame(spark, [], "staged_lines"), AS_OF)
+    assert audit.read().isEmpty()
     assert_rows(load(("b.jsonl", 1, '{"n":')), [("a.jsonl", 1, AS_OF)] * 2)
     assert_rows(audit.rejected_files(), [("b.jsonl", 0, 1)])
     for _ in range(2):
@@ -226,10 +242,15 @@ def test_jobs_on_the_raw_zone_leave_old_files_unopened(spark, tmp_path):
         json_lines.read_staged_lines(spark, raw_root).collect()
     for day in range(2, 6):
         land(day, "{}")
-    land(6, "{")
+    broken = land(6, "{")
     assert_rows(load_raw_files(audit, raw_root).when_done().drop("source_file"), [(0, 1)])
-    assert audit.documents.read().count() == 5
-    assert run_raw_zone_job(spark, raw_root, str(tmp_path / "curated"), AS_OF).isEmpty()
+    assert audit.read().count() == 5
+    broken.write_text("{}")
+    assert load_raw_files(audit, raw_root).when_done().isEmpty() and audit.read().count() == 6
+
+    with pytest.raises(SourceError, match="no sound snapshot of customers, product_events"):
+        run_raw_zone_job(spark, raw_root, str(tmp_path / "curated"), AS_OF)
+    assert run_raw_zone_job(spark, raw_root, str(tmp_path / "curated"), AS_OF, allow_gaps=True).isEmpty()
 
 
 def test_features_from_the_raw_zone_record_their_snapshots(spark, odd_tables, tmp_path):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 
+from churnwell.config import TrainingSettings
 from churnwell.jobs.daily import DailyRun
 from churnwell.ml.registry import ModelRegistry
 from churnwell.plans import monitoring, preparation
@@ -42,6 +44,11 @@ def test_the_daily_run_falls_back_on_the_registered_model(spark, request, folder
     assert stages.where("stage = 'deploy'").first()["detail"].endswith("version 7")
 
 
+def test_the_daily_run_keeps_to_the_configured_minimum(spark, small_tables):
+    stages = monitoring.daily_churn_run(spark, small_tables, training=TrainingSettings(minimum_score=0.999, folds=2))
+    assert stages.where("stage = 'train'").first()["detail"] == "no candidate reached the minimum score"
+
+
 def test_a_better_challenger_becomes_the_next_version_once(spark, tables, tmp_path):
     with stopped_at(ModelRegistry, "record", after=True):
         monitoring.retrain_when_triggered(spark, tables, str(tmp_path))
@@ -58,6 +65,9 @@ def test_a_better_challenger_becomes_the_next_version_once(spark, tables, tmp_pa
     expected = "9", '{"C": 1.0}', outcome["challenger_auc"]
     assert_rows(runs.select("model_version", "params", "metrics.roc_auc"), [expected])
 
+    [later] = monitoring.retrain_when_triggered(spark, tables, str(tmp_path), datetime(2025, 7, 1, 12)).collect()
+    assert later["champion_auc"] == outcome["challenger_auc"] and not later["promoted"]
+
 
 def test_a_challenger_that_saw_one_class_is_recorded_but_not_promoted(spark, tables, tmp_path):
     rows = odd_rows() | {"scored_snapshots": read_rows(tables, "scored_snapshots")}
@@ -65,11 +75,11 @@ def test_a_challenger_that_saw_one_class_is_recorded_but_not_promoted(spark, tab
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     [outcome] = monitoring.retrain_when_triggered(spark, write_tables(tmp_path, rows), registry.root).collect()
     assert outcome["should_retrain"] and outcome[3:] == (None, None, False)
-    assert len(registry.runs.batches()) == 1 and not registry.has_models()
+    assert len(registry.runs.batches()) == 1 and not registry.newest()
 
 
 def test_nothing_is_trained_on_a_negative_decision(spark, odd_tables, tmp_path):
     assert_rows(monitoring.retrain_when_triggered(spark, odd_tables, str(tmp_path)), [(False, 0, 0, None, None, False)])
     decisions = spark.read.parquet(str(tmp_path / "decisions" / "*"))
-    assert_rows(decisions.drop("decided_at"), [(False, ["minimum scored record threshold not met"])])
+    assert_rows(decisions.select("should_retrain", "reasons"), [(False, ["minimum scored record threshold not met"])])
     assert ModelRegistry(spark, str(tmp_path)).runs.batches() == []

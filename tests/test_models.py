@@ -213,7 +213,7 @@ def test_nothing_is_registered_below_the_minimum(spark, odd_tables, tmp_path):
     settings = TrainingSettings(candidates=["logistic_regression"], minimum_score=1.01, folds=2)
     with pytest.raises(ModelError, match="nothing was registered"):
         run_training(spark, settings, odd_tables, str(tmp_path), training.AS_OF)
-    assert not ModelRegistry(spark, str(tmp_path)).has_models()
+    assert not ModelRegistry(spark, str(tmp_path)).newest()
     assert spark.read.json(str(tmp_path / "training_report")).first()["champion"] is None
 
 

@@ -13,9 +13,9 @@ from churnwell.plans import features, streams, streams_sql
 from churnwell.schemas import DATE, struct
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.json_lines import stream_staged_lines
-from churnwell.sources.tables import stream_table
+from churnwell.sources.tables import read_table, stream_table
 from churnwell.streaming.features import keep_engagement
-from churnwell.streaming.history import History
+from churnwell.streaming.history import DAYS_PER_ERA, History
 from churnwell.streaming.ingestion import load_raw_lines
 from churnwell.streaming.serving import score_requests
 from tests.compare import assert_matches_sql, assert_rows
@@ -85,6 +85,31 @@ def test_looking_back_opens_only_the_batches_that_come_close(spark, tmp_path):
     assert len(history.near("4").inputFiles()) == 2
 
 
+def test_a_batch_in_two_eras_sees_an_earlier_row_once(spark, tmp_path):
+    history = History(spark, str(tmp_path), struct(day=DATE), F.col("day"))
+    turn = date(1970, 1, 1) + timedelta(20 * DAYS_PER_ERA)
+    for batch, offsets in (("1", [-7]), ("2", [-1, 1])):
+        history.add(frame(spark, [(turn + timedelta(offset),) for offset in offsets], "day date"), batch)
+    assert history.near("2", margin_days=30).count() == 1
+
+
+def test_a_baseline_is_not_fixed_before_there_is_a_snapshot(spark, tmp_path):
+    rows = odd_rows()
+    for part in range(2):
+        arriving = {name: rows[name] if part else [] for name in ("scored_snapshots", "prediction_logs")}
+        data_dir = write_tables(tmp_path, arriving, part)
+        for query in (streams.stream_feature_drift, streams.stream_daily_prediction_shift):
+            result = query(spark, data_dir, str(tmp_path / query.__name__))
+            assert_matches_sql(result, getattr(streams_sql, query.__name__.upper()), data_dir)
+
+
+def test_snapshots_may_be_partitioned_by_their_time(spark, odd_tables, tmp_path, far_from_utc):
+    snapshots = read_table(spark, odd_tables, "scored_snapshots")
+    snapshots.write.partitionBy("feature_created_at").parquet(str(tmp_path / "scored_snapshots.parquet"))
+    assert_rows(read_table(spark, str(tmp_path), "scored_snapshots"), snapshots.collect())
+    assert_matches_sql(streams.stream_feature_drift(spark, str(tmp_path)), streams_sql.STREAM_FEATURE_DRIFT, odd_tables)
+
+
 def test_a_late_label_displaces_the_one_matched_so_far(spark, tmp_path):
     def arrive(part, predictions=(), labels=()):
         data_dir = write_tables(tmp_path, {"prediction_logs": predictions, "observed_labels": labels}, part)
