@@ -143,7 +143,7 @@ def _load_raw(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Check the customers, and fail if any check does."""
-    customers = features.sources_from_folder(spark, arguments.input_root)[0]
+    customers = features.source_from_folder(spark, arguments.input_root, "customers")
     if arguments.quarantine:
         return validation.quarantine_rows(customers, arguments.quarantine).groupBy("failed_checks").count()
     return validation.gate_customers(customers)
@@ -158,7 +158,8 @@ def _features(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _refresh_store(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Merge current features into the feature store."""
-    customers, _, events = features.sources_from_folder(spark, arguments.input_root)
+    customers = features.source_from_folder(spark, arguments.input_root, "customers")
+    events = features.source_from_folder(spark, arguments.input_root, "product_events")
     store = FeatureStore(spark, arguments.store)
     if arguments.stale_only:
         return feature_store.refresh_stale(store, customers, events, arguments.as_of).groupBy("refresh_reason").count()

@@ -47,8 +47,9 @@ class RawAudit:
             lines = lines.join(broadcast_if_small(loaded), "source_file", "left_anti")
 
         load, verdicts = uuid.uuid4().hex, materialize(json_lines.file_verdicts(lines))
-        self._documents.append(audit_rows(json_lines.sound_documents(lines, verdicts), loaded_at), load)
-        self._files.append(verdicts, load)
+        if not verdicts.isEmpty():
+            self._documents.append(audit_rows(json_lines.sound_documents(lines, verdicts), loaded_at), load)
+            self._files.append(verdicts, load)
 
     def read(self) -> DataFrame:
         """The documents of all finished loads."""

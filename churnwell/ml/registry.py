@@ -65,7 +65,8 @@ class ModelRegistry:
         """Record a run and, with ``register``, save its model as the next version of its name.
 
         The run id follows from the name, the parameters and the data version ``trained_on``, and the run's
-        row is written last. So a rerun after a stop finds the run or completes it, and never doubles it.
+        row is written last. So a rerun after a stop finds the run or completes it, and never doubles it; a run that
+        is found keeps its version and does not become the newest again.
         ``after_version`` is the highest version that was given out elsewhere.
         """
         described = json.dumps(dict(params))

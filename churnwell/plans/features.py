@@ -7,12 +7,12 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwell.jobs.features import build_from_raw_zone, sources_from_objects
+from churnwell.jobs.features import build_from_raw_zone, source_from_objects
 from churnwell.operators import features
 from churnwell.operators.groups import with_unique_key
 from churnwell.operators.labels import with_known_features
 from churnwell.plans import AS_OF
-from churnwell.schemas import CUSTOMER
+from churnwell.schemas import CUSTOMER, SOURCE_SCHEMAS
 from churnwell.session import run_folder
 from churnwell.sources.tables import publish, publish_snapshots, read_sources, read_table, read_tables
 
@@ -27,7 +27,8 @@ def features_from_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the curated dataset from the CSV exports, whatever their encodings and column orders."""
-    sources = sources_from_objects(read_table(spark, data_dir, "source_objects"))
+    objects = read_table(spark, data_dir, "source_objects")
+    sources = [source_from_objects(objects, name) for name in SOURCE_SCHEMAS]
     return publish(features.churn_features(*sources, as_of), output or run_folder(spark, "features"))
 
 

@@ -115,10 +115,11 @@ FEATURE_TABLE = T.StructType(
     ]
 )
 
+# The standard table that holds each source.
+SOURCE_TABLES = {"customers": "crm_customers", "subscriptions": "subscriptions", "product_events": "product_events"}
+
 TABLE_SCHEMAS = {
-    "crm_customers": SOURCE_SCHEMAS["customers"],
-    "subscriptions": SOURCE_SCHEMAS["subscriptions"],
-    "product_events": SOURCE_SCHEMAS["product_events"],
+    **{table: SOURCE_SCHEMAS[source] for source, table in SOURCE_TABLES.items()},
     "source_objects": struct(object_key=STRING, source_name=STRING, text_encoding=STRING, csv_bytes=BINARY),
     "staged_lines": struct(source_file=STRING, line_no=LONG, line_text=STRING),
     "offline_features": FEATURE_TABLE,

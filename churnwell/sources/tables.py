@@ -7,11 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from churnwell.functions.documents import JSON_OPTIONS
 from churnwell.functions.times import stamp_of, to_stamp
-from churnwell.schemas import SNAPSHOT, STRING, TABLE_SCHEMAS, require_columns
+from churnwell.schemas import SNAPSHOT, SOURCE_TABLES, STRING, TABLE_SCHEMAS, TIMESTAMP, require_columns, struct
 from churnwell.session import local_frame
 from churnwell.sources import files
 
@@ -24,13 +24,15 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) ->
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of ``<data_dir>/<name>.parquet``, a file or a folder."""
-    path, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
+    """The declared columns and types of ``<data_dir>/<name>.parquet``, a file or a folder."""
+    path, schema = f"{files.literally(data_dir)}/{name}.parquet", TABLE_SCHEMAS[name]
     table = read_parquet(spark, path, schema.names).select(*schema.names)
     if table.schema.simpleString() == schema.simpleString():
         return table
-    # The types of partition columns are only guessed from the folders' names.
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    # Spark takes a time in a partition folder's name for a zoned one, and casting that could shift it.
+    stored = {field.name: TIMESTAMP if field.dataType == TimestampType() else field.dataType for field in table.schema}
+    table = spark.read.schema(struct(**stored)).parquet(path)
+    return table.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,16 +42,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The three tables that features are built from: customers, subscriptions and events."""
-    return read_tables(spark, data_dir, "crm_customers", "subscriptions", "product_events")
+    return read_tables(spark, data_dir, *SOURCE_TABLES.values())
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A standard table as a stream that takes up new files as they appear, a bounded number at a time."""
     path, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
     # A stream cannot name a single file, but it can name a pattern that matches only that file.
-    location = f"{data_dir}/{{{name}}}.parquet" if files.is_file(spark, path) else path
+    pattern = f"{{{name}}}" if files.is_file(spark, path) else name
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location).select(*schema.names)
+    return reader.parquet(f"{files.literally(data_dir)}/{pattern}.parquet").select(*schema.names)
 
 
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -33,14 +33,18 @@ def keep_daily_shift(
     interval: str | None = None,
     settings: MonitoringSettings = DEFAULT_MONITORING,
 ) -> LiveTable:
-    """Keep each day's mean score and its distance from ``reference_mean``; a late row corrects its own day."""
-    shift = prediction_shift(F.lit(reference_mean).cast("double"), F.avg(SCORE), settings)
+    """Keep each day's mean score; a late row corrects its own day.
+
+    The distance from ``reference_mean`` is added on reading, so it also covers days from before there was one.
+    """
     daily = (
         dated_scores(predictions)
         .groupBy(day_of("scored_at").alias("scored_day"))
-        .agg(F.count("*").alias("predictions"), *shift)
+        .agg(F.count("*").alias("predictions"), F.avg(SCORE).alias("mean_score"))
     )
-    return keep_table(daily, ["scored_day"], root, interval, few_keys=True)
+    means = keep_table(daily, ["scored_day"], root, interval, few_keys=True)
+    shift = prediction_shift(F.lit(reference_mean).cast("double"), F.col("mean_score"), settings)
+    return LiveTable(means.query, lambda: means.read().select("scored_day", "predictions", *shift))
 
 
 def keep_feature_drift(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -77,3 +77,12 @@ def test_a_table_that_lacks_a_declared_column_is_refused(spark, tmp_path):
     frame(spark, [("a", 1)], "customer_id string, churned int").write.parquet(str(tmp_path / "observed_labels.parquet"))
     with pytest.raises(SchemaError, match="label_observed_at"):
         read_table(spark, str(tmp_path), "observed_labels")
+
+
+def test_a_table_is_read_in_its_declared_types_from_an_oddly_named_folder(spark, tmp_path):
+    rows, data_dir = [("a", 1, datetime(2025, 1, 1))], str(tmp_path / "labels [1]")
+    wider = frame(spark, rows, "customer_id string, churned long, label_observed_at timestamp_ntz")
+    wider.write.parquet(f"{data_dir}/observed_labels.parquet")
+    table = read_table(spark, data_dir, "observed_labels")
+    assert dict(table.dtypes)["churned"] == "int"
+    assert_rows(table, rows)

@@ -96,7 +96,8 @@ def test_a_batch_in_two_eras_sees_an_earlier_row_once(spark, tmp_path):
 def test_a_baseline_is_not_fixed_before_there_is_a_snapshot(spark, tmp_path):
     rows = odd_rows()
     for part in range(2):
-        arriving = {name: rows[name] if part else [] for name in ("scored_snapshots", "prediction_logs")}
+        snapshots = rows["scored_snapshots"] if part else []
+        arriving = {"scored_snapshots": snapshots, "prediction_logs": [] if part else rows["prediction_logs"]}
         data_dir = write_tables(tmp_path, arriving, part)
         for query in (streams.stream_feature_drift, streams.stream_daily_prediction_shift):
             result = query(spark, data_dir, str(tmp_path / query.__name__))
@@ -110,6 +111,12 @@ def test_snapshots_may_be_partitioned_by_their_time(spark, odd_tables, tmp_path,
     assert_matches_sql(streams.stream_feature_drift(spark, str(tmp_path)), streams_sql.STREAM_FEATURE_DRIFT, odd_tables)
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    rows = [("S1", "a", None, None, None, None, None)]
+    data_dir = write_tables(tmp_path / "billing [1]", {"subscriptions": rows})
+    assert_rows(streams.stream_latest_subscription(spark, data_dir), rows)
+
+
 def test_a_late_label_displaces_the_one_matched_so_far(spark, tmp_path):
     def arrive(part, predictions=(), labels=()):
         data_dir = write_tables(tmp_path, {"prediction_logs": predictions, "observed_labels": labels}, part)
