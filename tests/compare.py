@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from churnwell.schemas import TABLE_SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
@@ -27,11 +25,9 @@ SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a query over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(data_type), str(data_type)) for data_type in result.types]
         return list(zip(result.columns, types)), result.fetchall()
