@@ -29,7 +29,7 @@ MAX_BACKGROUND_PARAGRAPHS = 2_000
 
 _EXAMPLES_PER_FAMILY = 300
 _BACKGROUND_WORDS = 400
-_SHORTEST_QUOTE = 6
+_QUOTE_WORDS = 6
 _CALIBRATE_ONE_IN = 5
 _OPTIMIZER = Ftrl(alpha=0.5, beta=0.5, l1=0.2, l2=0.1, epochs=3)
 # A paragraph ends at an empty line or with a line that ends a sentence, so hard-wrapped notices stay whole.
@@ -112,6 +112,7 @@ def fit_license_model(
         for label, family in enumerate([Family(UNKNOWN, UNKNOWN, OTHER_TITLES, passages=LOOKALIKES), *families])
         for _ in range(_EXAMPLES_PER_FAMILY * (1 if label else 3))
     ]
+    notices += [(label, quote) for label, family in enumerate(families, 1) for quote in _quotes(family)]
     phrases = chain((notice for _, notice in notices), (one.encode() for one in chain(*wordings)))
     grams = dict.fromkeys(gram for phrase in phrases for gram in _ngrams(_words(phrase)))
     model = LicenseModel(tuple(families), templates, {gram: number for number, gram in enumerate(grams)})
@@ -181,13 +182,18 @@ def _ngrams(words: Words) -> Iterator[bytes | tuple[bytes, ...]]:
 
 
 def _notice(family: Family, chance: Random) -> bytes:
-    """A title in some sentence, or a statement. Long ones are often quoted in part, and so they are here."""
+    """A title in some sentence, or a statement."""
     wording = chance.choice([*family.titles * 2, *family.statements])
     if wording in family.titles:
         return chance.choice(LEAD_INS).format(wording + chance.choice(VERSIONS)).encode()
-    words = wording.split()
-    lost = chance.randint(0, len(words) - _SHORTEST_QUOTE) if len(words) > 2 * _SHORTEST_QUOTE else 0
-    return " ".join(words[chance.randint(0, lost) :][: len(words) - lost]).encode()
+    return wording.encode()
+
+
+def _quotes(family: Family) -> Iterator[bytes]:
+    """Every short stretch of the long passages, which are often quoted only in part."""
+    for words in (passage.encode().split() for passage in family.passages):
+        if len(words) > 2 * _QUOTE_WORDS:
+            yield from (b" ".join(words[at : at + _QUOTE_WORDS]) for at in range(len(words) - _QUOTE_WORDS + 1))
 
 
 def _background(docs: DataFrame, text: str, limit: int) -> list[bytes]:
