@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 from churnwell.config import Config, load_config
 from churnwell.errors import ChurnwellError, ConfigurationError
 from churnwell.functions.documents import JSON_OPTIONS
-from churnwell.functions.times import as_utc, utc_now
+from churnwell.functions.times import as_utc, to_stamp, utc_now
 from churnwell.jobs import feature_store, features, ingestion, monitoring, scoring, training, validation
+from churnwell.jobs.open_features import run_open_feature_job
 from churnwell.jobs.raw_audit import RawAudit
+from churnwell.jobs.raw_changes import record_changes
+from churnwell.jobs.release import ModelId, Releases
 from churnwell.ml.registry import ModelRegistry
+from churnwell.ml.scoring import ChurnModel
 from churnwell.plans.catalogue import queries_by_name
 from churnwell.plans.monitoring import daily_churn_run
+from churnwell.plans.release import release_evidence
 from churnwell.session import build_session
-from churnwell.sources import json_lines
+from churnwell.sources import files, json_lines
 from churnwell.sources.feature_store import FeatureStore
-from churnwell.sources.tables import publish, read_parquet
+from churnwell.sources.landing import LandingZone
+from churnwell.sources.tables import publish, read_parquet, read_table, stream_table
 from churnwell.streaming.ingestion import load_raw_files
+from churnwell.streaming.live import stream_session
+from churnwell.streaming.serving import score_requests
 
 PRINTED_ROWS = 50
 
@@ -84,11 +92,14 @@ def build_parser() -> argparse.ArgumentParser:
     load_raw = job("load-raw", _load_raw, raw_root="the raw zone", output="the audit table")
     load_raw.add_argument("--pattern", default=json_lines.JSONL_FILES, help="a regular expression for file names")
 
+    with_config(job("changes", _changes, raw_root="the raw zone", output="the change table"), required=True)
+
     validate = job("validate", _validate, input_root=sources)
     validate.add_argument("--quarantine", help="write good and bad rows apart here instead of failing")
 
     build = with_time(job("features", _features, output="the curated dataset, which is overwritten"))
     build.add_argument("--allow-gaps", action="store_true", help="go on despite undecodable files or unsound sources")
+    build.add_argument("--open-schema", action="store_true", help="keep all further customer columns and event types")
     origin = build.add_mutually_exclusive_group(required=True)
     origin.add_argument("--input-root", help=sources)
     origin.add_argument("--raw-root", help="the raw zone, of which the newest sound snapshots are used")
@@ -98,9 +109,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     with_config(with_time(job("train", _train, input_root=sources, artifact_dir=registry)))
 
+    release = with_config(with_time(job("release", _release, data_dir=tables, artifact_dir=registry)))
+    release.add_argument("action", choices=("deploy", "rollback"))
+    release.add_argument("--model", help="the candidate's registered name (default: it is in model_terms)")
+    release.add_argument("--version", help="the candidate's version")
+    release.add_argument("--approved", action="store_true", help="someone has approved this deployment")
+    release.add_argument("--minimum-auc", type=float, help="the least offline ROC AUC (default: the configured one)")
+    release.add_argument("--first-version", help="the version of model_terms that served before any release")
+
     score = with_time(job("score", _score, features="Parquet rows", artifact_dir=registry, log="the prediction log"))
-    score.add_argument("--model", help="a registered name (default: the model registered last)")
-    score.add_argument("--version", help="a version of that model (default: the newest)")
+    score.add_argument("--data-dir", help="a folder with model_terms, if the model in service is in that table")
+    serve = job("serve", _serve, data_dir=tables, artifact_dir=registry, output="the prediction log and stream state")
+    serve.add_argument("--interval", help="run on, a batch every '1 minute' or the like (default: stop when caught up)")
+    for subparser in (score, serve):
+        subparser.add_argument("--model", help="a registered name to use instead of the model in service")
+        subparser.add_argument("--version", help="a version of that model (default: the newest)")
 
     monitor = with_config(
         job("monitor", _monitor, reference="the baseline snapshot", current="the current one", output="the report")
@@ -108,6 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     monitor.add_argument("--min-records", type=int, help="the fewest current rows on which to decide to retrain")
 
     daily = with_config(with_time(job("daily", _daily, data_dir=tables, output="what lasts from day to day")))
+    daily.add_argument("--follow-registry", action="store_true", help="keep an earlier champion if today has none")
     for subparser in (monitor, daily):
         for side in ("reference", "current"):
             subparser.add_argument(f"--{side}-accuracy", type=float, help=f"the {side} accuracy, if it is known")
@@ -141,6 +165,13 @@ def _load_raw(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return load_raw_files(RawAudit(spark, arguments.output), arguments.raw_root, pattern=arguments.pattern).when_done()
 
 
+def _changes(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Record what each raw snapshot changed, by the configured primary keys."""
+    keys = {source.name: source.landed_key for source in arguments.config.sources if source.primary_key}
+    lines, _ = LandingZone(spark, arguments.raw_root).lines_and_listing()
+    return record_changes(lines, keys, arguments.output).groupBy("source_name", "loaded_at_utc", "change_type").count()
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Check the customers, and fail if any check does."""
     customers = features.source_from_folder(spark, arguments.input_root, "customers")
@@ -151,7 +182,10 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _features(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Build and publish the curated features."""
-    run = features.run_raw_zone_job if arguments.raw_root else features.run_feature_job
+    if arguments.raw_root and arguments.open_schema:
+        raise ConfigurationError("--open-schema needs --input-root")
+    from_sources = run_open_feature_job if arguments.open_schema else features.run_feature_job
+    run = features.run_raw_zone_job if arguments.raw_root else from_sources
     root = arguments.raw_root or arguments.input_root
     return run(spark, root, arguments.output, arguments.as_of, arguments.allow_gaps).groupBy().count()
 
@@ -172,9 +206,32 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return training.run_training(spark, settings, arguments.input_root, arguments.artifact_dir, arguments.as_of).report
 
 
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Put a model in service if it passes its gates, or undo the last deployment."""
+    releases = _releases(spark, arguments, arguments.first_version and ModelId(None, arguments.first_version))
+    asked = arguments.action, arguments.model, arguments.version, arguments.approved, arguments.minimum_auc
+    action_id, settings = " ".join(map(str, (to_stamp(arguments.as_of), *asked))), arguments.config.training
+    if arguments.action == "rollback":
+        releases.roll_back(action_id)
+    elif arguments.version is None:
+        raise ConfigurationError("a deployment needs --version")
+    else:
+        evidence = release_evidence(spark, arguments.data_dir, arguments.as_of, settings)
+        minimum = (settings.minimum_score or 0.0) if arguments.minimum_auc is None else arguments.minimum_auc
+        releases.release(action_id, ModelId(arguments.model, arguments.version), evidence, arguments.approved, minimum)
+    return releases.log.read([action_id])
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Answer the stream of scoring requests with the model in service."""
+    requests = stream_table(stream_session(spark), arguments.data_dir, "scoring_requests")
+    log = score_requests(requests, _model(spark, arguments), arguments.output, arguments.interval).when_done()
+    return log.groupBy("model_name", "model_version", "churn_prediction").count()
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Score feature rows with a registered model into the prediction log."""
-    model = ModelRegistry(spark, arguments.artifact_dir).load(arguments.model, arguments.version)
+    """Score feature rows with the model in service into the prediction log."""
+    model = _model(spark, arguments)
     logged = scoring.score_to_log(read_parquet(spark, arguments.features), model, arguments.log, arguments.as_of)
     return logged.groupBy("request_id", "churn_prediction").count()
 
@@ -190,7 +247,7 @@ def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the whole day, from ingestion to the retraining decision."""
-    settings = _accuracies(arguments), arguments.config.monitoring, arguments.config.training
+    settings = _accuracies(arguments), arguments.config.monitoring, arguments.config.training, arguments.follow_registry
     return daily_churn_run(spark, arguments.data_dir, arguments.output, arguments.as_of, *settings)
 
 
@@ -204,5 +261,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publish(result, arguments.result) if arguments.result else result
 
 
+def _releases(spark: SparkSession, arguments: argparse.Namespace, first: ModelId | None = None) -> Releases:
+    has_terms = arguments.data_dir and files.exists(spark, f"{arguments.data_dir}/model_terms.parquet")
+    terms = read_table(spark, arguments.data_dir, "model_terms") if has_terms else None
+    return Releases(ModelRegistry(spark, arguments.artifact_dir), terms, first)
+
+
+def _model(spark: SparkSession, arguments: argparse.Namespace) -> ChurnModel:
+    releases, pinned = _releases(spark, arguments), (arguments.model, arguments.version)
+    return releases.registry.load(*pinned) if any(pinned) else releases.load()
+
+
 def _accuracies(arguments: argparse.Namespace) -> tuple[float | None, float | None]:
     return arguments.reference_accuracy, arguments.current_accuracy

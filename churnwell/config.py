@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, fields
 from typing import Any, TypeVar
 
 from churnwell.errors import ConfigurationError
-from churnwell.schemas import MODEL_METRICS
+from churnwell.schemas import LABEL, MODEL_METRICS
 
 Section = TypeVar("Section")
 
@@ -40,10 +40,15 @@ class Source:
                 f"source {self.name!r} has the unknown type {self.source_type!r}; use one of {SOURCE_TYPES}"
             )
 
+    @property
+    def landed_key(self) -> str | None:
+        """The primary key's name in the raw zone, where a database's columns are in lower case."""
+        return self.primary_key.lower() if self.primary_key and self.source_type == "database" else self.primary_key
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Which models compete, how they are compared, and how good the winner has to be."""
+    """Which column is learned, which models compete, how they are compared, and how good the winner has to be."""
 
     candidates: Sequence[str] = ("logistic_regression", "random_forest", "boosted_trees")
     metric: str = "roc_auc"
@@ -52,6 +57,7 @@ class TrainingSettings:
     folds: int = 3
     seed: int = 42
     parallel_fits: int = 12
+    target: str = LABEL
 
     def __post_init__(self) -> None:
         if self.metric not in MODEL_METRICS:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwell.functions.documents import row_as_json
+
 
 def content_checksum(record: Column) -> Column:
     """Aggregate the non-null records of a group into 64 hex digits.
@@ -18,3 +20,8 @@ def content_checksum(record: Column) -> Column:
         for lane in (1, 2)
     ]
     return F.sha2(F.concat_ws(":", F.count(record).cast("string"), *sums), 256)
+
+
+def data_version(rows: DataFrame) -> str:
+    """A short checksum of a table's rows, whatever their order."""
+    return rows.agg(content_checksum(row_as_json(rows.columns))).first()[0][:16]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from churnwell.functions.parsing import parse_as
-from churnwell.schemas import STRING
+from churnwell.schemas import STRING, quoted
+from churnwell.session import require_setting
 
 # Nulls are written out, and times are in UTC, without a zone and with their microseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -20,6 +21,9 @@ JSON_OPTIONS = {
     "timestampNTZFormat": _TIME_FORMAT,
 }
 
+PARSER_LIMITS = "strings of 20 million characters, keys of 50,000, numbers of 1,000 digits, 999 levels, 128 MB in all"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
 
 def once(value: Column) -> Column:
     """``value`` as a generated column, which Spark computes once per row.
@@ -35,14 +39,22 @@ def with_document(frame: DataFrame, text: str, name: str = "document") -> DataFr
     Of repeated keys the last one counts. Spark's parser ignores whatever follows the first value, so the
     text is parsed inside an array that ends in the text's own hash: trailing text displaces the hash.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get(name, "$[1]", "string") == seal)
-    parsed = frame.withColumn(name, once(sealed))
+    require_setting(frame.sparkSession, "spark.sql.variant.allowDuplicateKeys")
+    is_object = _is_object(F.col(text), F.col(name))
+    parsed = frame.withColumn(name, once(_sealed(F.col(text))))
     return parsed.withColumn(name, once(F.when(is_object, F.variant_get(name, "$[0]", "variant"))))
 
 
+def beyond_parser_limits(text: Column) -> Column:
+    """For text that gave no document: whether that is down to the ``PARSER_LIMITS`` rather than to a fault.
+
+    The text is tried again with its strings emptied and its numbers shortened.
+    """
+    outline = F.regexp_replace(F.regexp_replace(text, _STRING, '""'), r"(?<=\d\d)\d+", "")
+    too_deep = outline.rlike(r"(?:[\[{][^\[\]{}]*+){999}+")
+    return (F.length(text) > 1_000) & (_is_object(outline, _sealed(outline)) | too_deep)
+
+
 def member(document: Column, path: str) -> Column:
     """The value at a dotted path of keys, which match exactly; null if it is absent."""
     return F.try_variant_get(document, f"$.{path}", "variant")
@@ -83,5 +95,12 @@ def as_type(value: Column, data_type: DataType) -> Column:
 
 def row_as_json(columns: Iterable[str]) -> Column:
     """The named columns as one JSON object with sorted keys."""
-    quoted = ["`" + name.replace("`", "``") + "`" for name in sorted(columns)]
-    return F.to_json(F.struct(*quoted), JSON_OPTIONS)
+    return F.to_json(F.struct(*map(quoted, sorted(columns))), JSON_OPTIONS)
+
+
+def _sealed(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.xxhash64(text).cast("string"), F.lit('"]')))
+
+
+def _is_object(text: Column, sealed: Column) -> Column:
+    return text.rlike(r"\A\s*\{") & (F.try_variant_get(sealed, "$[1]", "string") == F.xxhash64(text).cast("string"))

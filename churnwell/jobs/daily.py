@@ -24,7 +24,7 @@ from churnwell.operators.health import HEALTH_REPORT
 from churnwell.operators.sampling import class_sizes
 from churnwell.operators.skew import NO_HOT_KEYS
 from churnwell.operators.snapshots import SnapshotSeries
-from churnwell.schemas import INT, LONG, SOURCE_SCHEMAS, STRING, struct
+from churnwell.schemas import INT, LONG, MODEL, SOURCE_SCHEMAS, STRING, struct
 from churnwell.session import local_frame
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.feature_store import FeatureStore
@@ -42,8 +42,9 @@ DAILY_CANDIDATES = (LOGISTIC_REGRESSION,)
 class DailyRun:
     """One day's run under ``root``, which holds everything that lasts from day to day.
 
-    ``sources`` has the customers, subscriptions and product events by those names. ``fallback_model`` scores
-    as long as no champion is registered, and ``initial_features`` fills the feature table when it is created.
+    ``sources`` has the customers, subscriptions and product events by those names. On a day that trains no champion
+    ``fallback_model`` scores or, with ``follow_registry``, the last champion of an earlier day if there is one.
+    ``initial_features`` fills the feature table when it is created.
     """
 
     spark: SparkSession
@@ -57,6 +58,7 @@ class DailyRun:
     initial_features: DataFrame | None = None
     training: TrainingSettings = DEFAULT_TRAINING
     monitoring: MonitoringSettings = DEFAULT_MONITORING
+    follow_registry: bool = False
 
     def run(self) -> DataFrame:
         """Run the stages in order and return one row on each. An error stops the later ones.
@@ -104,11 +106,13 @@ class DailyRun:
         training = train_and_register(examples, self._registry.root, self.as_of, self.training, DAILY_CANDIDATES)
         if (champion := training.champion) is None:
             return sum(sizes.values()), "no candidate reached the minimum score"
+        self._champion.append(local_frame(self.spark, [champion.asDict()], self._champion.schema), "train")
         return sum(sizes.values()), f"registered {champion['model_name']} version {champion['model_version']}"
 
     def deploy(self) -> tuple[int, str]:
-        """Score the kept customers with the newest champion."""
-        model = self._registry.load() if self._registry.newest() else self.fallback_model
+        """Score the kept customers with exactly the version that today's training registered, if it did."""
+        champion = self._champion.read().first() or (self.follow_registry and self._registry.newest())
+        model = self._registry.load(*(champion[name] for name in MODEL)) if champion else self.fallback_model
         features = self.spark.read.parquet(self._today("features"))
         scored = publish_scored_snapshot(features, model, f"{self.root}/scored_customers", self.as_of)
         return scored.count(), f"scored with {model.name} version {model.version}"
@@ -134,6 +138,10 @@ class DailyRun:
     def _registry(self) -> ModelRegistry:
         return ModelRegistry(self.spark, f"{self.root}/registry")
 
+    @property
+    def _champion(self) -> BatchLog:
+        return BatchLog(self.spark, self._today("champion"), struct(**dict.fromkeys(MODEL, STRING)))
+
     def _today(self, name: str) -> str:
         return f"{self.root}/days/{to_stamp(self.as_of)}/{name}"
 

@@ -36,11 +36,10 @@ def refresh_all(store: FeatureStore, customers: DataFrame, events: DataFrame, as
     store.create()
     store.merge(fresh, step, ROLES)
 
-    offline = store.table()
-    was_stored = offline.read(before=step).select(CUSTOMER, F.lit(True).alias("_stored"))
+    was_stored = store.before(step).select(CUSTOMER, F.lit(True).alias("_stored"))
     is_fresh = fresh.select(CUSTOMER, F.lit(True).alias("_fresh"))
     action = F.when(F.col("_fresh") & F.col("_stored"), "updated").when(F.col("_fresh"), "inserted").otherwise("kept")
-    merged = offline.read().join(was_stored, CUSTOMER, "left").join(is_fresh, CUSTOMER, "left")
+    merged = store.table().read().join(was_stored, CUSTOMER, "left").join(is_fresh, CUSTOMER, "left")
     return merged.select(*store.schema.names, action.alias("merge_action"))
 
 
@@ -52,7 +51,7 @@ def refresh_stale(store: FeatureStore, customers: DataFrame, events: DataFrame,
     step = f"refresh_stale_{to_stamp(as_of)}"
     store.create()
     current = usage_features(with_unique_key(customers, CUSTOMER), events, as_of)
-    stale = stale_only(current, store.table().read(before=step))
+    stale = stale_only(current, store.before(step))
     refreshed = materialize(stale.select(*store.schema.names, "refresh_reason"))
-    store.table().upsert(store.conform(refreshed), step)
+    store.merge(refreshed, step, few=True)
     return refreshed

@@ -17,10 +17,10 @@ from churnwell.operators.groups import stack
 from churnwell.operators.quality import key_profile
 from churnwell.schemas import STRING
 from churnwell.session import collect_bounded
-from churnwell.sources import csv_files
+from churnwell.sources.csv_sections import read_objects
 from churnwell.sources.database import read_database
 from churnwell.sources.json_lines import documents, read_staged_lines
-from churnwell.sources.landing import LandingZone, accepted_files, csv_deliveries, jsonl_deliveries, table_deliveries
+from churnwell.sources.landing import LandingZone, csv_deliveries, jsonl_deliveries, table_deliveries
 
 MAX_SOURCES = 1_000
 
@@ -60,21 +60,15 @@ def extract(spark: SparkSession, source: Source) -> DataFrame:
         return jsonl_deliveries(read_staged_lines(spark, source.uri), source.name)
     if source.source_type == "object_store_csv" and "://" not in source.uri:
         raise ConfigurationError(f"source {source.name!r} needs a location with a scheme, such as s3a://")
-    encoding = source.options.get("encoding", "utf-8")
-    objects = csv_files.read_objects(spark, source.uri, encoding, source.name)
-    if not source.options.get("splittable"):
-        return csv_deliveries(objects)
-    records = table_deliveries(csv_files.read_uniform_csv(spark, source.uri, encoding), source.name)
-    return stack([records, accepted_files(objects, source.name)])
+    return csv_deliveries(read_objects(spark, source.uri, source.options.get("encoding", "utf-8"), source.name))
 
 
 def check_keys(spark: SparkSession, sources: Sequence[Source], raw_root: str, loaded_at: datetime) -> DataFrame:
     """How the declared ``primary_key`` of each source that has one holds up in the snapshot of ``loaded_at``."""
     profiles = []
     for source in sources:
-        if source.primary_key:
+        if name := source.landed_key:
             lines = read_staged_lines(spark, LandingZone(spark, raw_root).folder(source.name, loaded_at))
-            name = source.primary_key.lower() if source.source_type == "database" else source.primary_key
             key = parse_as(member_text(F.col("document"), name), STRING).alias(name)
             profile = key_profile(documents(lines).select(key, "line_text"), name)
             profiles.append(profile.select(F.lit(source.name).alias("source_name"), "*"))

@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from churnwell.functions.times import at
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import LONG, STRING, TIMESTAMP, VARIANT, struct
-from churnwell.session import materialize
 from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog
 
-AUDIT_ROW = struct(raw=VARIANT, source_file=STRING, loaded_at=TIMESTAMP)
+AUDIT_ROW = struct(raw=VARIANT, line_text=STRING, source_file=STRING, loaded_at=TIMESTAMP)
 FILE_LOAD = struct(source_file=STRING, records=LONG, malformed_lines=LONG)
 
 
 def audit_rows(documents: DataFrame, loaded_at: datetime) -> DataFrame:
     """Parsed lines in the audit table's columns."""
-    return documents.select(F.col("document").alias("raw"), "source_file", at(loaded_at).alias("loaded_at"))
+    return documents.withColumns({"raw": F.col("document"), "loaded_at": at(loaded_at)}).select(*AUDIT_ROW.names)
 
 
 class RawAudit:
     """The audit table under ``root``, and a record of the files that each load saw.
 
     ``raw`` is a variant, so any field can be queried, as in ``variant_get(raw, '$.context.attempt', 'int')``.
+    A variant rounds numbers of more than 38 digits, so ``line_text`` keeps the document as it was written.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -46,9 +46,10 @@ class RawAudit:
             loaded = self._files.read().where(F.col("malformed_lines") == 0).select("source_file")
             lines = lines.join(broadcast_if_small(loaded), "source_file", "left_anti")
 
-        load, verdicts = uuid.uuid4().hex, materialize(json_lines.file_verdicts(lines))
+        documents, verdicts = json_lines.parse_once(lines, "document", "line_text")
         if not verdicts.isEmpty():
-            self._documents.append(audit_rows(json_lines.sound_documents(lines, verdicts), loaded_at), load)
+            load = uuid.uuid4().hex
+            self._documents.append(audit_rows(documents, loaded_at), load)
             self._files.append(verdicts, load)
 
     def read(self) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from churnwell.config import DEFAULT_TRAINING, TrainingSettings
+from churnwell.functions.checksums import data_version
 from churnwell.functions.times import at, to_stamp
 from churnwell.jobs.training import split_examples
 from churnwell.ml.candidates import LOGISTIC_REGRESSION, TrainingSet
 from churnwell.ml.comparison import holdout_figures
-from churnwell.ml.registry import ModelRegistry, data_version
+from churnwell.ml.registry import ModelRegistry
 from churnwell.ml.scoring import ChurnModel
 from churnwell.schemas import BOOLEAN, DOUBLE, LONG, MODEL, STRING, TIMESTAMP, struct
 from churnwell.session import local_frame
@@ -37,21 +38,22 @@ OUTCOME = struct(
 def retrain_if_needed(
     health_report: DataFrame,
     examples: DataFrame,
-    first_champion: ChurnModel,
+    champion: ChurnModel,
     registry: ModelRegistry,
     as_of: datetime,
     settings: TrainingSettings = DEFAULT_TRAINING,
     after_version: int = 0,
+    follow_registry: bool = False,
 ) -> DataFrame:
     """Record the report's decision and act on it; returns one row on what happened.
 
     The challenger becomes a new version only if, on the same holdout, it reaches the minimum ROC AUC and
     beats the champion. Its run is recorded either way. ``examples`` is not touched unless training is due.
-    The champion is the registry's newest model, or ``first_champion`` while it has none. The decision notes which,
-    so that a rerun does not compare the challenger with itself.
+    With ``follow_registry``, the registry's newest model takes the place of ``champion`` once there is one. The
+    decision notes which, so that a rerun does not compare the challenger with itself.
     """
     decisions, stamp = BatchLog(registry.spark, f"{registry.root}/decisions", DECISION), to_stamp(as_of)
-    newest = registry.newest()
+    newest = registry.newest() if follow_registry else None
     in_service = (F.lit(newest and newest[name]).cast("string").alias(name) for name in MODEL)
     decisions.append(health_report.select(at(as_of).alias("decided_at"), "retraining_decision.*", *in_service), stamp)
     decision = decisions.read([stamp]).first()
@@ -59,7 +61,7 @@ def retrain_if_needed(
 
     if decision and decision["should_retrain"]:
         name, version = decision["model_name"], decision["model_version"]
-        champion = first_champion if name is None else registry.load(name, version)
+        champion = champion if name is None else registry.load(name, version)
         split = split_examples(examples, settings)
         data = TrainingSet.prepare(split.where(~F.col("in_holdout")))
         challenger = LOGISTIC_REGRESSION.fit(data, CHALLENGER_PARAMS, settings.seed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwell.functions.times import at, to_stamp
 from churnwell.ml.scoring import ChurnModel
 from churnwell.schemas import CUSTOMER, DOUBLE, INT, MODEL_INPUTS, SNAPSHOT, STRING, TIMESTAMP, require_columns, struct
+from churnwell.session import materialize
 from churnwell.sources.batches import BatchLog
 from churnwell.sources.tables import publish_snapshots
 
@@ -40,13 +42,22 @@ def score_to_log(
 ) -> DataFrame:
     """Append the scores of ``features`` to the prediction log as one request, and return them.
 
-    A request that is logged already adds nothing. Unless it is given an id, it is named after the time and the model.
+    Unless the request is given an id, it is named after the time and the model. If it is logged already, only the
+    rows that the log lacks are added, so an unchanged rerun writes nothing.
     """
     log = BatchLog(features.sparkSession, log_root, PREDICTION_LOG)
     request_id = request_id or f"{to_stamp(scored_at)}-{model.name}-{model.version}"
     request = features.withColumns({"request_id": F.lit(request_id), "scored_at": at(scored_at)})
-    log.append(log_entries(request, model), request_id)
-    return log.read([request_id])
+    entries = log_entries(request, model)
+    logged = list(takewhile(log.has, (f"{request_id}#{part}" for part in count())))
+    batch = f"{request_id}#{len(logged)}"
+    if not logged:
+        log.append(entries, batch)
+        return log.read([batch])
+    missing = materialize(entries.exceptAll(log.read(logged)))
+    if not missing.isEmpty():
+        log.append(missing, batch)
+    return entries
 
 
 def publish_scored_snapshot(features: DataFrame, model: ChurnModel, output: str, as_of: datetime) -> DataFrame:

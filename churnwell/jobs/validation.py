@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwell.operators.quality import CUSTOMER_CHECKS, Check, flag_rows, require_quality, run_checks
+from churnwell.operators.quality import (
+    CUSTOMER_CHECKS,
+    AcceptedValues,
+    Check,
+    flag_rows,
+    require_quality,
+    run_checks,
+    unexpected_values,
+)
 from churnwell.session import materialize
 from churnwell.sources import raw_zone
 from churnwell.sources.tables import publish
@@ -15,8 +23,9 @@ from churnwell.sources.tables import publish
 
 def gate_customers(customers: DataFrame, checks: Sequence[Check] = CUSTOMER_CHECKS) -> DataFrame:
     """Return the check results if all of them pass; otherwise raise, so that later jobs do not run."""
-    results = materialize(run_checks(customers, checks))
-    require_quality(results)
+    results = materialize(run_checks(customers, checks, list_values=False))
+    on_values = [check for check in checks if isinstance(check, AcceptedValues)]
+    require_quality(results, unexpected_values(customers, on_values) if on_values else None)
     return results
 
 

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell.errors import ModelError
-from churnwell.functions.checksums import content_checksum
-from churnwell.functions.documents import row_as_json
 from churnwell.functions.times import as_utc
 from churnwell.ml.scoring import FittedModel
 from churnwell.schemas import METRICS, STRING, TIMESTAMP, struct
@@ -35,11 +33,6 @@ RUN = struct(
 )
 
 
-def data_version(examples: DataFrame) -> str:
-    """A short checksum of the rows that a model is trained on, whatever their order."""
-    return examples.agg(content_checksum(row_as_json(examples.columns))).first()[0][:16]
-
-
 def save_and_reload(model: FittedModel, path: str) -> FittedModel:
     """Save a model with its preprocessing at a new location, and return the saved copy."""
     model.stages.save(path)

@@ -7,7 +7,7 @@ customer who owns a third of the events costs the shuffle no more than any other
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,10 +86,12 @@ def churn_features(
     as_of: datetime,
     extra_event_types: Sequence[str] = (),
     hot: HotKeys | None = None,
+    fill_extra_counts: bool = True,
 ) -> DataFrame:
     """Every customer row with its subscription, engagement, tenure, friction and revenue features.
 
-    ``as_of`` stands in for the clock and filters nothing; ``feature_history`` looks back in time.
+    ``as_of`` stands in for the clock and filters nothing; ``feature_history`` looks back in time. Without
+    ``fill_extra_counts``, the counts of ``extra_event_types`` stay null for a customer who has no events at all.
     """
     event_types = (*EVENT_TYPES, *extra_event_types)
     billing = latest_subscriptions(subscriptions.select(CUSTOMER, *SUBSCRIPTION_ORDER))
@@ -100,7 +102,8 @@ def churn_features(
         engagement(events, event_types),
         hot=hot,
     )
-    return _with_derived(joined.fillna(SUBSCRIPTION_DEFAULTS), at(as_of), event_types)
+    filled_types = event_types if fill_extra_counts else EVENT_TYPES
+    return _with_derived(joined.fillna(SUBSCRIPTION_DEFAULTS), at(as_of), filled_types)
 
 
 def identified_features(
@@ -185,15 +188,23 @@ def feature_history(
     )
 
 
-def pivot_event_types(events: DataFrame) -> DataFrame:
+def numbered_columns(prefix: str, names: Iterable[str]) -> dict[str, str]:
+    """For names from the data, in their order, column names that are plain and cannot clash."""
+    return {
+        f"{prefix}_{no}_{re.sub('[^a-z0-9]+', '_', name.lower()[:64])}".rstrip("_"): name
+        for no, name in enumerate(sorted(names), 1)
+    }
+
+
+def pivot_event_types(events: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
     """One row per customer, with a count column for every event type found in the data.
 
     Types can be empty or differ in case or padding alone, so the columns are numbered as well as named, and
     each keeps its exact type in its metadata, under ``event_type``.
     """
-    found = collect_bounded(events.select("event_type").dropna().distinct(), MAX_PIVOT_COLUMNS, "event types")
+    found = collect_bounded(events.select("event_type").dropna().distinct(), max_columns, "event types")
     types = sorted(row["event_type"] for row in found)
-    names = [f"type_{no}_{re.sub('[^a-z0-9]+', '_', text.lower())}".rstrip("_") for no, text in enumerate(types, 1)]
+    names = list(numbered_columns("type", types))
     type_no = F.array_position(F.lit(types).cast("array<string>"), F.col("event_type")).alias("_type_no")
     wide = (
         events.where(F.col(CUSTOMER).isNotNull())

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwell.functions.numbers import finite
-from churnwell.operators.groups import melt, side_by_side
+from churnwell.operators.groups import join_groups, melt
 from churnwell.operators.ordering import with_running
-from churnwell.operators.quantiles import exact_quantiles
+from churnwell.operators.quantiles import quantiles_of_counts
+from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from churnwell.session import materialize
 
 
 def numeric_values(frame: DataFrame, by: Sequence[str] = (), features: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
@@ -23,30 +25,30 @@ def numeric_values(frame: DataFrame, by: Sequence[str] = (), features: Sequence[
 def numeric_statistics(frame: DataFrame, by: Sequence[str] = (), features: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
     """Per group and feature: the exact median, and the mean and scale after gaps are filled with it.
 
-    The scale is the population standard deviation, or 1 for a constant. The filled column's moments follow
-    from those of the present values, so no pass over filled data is needed.
+    The scale is the population standard deviation, or 1 for a constant. The rows are read once, into a count per
+    value. The moments are taken around the median, to which a filled gap adds nothing and which lies within one
+    deviation of the mean, so that no digits cancel.
     """
-    values, keys = numeric_values(frame, by, features), [*by, "feature"]
-    moments = values.groupBy(*keys).agg(
-        F.count("value").alias("present_count"),
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
-        F.avg("value").alias("_mean"),
-        F.var_pop("value").alias("_variance"),
-        (F.min("value") == F.max("value")).alias("_constant"),
-    )
-    medians = exact_quantiles(values, keys, parts=2).select(*keys, F.col("quantiles")[1].alias("median_value"))
+    keys, rows, is_gap = [*by, "feature"], F.col("count"), F.col("value").isNull()
+    counted = materialize(numeric_values(frame, by, features).groupBy(*keys, "value").count())
+    quantiles = quantiles_of_counts(counted.where(~is_gap), keys, parts=2)
+    medians = quantiles.select(*keys, F.col("quantiles")[1].alias("median_value"))
+    # Without groups there is one row per feature.
+    medians = broadcast_if_small(materialize(medians)) if by else F.broadcast(medians)
 
-    filled = F.col("missing_count") / (F.col("present_count") + F.col("missing_count"))
-    gap = F.col("median_value") - F.col("_mean")
-    mean = F.col("_mean") + filled * gap
-    deviation = F.sqrt((1 - filled) * (F.col("_variance") + filled * gap * gap))
-    return side_by_side([moments, medians], keys).select(
-        *keys,
-        "present_count",
-        "missing_count",
-        "median_value",
-        F.when(F.col("_constant"), F.col("median_value")).otherwise(mean).alias("mean_value"),
-        F.when(F.col("_constant") | (deviation == 0), 1.0).otherwise(deviation).alias("scale_value"),
+    offset = F.col("value") - F.col("median_value")
+    shift = F.sum(rows * offset) / F.sum(rows)
+    variance = F.sum(rows * offset * offset) / F.sum(rows) - shift * shift
+    return (
+        join_groups(counted, medians, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when(is_gap, 0).otherwise(rows)).alias("present_count"),
+            F.sum(F.when(is_gap, rows).otherwise(0)).alias("missing_count"),
+            F.max("median_value").alias("median_value"),
+            (F.max("median_value") + shift).alias("mean_value"),
+            F.when(variance == 0, 1.0).otherwise(F.sqrt(variance)).alias("scale_value"),
+        )
     )
 
 

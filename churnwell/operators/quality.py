@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
@@ -9,7 +10,7 @@ from typing import Any, ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwell.errors import DataQualityError, TooLargeError
+from churnwell.errors import DataQualityError
 from churnwell.functions.numbers import present
 from churnwell.functions.parsing import parse_as
 from churnwell.operators.groups import melt, side_by_side, stack
@@ -17,8 +18,11 @@ from churnwell.operators.skew import lookup, measured_bytes
 from churnwell.schemas import CUSTOMER, DOUBLE, PLAN_TYPES, REVENUE, STRING
 from churnwell.session import collect_bounded
 
+logger = logging.getLogger(__name__)
+
 MAX_CHECK_RESULTS = 100_000
 MAX_LISTED_BYTES = 256 * 2**20
+QUOTED_VALUES = 10
 
 
 @dataclass(frozen=True)
@@ -128,7 +132,8 @@ def run_checks(
     """One row per group and check, with ``gate_passed`` telling whether the group passed all of them.
 
     The checks on rows share one aggregation. ``list_values`` puts a check's distinct unexpected values in its
-    row, and it is an error if they are too many for one row; ``unexpected_values`` takes any number.
+    row. If they are too many for one row the list is null, while counts and verdicts stay exact;
+    ``unexpected_values`` gives any number of them as rows.
     """
     slots = {f"_check_{place}": check for place, check in enumerate(checks)}
     on_rows, on_values = [F.count("*").alias("_rows")], []
@@ -155,16 +160,22 @@ def run_checks(
     return rows.select(*by, "check_name", "column_name", "outcome.*", passed, "gate_passed")
 
 
-def require_quality(results: DataFrame) -> None:
-    """The gate for later jobs: raise with the details of every failed check among ``results``."""
-    failures = collect_bounded(results.where(~F.col("passed")), MAX_CHECK_RESULTS, "failed checks")
-    details = [
-        f"{row['check_name']}({row['column_name']}): {row['violations']} violations"
-        + (f" {row['unexpected_values']}" if row["unexpected_values"] else "")
-        for row in failures
-    ]
-    if details:
-        raise DataQualityError("failed quality checks: " + "; ".join(details))
+def require_quality(results: DataFrame, unexpected: DataFrame | None = None) -> None:
+    """The gate for later jobs: raise with the details of every failed check among ``results``.
+
+    It works from the counts. Given the table's ``unexpected_values``, the message also quotes the first few of each.
+    """
+
+    def describe(name: str, column: str, violations: int) -> str:
+        detail = f"{name}({column}): {violations} violations"
+        if unexpected is None or name != AcceptedValues.name:
+            return detail
+        values = unexpected.where(F.col("column_name") == column).select(F.left("unexpected_value", F.lit(100)))
+        return f"{detail} {[value for (value,) in values.orderBy(1).take(QUOTED_VALUES)]}"
+
+    failed = results.where(~F.col("passed")).select("check_name", "column_name", "violations")
+    if failures := collect_bounded(failed, MAX_CHECK_RESULTS, "failed checks"):
+        raise DataQualityError("failed quality checks: " + "; ".join(describe(*failure) for failure in failures))
 
 
 def flag_rows(frame: DataFrame, checks: Sequence[Check] = CUSTOMER_CHECKS) -> DataFrame:
@@ -267,7 +278,8 @@ def join_coverage(parent: DataFrame, children: Mapping[str, DataFrame], key: str
 
 def _listed(offenders: DataFrame, check: Check) -> Column:
     if measured_bytes(offenders.select(check.column)) > MAX_LISTED_BYTES:
-        raise TooLargeError(f"{check.name}({check.column}) fails with too many different values to list")
+        logger.warning("%s(%s) fails with too many different values to list", check.name, check.column)
+        return F.lit(None)
     return F.sort_array(F.collect_list(check.column))
 
 

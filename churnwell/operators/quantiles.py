@@ -22,8 +22,11 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFra
     Spark's ``percentile`` gathers a group's distinct values in one task. This ranks them in parallel and
     gathers only the two neighbours of each position.
     """
-    counted = values.where(F.col("value").isNotNull()).groupBy(*by, "value").count()
+    return quantiles_of_counts(values.where(F.col("value").isNotNull()).groupBy(*by, "value").count(), by, parts)
 
+
+def quantiles_of_counts(counted: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """``exact_quantiles`` from each group's distinct, non-null values and their ``count``."""
     # A value holds the ranks from (count_so_far - count) to (count_so_far - 1). It is a neighbour if the
     # last position before count_so_far lies less than one rank before its first.
     last_rank = F.greatest(F.col("count_overall") - 1, F.lit(1))

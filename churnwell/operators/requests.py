@@ -8,19 +8,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwell.functions.documents import as_array, as_number, as_object, as_string, member, once, with_document
+from churnwell.functions.documents import (
+    as_array,
+    as_number,
+    as_object,
+    as_string,
+    beyond_parser_limits,
+    member,
+    once,
+    with_document,
+)
 from churnwell.schemas import CUSTOMER, MODEL_INPUTS, NUMERIC_INPUTS
 
 VALID = "valid"
 
 
 def with_outcome(requests: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of validation and, for valid requests only, their ``records``."""
+    """Add the ``outcome`` of validation and, for valid requests only, their ``records``.
+
+    A body that is too large for Spark's JSON parser has an outcome of its own, so that it cannot stop a stream.
+    """
+    unparsed = F.when(beyond_parser_limits(F.col("request_body")), "beyond_parser_limits").otherwise("malformed")
     parsed = with_document(requests, "request_body").withColumn(
         "records", once(as_array(member(F.col("document"), "records")))
     )
     outcome = (
-        F.when(F.col("document").isNull(), "malformed")
+        F.when(F.col("document").isNull(), unparsed)
         .when(F.col("records").isNull(), "no_records")
         .when(F.size("records") == 0, "empty")
         .when(F.exists("records", lambda record: as_object(record).isNull()), "bad_record")

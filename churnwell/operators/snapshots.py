@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,17 @@ class SnapshotSeries:
     """The snapshots of a table, each being the rows that share one ``feature_created_at``.
 
     The times are looked up once and then used as literals, so reading a snapshot skips the files and
-    partitions of the others.
+    partitions of the others. The first and the last need no list of all of them.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
-        found = collect_bounded(rows.select(SNAPSHOT).dropna().distinct(), MAX_SNAPSHOTS, "snapshots")
-        self.times: list[datetime] = sorted(row[SNAPSHOT] for row in found)
+
+    @cached_property
+    def times(self) -> list[datetime]:
+        """When each snapshot was taken, for the jobs that go through them one by one."""
+        found = collect_bounded(self.rows.select(SNAPSHOT).dropna().distinct(), MAX_SNAPSHOTS, "snapshots")
+        return sorted(row[SNAPSHOT] for row in found)
 
     def taken_at(self, times: Sequence[datetime]) -> DataFrame:
         """The rows of the snapshots with these times."""
@@ -34,19 +39,23 @@ class SnapshotSeries:
     @property
     def earliest(self) -> DataFrame:
         """The first snapshot, which is the baseline."""
-        return self.taken_at(self.times[:1])
+        return self.taken_at(self._ends[:1])
 
     @property
     def latest(self) -> DataFrame:
         """The last snapshot, which is the current one."""
-        return self.taken_at(self.times[-1:])
+        return self.taken_at(self._ends[-1:])
 
     @property
     def earliest_time(self) -> datetime | None:
         """When the first snapshot was taken, if there is one."""
-        return min(self.times, default=None)
+        return min(self._ends, default=None)
 
     @property
     def latest_time(self) -> datetime | None:
         """When the last snapshot was taken, if there is one."""
-        return max(self.times, default=None)
+        return max(self._ends, default=None)
+
+    @cached_property
+    def _ends(self) -> list[datetime]:
+        return [time for time in self.rows.agg(F.min(SNAPSHOT), F.max(SNAPSHOT)).first() if time]

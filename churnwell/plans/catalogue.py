@@ -15,6 +15,7 @@ from churnwell.plans import (
     ingestion,
     monitoring,
     preparation,
+    release,
     scoring,
     streams,
     training,
@@ -28,6 +29,7 @@ MODULES = (
     feature_store,
     preparation,
     training,
+    release,
     scoring,
     evaluation,
     drift,

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwell.jobs.features import build_from_raw_zone, source_from_objects
+from churnwell.jobs.open_features import EVENT_TYPE, SOURCE_COLUMN, customers_from_objects, discovered, open_features
 from churnwell.operators import features
 from churnwell.operators.groups import with_unique_key
 from churnwell.operators.labels import with_known_features
 from churnwell.plans import AS_OF
 from churnwell.schemas import CUSTOMER, SOURCE_SCHEMAS
-from churnwell.session import run_folder
+from churnwell.session import in_parallel, materialize, run_folder
 from churnwell.sources.tables import publish, publish_snapshots, read_sources, read_table, read_tables
 
 
@@ -32,6 +33,29 @@ def features_from_csv(
     return publish(features.churn_features(*sources, as_of), output or run_folder(spark, "features"))
 
 
+def open_schema_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish ``features_from_csv`` with a column for every further customer field and event type in the exports.
+
+    The result shows those columns as arrays of their exact names and of their values.
+    """
+    objects = read_table(spark, data_dir, "source_objects")
+    subscriptions, parsed = (source_from_objects(objects, name) for name in ("subscriptions", "product_events"))
+    # The events are read twice, first for their types.
+    customers, events = in_parallel(spark, [lambda: customers_from_objects(objects), lambda: materialize(parsed)])
+    wide = publish(open_features(customers, subscriptions, events, as_of), output or run_folder(spark, "features"))
+    columns, types = discovered(wide, SOURCE_COLUMN), discovered(wide, EVENT_TYPE)
+    return wide.withColumns(
+        {
+            "extra_columns": F.lit(list(columns.values())).cast("array<string>"),
+            "extra_values": F.array(*columns).cast("array<string>"),
+            "extra_event_types": F.lit(list(types.values())).cast("array<string>"),
+            "extra_event_counts": F.array(*types).cast("array<bigint>"),
+        }
+    ).drop(*columns, *types)
+
+
 def features_from_raw_zone(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

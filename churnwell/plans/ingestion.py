@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from churnwell.functions.documents import as_object, as_string, member
 from churnwell.functions.times import STAMP_PATTERN, from_stamp
 from churnwell.jobs.ingestion import ingest_objects
 from churnwell.jobs.raw_audit import RawAudit
+from churnwell.jobs.raw_changes import record_changes
 from churnwell.plans import AS_OF
-from churnwell.schemas import CUSTOMER, SOURCE_SCHEMAS, STRING
+from churnwell.schemas import CUSTOMER, SOURCE_KEYS, SOURCE_SCHEMAS, STRING
 from churnwell.session import run_folder
 from churnwell.sources import csv_files, json_lines, raw_zone
 from churnwell.sources.tables import publish, read_table
@@ -40,7 +42,7 @@ def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undecodable_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports that are not in the encoding they claim, with the reason, to be sent back to their owners."""
-    return csv_files.rejected_files(_export_blocks(spark, data_dir))
+    return csv_files.rejected_files(_export_blocks(spark, data_dir, headers_only=True))
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str, source: str = "product_events") -> DataFrame:
@@ -62,11 +64,11 @@ def jsonl_scan(spark: SparkSession, data_dir: str, output: str | None = None) ->
     snapshots = raw_zone.in_snapshots(read_table(spark, data_dir, "staged_lines"), "product_events")
     lines = snapshots.where(F.col("loaded_at_utc").rlike(rf"\A{STAMP_PATTERN}\z"))
     output = output or run_folder(spark, "file_verdicts")
-    verdicts = publish(json_lines.file_verdicts(lines), output)
-    if message := json_lines.describe_malformed(verdicts):
-        logger.error("%s; they are skipped, and listed in %s", message, output)
     loaded_at = from_stamp(F.col("loaded_at_utc")).alias("loaded_at")
-    return json_lines.sound_documents(lines, verdicts).select(loaded_at, *json_lines.declared_fields(EVENT_DOCUMENT))
+    events, verdicts = json_lines.parse_once(lines, loaded_at, *json_lines.declared_fields(EVENT_DOCUMENT))
+    if message := json_lines.describe_malformed(publish(verdicts, output)):
+        logger.error("%s; they are skipped, and listed in %s", message, output)
+    return events.drop("source_file")
 
 
 def malformed_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def raw_audit_load(spark: SparkSession, data_dir: str, output: str | None = None
         "source_file",
         as_string(member(raw, CUSTOMER)).alias(CUSTOMER),
         F.size(as_object(raw)).alias("field_count"),
-        F.to_json(raw).alias("raw_json"),
+        F.col("line_text").alias("raw_json"),
     )
 
 
@@ -98,5 +100,13 @@ def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_zone.with_previous_load(raw_zone.snapshot_manifest(read_table(spark, data_dir, "staged_lines")))
 
 
-def _export_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.split_into_blocks(read_table(spark, data_dir, "source_objects"))
+def raw_snapshot_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, primary_keys: Mapping[str, str] = SOURCE_KEYS
+) -> DataFrame:
+    """Record which keys each raw snapshot inserted, updated or deleted since the last sound one, and in what fields."""
+    lines = read_table(spark, data_dir, "staged_lines")
+    return record_changes(lines, primary_keys, output or run_folder(spark, "raw_changes"))
+
+
+def _export_blocks(spark: SparkSession, data_dir: str, headers_only: bool = False) -> DataFrame:
+    return csv_files.split_into_blocks(read_table(spark, data_dir, "source_objects"), headers_only)

@@ -43,7 +43,7 @@ FROM {SNAPSHOT_LINES} WHERE source_name = 'product_events' AND {IN_SOUND_FILE}
 
 RAW_AUDIT_LOAD = f"""
 SELECT source_file, {json_string("document", "customer_id")} AS customer_id,
-       len(list_distinct(json_keys(document)))::INT AS field_count, json_normalize(document)::VARCHAR AS raw_json
+       len(list_distinct(json_keys(document)))::INT AS field_count, document AS raw_json
 FROM {LINES} WHERE {IN_SOUND_FILE}
 """
 

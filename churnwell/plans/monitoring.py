@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwell.config import DEFAULT_MONITORING, DEFAULT_TRAINING, MonitoringSettings, TrainingSettings
 from churnwell.jobs.daily import DailyRun
+from churnwell.jobs.features import customers_with_target
 from churnwell.jobs.monitoring import extend_report_history, write_health_report
 from churnwell.jobs.retraining import retrain_if_needed
 from churnwell.ml.registry import ModelRegistry
@@ -19,7 +20,7 @@ from churnwell.plans.features import training_frame
 from churnwell.plans.scoring import registered_model
 from churnwell.schemas import SNAPSHOT, SOURCE_SCHEMAS
 from churnwell.session import run_folder
-from churnwell.sources.tables import read_sources, read_table
+from churnwell.sources.tables import read_table, read_tables
 
 
 def model_health_report(
@@ -77,9 +78,16 @@ def approx_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_when_triggered(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    follow_registry: bool = False,
 ) -> DataFrame:
-    """If the health report calls for it, train a challenger, and register it if it beats the champion."""
+    """If the health report calls for it, train a challenger, and register it if it beats the champion.
+
+    The champion is version 7 of ``model_terms`` or, with ``follow_registry``, the challenger that was promoted last.
+    """
     registry = ModelRegistry(spark, output or run_folder(spark, "registry"))
     versions = read_table(spark, data_dir, "model_terms").agg(F.max(F.col("model_version").try_cast("int")))
     return retrain_if_needed(
@@ -89,6 +97,7 @@ def retrain_when_triggered(
         registry,
         as_of,
         after_version=versions.first()[0] or 0,
+        follow_registry=follow_registry,
     )
 
 
@@ -100,13 +109,16 @@ def daily_churn_run(
     accuracies: tuple[float | None, float | None] = ACCURACIES,
     monitoring: MonitoringSettings = DEFAULT_MONITORING,
     training: TrainingSettings = DEFAULT_TRAINING,
+    follow_registry: bool = False,
 ) -> DataFrame:
     """Run the whole day, from ingestion to the retraining decision, and return one row per stage."""
+    customers = customers_with_target(spark, data_dir, training.target)
+    others = read_tables(spark, data_dir, "subscriptions", "product_events")
     return DailyRun(
         spark,
         output or run_folder(spark, "daily"),
         as_of,
-        sources=dict(zip(SOURCE_SCHEMAS, read_sources(spark, data_dir))),
+        sources=dict(zip(SOURCE_SCHEMAS, [customers, *others])),
         scored_snapshots=read_table(spark, data_dir, "scored_snapshots"),
         fallback_model=registered_model(spark, data_dir),
         reference_accuracy=accuracies[0],
@@ -114,6 +126,7 @@ def daily_churn_run(
         initial_features=read_table(spark, data_dir, "offline_features"),
         training=training,
         monitoring=monitoring,
+        follow_registry=follow_registry,
     ).run()
 
 

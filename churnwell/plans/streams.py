@@ -20,6 +20,7 @@ from churnwell.session import run_folder
 from churnwell.sources.feature_store import ONLINE
 from churnwell.sources.tables import publish_once, stream_table
 from churnwell.streaming import features, ingestion, monitoring, serving
+from churnwell.streaming.live import stream_session
 
 
 def stream_raw_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,13 +37,13 @@ def stream_event_quality(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_engagement_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's event counts, active days and friction rates, kept current as events arrive."""
-    events = stream_table(spark, data_dir, "product_events")
+    events = stream_table(stream_session(spark), data_dir, "product_events")
     return features.keep_engagement(events, output or run_folder(spark, "engagement")).when_done()
 
 
 def stream_latest_subscription(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's latest subscription, kept current as billing rows arrive out of order."""
-    billing = stream_table(spark, data_dir, "subscriptions")
+    billing = stream_table(stream_session(spark), data_dir, "subscriptions")
     return features.keep_latest_subscriptions(billing, output or run_folder(spark, "subscriptions")).when_done()
 
 
@@ -56,21 +57,20 @@ def stream_score_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = CHAMPION_VERSION
 ) -> DataFrame:
     """Validate prediction requests as they arrive, score their records once, and return the logged scores."""
-    requests, model = stream_table(spark, data_dir, "scoring_requests"), registered_model(spark, data_dir, version)
+    requests = stream_table(stream_session(spark), data_dir, "scoring_requests")
+    model = registered_model(spark, data_dir, version)
     log = serving.score_requests(requests, model, output or run_folder(spark, "serving")).when_done()
     return log.select("request_id", "record_no", CUSTOMER, SCORE, PREDICTION, "model_version", "scored_at")
 
 
 def stream_daily_prediction_shift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each day's mean served score against the baseline snapshot's, corrected as late rows arrive."""
-    root = output or run_folder(spark, "daily_shift")
-    baseline = publish_once(
-        spark,
-        lambda: snapshot_series(spark, data_dir).earliest.agg(mean_score(F.col(SCORE)).alias("mean")).dropna(),
-        f"{root}/baseline",
-    ).first()
-    predictions = stream_table(spark, data_dir, "prediction_logs")
-    return monitoring.keep_daily_shift(predictions, baseline and baseline["mean"], root).when_done()
+    """Each day's mean served score against the baseline snapshot's, corrected as late rows arrive.
+
+    The baseline's mean is taken anew at each start, so a late row of the baseline counts too.
+    """
+    (baseline,) = snapshot_series(spark, data_dir).earliest.agg(mean_score(F.col(SCORE))).first()
+    predictions = stream_table(stream_session(spark, few_keys=True), data_dir, "prediction_logs")
+    return monitoring.keep_daily_shift(predictions, baseline, output or run_folder(spark, "daily_shift")).when_done()
 
 
 def stream_delayed_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,5 +83,6 @@ def stream_feature_drift(spark: SparkSession, data_dir: str, output: str | None
     """Each later snapshot's drift as its rows arrive, against bins that are fitted at the first start."""
     root, series = output or run_folder(spark, "feature_drift"), snapshot_series(spark, data_dir)
     profile = publish_once(spark, lambda: Baseline.fit(series.earliest).profile, f"{root}/baseline")
-    later = stream_table(spark, data_dir, "scored_snapshots").where(F.col(SNAPSHOT) > at(series.earliest_time))
+    snapshots = stream_table(stream_session(spark, few_keys=True), data_dir, "scored_snapshots")
+    later = snapshots.where(F.col(SNAPSHOT) > at(series.earliest_time))
     return monitoring.keep_feature_drift(later, Baseline.from_profile(profile), root).when_done()

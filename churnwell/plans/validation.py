@@ -16,7 +16,7 @@ from churnwell.operators.requests import request_summary, with_outcome
 from churnwell.session import run_folder, spread
 from churnwell.sources.tables import read_table
 
-PRIMARY_KEYS = {"crm_customers": "customer_id", "subscriptions": "subscription_id", "product_events": "event_id"}
+PRIMARY_KEYS = {schemas.SOURCE_TABLES[source]: key for source, key in schemas.SOURCE_KEYS.items()}
 
 CATEGORY_CHECKS = {
     "crm_customers": (

@@ -117,6 +117,7 @@ FEATURE_TABLE = T.StructType(
 
 # The standard table that holds each source.
 SOURCE_TABLES = {"customers": "crm_customers", "subscriptions": "subscriptions", "product_events": "product_events"}
+SOURCE_KEYS = {"customers": CUSTOMER, "subscriptions": "subscription_id", "product_events": "event_id"}
 
 TABLE_SCHEMAS = {
     **{table: SOURCE_SCHEMAS[source] for source, table in SOURCE_TABLES.items()},
@@ -164,3 +165,8 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
     absent = [name for name in columns if name not in frame.columns]
     if absent:
         raise SchemaError(f"{what} lacks the columns: {', '.join(absent)}")
+
+
+def quoted(column: str) -> str:
+    """A column's name in the form that Spark reads literally, dots and all."""
+    return "`" + column.replace("`", "``") + "`"

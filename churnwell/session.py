@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +27,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,6 +42,34 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def require_setting(spark: SparkSession, name: str) -> None:
+    """Give a session that was built elsewhere one of the ``SESSION_SETTINGS`` that results depend on.
+
+    It is set once and never set back, so jobs that run side by side cannot disturb each other.
+    """
+    if spark.conf.get(name) != SESSION_SETTINGS[name]:
+        spark.conf.set(name, SESSION_SETTINGS[name])
+
+
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that is set like ``spark`` but for ``settings``, which no other job sees."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where this process found it.
+
+    Executors on other machines need it installed, or shipped with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -84,6 +116,14 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def in_pages(frame: DataFrame, column: str, size: int, descending: bool = False) -> Iterator[list]:
+    """The values of a stored key column in order, ``size`` at a time, however many there are."""
+    ordered = rest = frame.select(column).orderBy(F.desc(column) if descending else column)
+    while page := [row[column] for row in rest.take(size)]:
+        yield page
+        rest = ordered.where(F.col(column) < page[-1] if descending else F.col(column) > page[-1])
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame that lives in the query plan and so needs no Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

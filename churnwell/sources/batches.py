@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnwell.operators.groups import greatest_per_key, stack, upsert
+from churnwell.operators.groups import greatest_per_key, join_groups, stack, upsert
 from churnwell.session import local_frame
 from churnwell.sources import files
 
@@ -88,14 +88,18 @@ class KeyedTable:
         """The schema as the newest files have it, descriptions included."""
         return self._log.spark.read.parquet(*self._log.folders(self._batches[-1:])).schema
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a step."""
+    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a step. ``among`` picks keys ahead of any other work."""
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if among is None else join_groups(rows, among, self.keys, "left_semi")
+
         base, change_sets = self._current(before)
         if not change_sets:
-            return self._log.read(base)
-        ordered = stack([self._log.read([batch]).withColumn("_batch", F.lit(batch)) for batch in change_sets])
+            return picked(self._log.read(base))
+        ordered = picked(stack([self._log.read([batch]).withColumn("_batch", F.lit(batch)) for batch in change_sets]))
         changes = greatest_per_key(ordered, self.keys, ["_batch"]) if len(change_sets) > 1 else ordered
-        return upsert(self._log.read(base), changes.drop("_batch"), self.keys)
+        return upsert(picked(self._log.read(base)), changes.drop("_batch"), self.keys)
 
     def replace(self, rows: DataFrame, step: str) -> None:
         """Make ``rows`` the whole table."""

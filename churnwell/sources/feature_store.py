@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import batched, dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnwell.errors import ConfigurationError, DataQualityError
+from churnwell.functions.checksums import content_checksum, data_version
+from churnwell.functions.documents import row_as_json
 from churnwell.operators.groups import greatest_per_key, stack, upsert
 from churnwell.operators.quality import missing_values
-from churnwell.operators.snapshots import SnapshotSeries
-from churnwell.schemas import CUSTOMER, FEATURE_TABLE, SNAPSHOT, require_columns
-from churnwell.session import local_frame, materialize
-from churnwell.sources.batches import KeyedTable
+from churnwell.operators.snapshots import MAX_SNAPSHOTS, SnapshotSeries
+from churnwell.schemas import CUSTOMER, FEATURE_TABLE, SNAPSHOT, STRING, TIMESTAMP, require_columns, struct
+from churnwell.session import collect_bounded, in_parallel, local_frame, materialize
+from churnwell.sources.batches import BatchLog, KeyedTable, numbered
 
 OFFLINE, ONLINE = "offline", "online"
 ROLES = (OFFLINE, ONLINE)
 
-_CAUGHT_UP = "caught_up_to_"
-_CAUGHT_UP_TIME = "%Y%m%dT%H%M%S.%f"
+_MERGED_SNAPSHOT = struct(step=STRING, feature_created_at=TIMESTAMP, checksum=STRING)
 
 
 class FeatureStore:
@@ -57,28 +60,42 @@ class FeatureStore:
         self._refuse(conformed.groupBy(self.key).agg((F.count("*") > 1).alias("_ambiguous")), "repeated")
         return conformed
 
-    def merge(self, rows: DataFrame, step: str, roles: Sequence[str] = (OFFLINE,)) -> None:
-        """Write each table anew with ``rows`` merged in. A matched row takes every value, even a null or older one.
+    def merge(self, rows: DataFrame, run: str, roles: Sequence[str] = (OFFLINE,), few: bool = False) -> None:
+        """Merge ``rows`` into each table. A matched row takes every value, even a null or older one.
 
-        A step that a table has taken already is skipped, so a rerun completes only what a stop left undone.
+        A table that has these rows from this ``run`` is skipped, so a rerun completes only what a stop left undone. If
+        the run had other rows before, it is done over. ``few`` rows are written apart instead of with the whole table.
         """
-        source = self.admit(rows)
+        source, version = in_parallel(self.spark, [lambda: self.admit(rows), lambda: data_version(self.conform(rows))])
         for table in map(self.table, roles):
-            table.replace(self.conform(upsert(table.read(), source, [self.key])), step)
+            attempts = _attempts(table, run)
+            step = f"{run}@{len(attempts)}@{version}"
+            if few and not attempts:
+                table.upsert(source, step)
+            elif not (attempts and attempts[-1].endswith(version)):
+                # What other runs have merged since must stay.
+                undone = attempts[0] if attempts and table.steps()[-len(attempts) :] == attempts else None
+                table.replace(self.conform(upsert(table.read(before=undone), source, [self.key])), step)
+
+    def before(self, run: str, role: str = OFFLINE) -> DataFrame:
+        """A table's rows as they were when ``run`` first came to merge into it."""
+        table = self.table(role)
+        return table.read(before=next(iter(_attempts(table, run)), None))
 
     def catch_up(self, snapshots: DataFrame, role: str = OFFLINE, snapshots_per_step: int = 32) -> None:
-        """Merge a backlog of snapshots, oldest first, going on from the first one that is not merged yet.
+        """Merge a backlog of snapshots in order, from the oldest one that is not merged yet or has changed since.
 
         The last snapshot to hold a key decides its row, so many are merged with one rewrite of the table.
         Exact repeats count once; different rows for one key in one snapshot are refused.
         """
-        table, series = self.table(role), SnapshotSeries(self.conform(snapshots))
-        marks = [step.removeprefix(_CAUGHT_UP) for step in table.steps() if step.startswith(_CAUGHT_UP)]
-        reached = max((datetime.strptime(mark, _CAUGHT_UP_TIME) for mark in marks), default=datetime.min)
-        backlog = [time for time in series.times if time > reached]
+        table, series = self.table(role), SnapshotSeries(self.conform(snapshots).dropna(subset=SNAPSHOT))
+        ledger = BatchLog(self.spark, f"{self.root}/merged_snapshots/{role}", _MERGED_SNAPSHOT)
+        summed = series.rows.groupBy(SNAPSHOT).agg(content_checksum(row_as_json(self.schema.names)))
+        checksums, merged = dict(collect_bounded(summed, MAX_SNAPSHOTS, "snapshots")), _merged(ledger, table)
+        backlog = list(dropwhile(lambda time: merged.get(time) == checksums[time], sorted(checksums)))
+
         values = F.struct(*(name for name in self.schema.names if name not in (self.key, SNAPSHOT)))
-        for start in range(0, len(backlog), snapshots_per_step):
-            times = backlog[start : start + snapshots_per_step]
+        for times in batched(backlog, snapshots_per_step):
             versions = materialize(
                 series.taken_at(times)
                 .groupBy(self.key, SNAPSHOT)
@@ -86,8 +103,10 @@ class FeatureStore:
             )
             self._refuse(versions, "conflicting")
             newest = greatest_per_key(versions.select(self.key, SNAPSHOT, "_values.*"), [self.key], [SNAPSHOT])
-            merged = self.conform(upsert(table.read(), newest, [self.key]))
-            table.replace(merged, _CAUGHT_UP + times[-1].strftime(_CAUGHT_UP_TIME))
+            step = f"catch_up_{numbered(len(table.steps()))}_{uuid.uuid4().hex[:8]}"
+            notes = ({"step": step, SNAPSHOT: time, "checksum": checksums[time]} for time in times)
+            ledger.append(local_frame(self.spark, notes, _MERGED_SNAPSHOT).coalesce(1), step)
+            table.replace(self.conform(upsert(table.read(), newest, [self.key])), step)
 
     def describe(self) -> DataFrame:
         """One row per table and column as stored, with its description and how well it is filled."""
@@ -112,3 +131,21 @@ class FeatureStore:
         examples = [row[self.key] for row in keys.where(F.col(self.key).isNull() | F.col("_ambiguous")).take(5)]
         if examples:
             raise DataQualityError(f"null or {fault} {self.key} in feature rows, such as {examples}")
+
+
+def _attempts(table: KeyedTable, run: str) -> list[str]:
+    return [step for step in table.steps() if step.startswith(f"{run}@")]
+
+
+def _merged(ledger: BatchLog, table: KeyedTable) -> dict[datetime, str]:
+    """The checksum of each snapshot that is merged, and not overwritten by an older one since.
+
+    A note counts only if the table took its step.
+    """
+    merged: dict[datetime, str] = {}
+    if steps := sorted(set(ledger.batches()) & set(table.steps())):
+        for _, time, checksum in ledger.read(steps).orderBy("step", SNAPSHOT).toLocalIterator():
+            while merged and next(reversed(merged)) >= time:
+                merged.popitem()
+            merged[time] = checksum
+    return merged

@@ -7,10 +7,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from churnwell.errors import ConfigurationError, SourceError
 
+STAGING = "_staging"
+
+# By default a stream passes over files that are a week older than the newest that it has seen.
+ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
@@ -43,6 +49,11 @@ def literally(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_of(uri: Column) -> Column:
+    """A file's path from the escaped form in ``_metadata.file_path``."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form, with its scheme."""
     system, location = _resolve(spark, path)
@@ -76,16 +87,23 @@ def claim(spark: SparkSession, path: str) -> None:
         system.create(note).close()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    system, location = _resolve(spark, path)
+    system.create(location).close()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden folder under ``parent`` to prepare files in. What is left in it at the end is removed."""
-    folder = f"{parent}/_staging/run-{uuid.uuid4().hex}"
+    """A new hidden folder under ``parent`` to prepare files in.
+
+    What is left in it is removed if the block ends well. After an error it stays, for a rerun to go on from.
+    """
+    folder = f"{parent}/{STAGING}/run-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        system.delete(location, True)
+    yield folder
+    system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

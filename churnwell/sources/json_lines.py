@@ -17,12 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from churnwell.errors import SourceError
-from churnwell.functions.documents import as_type, member, with_document
+from churnwell.functions.documents import PARSER_LIMITS, as_type, beyond_parser_limits, member, once, with_document
 from churnwell.functions.parsing import is_blank
 from churnwell.operators.ordering import with_row_number
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import LONG, STRING, struct
-from churnwell.session import spread
+from churnwell.session import materialize, spread
 from churnwell.sources import files
 
 JSONL_FILES = r".*[.]jsonl"
@@ -50,7 +50,7 @@ def read_staged_lines(spark: SparkSession, root: str, numbered: bool = False) ->
 def stream_staged_lines(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
     """``read_staged_lines`` as a stream that takes up each new file once."""
     files.required(spark, root)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **files.ANY_AGE)
     return reader.text(root, **_TEXT_OPTIONS).select(_source_file(spark, root), _line_text())
 
 
@@ -65,10 +65,20 @@ def in_files(lines: DataFrame, pattern: str = JSONL_FILES) -> DataFrame:
     return lines.where(F.col("source_file").rlike(rf"(?s)\A(?:{pattern})\z"))
 
 
-def documents(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with its ``document``: null if it is not one JSON object."""
-    records = lines.where(~is_blank(F.col("line_text")))
-    return with_document(spread(records), "line_text")
+def documents(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """The lines, by default not the blank ones, each with its ``document``: null if it is not one JSON object.
+
+    A line that is too large for Spark's JSON parser is not malformed; it is an error that names the limits.
+    """
+    parsed = with_document(spread(lines if keep_blank else lines.where(~is_blank(F.col("line_text")))), "line_text")
+    too_large = F.col("document").isNull() & beyond_parser_limits(F.col("line_text"))
+    error = F.raise_error(F.concat("source_file", F.lit(f" has a line beyond the JSON limits: {PARSER_LIMITS}")))
+    return parsed.withColumn("document", once(F.when(too_large, error).otherwise(F.col("document"))))
+
+
+def is_well_formed() -> Column:
+    """Whether a line gave a document; null for a blank one."""
+    return F.when(F.col("document").isNotNull(), True).when(~is_blank(F.col("line_text")), False)
 
 
 def line_counts(well_formed: Column) -> list[Column]:
@@ -81,10 +91,16 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     return documents(lines).groupBy("source_file").agg(*line_counts(F.col("document").isNotNull()))
 
 
-def sound_documents(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents of the files that have no malformed line, going by stored ``file_verdicts``."""
-    malformed = malformed_files(verdicts).select("source_file")
-    return documents(lines).join(broadcast_if_small(malformed), "source_file", "left_anti")
+def parse_once(lines: DataFrame, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
+    """``source_file`` and ``columns`` of the documents in files without a malformed line, and the ``file_verdicts``.
+
+    Both come from one parse, whose result is kept in the shared folder.
+    """
+    well_formed = F.col("document").isNotNull().alias("_well_formed")
+    parsed = materialize(documents(lines).select("source_file", well_formed, *columns))
+    verdicts = materialize(parsed.groupBy("source_file").agg(*line_counts(F.col("_well_formed"))))
+    malformed = broadcast_if_small(malformed_files(verdicts).select("source_file"))
+    return parsed.join(malformed, "source_file", "left_anti").drop("_well_formed"), verdicts
 
 
 def malformed_files(verdicts: DataFrame) -> DataFrame:
@@ -115,9 +131,9 @@ def declared_fields(fields: Mapping[str, DataType]) -> list[Column]:
 
 def read_jsonl(spark: SparkSession, location: str, fields: Mapping[str, DataType]) -> DataFrame:
     """Typed rows from JSON-lines files. A missing file is an error, and so is a malformed one."""
-    lines = read_staged_lines(spark, location)
-    require_well_formed(file_verdicts(lines))
-    return documents(lines).select(*declared_fields(fields))
+    rows, verdicts = parse_once(read_staged_lines(spark, location), F.struct(*declared_fields(fields)).alias("row"))
+    require_well_formed(verdicts)
+    return rows.select("row.*")
 
 
 def file_checksums(lines: DataFrame) -> DataFrame:
@@ -148,7 +164,7 @@ def file_checksums(lines: DataFrame) -> DataFrame:
 
 def _source_file(spark: SparkSession, root: str) -> Column:
     """A file's name under ``root``. It is file metadata alone, so a filter on it keeps files from being opened."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = files.path_of(F.col("_metadata.file_path"))
     prefix = files.qualified(spark, root) + "/"
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("source_file")
 

@@ -20,7 +20,7 @@ from churnwell.functions.documents import JSON_OPTIONS, row_as_json
 from churnwell.functions.times import to_stamp
 from churnwell.operators.groups import stack
 from churnwell.schemas import LONG, STRING, struct
-from churnwell.session import in_parallel, materialize, spread
+from churnwell.session import in_parallel, spread
 from churnwell.sources import csv_files, files, json_lines
 from churnwell.sources.batches import BatchLog
 
@@ -38,11 +38,14 @@ FILE_VERDICT = struct(object_key=STRING, error=STRING)
 _RECORD, _VERDICT = "record", "verdict"
 _VERDICT_FOLDER = "_ingestion/files"
 
+# A snapshot's first file says where its parts were prepared, and its last one that they have all arrived.
+_BEGUN, _FINISHED = "_from_", "_SUCCESS"
+
 
 def csv_deliveries(objects: DataFrame) -> DataFrame:
     """Deliveries from CSV objects: every record as text, and a verdict on every file."""
     blocks = csv_files.with_json_lines(csv_files.split_into_blocks(objects))
-    verdict = F.when(F.col("first_record_no") == 1, F.array(row_as_json(FILE_VERDICT.names)))
+    verdict = F.when(F.col("is_first"), F.array(row_as_json(FILE_VERDICT.names)))
     kinds = F.create_map(F.lit(_RECORD), "lines", F.lit(_VERDICT), verdict)
     return blocks.select("source_name", F.explode(kinds).alias("kind", "lines")).select(
         "source_name", "kind", F.explode("lines").alias("line")
@@ -51,15 +54,12 @@ def csv_deliveries(objects: DataFrame) -> DataFrame:
 
 def jsonl_deliveries(lines: DataFrame, source_name: str) -> DataFrame:
     """Deliveries from JSON-lines files. A file with a malformed line is an error."""
-    verdicts = materialize(json_lines.file_verdicts(lines))
+    records, verdicts = json_lines.parse_once(lines, F.to_json("document").alias("record"))
     json_lines.require_well_formed(verdicts)
-    records = _deliveries(json_lines.documents(lines), source_name, _RECORD, F.to_json("document"))
-    return stack([records, accepted_files(verdicts.withColumnRenamed("source_file", "object_key"), source_name)])
-
-
-def accepted_files(objects: DataFrame, source_name: str) -> DataFrame:
-    """Deliveries that only say that the files named by ``object_key`` were read."""
-    return _deliveries(objects, source_name, _VERDICT, row_as_json(["object_key"]))
+    accepted = verdicts.withColumnRenamed("source_file", "object_key")
+    return _deliveries(records, source_name, _RECORD, F.col("record")).union(
+        _deliveries(accepted, source_name, _VERDICT, row_as_json(["object_key"]))
+    )
 
 
 def table_deliveries(table: DataFrame, source_name: str) -> DataFrame:
@@ -83,17 +83,19 @@ class LandingZone:
     def land(self, deliveries: DataFrame, source_names: Sequence[str], loaded_at: datetime) -> DataFrame:
         """Land one snapshot per source and return their manifest rows.
 
-        A snapshot is prepared out of sight and appears by one rename. One that is there already stays as it
-        is and gets no second manifest row, so a rerun with the same time completes a run that stopped.
+        A snapshot is prepared out of sight and moved in part by part. It counts once its marker is there, so
+        nothing rests on renaming a folder, which object stores cannot do at once. A finished snapshot stays as it is
+        and gets no second manifest row, and a rerun with the same time completes one that was begun.
         """
         folders = {name: self.folder(name, loaded_at) for name in source_names}
-        if absent := [name for name, folder in folders.items() if not files.exists(self.spark, folder)]:
+        if absent := [name for name, folder in folders.items() if not self._finish(folder)]:
             with files.staging_folder(self.spark, self.root) as staging:
                 source_no = F.array_position(F.lit(absent), F.col("source_name")).alias("source_no")
                 numbered = deliveries.select(source_no, "kind", "line").where(F.col("source_no") > 0)
                 numbered.write.partitionBy("source_no", "kind").text(f"{staging}/lines")
                 for number, name in enumerate(absent, 1):
-                    self._publish(f"{staging}/lines/source_no={number}", folders[name])
+                    files.touch(self.spark, f"{folders[name]}/{_BEGUN}{staging.rpartition('/')[2]}_{number}")
+                    self._finish(folders[name])
 
         this_run = (F.col("loaded_at_utc") == to_stamp(loaded_at)) & F.col("source_name").isin(*source_names)
         recorded = {row["source_name"] for row in self.manifest.read().where(this_run).take(len(source_names))}
@@ -102,6 +104,23 @@ class LandingZone:
             self.manifest.append(rows, self.manifest.next_batch())
         return self.manifest.read().where(this_run)
 
+    def lines_and_listing(self) -> tuple[DataFrame, DataFrame]:
+        """The zone's staged lines and its file names, without the snapshots that were begun and have no marker yet.
+
+        Snapshots that other tools deliver have neither file, and count as they are.
+        """
+
+        def folders_with(name: str) -> set[str]:
+            found = files.matching(self.spark, f"{files.literally(self.root)}/*/loaded_at=*/{name}")
+            return {path.removeprefix(f"{self.root}/").rpartition("/")[0] for path in found}
+
+        # The markers come first, so that a snapshot that is finished meanwhile is not seen in part.
+        finished = folders_with(_FINISHED)
+        lines = json_lines.read_staged_lines(self.spark, self.root)
+        listing = json_lines.list_staged_files(self.spark, self.root)
+        counts = ~F.substring_index("source_file", "/", 2).isin(sorted(folders_with(f"{_BEGUN}*") - finished))
+        return lines.where(counts), listing.where(counts)
+
     def read(self, source_name: str, loaded_at: datetime, schema: StructType) -> DataFrame:
         """A snapshot that was landed from a table, in that table's schema."""
         folder = files.literally(self.folder(source_name, loaded_at))
@@ -112,18 +131,32 @@ class LandingZone:
         folder = files.literally(self.folder(source_name, loaded_at))
         return self.spark.read.schema(FILE_VERDICT).json(f"{folder}/{_VERDICT_FOLDER}")
 
+    def _finish(self, folder: str) -> bool:
+        """Whether the snapshot is there, after completing it if it was begun."""
+        names = [path.rpartition("/")[2] for path in files.matching(self.spark, f"{files.literally(folder)}/*")]
+        if names and _FINISHED not in names:
+            notes = [name.removeprefix(_BEGUN) for name in names if name.startswith(_BEGUN)]
+            run, _, number = "".join(notes).partition("_")
+            prepared = f"{self.root}/{files.STAGING}/{run}/lines"
+            if len(notes) != 1 or not files.exists(self.spark, prepared):
+                raise SourceError(f"{folder} holds a snapshot without a marker that cannot be completed")
+            self._publish(f"{prepared}/source_no={number}", folder)
+        return bool(names)
+
     def _publish(self, prepared: str, folder: str) -> None:
-        records, verdicts = f"{prepared}/kind={_RECORD}", f"{prepared}/kind={_VERDICT}"
-        for needed in (records, verdicts):
-            files.make_folder(self.spark, needed)
-        parts = files.matching(self.spark, f"{files.literally(records)}/part-*")
-        renames = [
-            partial(files.move, self.spark, part, f"{records}/part-{number:05d}.jsonl")
-            for number, part in enumerate(parts)
-        ]
-        in_parallel(self.spark, renames)
-        files.move(self.spark, verdicts, f"{records}/{_VERDICT_FOLDER}")
-        files.move(self.spark, records, folder)
+        moves = []
+        for kind, target in ((_RECORD, folder), (_VERDICT, f"{folder}/{_VERDICT_FOLDER}")):
+            files.make_folder(self.spark, target)
+            for part in files.matching(self.spark, f"{files.literally(prepared)}/kind={kind}/part-*"):
+                landed = f"{target}/{part.rpartition('/')[2].removesuffix('.txt')}.jsonl"
+                moves.append(partial(self._move_once, part, landed))
+        in_parallel(self.spark, moves)
+        files.touch(self.spark, f"{folder}/{_FINISHED}")
+
+    def _move_once(self, part: str, landed: str) -> None:
+        """An object store moves by copying, so after a stop a part can be in both places."""
+        if not files.exists(self.spark, landed):
+            files.move(self.spark, part, landed)
 
     def _summarise(self, source_name: str, loaded_at: datetime) -> DataFrame:
         """A manifest row from the landed files themselves, so that it states what is really there."""

@@ -17,10 +17,9 @@ from churnwell.functions.documents import member_text
 from churnwell.functions.parsing import is_blank, parse_as
 from churnwell.operators.groups import side_by_side
 from churnwell.operators.quality import CUSTOMER_CHECKS, Check, run_checks
-from churnwell.operators.snapshots import MAX_SNAPSHOTS
 from churnwell.schemas import STRING
-from churnwell.session import collect_bounded, in_parallel, materialize
-from churnwell.sources.json_lines import documents, in_files, line_counts
+from churnwell.session import collect_bounded, in_pages, in_parallel, materialize
+from churnwell.sources.json_lines import documents, in_files, is_well_formed, line_counts
 
 SNAPSHOT_FILES = r"[^/]+/loaded_at=[^/]+/[^/]*[.]jsonl"
 SNAPSHOT_KEY = ("source_name", "loaded_at_utc")
@@ -81,12 +80,13 @@ def with_previous_load(manifest: DataFrame) -> DataFrame:
 def check_snapshots(snapshot_lines: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
     """Per snapshot: ``records``, ``malformed_lines``, its ``failed_checks``, and whether it is ``quarantined``.
 
-    The checks see the documents' fields as text, with an empty one as missing.
+    The checks see the documents' fields as text, with an empty one as missing. A snapshot of blank lines alone is an
+    empty one, and passes.
     """
     fields = dict.fromkeys(check.column for check in checks)
-    parsed = documents(snapshot_lines).select(
+    parsed = documents(snapshot_lines, keep_blank=True).select(
         *SNAPSHOT_KEY,
-        F.col("document").isNotNull().alias("_well_formed"),
+        is_well_formed().alias("_well_formed"),
         *(parse_as(member_text(F.col("document"), name), STRING).alias(name) for name in fields),
     )
     parsed = materialize(parsed) if checks else parsed
@@ -114,13 +114,11 @@ def newest_sound_snapshots(
     Snapshots are checked newest first, a few at a time, so a long history is not parsed for nothing. They are
     found from ``listing``, which is anything that has every ``source_file``.
     """
-    names = in_snapshots(listing.select("source_file").distinct()).select(*SNAPSHOT_KEY).distinct()
-    snapshots = sorted(collect_bounded(names, MAX_SNAPSHOTS, "raw snapshots"), reverse=True)
+    snapshots = materialize(in_snapshots(listing.select("source_file").distinct()).select(*SNAPSHOT_KEY).distinct())
 
     def newest(source: str) -> str | None:
-        stamps = [stamp for name, stamp in snapshots if name == source]
-        for start in range(0, len(stamps), at_a_time):
-            tried = stamps[start : start + at_a_time]
+        stamps = snapshots.where(F.col("source_name") == source)
+        for tried in in_pages(stamps, "loaded_at_utc", at_a_time, descending=True):
             verdicts = check_snapshots(in_snapshots(lines, source, tried), checks.get(source, ()))
             failed = collect_bounded(verdicts.where("quarantined").select("loaded_at_utc"), at_a_time, "snapshots")
             if sound := set(tried) - {row["loaded_at_utc"] for row in failed}:

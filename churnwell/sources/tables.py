@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from churnwell.functions.documents import JSON_OPTIONS
 from churnwell.functions.times import stamp_of, to_stamp
-from churnwell.schemas import SNAPSHOT, SOURCE_TABLES, STRING, TABLE_SCHEMAS, TIMESTAMP, require_columns, struct
+from churnwell.schemas import SNAPSHOT, SOURCE_TABLES, STRING, TABLE_SCHEMAS, TIMESTAMP, quoted, require_columns, struct
 from churnwell.session import local_frame
 from churnwell.sources import files
 
@@ -23,16 +23,22 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) ->
     return dataset
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns and types of ``<data_dir>/<name>.parquet``, a file or a folder."""
+def read_table(spark: SparkSession, data_dir: str, name: str, stored_as: Mapping[str, str] | None = None) -> DataFrame:
+    """The declared columns and types of ``<data_dir>/<name>.parquet``, a file or a folder.
+
+    ``stored_as`` has the stored names of declared columns that go by another, and of any further ones to read.
+    """
     path, schema = f"{files.literally(data_dir)}/{name}.parquet", TABLE_SCHEMAS[name]
-    table = read_parquet(spark, path, schema.names).select(*schema.names)
-    if table.schema.simpleString() == schema.simpleString():
-        return table
+    origins = {column: column for column in schema.names} | dict(stored_as or {})
+    table = read_parquet(spark, path, list(origins.values()))
+    if not stored_as and table.select(*schema.names).schema.simpleString() == schema.simpleString():
+        return table.select(*schema.names)
     # Spark takes a time in a partition folder's name for a zoned one, and casting that could shift it.
     stored = {field.name: TIMESTAMP if field.dataType == TimestampType() else field.dataType for field in table.schema}
+    types = {column: stored[origin] for column, origin in origins.items()}
+    types |= {field.name: field.dataType for field in schema}
     table = spark.read.schema(struct(**stored)).parquet(path)
-    return table.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return table.select([F.col(quoted(origins[column])).cast(types[column]).alias(column) for column in origins])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,7 +56,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
     # A stream cannot name a single file, but it can name a pattern that matches only that file.
     pattern = f"{{{name}}}" if files.is_file(spark, path) else name
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **files.ANY_AGE)
     return reader.parquet(f"{files.literally(data_dir)}/{pattern}.parquet").select(*schema.names)
 
 

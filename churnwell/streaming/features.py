@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from churnwell.functions.times import day_of
 from churnwell.operators.features import event_measures, friction_rates, latest_subscriptions
 from churnwell.operators.groups import greatest_per_key
+from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import CUSTOMER, EVENT_TYPES, SNAPSHOT
+from churnwell.session import materialize
 from churnwell.sources.feature_store import ONLINE, FeatureStore
 from churnwell.streaming.live import LiveTable, keep_table, start
 
@@ -35,14 +37,17 @@ def keep_latest_subscriptions(subscriptions: DataFrame, root: str, interval: str
 def keep_online_features(rows: DataFrame, store: FeatureStore, interval: str | None = None) -> LiveTable:
     """Merge arriving feature rows into the online table, unless the stored row is at least as new.
 
-    The table is its own state: a batch reads its keys and times and writes only the rows that change.
+    The table is its own state: a batch scans its keys and times, keeps those of the batch's own keys, and writes
+    only the rows that change.
     """
     store.create()
     online = store.table(ONLINE)
 
     def merge(batch_rows: DataFrame, batch: str) -> None:
-        newest = greatest_per_key(store.conform(batch_rows).dropna(subset=store.key), [store.key], [SNAPSHOT])
-        stored = online.read().select(store.key, F.col(SNAPSHOT).alias("_stored_at"))
+        keyed = store.conform(batch_rows).dropna(subset=store.key)
+        newest = materialize(greatest_per_key(keyed, [store.key], [SNAPSHOT]))
+        touched = online.read(among=broadcast_if_small(newest.select(store.key)))
+        stored = touched.select(store.key, F.col(SNAPSHOT).alias("_stored_at"))
         is_newer = F.col("_stored_at").isNull() | (F.col(SNAPSHOT) > F.col("_stored_at"))
         online.upsert(store.conform(newest.join(stored, store.key, "left").where(is_newer)), f"stream_{batch}")
 

@@ -6,53 +6,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnwell.session import collect_bounded
-from churnwell.sources.batches import BatchLog
+from churnwell.schemas import LONG
+from churnwell.session import materialize
+from churnwell.sources import files
 
-DAYS_PER_ERA = 1_024
-MAX_ERAS = 10_000
-
-_UNDATED = "undated"
+# The day of the rows that have none; no date comes near it.
+_UNDATED = -(2**40)
 
 
 class History:
-    """The rows of every micro-batch, stored under the span of days that they cover.
-
-    Looking back from a batch lists all batches but opens only those that reach into its own days, so the data read
-    follows how late rows arrive. Rows without a day, or with one that is years off, are stored apart from the rest
-    of their batch, where they cannot stretch its span.
-    """
+    """A dataset partitioned by day and then by micro-batch, so that looking back reads only the days in question."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, day: Column) -> None:
-        self._log, self._day = BatchLog(spark, root, schema), F.unix_date(day)
+        self.spark, self.root, self.schema = spark, root, schema
+        self._day = F.coalesce(F.unix_date(day), F.lit(_UNDATED))
 
     def add(self, rows: DataFrame, batch: str, distinct: bool = False) -> DataFrame:
-        """Store a batch's rows, or only the ``distinct`` ones, and return them as stored."""
-        era = F.floor(self._day / DAYS_PER_ERA)
-        spans = collect_bounded(rows.groupBy(era).agg(F.min(self._day), F.max(self._day)), MAX_ERAS, "eras")
-        parts = {
-            f"{batch}_{_UNDATED}" if number is None else f"{batch}_{first}_{last}": era.eqNullSafe(number)
-            for number, first, last in spans
-        }
-        for name, belongs in parts.items():
-            part = rows.where(belongs).select(*self._log.schema.names)
-            self._log.append(part.distinct() if distinct else part, name)
-        return self._log.read(list(parts))
-
-    def near(self, batch: str, margin_days: int = 0) -> DataFrame | None:
-        """The rows of earlier batches within a margin of the batch's days; ``None`` if no batch comes that close."""
-        spans = {name: _span(name) for name in self._log.batches()}
-        names, close = set(), F.lit(False)
-        for own in (span for name, span in spans.items() if name.startswith(f"{batch}_")):
-            reach = own and (own[0] - margin_days, own[1] + margin_days)
-            names |= {name for name, span in spans.items() if name < batch and _overlap(span, reach)}
-            close |= self._day.between(*reach) if reach else self._day.isNull()
-        return self._log.read(sorted(names)).where(close) if names else None
-
-
-def _span(name: str) -> tuple[int, ...] | None:
-    return None if name.endswith(_UNDATED) else tuple(map(int, name.split("_")[1:]))
-
-
-def _overlap(one: tuple[int, ...] | None, other: tuple[int, ...] | None) -> bool:
-    return one[0] <= other[1] and other[0] <= one[1] if one and other else one is other
+        """Store a batch's rows, or only the ``distinct`` ones, and return them. A replay writes its partitions anew."""
+        rows = rows.select(*self.schema.names)
+        arriving = materialize(rows.distinct() if distinct else rows)
+        files.claim(self.spark, self.root)
+        placed = arriving.withColumns({"day_no": self._day, "batch_no": F.lit(int(batch))}).hint("rebalance", "day_no")
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.root, mode="overwrite", partitionBy=["day_no", "batch_no"])
+        return arriving
+
+    def near(self, arriving: DataFrame, batch: str, margin_days: int = 0) -> DataFrame | None:
+        """The rows of earlier batches within a margin of the days of ``arriving``; ``None`` if there can be none."""
+        if not int(batch):
+            return None
+        reach = F.explode(F.sequence(F.col("day_no") - margin_days, F.col("day_no") + margin_days))
+        days = arriving.select(self._day.alias("day_no")).distinct().select(reach).distinct()
+        # No more rows than the calendar has days.
+        wanted = {f"day_no={day}" for (day,) in days.collect()}
+        stored = files.matching(self.spark, f"{files.literally(self.root)}/day_no=*")
+        folders = [files.literally(folder) for folder in stored if folder.rpartition("/")[2] in wanted]
+        if not folders:
+            return None
+        schema = StructType([*self.schema]).add("day_no", LONG).add("batch_no", LONG)
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+        return rows.where(F.col("batch_no") < int(batch)).select(*self.schema.names)

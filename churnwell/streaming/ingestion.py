@@ -12,13 +12,13 @@ from churnwell.operators.groups import join_groups, stack
 from churnwell.operators.quality import AcceptedValues, NumericRange
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import BOOLEAN, CUSTOMER, DATE, EVENT_TYPES, LONG, STRING, struct
-from churnwell.session import collect_bounded
+from churnwell.session import in_pages, materialize
 from churnwell.sources import json_lines
 from churnwell.sources.batches import BatchLog, KeyedTable
 from churnwell.streaming.history import History
 from churnwell.streaming.live import LiveTable, added_up, computed_once, start
 
-MAX_REJECTED_FILES = 100_000
+RETRIED_FILES_AT_ONCE = 10_000
 
 FAULTS = ("missing_keys", "duplicate_ids", "unexpected_types", "negative_values")
 DAILY_QUALITY = struct(event_day=DATE, total_rows=LONG, **dict.fromkeys(FAULTS, LONG), passed=BOOLEAN)
@@ -32,8 +32,8 @@ def load_raw_files(
 
     Files that were rejected are tried again at each start. The table that is returned lists them.
     """
-    if rejected := collect_bounded(audit.rejected_files(), MAX_REJECTED_FILES, "rejected files"):
-        is_rejected = F.col("source_file").isin([row["source_file"] for row in rejected])
+    for rejected in in_pages(materialize(audit.rejected_files()), "source_file", RETRIED_FILES_AT_ONCE):
+        is_rejected = F.col("source_file").isin(rejected)
         audit.load(json_lines.read_staged_lines(audit.spark, raw_root).where(is_rejected), utc_now(), pattern)
     lines = json_lines.in_files(json_lines.stream_staged_lines(audit.spark, raw_root), pattern)
     query = start(lines, lambda rows, _: audit.load(rows, utc_now(), pattern), audit.root, interval)
@@ -91,7 +91,7 @@ def keep_event_quality(events: DataFrame, root: str, interval: str | None = None
             F.count_if(AcceptedValues("event_type", EVENT_TYPES).broken(rows)).alias("unexpected_types"),
             F.count_if(NumericRange("event_value", minimum=0).broken(rows)).alias("negative_values"),
         )
-        changes = [tallies, _first_sightings(arriving, seen.near(batch))]
+        changes = [tallies, _first_sightings(arriving, seen.near(arriving, batch))]
         totals = added_up(daily, batch, changes, ["total_rows", *FAULTS])
         daily.replace(totals.withColumn("passed", F.greatest(*FAULTS) == 0), batch)
 

@@ -8,20 +8,38 @@ that is replayed after a stop therefore finds what it has written and does not w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnwell.operators.groups import stack
-from churnwell.session import shuffle_partitions
+from churnwell.session import separate_session, shuffle_partitions
 from churnwell.sources.batches import KeyedTable, numbered
 
-DELIVERY_SALTS = 256
 STATE_STORES_FOR_FEW_KEYS = 8
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_session(spark: SparkSession, few_keys: bool = False) -> SparkSession:
+    """The session to read a stateful stream with. Its state is in RocksDB, so that it can outgrow the heap.
+
+    ``few_keys`` says that the keys grow only with the calendar, so that a handful of state stores will do instead of
+    one for every shuffle partition. A query keeps both choices from its first start.
+    """
+    stores = min(STATE_STORES_FOR_FEW_KEYS, shuffle_partitions(spark)) if few_keys else shuffle_partitions(spark)
+    return separate_session(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(stores)})
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -62,12 +80,10 @@ def keep_table(
     root: str,
     interval: str | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    few_keys: bool = False,
 ) -> LiveTable:
     """Keep the result of a streaming aggregation in ``<root>/table``, writing only the keys that change.
 
-    ``finish`` turns the changed rows into the stored ones. ``few_keys`` says that the keys grow only with the
-    calendar, so that a handful of state stores will do instead of one for every shuffle partition.
+    ``finish`` turns the changed rows into the stored ones.
     """
     spark = aggregation.sparkSession
     table = KeyedTable(spark, f"{root}/table", finish(aggregation).schema, keys)
@@ -79,8 +95,7 @@ def keep_table(
         else:
             table.upsert(finish(changed), batch)
 
-    with _state_stores(spark, STATE_STORES_FOR_FEW_KEYS) if few_keys else nullcontext():
-        return LiveTable(start(aggregation, write, root, interval, "update"), table.read)
+    return LiveTable(start(aggregation, write, root, interval, "update"), table.read)
 
 
 def added_up(table: KeyedTable, batch: str, changes: Sequence[DataFrame], counters: Sequence[str]) -> DataFrame:
@@ -99,22 +114,14 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each key, however often and however late the key comes again.
 
-    Streaming deduplication combines nothing before its shuffle. So it runs twice: first on salted keys, which
-    spreads a flood of copies over many tasks, then on the few copies that are left.
+    Streaming deduplication combines nothing before its shuffle, so a flood of copies would all go to one task. Each
+    task therefore first drops the copies among the few thousand rows that it has at hand.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DELIVERY_SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(pc.unique(batch[key]), batch[key])) for batch in batches)
 
-@contextmanager
-def _state_stores(spark: SparkSession, count: int) -> Iterator[None]:
-    """A query takes its number of state stores from the session's shuffle partitions when it first starts."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(count, usual))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])

@@ -42,7 +42,7 @@ def keep_daily_shift(
         .groupBy(day_of("scored_at").alias("scored_day"))
         .agg(F.count("*").alias("predictions"), F.avg(SCORE).alias("mean_score"))
     )
-    means = keep_table(daily, ["scored_day"], root, interval, few_keys=True)
+    means = keep_table(daily, ["scored_day"], root, interval)
     shift = prediction_shift(F.lit(reference_mean).cast("double"), F.col("mean_score"), settings)
     return LiveTable(means.query, lambda: means.read().select("scored_day", "predictions", *shift))
 
@@ -61,7 +61,7 @@ def keep_feature_drift(
         return drift.select(SNAPSHOT, "feature", "current_values", "psi", "drifted")
 
     histograms = baseline.histograms(scored_rows, [SNAPSHOT])
-    return keep_table(histograms, [SNAPSHOT, "feature"], root, interval, judge, few_keys=True)
+    return keep_table(histograms, [SNAPSHOT, "feature"], root, interval, judge)
 
 
 def keep_delayed_accuracy(
@@ -79,7 +79,7 @@ def keep_delayed_accuracy(
 
     def update(rows: DataFrame, batch: str) -> None:
         new = arrivals.add(rows, batch)
-        changes = _count_changes(new, arrivals.near(batch, LABEL_HORIZON_DAYS))
+        changes = _count_changes(new, arrivals.near(new, batch, LABEL_HORIZON_DAYS))
         accuracy = classification_metrics(*map(F.col, CONFUSION_CELLS))["accuracy"]
         daily.replace(added_up(daily, batch, changes, CONFUSION_CELLS).withColumn("accuracy", accuracy), batch)
 

@@ -26,4 +26,4 @@ def score_requests(requests: DataFrame, model: ChurnModel, root: str, interval:
             log.append(log_entries(records, model), batch)
             invalid.append(validated.where(F.col("outcome") != VALID), batch)
 
-    return LiveTable(start(first_deliveries(requests, ["request_id"]), answer, root, interval), log.read)
+    return LiveTable(start(first_deliveries(requests, "request_id"), answer, root, interval), log.read)

@@ -50,6 +50,14 @@ def far_from_utc(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@pytest.fixture
+def tiny_splits(spark: SparkSession) -> Iterator[None]:
+    """Files are cut among tasks every hundred bytes."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -21,6 +21,7 @@ from churnwell.schemas import CATEGORICAL_INPUTS, METRICS, MODEL_INPUTS, NUMERIC
 from churnwell.session import local_frame
 
 NAN, INF = math.nan, math.inf
+A_YEAR_AGO = (datetime.now() - timedelta(days=365)).timestamp()
 
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_TEXTS = ["", 'it\'s "x"\n\\', "\U0001f600", "～"]
@@ -52,6 +53,11 @@ def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructTyp
     return local_frame(spark, (dict(zip(schema.names, row, strict=True)) for row in rows), schema)
 
 
+def snapshot_row(name: str, time: datetime, revenue: float | None, plan: str = "pro", score: float = 0.5) -> tuple:
+    """A row of ``scored_snapshots`` whose other inputs are missing."""
+    return (name, time, revenue, *[None] * 6, plan, None, None, score)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]], part: int = 0) -> str:
     """Add one file of rows to each of the standard tables named, and return the data folder."""
     for name, rows in tables.items():

@@ -49,6 +49,9 @@ def test_the_jobs_chain_from_exports_to_logged_scores(run, config, tmp_path):
     [keys] = run("check-keys", "--config", config, "--raw-root", raw, AS_OF)
     assert (keys["source_name"], keys["total_rows"], keys["passed"]) == ("customers", 48, True)
     assert run("load-raw", "--raw-root", raw, "--output", tmp_path / "audit") == []
+    [changes] = run("changes", "--config", config, "--raw-root", raw, "--output", tmp_path / "changes")
+    assert (changes["source_name"], changes["change_type"], changes["count"]) == ("customers", "inserted", 48)
+    assert run("features", "--input-root", tmp_path, "--output", curated, "--open-schema") == [{"count": 48}]
     assert len(run("validate", "--input-root", tmp_path)) == 7
     assert run("features", "--raw-root", raw, "--output", curated, AS_OF) == [{"count": 48}]
     merged = run("refresh-store", "--input-root", tmp_path, "--store", tmp_path / "store", AS_OF)
@@ -61,6 +64,20 @@ def test_the_jobs_chain_from_exports_to_logged_scores(run, config, tmp_path):
     assert {row["churn_prediction"]: row["count"] for row in scored} == {0: 32, 1: 16}
 
 
+def test_serving_follows_the_release_and_not_the_newest_registered_model(run, config, tables, tmp_path):
+    places = "--data-dir", tables, "--artifact-dir", tmp_path / "registry"
+    deploy = "release", "deploy", *places, "--model=churn_logistic_regression", "--version=1", "--first-version=7"
+
+    def serving(output, *options):
+        return {row["model_version"] for row in run("serve", *places, "--output", tmp_path / output, *options)}
+
+    run("train", "--config", config, "--input-root", tables, *places[2:], AS_OF)
+    [action] = run(*deploy, "--approved", "--minimum-auc=0.999", AS_OF)
+    assert action["outcome"] == "failed_offline" and 0.78 < action["offline_auc"] < 0.999
+    assert serving("released") == {"7"} and serving("pinned", "--model=churn_logistic_regression") == {"1"}
+    assert run("release", "rollback", *places)[0]["outcome"] == "nothing_to_undo"
+
+
 def test_queries_run_by_name_and_feed_the_monitor(run, small_tables, tmp_path):
     snapshot = tmp_path / "snapshot"
     assert len(run("query", "score_current_customers", "--data-dir", small_tables, "--result", snapshot)) == 50

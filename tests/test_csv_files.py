@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import csv
 import io
+from collections import Counter
 from itertools import zip_longest
+from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from churnwell.config import Source
 from churnwell.errors import SourceError
-from churnwell.plans import features, ingestion
+from churnwell.jobs.features import source_from_folder
+from churnwell.jobs.ingestion import ingest_objects, run_ingestion
+from churnwell.jobs.open_features import EVENT_TYPE, SOURCE_COLUMN, discovered, run_open_feature_job
+from churnwell.plans import AS_OF, features, ingestion
 from churnwell.plans.features_sql import CHURN_FEATURES
 from churnwell.schemas import SOURCE_SCHEMAS
 from churnwell.sources import csv_files
+from churnwell.sources.csv_sections import PIECE_BYTES, read_objects
 from tests.brute_force import csv_records, parse
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import frame, read_rows, write_tables
@@ -115,9 +122,84 @@ def test_files_are_read_from_a_folder_in_a_chosen_encoding(spark, tmp_path):
     (tmp_path / "prices.csv").write_bytes("price\n9 €\n".encode("cp1252"))
 
     def blocks(encoding):
-        return csv_files.split_into_blocks(csv_files.read_objects(spark, tmp_path.as_uri(), encoding))
+        return csv_files.split_into_blocks(read_objects(spark, tmp_path.as_uri(), encoding))
 
     assert_rows(csv_files.raw_fields(blocks("cp1252")).select("field_value"), [("9 €",)])
     assert csv_files.rejected_files(blocks("utf-8")).first()["object_key"].endswith("/prices.csv")
     with pytest.raises(SourceError, match="absent.csv"):
-        csv_files.read_objects(spark, str(tmp_path / "absent.csv"))
+        read_objects(spark, str(tmp_path / "absent.csv"))
+
+
+def test_one_large_export_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_path, tiny_splits):
+    (tmp_path / "product_events.csv").write_text("event_id,event_value\n" + "".join(f"E{n},{n}\n" for n in range(300)))
+    events = source_from_folder(spark, str(tmp_path), "product_events").select("event_id", "event_value")
+    assert_rows(events, [(f"E{n}", float(n)) for n in range(300)])
+    assert events.selectExpr("spark_partition_id()").distinct().count() > 20
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "iso-8859-1", "utf-16"])
+def test_files_that_are_cut_anywhere_give_what_whole_files_give(spark, tmp_path, tiny_splits, encoding):
+    # Made-up exports: stray quotes and carriage returns, a header and a field that span many splits, and bad bytes.
+    chance, note = Random(1), '"' + "a, b\n" * 60 + '"'
+    texts = ["".join(chance.choices(["a", "é", ",", '"', '""', "\n", "\r\n", "\r"], k=250)) for _ in range(4)]
+    texts += [f"\n\n{note},b\n1\n{note},2,3\n4,\r", "\n" * 250 + "a\n" + "1\n" * 90, "only,a,header"]
+    contents = [text.encode(encoding) for text in texts]
+    contents += [b"\xef\xbb\xbf" + f'"a",b\n{note}\n1,2\n'.encode(encoding) * 2, contents[0] + b"\xff"]
+    (tmp_path / "in").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "in" / f"{number} %.csv").write_bytes(content)
+    rows = [(f"file:{tmp_path}/in/{number} %.csv", "s", encoding, content) for number, content in enumerate(contents)]
+    whole, sections = frame(spark, rows, "source_objects"), read_objects(spark, str(tmp_path / "in"), encoding)
+
+    fields = [csv_files.raw_fields(csv_files.split_into_blocks(objects)) for objects in (sections, whole)]
+    assert_rows(fields[0], fields[1].collect())
+    source = Source("s", "local_csv", str(tmp_path / "in"), options={"encoding": encoding})
+    landed = run_ingestion(spark, [source], str(tmp_path / "raw"), loaded_at=AS_OF).drop("destination_uri")
+    assert_rows(landed, ingest_objects(whole, str(tmp_path / "whole"), AS_OF).drop("destination_uri").collect())
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_no_task_holds_a_whole_large_file(spark, tmp_path, encoding):
+    # In UTF-16, one byte of the last letter is that of a line feed.
+    count = 3 * PIECE_BYTES // 100
+    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"{"x" * 90}\nĊ"\n' for n in range(count)), encoding)
+    objects = read_objects(spark, str(tmp_path), encoding)
+    assert objects.count() > 1
+    numbers = csv_files.raw_fields(csv_files.split_into_blocks(objects)).where("field_value = string(record_no - 1)")
+    assert numbers.count() == count
+
+
+def test_open_schema_features_show_every_further_column_and_event_type(spark, data_dir):
+    customers = decodable_files(data_dir, "customers")
+    columns = sorted({name for _, header, _ in customers for name in header} - set(SOURCE_SCHEMAS["customers"].names))
+    events = [values for _, values, _ in typed(data_dir, "product_events")]
+    types = sorted({event[3] for event in events} - {None, "login", "feature_use", "support_ticket", "payment_failed"})
+    counts = Counter((event[1], event[3]) for event in events if event[0])
+    active, expected = {event[1] for event in events} - {None}, []
+    for fields in (dict(zip_longest(header, record)) for _, header, records in customers for record in records):
+        name, values = fields.get("customer_id") or None, [fields.get(column) or None for column in columns]
+        counted = [counts[name, kind] if name in active else None for kind in types]
+        expected.append((name, columns, values, types, counted))
+
+    result, plain = features.open_schema_features(spark, data_dir), features.features_from_csv(spark, data_dir)
+    assert_rows(result.select("customer_id", *result.columns[-4:]), expected)
+    assert result.dtypes[:-4] == plain.dtypes
+    assert_rows(result.select(*plain.columns), plain.collect())
+
+
+def test_a_rerun_takes_up_new_names_and_keeps_clashing_ones_apart(spark, tmp_path):
+    def run(customers, events):
+        for name, text in {"customers": customers, "subscriptions": "customer_id", "product_events": events}.items():
+            (tmp_path / f"{name}.csv").write_text(text)
+        run_open_feature_job(spark, str(tmp_path), str(tmp_path / "out"), AS_OF)
+        stored = spark.read.parquet(str(tmp_path / "out"))
+        [row], kinds = stored.collect(), (SOURCE_COLUMN, EVENT_TYPE)
+        return [{name: row[column] for column, name in discovered(stored, kind).items()} for kind in kinds]
+
+    events = "event_id,customer_id,event_type\n1,a,login"
+    assert run("customer_id\na", events) == [{}, {}]
+    events += "\n2,a,Login\n3,a,type_1_login\n4,a,type_1_login\n5,nobody,region"
+    assert run("customer_id,Region,login,a.b\na,1, 2 ,", events) == [
+        {"Region": "1", "login": " 2 ", "a.b": None},
+        {"Login": 1, "region": 0, "type_1_login": 2},
+    ]

@@ -14,7 +14,7 @@ from churnwell.sources.batches import BatchLog, KeyedTable
 from churnwell.sources.feature_store import OFFLINE, ONLINE, FeatureStore
 from churnwell.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import frame, read_rows
+from tests.made_up import frame, odd_rows, read_rows, snapshot_row, write_tables
 from tests.stops import stopped_at
 
 SCHEMA = struct(customer_id=STRING, value=INT, feature_created_at=TIMESTAMP)
@@ -106,3 +106,35 @@ def test_an_incremental_refresh_changes_only_the_rows_it_returns(spark, odd_tabl
     refreshed = queries.incremental_feature_refresh(spark, odd_tables, str(tmp_path)).drop("refresh_reason").collect()
     expected = {row[0]: row for row in [*read_rows(odd_tables, "offline_features"), *refreshed]}
     assert_rows(FeatureStore(spark, str(tmp_path)).table().read(), expected.values())
+
+
+@pytest.mark.parametrize(
+    "query", [queries.feature_store_refresh, queries.incremental_feature_refresh, queries.feature_upsert]
+)
+def test_a_rerun_on_more_rows_equals_a_fresh_run_and_an_unchanged_one_writes_nothing(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path / "in", odd_rows())
+    reused, fresh = (FeatureStore(spark, str(tmp_path / name)) for name in ("reused", "fresh"))
+    first = query(spark, data_dir, reused.root).where("customer_id LIKE 'C%'").collect()
+    late = datetime(2025, 2, 20)
+    more = {
+        "crm_customers": [(name, None, "pro", 1.0, "na", "small", 0) for name in ("new", *(row[0] for row in first))],
+        "scored_snapshots": [snapshot_row(name, late, 123.0) for name in ("new", "C01")],
+    }
+    write_tables(tmp_path / "in", more, 1)
+
+    assert_rows(query(spark, data_dir, reused.root), query(spark, data_dir, fresh.root).collect())
+    for role in (OFFLINE, ONLINE):
+        assert_rows(reused.table(role).read(), fresh.table(role).read().collect())
+    steps = reused.table().steps()
+    assert query(spark, data_dir, reused.root).where("customer_id = 'new'").count() == 1
+    assert reused.table().steps() == steps
+
+
+def test_a_replay_for_a_late_snapshot_is_completed_after_a_stop(spark, store):
+    newer = [("a", 5, NEW)]
+    store.catch_up(frame(spark, newer, SCHEMA))
+    backlog = frame(spark, [*newer, ("a", 4, OLD), ("c", 4, OLD)], SCHEMA)
+    with stopped_at(KeyedTable, "replace", 2):
+        store.catch_up(backlog, snapshots_per_step=1)
+    store.catch_up(backlog)
+    assert_rows(store.table().read(), [("a", 5, NEW), ("b", 2, NEW), ("c", 4, OLD)])

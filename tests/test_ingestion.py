@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections import Counter
 from dataclasses import replace
@@ -21,7 +22,7 @@ from churnwell.functions.documents import with_document
 from churnwell.jobs.features import run_raw_zone_job
 from churnwell.jobs.ingestion import check_keys, run_ingestion
 from churnwell.jobs.raw_audit import RawAudit
-from churnwell.plans import AS_OF, features, ingestion
+from churnwell.plans import AS_OF, features, ingestion, validation
 from churnwell.plans.ingestion_sql import MANIFEST_DIFF_WITHOUT_CHECKSUM
 from churnwell.schemas import DOUBLE, SOURCE_SCHEMAS, STRING
 from churnwell.sources import files, json_lines
@@ -32,7 +33,7 @@ from churnwell.sources.raw_zone import typed_rows
 from churnwell.streaming.ingestion import load_raw_files
 from tests.brute_force import csv_records
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import BROKEN_JSON, frame, odd_rows, read_rows
+from tests.made_up import A_YEAR_AGO, BROKEN_JSON, frame, odd_rows, read_rows, write_tables
 from tests.stops import stopped_at
 
 
@@ -63,13 +64,14 @@ def test_every_record_lands_once_with_sorted_keys(spark, data_dir, tmp_path):
         assert verdicts.where("error IS NOT NULL").count() == rejected
 
 
-@pytest.mark.parametrize("stop", [(LandingZone, "_publish", 2), (files, "move", 1), (BatchLog, "append", 1)])
+@pytest.mark.parametrize("stop", [(LandingZone, "_publish", 2), (files, "move", 2), (BatchLog, "append", 1)])
 def test_a_rerun_completes_a_stopped_ingestion(spark, odd_tables, tmp_path, stop):
     whole = ingestion.ingest_sources(spark, odd_tables).drop("destination_uri").collect()
     with stopped_at(*stop):
         ingestion.ingest_sources(spark, odd_tables, str(tmp_path))
-    for snapshot in tmp_path.glob("*/loaded_at=*"):
-        assert len(landed_lines(snapshot)) == {row[0]: row["records"] for row in whole}[snapshot.parent.name]
+    finished = {marker.parts[-3] for marker in tmp_path.glob("*/loaded_at=*/_SUCCESS")}
+    visible, _ = LandingZone(spark, str(tmp_path)).lines_and_listing()
+    assert visible.count() == sum(row["records"] for row in whole if row["source_name"] in finished)
     for _ in range(2):
         ingestion.ingest_sources(spark, odd_tables, str(tmp_path))
     assert_rows(LandingZone(spark, str(tmp_path)).manifest.read().drop("destination_uri"), whole)
@@ -261,3 +263,51 @@ def test_features_from_the_raw_zone_record_their_snapshots(spark, odd_tables, tm
         "product_events": "20250309T023000Z",
     }
     assert spark.read.parquet(str(tmp_path)).count() == 20
+
+
+def test_a_folder_without_a_marker_is_never_taken_for_a_finished_snapshot(spark, odd_tables, tmp_path):
+    (tmp_path / "customers/loaded_at=20250701T000000Z").mkdir(parents=True)
+    (tmp_path / "customers/loaded_at=20250701T000000Z/part-0.jsonl").write_text("{}")
+    with pytest.raises(SourceError, match="without a marker"):
+        ingestion.ingest_sources(spark, odd_tables, str(tmp_path))
+
+
+def test_the_audit_table_keeps_numbers_of_any_size(spark, tmp_path):
+    line = '{"long": 1234567890123456789012345678901234567890123, "large": 1e400}'
+    data_dir = write_tables(tmp_path, {"staged_lines": [("a.jsonl", 1, line)]})
+    assert_rows(ingestion.raw_audit_load(spark, data_dir), [("a.jsonl", None, 2, line)])
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        pytest.param(json.dumps({"text": "a\n" * 10_500_000}), id="string"),
+        pytest.param(json.dumps({"k" * 60_000: 1}), id="key"),
+        pytest.param('{"n": ' + "7" * 2_000 + "}", id="number"),
+        pytest.param('{"n": ' + "[" * 1_500 + "]" * 1_500 + "}", id="nesting"),
+    ],
+)
+def test_json_beyond_the_parsers_limits_is_not_called_malformed(spark, tmp_path, line):
+    rows = {"staged_lines": [("a.jsonl", 1, line)], "scoring_requests": [("R", AS_OF, line)]}
+    with pytest.raises(Exception, match="a.jsonl has a line beyond the JSON limits: strings of 20 million"):
+        ingestion.malformed_staged_files(spark, write_tables(tmp_path, rows)).collect()
+    assert validation.validate_scoring_requests(spark, str(tmp_path)).first()["outcome"] == "beyond_parser_limits"
+
+
+def test_a_long_line_with_a_fault_is_still_malformed(spark, tmp_path):
+    lines = [("a.jsonl", 1, '{"a": "' + "x" * 5_000), ("a.jsonl", 2, '{"a": "\\q", "b": "' + "x" * 5_000 + '"}')]
+    verdicts = ingestion.malformed_staged_files(spark, write_tables(tmp_path, {"staged_lines": lines}))
+    assert_rows(verdicts, [("a.jsonl", 0, 2)])
+
+
+def test_old_files_are_loaded_and_any_number_of_rejected_ones_retried(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("churnwell.streaming.ingestion.RETRIED_FILES_AT_ONCE", 2)
+    raw, audit = tmp_path / "raw", RawAudit(spark, str(tmp_path / "audit"))
+    raw.mkdir()
+    for name in "abc":
+        (raw / f"{name}.jsonl").write_text("{")
+    assert load_raw_files(audit, str(raw)).when_done().count() == 3
+    for name in "abcd":
+        (raw / f"{name}.jsonl").write_text("{}")
+    os.utime(raw / "d.jsonl", (A_YEAR_AGO, A_YEAR_AGO))
+    assert load_raw_files(audit, str(raw)).when_done().isEmpty() and audit.read().count() == 4

@@ -44,9 +44,16 @@ def test_the_daily_run_falls_back_on_the_registered_model(spark, request, folder
     assert stages.where("stage = 'deploy'").first()["detail"].endswith("version 7")
 
 
-def test_the_daily_run_keeps_to_the_configured_minimum(spark, small_tables):
-    stages = monitoring.daily_churn_run(spark, small_tables, training=TrainingSettings(minimum_score=0.999, folds=2))
-    assert stages.where("stage = 'train'").first()["detail"] == "no candidate reached the minimum score"
+def test_a_day_that_misses_the_minimum_falls_back_unless_it_follows_the_registry(spark, small_tables, tmp_path):
+    def run_day(day, minimum, **options):
+        settings = {"as_of": datetime(2025, 7, day), "training": TrainingSettings(minimum_score=minimum, folds=2)}
+        stages = monitoring.daily_churn_run(spark, small_tables, str(tmp_path), **settings, **options)
+        return [row["detail"] for row in stages.where("stage IN ('train', 'deploy')").collect()]
+
+    assert all(detail.endswith("version 1") for detail in run_day(1, 0.0))
+    trained, deployed = run_day(2, 0.999)
+    assert trained == "no candidate reached the minimum score" and deployed.endswith("version 7")
+    assert run_day(3, 0.999, follow_registry=True)[1].endswith("version 1")
 
 
 def test_a_better_challenger_becomes_the_next_version_once(spark, tables, tmp_path):
@@ -65,7 +72,10 @@ def test_a_better_challenger_becomes_the_next_version_once(spark, tables, tmp_pa
     expected = "9", '{"C": 1.0}', outcome["challenger_auc"]
     assert_rows(runs.select("model_version", "params", "metrics.roc_auc"), [expected])
 
-    [later] = monitoring.retrain_when_triggered(spark, tables, str(tmp_path), datetime(2025, 7, 1, 12)).collect()
+    [later] = monitoring.retrain_when_triggered(spark, tables, str(tmp_path), datetime(2025, 7, 1, 6)).collect()
+    assert later["champion_auc"] == outcome["champion_auc"]
+    noon = datetime(2025, 7, 1, 12)
+    [later] = monitoring.retrain_when_triggered(spark, tables, str(tmp_path), noon, follow_registry=True).collect()
     assert later["champion_auc"] == outcome["challenger_auc"] and not later["promoted"]
 
 

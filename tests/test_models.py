@@ -7,9 +7,11 @@ import math
 from dataclasses import replace
 from random import Random
 from statistics import fmean
+from unittest.mock import PropertyMock, patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -21,6 +23,7 @@ from churnwell.jobs.scoring import PREDICTION_LOG
 from churnwell.jobs.training import run_training
 from churnwell.ml import candidates
 from churnwell.ml.candidates import Candidate, TrainingSet
+from churnwell.ml.early_stopping import PATIENCE, EarlyStopping
 from churnwell.ml.preprocessing import fit_preprocessing
 from churnwell.ml.registry import ModelRegistry, save_and_reload
 from churnwell.ml.tuning import grid_search
@@ -31,14 +34,14 @@ from churnwell.schemas import INPUT_TYPES, INT, STRING, struct
 from churnwell.sources.batches import BatchLog
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
-from tests.made_up import INF, NAN, frame, odd_rows, read_rows, write_tables
+from tests.made_up import INF, NAN, frame, odd_rows, read_rows, snapshot_row, write_tables
 
 EXAMPLE = struct(customer_id=STRING, **INPUT_TYPES, churned=INT)
 QUICK_SETTINGS = {
     "logistic_regression": {"C": 1.0},
     "random_forest": {"trees": 5, "depth": None},
     "boosted_trees": {"trees": 3, "depth": 2, "rate": 0.1},
-    "neural_net": {"passes": 5},
+    "neural_net": {"max_steps": 5},
 }
 
 
@@ -248,3 +251,71 @@ def test_scoring_again_adds_nothing_to_the_log(spark, odd_tables, tmp_path):
     size = len(read_rows(odd_tables, "scored_snapshots"))
     logged = BatchLog(spark, str(tmp_path), PREDICTION_LOG).read().dropna(subset=PREDICTION_LOG.names[:7])
     assert_rows(logged.groupBy("model_version").count(), [("7", size), ("8", size)])
+
+
+def test_scoring_more_rows_again_logs_only_the_new_ones(spark, tmp_path):
+    row = snapshot_row("a", training.AS_OF, 1.0)
+    data_dir = write_tables(tmp_path, {"scored_snapshots": [row], "model_terms": odd_rows()["model_terms"]})
+    log = BatchLog(spark, str(tmp_path / "log"), PREDICTION_LOG)
+    scoring.batch_score(spark, data_dir, log.root)
+    write_tables(tmp_path, {"scored_snapshots": [row, snapshot_row("b", training.AS_OF, 2.0)]}, 1)
+    for _ in range(2):
+        assert_rows(scoring.batch_score(spark, data_dir, log.root), scoring.batch_score(spark, data_dir).collect())
+    assert_rows(log.read().select("customer_id"), [("a",), ("a",), ("b",)])
+    assert len(log.batches()) == 2
+
+
+def test_a_categorical_term_without_a_category_always_takes_its_fill_value(spark, tmp_path):
+    rows = {
+        "scored_snapshots": [snapshot_row("a", training.AS_OF, 1.0, plan="12")],
+        "model_terms": [(1, "m", "7", "plan_type", None, 0.0, 0.0, 1.0, 1.0)],
+    }
+    assert scoring.batch_score(spark, write_tables(tmp_path, rows)).first()["churn_probability"] == 0.5
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(examples, monkeypatch):
+    monkeypatch.setattr(candidates, "FEWEST_ROWS_PER_PARTITION", 20)
+
+    def scores_on(cores):
+        with patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=cores)):
+            data = TrainingSet.prepare(examples)
+        return scores(candidates.RANDOM_FOREST.fit(data, {"trees": 5, "depth": 4}), examples)
+
+    assert_rows(scores_on(2), scores_on(3))
+
+
+def test_the_network_trains_for_as_long_as_its_validation_loss_falls(prepared):
+    losses = [0.7, 0.6, 0.61, 0.5, *[0.5] * PATIENCE]
+    with (
+        patch("churnwell.ml.early_stopping.MulticlassClassificationEvaluator.evaluate", side_effect=losses),
+        patch.object(EarlyStopping, "_advance", autospec=True, side_effect=EarlyStopping._advance) as advance,
+    ):
+        candidates.NEURAL_NET.fit(prepared, candidates.NEURAL_NET.settings()[0])
+    assert [call.args[2] is prepared.rows for call in advance.call_args_list] == [False] * len(losses) + [True] * 4
+
+
+@pytest.mark.parametrize(
+    "train", [training.train_random_forest, training.train_boosted_trees, training.train_neural_net]
+)
+def test_one_class_gives_every_customer_that_class(spark, tmp_path, train):
+    rows = odd_rows()
+    rows["crm_customers"] = [(*row[:-1], 1) for row in rows["crm_customers"]]
+    data_dir = write_tables(tmp_path, rows)
+    expected = [(row[0], 1, 1.0, 1) for row in run_sql(TRAINING_FRAME, data_dir)[1]]
+    assert_rows(train(spark, data_dir).drop("in_holdout"), expected)
+
+
+def test_deep_forests_are_fitted_one_at_a_time(examples):
+    running, most, fit_family = [], [], Candidate.fit_family
+
+    def counting(candidate, data, family, seed):
+        running.append(family[0]["depth"])
+        most.append(running.count(None))
+        models = fit_family(candidate, data, family, seed)
+        running.remove(family[0]["depth"])
+        return models
+
+    with patch.object(Candidate, "fit_family", counting):
+        forests = replace(candidates.RANDOM_FOREST, grid={"trees": (2, 3), "depth": (2, None)})
+        grid_search([forests], examples, TrainingSettings(folds=2))
+    assert len(most) == 9 and max(most) == 1

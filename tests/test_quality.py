@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from churnwell.errors import DataQualityError, SchemaError, TooLargeError
+from churnwell.errors import DataQualityError, SchemaError
 from churnwell.jobs.validation import gate_customers
 from churnwell.operators.quality import AcceptedValues, NotNull, NumericRange, UniqueKey, range_profile, run_checks
 from churnwell.plans import validation
@@ -56,8 +56,9 @@ def test_too_many_unexpected_values_are_counted_but_never_gathered(spark, monkey
     monkeypatch.setattr("churnwell.operators.quality.MAX_LISTED_BYTES", 1_000)
     table, check = spark.range(5_000), AcceptedValues("id", (0, 1))
     assert run_checks(table, [check], list_values=False).first()["violations"] == 4_998
-    with pytest.raises(TooLargeError):
-        run_checks(table, [check])
+    assert run_checks(table, [check]).first()[2:] == (4_998, None, False, False)
+    with pytest.raises(DataQualityError, match=r"4998 violations \[('\d+'(, )?){10}\]$"):
+        gate_customers(table, [check])
 
 
 def test_groups_are_checked_apart(spark):

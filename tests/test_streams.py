@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from churnwell.ml import candidates
@@ -15,11 +17,12 @@ from churnwell.sources.batches import BatchLog
 from churnwell.sources.json_lines import stream_staged_lines
 from churnwell.sources.tables import read_table, stream_table
 from churnwell.streaming.features import keep_engagement
-from churnwell.streaming.history import DAYS_PER_ERA, History
+from churnwell.streaming.history import History
 from churnwell.streaming.ingestion import load_raw_lines
+from churnwell.streaming.live import stream_session
 from churnwell.streaming.serving import score_requests
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import SNAPSHOT_TIMES, frame, odd_rows, write_tables
+from tests.made_up import A_YEAR_AGO, SNAPSHOT_TIMES, frame, odd_rows, snapshot_row, write_tables
 from tests.stops import stopped_at
 
 STREAMED_TABLES = {
@@ -54,6 +57,8 @@ def test_restarts_lose_no_row_and_count_none_twice(spark, tmp_path, query):
         with stopped_at(BatchLog, "append", after=after_writing):
             query(spark, data_dir, output)
     deliver(2)
+    for path in tmp_path.glob("in/*/part-2.parquet"):
+        os.utime(path, (A_YEAR_AGO, A_YEAR_AGO))
     for _ in range(2):
         assert_matches_sql(query(spark, data_dir, output), sql, data_dir)
 
@@ -72,25 +77,38 @@ def test_rows_that_arrive_roughly_in_order_of_time(spark, tmp_path, query):
     assert_matches_sql(result, getattr(streams_sql, query.__name__.upper()), data_dir)
 
 
-def test_looking_back_opens_only_the_batches_that_come_close(spark, tmp_path):
-    history = History(spark, str(tmp_path), struct(day=DATE), F.col("day"))
-    old, january, june = date(1969, 12, 31), date(2025, 1, 1), date(2025, 6, 1)
-    arrivals = [old, None], [january, june], [june + timedelta(5)], [None, old, date(2030, 1, 1)]
-    for batch, days in zip("1234", arrivals):
-        history.add(frame(spark, [(day,) for day in days], "day date").coalesce(1), batch)
-    assert history.near("2") is None and history.near("3", margin_days=4) is None
-    assert_rows(history.near("3", margin_days=5), [(june,)])
-    assert len(history.near("3", margin_days=5).inputFiles()) == 1
-    assert_rows(history.near("4"), [(None,), (old,)])
-    assert len(history.near("4").inputFiles()) == 2
-
-
-def test_a_batch_in_two_eras_sees_an_earlier_row_once(spark, tmp_path):
-    history = History(spark, str(tmp_path), struct(day=DATE), F.col("day"))
-    turn = date(1970, 1, 1) + timedelta(20 * DAYS_PER_ERA)
-    for batch, offsets in (("1", [-7]), ("2", [-1, 1])):
-        history.add(frame(spark, [(turn + timedelta(offset),) for offset in offsets], "day date"), batch)
-    assert history.near("2", margin_days=30).count() == 1
+def test_looking_back_reads_only_the_days_needed_despite_late_rows_and_wrong_clocks(spark, tmp_path):
+    history = History(spark, str(tmp_path / "seen [1]"), struct(day=DATE), F.col("day"))
+    old, june, future = date(1969, 12, 31), date(2025, 6, 1), date(2030, 1, 1)
+
+    def arrive(batch, days, margin_days=0):
+        arriving = history.add(frame(spark, [(day,) for day in days], "day date"), batch)
+        return history.near(arriving, batch, margin_days)
+
+    assert arrive("0", [old, None, *(june - timedelta(days) for days in range(40)), future]) is None
+    assert arrive("1", [june + timedelta(5)], margin_days=4).isEmpty()
+    for _ in range(2):
+        near = arrive("2", [None, old, june - timedelta(30), june + timedelta(6), future + timedelta(1)])
+        assert_rows(near, [(None,), (old,), (june - timedelta(30),)])
+        assert len({path.split("/")[-3] for path in near.inputFiles()}) == 5
+    near = arrive("3", [june + timedelta(2), june + timedelta(4)], margin_days=2)
+    assert_rows(near, [(june + timedelta(days),) for days in (0, 5, 6)])
+
+
+def test_state_is_on_disk_and_the_callers_session_is_left_alone(spark, odd_tables, tmp_path, far_from_utc):
+    before = spark.conf.getAll
+    streams.stream_daily_prediction_shift(spark, odd_tables, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert stream_session(spark).conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert spark.conf.getAll == before and SparkSession.active() is spark
+
+
+def test_a_late_row_of_the_baseline_moves_the_reference_mean(spark, tmp_path):
+    write_tables(tmp_path, {"prediction_logs": [("R", "a", 0.5, "m", "1", datetime(2025, 2, 1))]})
+    for part, (score, expected) in enumerate([(0.1, (0.1, True)), (0.9, (0.5, False))]):
+        rows = {"scored_snapshots": [snapshot_row(f"C{part}", datetime(2025, 1, 1), 1.0, score=score)]}
+        shift = streams.stream_daily_prediction_shift(spark, write_tables(tmp_path, rows, part), str(tmp_path / "out"))
+        assert_rows(shift.select("reference_mean", "shifted"), [expected])
 
 
 def test_a_baseline_is_not_fixed_before_there_is_a_snapshot(spark, tmp_path):
