@@ -17,12 +17,35 @@ WITH_SQL = [
 ]
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plan of everything that is written or checkpointed, which a result that is read back no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def noting(original):
+        return lambda frame, *args: plans.append(plan_of(frame)) or original(frame, *args)
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    return plans
+
+
+def test_features_scan_the_events_once_and_aggregate_them_before_the_shuffle(spark, tables, stored_plans):
+    queries_by_name()["churn_features"](spark, tables)
+    [plan] = stored_plans
+    assert plan.count("FileScan parquet [event_id") == 1 and "partial_count" in plan and "Exchange" in plan
+
+
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_on_sample_tables(spark, tables, query, sql):
+def test_on_sample_tables(spark, tables, stored_plans, query, sql):
     result = query(spark, tables)
     assert_matches_sql(result, sql, tables)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    plans = "".join([*stored_plans, plan_of(result)])
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plans]
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
