@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +20,17 @@ from churnwell.llm import frames
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 64
-_WORDS_PER_CALL = 2_048
+
+_MARKS = " \n.,!?;:"
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the other bytes in order from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 # Every character that some version of Unicode counts as white space.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
@@ -50,7 +60,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._by_word = _splits_at_white_space(self.tokenizer)
+        self._model, self._by_word = self.tokenizer.model, _splits_at_marks(self.tokenizer)
         self._cache: dict[bytes, bytes] = {}
         # By a character's last two bytes: whether it may be white space.
         self._ends_space = np.zeros((256, 256), bool)
@@ -69,33 +79,43 @@ class Encoder:
         return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
 
     def _encode_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        """Cut before each space or line break that follows something other than white space."""
-        data = b"".join(texts)
-        edges = np.cumsum([0, *map(len, texts)])
-        codes = np.frombuffer(b"  " + data, np.uint8)
-        spaces = np.flatnonzero((codes[2:] == ord(" ")) | (codes[2:] == ord("\n")))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~self._ends_space[codes[spaces], codes[spaces + 1]]
-        is_cut[edges] = True
-        cuts = np.flatnonzero(is_cut)
-
+        data, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = self._cuts(data, edges)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
-        _, offsets, ids = encoded.buffers()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        _, offsets, ids = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[cuts.searchsorted(edges)].tolist()
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(bounds)]
 
+    def _cuts(self, data: bytes, edges: np.ndarray) -> np.ndarray:
+        """Places where the tokenizer splits in any context: before white space that follows something else, before
+        punctuation that follows a letter, and between a lone line break and a letter."""
+        padded = np.frombuffer(b"  " + data + b" ", np.uint8)
+        marks = np.flatnonzero(np.frombuffer(data.translate(_IS_MARK), bool))
+        earlier, before, mark, after = (padded[marks + offset] for offset in range(4))
+        splits = np.where(mark <= ord(" "), ~self._ends_space[earlier, before], _IS_LETTER[before])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[edges] = is_cut[marks[splits]] = True
+        is_cut[marks[splits & (mark == ord("\n")) & _IS_LETTER[after]] + 1] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        known = list(map(self._cache.get, words))
-        for numbers in batched([number for number, ids in enumerate(known) if ids is None], _WORDS_PER_CALL):
-            for number, ids in zip(numbers, self._encode_whole([words[number] for number in numbers])):
-                known[number] = ids
-                if len(words[number]) <= _LONGEST_CACHED_WORD:
-                    self._cache[words[number]] = ids
-        return known
+            # Frequent words were met early, so the older half is the one to keep.
+            self._cache = dict(islice(self._cache.items(), _CACHED_WORDS // 2))
+        return [self._encode_new(word) if ids is None else ids for word, ids in zip(words, map(self._cache.get, words))]
+
+    def _encode_new(self, word: bytes) -> bytes:
+        if _LATIN_WORD.fullmatch(word):
+            # The tokenizer would hand such a word to its model in one piece.
+            tokens = self._model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))
+            ids = array(self.dtype.char, [token.id for token in tokens]).tobytes()
+        else:
+            [ids] = self._encode_whole([word])
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self._cache[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -105,8 +125,8 @@ def _encoder(definition: str, end_id: int) -> Encoder:
     return Encoder(definition, end_id)
 
 
-def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether no token reaches from a word into the white space after it, and none depends on what came before."""
+def _splits_at_marks(tokenizer: Tokenizer) -> bool:
+    """Whether no token reaches from a word into the space or punctuation after it, or depends on what came before."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -115,7 +135,7 @@ def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and not getattr(tokenizer.model, "dropout", None)
         and not any(
-            token.rstrip or any(map(str.isspace, token.content))
+            token.rstrip or token.single_word or any(mark in token.content for mark in _MARKS)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -34,8 +34,8 @@ ODD_TEXTS = [
     "word",
     "Two WORDS",
     "1234 #### <|> 56.7",
-    "nul\x00byte\x1cand\x85wide\xa0 spaces　 \n\n  here  it's",
-    "ÀÉ İ ẞ Σ 漢字 \U0001f600\U0001f600 ﻿",
+    "nul\x00byte\x1cand\x85wide\xa0 spaces\u3000 \n\n  here\u2028 it's",
+    "ÀÉ İ ẞ Σ 漢字 \U0001f600\U0001f600 \ufeff",
     "a line\na line\r\na line\n \n \nends <|endoftext|> here ",
     "a" * 1_500,
     "ab " * 700,

@@ -23,7 +23,8 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, awkward_rows, documents, plain_ids, prose, read_texts
 from tests.made_up import frame
 
-PIECES = [*" \n\t\r\x1c\x85\xa0 ᠎  　à…'sa1.", "  ", "'ll", "<|endoftext|>", "the", "\U0001f600"]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000"
+PIECES = [*SPACES, *"à…'sa1.,!×÷ßÿ", "  ", "'ll", "<|endoftext|>", "the", "\U0001f600"]
 
 
 @pytest.fixture(scope="module")
