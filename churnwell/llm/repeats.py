@@ -24,13 +24,15 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from churnwell.errors import ConfigurationError
 from churnwell.llm import frames
 from churnwell.llm.hashing import block_hashes, octets
-from churnwell.llm.suffix_array import Segment, Suffix, repeats_around_seed
+from churnwell.llm.suffix_array import Segment, Suffix, common_prefix, repeats_around_seed
+from churnwell.operators.groups import greatest_per_key, stack
 from churnwell.operators.skew import broadcast_if_small
 
 MIN_LENGTH = 400
 MAX_BUCKET = 512
 
 _SPLIT_FACTOR = 8
+_GROWTH_FACTOR = 32
 _WINDOWS_AT_ONCE = 2**18
 
 Repeats = Iterable[tuple[int, list[Suffix]]]
@@ -50,11 +52,13 @@ def remove_repeats(
 
     The places may lie in one document and may overlap; a string never crosses documents. Adds ``removed_spans``,
     the maximal runs cut, as byte offsets ``start`` and ``stop``, and ``kept_bytes``, the rest. A cut can fall inside
-    a character; with ``whole_characters`` what is left of it goes too, so that the rest is valid UTF-8. A repeated row
-    repeats its text, so both rows lose it.
+    a character; with ``whole_characters`` what is left of it goes too, so that the rest is valid UTF-8.
+
+    Every row comes back, with its other columns. A repeated row repeats its text, so both copies lose it. A null text
+    is empty, and like any text shorter than ``min_length`` loses nothing.
     """
-    covered = _occurrences(docs, _Seeding.of(min_length, max_bucket), text, doc_id, _covered_stretches)
-    runs = _overlap_groups(covered, "doc").groupBy("doc", "group")
+    covered = _occurrences(_texts(docs, text, doc_id), _Seeding.of(min_length, max_bucket), _covered_stretches)
+    runs = _overlap_groups(covered.select("doc", "start", "stop").distinct(), "doc").groupBy("doc", "group")
     spans = runs.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
     key = frames.spare_name(docs, "doc")
     by_doc = spans.groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_list("span")).alias("removed_spans"))
@@ -75,34 +79,26 @@ def maximal_repeats(
     doc_id: str = "doc_id",
     max_bucket: int = MAX_BUCKET,
 ) -> DataFrame:
-    """The groups behind ``remove_repeats``: a row for every occurrence of each maximal repeat.
+    """The groups behind ``remove_repeats``: maximal repeats, with a row for every one of their occurrences.
 
-    Columns: ``repeat_id``, ``length``, ``n_occurrences``, the document's id and ``start``. Buckets see a long repeat
-    as overlapping pieces, which are joined again here. Where a repeat runs through a more frequent passage that is
-    itself ``min_length`` bytes or longer, it is listed as its parts on either side, and the passage as its own group.
+    Columns: ``repeat_id``, ``length``, ``n_occurrences``, the document's id and ``start``. No group can grow by a byte
+    on either side without losing an occurrence, and every repeated window lies in a group that has exactly its
+    occurrences. A long repeat in which every window also occurs elsewhere may be left to those windows' groups.
     """
-    pieces = frames.settle(_occurrences(docs, _Seeding.of(min_length, max_bucket), text, doc_id, _every_occurrence))
-    places = pieces.withColumn(
-        "start", F.explode(F.sequence("start", F.col("stop") - F.col("length"), "stride"))
-    ).select("piece", "length", "doc", "start")
-    origins = frames.settle(places.groupBy("piece").agg(F.min(F.struct("doc", "start"))["start"].alias("origin")))
-
-    # The pieces of one repeat lie in the same documents at the same distances from each other.
-    position = F.xxhash64("doc", F.col("start") - F.col("origin")).cast("decimal(38,0)")
-    layout = F.struct(F.count("*").alias("n_occurrences"), F.sum(position).alias("positions"))
-    shapes = places.join(origins, "piece").groupBy("piece", "origin", "length").agg(layout.alias("layout"))
-    shapes = shapes.withColumns({"start": F.col("origin"), "stop": F.col("origin") + F.col("length")})
-    chains = _overlap_groups(shapes, "layout").groupBy("layout", "group")
-    repeats = chains.agg(F.min_by("piece", "start").alias("piece"), (F.max("stop") - F.min("start")).alias("length"))
+    texts = _texts(docs, text, doc_id)
+    pieces = frames.settle(_occurrences(texts, _Seeding.of(min_length, max_bucket), _every_occurrence))
+    starts = F.explode(F.sequence("start", F.col("stop") - F.col("length"), "stride"))
+    places = pieces.select("piece", "length", "doc", starts.alias("start"))
+    repeats = _grown(_chains(places), places.drop("length"), texts)
     return (
         places.drop("length")
-        .join(frames.settle(repeats), "piece")
+        .join(repeats, "piece")
         .select(
             F.lower(F.hex("piece")).alias("repeat_id"),
             "length",
             "layout.n_occurrences",
             F.col("doc.id").alias(doc_id),
-            "start",
+            (F.col("start") - F.col("shift")).alias("start"),
         )
     )
 
@@ -144,10 +140,13 @@ class _Seeding:
             yield start, seed, len(text)
 
 
-def _occurrences(docs: DataFrame, seeding: _Seeding, text: str, doc_id: str, report: Report) -> DataFrame:
+def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    return docs.select(frames.document_key(doc_id, text).alias("doc"), frames.utf8(text).alias("text"))
+
+
+def _occurrences(texts: DataFrame, seeding: _Seeding, report: Report) -> DataFrame:
     """What ``report`` keeps of the repeats, placed in the documents: ``length`` bytes at ``start``, and again every
     ``stride`` bytes up to ``stop`` if the text is periodic there."""
-    texts = docs.select(frames.document_key(doc_id, text).alias("doc"), frames.utf8(text).alias("text"))
     places = frames.settle(_segment_places(texts, seeding))
     shared_seeds = frames.settle(places.groupBy("seed").agg(F.sum("times").alias("times")).where("times > 1"))
     places = frames.settle(places.join(shared_seeds, "seed", "left_semi"))
@@ -182,17 +181,22 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = places.groupBy("seed", "segment", "lead", "size").agg(
         F.min(F.struct("doc", "start")).alias("place"), (F.sum("times") > 1).alias("copied")
     )
-    request = F.struct("seed", "segment", "lead", "copied", "place.start", "size")
-    requests = distinct.groupBy("place.doc").agg(F.collect_list(request).alias("requests"))
+    return _with_bytes(distinct.select("seed", "segment", "lead", "copied", "place.*", "size"), texts)
+
+
+def _with_bytes(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace ``doc``, ``start`` and ``size`` with the ``text`` there. A negative size reads backwards."""
+    carried = requests.drop("doc", "start", "size")
+    by_doc = requests.groupBy("doc").agg(F.collect_list(F.struct(*carried.columns, "start", "size")).alias("wanted"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, copies in groupby(frames.rows_of(batches), itemgetter(0)):
             _, text, wanted = next(copies)
-            for *segment, start, size in map(dict.values, wanted):
-                yield *segment, text[start : start + size]
+            for *others, start, size in map(dict.values, wanted):
+                yield *others, text[start : start + size] if size > 0 else text[max(start + size, 0) : start][::-1]
 
-    sources = texts.join(frames.settle(requests), "doc")
-    return frames.map_to_rows(sources, read, "seed long, segment binary, lead int, copied boolean, text binary")
+    columns = ", ".join(map(" ".join, [*carried.dtypes, ("text", "binary")]))
+    return frames.map_to_rows(texts.join(frames.settle(by_doc), "doc"), read, columns)
 
 
 def _search(segments: DataFrame, seeding: _Seeding, report: Report) -> DataFrame:
@@ -273,6 +277,50 @@ def _covered_stretches(repeats: Repeats) -> Iterator[tuple[int, int, int, None]]
     return ((segment, start, stops[segment] - start, None) for segment, start in starts.items())
 
 
+def _chains(places: DataFrame) -> DataFrame:
+    """Join the overlapping pieces that buckets see of one long repeat, and name each chain after its first piece.
+
+    Such pieces have one ``layout``: they lie in the same documents at the same distances from each other.
+    """
+    origins = frames.settle(places.groupBy("piece").agg(F.min(F.struct("doc", "start"))["start"].alias("origin")))
+    position = F.xxhash64("doc", F.col("start") - F.col("origin")).cast("decimal(38,0)")
+    layout = F.struct(F.count("*").alias("n_occurrences"), F.sum(position).alias("positions"))
+    pieces = places.join(origins, "piece").groupBy("piece", "origin", "length").agg(layout.alias("layout"))
+    pieces = pieces.withColumns({"start": F.col("origin"), "stop": F.col("origin") + F.col("length")})
+    extent = F.min("start").alias("origin"), (F.max("stop") - F.min("start")).alias("length")
+    chains = _overlap_groups(pieces, "layout").groupBy("layout", "group")
+    return frames.settle(chains.agg(F.min_by("piece", F.struct("start", "stop")).alias("piece"), *extent).drop("group"))
+
+
+def _grown(chains: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Extend the chains for as long as all their occurrences agree; ``shift`` is how far to the left.
+
+    A chain breaks off where it runs into a more frequent passage. What any number of strings have in common is what
+    the least and the greatest of them have, so a group is never gathered.
+    """
+    growing, done, step = chains.withColumn("shift", F.lit(0)), [], _GROWTH_FACTOR
+    agreed = frames.per_array(_common_prefixes, F.struct("least", "greatest"), "int")
+    start, is_left, gain = F.col("start") - F.col("shift"), F.col("is_left"), F.col("gain")
+    while not (done and growing.isEmpty()):
+        ends = places.join(growing, "piece").withColumn("is_left", F.explode(F.lit([True, False])))
+        edge, size = F.when(is_left, start).otherwise(start + F.col("length")), F.when(is_left, -step).otherwise(step)
+        beyond = _with_bytes(ends.select("piece", "is_left", "doc", edge.alias("start"), size.alias("size")), texts)
+        sides = beyond.groupBy("piece", "is_left").agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
+        totals = F.max(F.when(is_left, gain)).alias("left"), F.sum(gain).alias("both"), F.max(gain).alias("most")
+        gains = sides.withColumn("gain", agreed).groupBy("piece").agg(*totals)
+        longer = {"shift": F.col("shift") + F.col("left"), "length": (F.col("length") + F.col("both")).cast("int")}
+        grown = growing.join(gains, "piece").withColumns(longer | {"growing": F.col("most") == step})
+        grown = frames.settle(grown.drop("left", "both", "most"))
+        done.append(grown.where(~F.col("growing")))
+        growing, step = grown.where("growing"), min(step * _GROWTH_FACTOR, frames.CHUNK_BYTES)
+    whole = stack(done).withColumn("origin", F.col("origin") - F.col("shift"))
+    return frames.settle(greatest_per_key(whole, ["layout", "origin"], ["piece"]))
+
+
+def _common_prefixes(pairs: pa.StructArray) -> pa.Array:
+    return pa.array((common_prefix(*pair.as_py().values()) for pair in pairs), pa.int32())
+
+
 def _overlap_groups(spans: DataFrame, within: str) -> DataFrame:
     """Give spans that touch or overlap one ``group`` number. ``within`` never spans more than one text."""
     ordered = Window.partitionBy(within).orderBy("start", "stop")

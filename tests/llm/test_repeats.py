@@ -102,13 +102,26 @@ def test_a_group_lists_every_occurrence_at_the_repeats_full_length(spark):
     }
 
 
-def test_the_groups_are_complete_and_cover_what_is_cut(spark):
+def test_a_repeat_that_runs_through_a_more_frequent_passage_is_one_group(spark):
+    passage, before = prose(1, 600), f"{prose(2, 100)}1"
+    whole = f"{before}{passage}2{prose(3, 100)}"
+    assert groups_of(maximal_repeats(documents(spark, [whole, whole, passage]))) == {
+        frozenset({(0, 0), (1, 0)}): len(whole),
+        frozenset({(0, len(before)), (1, len(before)), (2, 0)}): len(passage),
+    }
+
+
+def test_the_groups_are_maximal_and_complete_and_cover_what_is_cut(spark):
     texts = [*edited_copies(3, 12, 200), "xy" * 40]
     rows, covered = maximal_repeats(documents(spark, texts), 20).collect(), [set() for _ in texts]
     for row in rows:
         repeat = texts[row.doc_id][row.start : row.start + row.length]
-        assert row.n_occurrences == sum(text.startswith(repeat, at) for text in texts for at in range(len(text))) > 1
+        places = [(text, at) for text in texts for at in range(len(text)) if text.startswith(repeat, at)]
+        assert row.n_occurrences == len(places) > 1
+        for neighbours in zip(*((text[:at][-1:], text[at + row.length :][:1]) for text, at in places)):
+            assert "" in neighbours or len(set(neighbours)) > 1
         covered[row.doc_id].update(range(row.start, row.start + row.length))
+    assert len({(row.doc_id, row.start, row.length) for row in rows}) == len(rows)
     cuts = cut_by_counting([text.encode() for text in texts], 20)
     assert covered == [{at for span in spans for at in range(*span)} for spans, _ in cuts]
 
