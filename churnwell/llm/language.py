@@ -71,11 +71,13 @@ def fit_language_model(
     """
     usable = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
     labelled = usable.select(F.col(label).cast("string").alias("label"), frames.utf8(text).alias("text"))
-    sizes = dict(collect_bounded(labelled.groupBy("label").count(), max_training_docs, "languages"))
-    if not sizes:
+    tallies = labelled.groupBy("label").agg(F.count("*").alias("docs"), F.approx_count_distinct("text").alias("texts"))
+    census = collect_bounded(tallies, max_training_docs, "languages")
+    if not census:
         return LanguageModel()
-    languages = tuple(sorted(sizes))
-    idf = (np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1).astype(np.float32)
+    sizes = {row.label: row.texts for row in census}
+    languages, n_docs = tuple(sorted(sizes)), sum(row.docs for row in census)
+    idf = (np.log((1 + n_docs) / (1 + _document_frequencies(labelled))) + 1).astype(np.float32)
 
     vectors = _vectors(_sample(labelled, sizes, max_training_docs // len(sizes)), idf).toArrow()
     fitting, held_out = [], []
@@ -142,7 +144,10 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
-    """Each language's texts with the smallest hashes, ranked. Only about twice the quota is shuffled."""
+    """Each language's texts with the smallest hashes, ranked.
+
+    ``sizes`` estimates the distinct texts, so that about twice the quota is shuffled however many copies there are.
+    """
     shares = F.create_map(*(F.lit(value) for language, size in sizes.items() for value in (language, 2 * quota / size)))
     likely = labelled.withColumn("draw", frames.hash_fraction("text")).where(F.col("draw") < shares[F.col("label")])
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))

@@ -13,6 +13,7 @@ from churnwell.llm.language import fit_language_model, identify_language, ngram_
 from churnwell.llm.softmax import Example, Ftrl
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_rows, odd_corpus, prose, write_corpus
+from tests.made_up import frame
 
 
 def noisy_examples(seed: int, count: int) -> list[Example]:
@@ -73,3 +74,9 @@ def test_one_language_or_none_among_repeated_rows_and_clashing_columns(spark):
 
     untaught = fit_language_model(docs.withColumn("lang", F.lit(None)))
     assert_rows(identify_language(docs, untaught).where(untaught.accepts()).select("lang_pred"), [("und",)] * 5)
+
+
+def test_a_language_whose_documents_are_all_copies_is_still_learned(spark):
+    rows = [(prose(0, 40, "bb"), "bb")] * 2_000 + [(prose(seed, 40), "aa") for seed in range(50)]
+    model = fit_language_model(frame(spark, rows, "text string, lang string"), max_training_docs=10)
+    assert [model.predict(prose(99, 40, name).encode())[0] for name in ("aa", "bb")] == ["aa", "bb"]
