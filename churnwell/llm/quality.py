@@ -16,7 +16,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnwell.errors import ConfigurationError
 from churnwell.llm import frames
@@ -121,7 +120,8 @@ MAX_REPEAT_PERCENT = 50
 DEFAULT_RULES = (
     Rule("too_short", lambda text: text.n_words < MIN_WORDS),
     Rule("repeated_phrases", lambda text: 100 * text.n_repeat_words > MAX_REPEAT_PERCENT * text.n_words),
-    Rule("repeated_lines", lambda text: text.n_dup_lines > 0.3 * text.n_lines),
+    # A title that comes back once or twice is a large share of a short text's lines, but no sign of junk.
+    Rule("repeated_lines", lambda text: text.n_dup_lines > max(0.3 * text.n_lines, 2)),
     Rule("odd_word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),
     Rule("many_symbols", lambda text: text.n_symbols > 0.1 * text.n_words),
     Rule("few_letters", lambda text: text.n_letters < 0.6 * text.word_chars),

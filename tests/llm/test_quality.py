@@ -40,6 +40,7 @@ def test_the_query_measures_as_plain_python_does_and_keeps_what_no_rule_rejects(
     [
         ([], prose(1, 50)),
         ([], prose(1, 200, "cc")),
+        ([], f"title\n{' '.join(prose(1, 60).split())}\ntitle"),
         (["too_short"], prose(1, 49)),
         (["repeated_phrases"], " ".join(prose(1, 40).split() * 2)),
         (["repeated_lines"], "\nmenu\n".join(" ".join(prose(seed, 9).split()) for seed in range(9))),
