@@ -5,7 +5,10 @@
 * Output: ``sharding``, ``packing`` and ``token_files``.
 * ``queries``: each of them with production settings, over a folder of tables.
 
-Unless its docstring says otherwise, an operator reads a null text as an empty one, treats every row as a document
-of its own even if the row or its id is repeated or the id is null, and returns no rows for an empty table. One that
-adds columns keeps the input's other columns and replaces any that has the name of an added one.
+Unless its docstring says otherwise, every operator meets odd input in the same way:
+
+* A null text is an empty one, and a text of any length is read whole.
+* Every row is a document of its own, even if the row or its id is repeated or the id is null.
+* An empty table gives no rows.
+* Further columns pass through, except one with the name of a column that the operator adds, which is replaced.
 """

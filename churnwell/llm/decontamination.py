@@ -41,6 +41,8 @@ def find_contamination(
     it lies in any occurrence of a window. Adds ``n_words``, ``hit_words`` (positions, from 0), ``item_ids`` (sorted
     as text) and ``contaminated``: some words are hit, and ``min_hit_percent`` of all at least.
 
+    Every row comes back, with its other columns. A null text has no words and so is never contaminated.
+
     An item without words matches nothing. Rows with one item id are one item; one with a null id hits words but is
     not listed. The benchmark is broadcast ``max_benchmark_bytes`` at a time, with a pass over the documents for each.
     """

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -14,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from churnwell.session import materialize
+from churnwell.schemas import quoted
+from churnwell.session import materialize, share_package
 
 CHUNK_BYTES = 2**21
 OUTPUT_ROWS = 8_192
@@ -37,7 +36,7 @@ def hash_fraction(*columns: Column | str) -> Column:
 
 def row_hash(frame: DataFrame, but: str | None = None) -> Column:
     """A hash of a row's values and of which are null, to put rows with equal keys in a fixed order."""
-    columns = [F.col(f"`{name.replace('`', '``')}`") for name in frame.columns if name != but]
+    columns = [quoted(name) for name in frame.columns if name != but]
     return F.xxhash64(F.to_json(F.struct(*columns), {"timeZone": "UTC"}))
 
 
@@ -65,7 +64,7 @@ def settle(frame: DataFrame) -> DataFrame:
 
 def per_array(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """Apply a function from one Arrow array to another."""
-    _share_package()
+    share_package(SparkSession.active())
     # The mark stops the optimizer from computing the value a second time for a filter on it.
     return F.arrow_udf(lambda array: function(array), result_type).asNondeterministic()(values)
 
@@ -102,7 +101,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _share_package()
+    share_package(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -132,11 +131,3 @@ def rows_of(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tupl
 def type_of(frame: DataFrame, column: str) -> str:
     """A column's type as a schema string has it."""
     return frame.select(column).dtypes[0][1]
-
-
-def _share_package() -> None:
-    """Let Python workers on this machine import the package from where this process found it."""
-    environment, root = SparkSession.active().sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -47,7 +47,8 @@ def near_duplicate_groups(
     """Each row's id, its ``fingerprint``, and as ``component_id`` the smallest id that it reaches through links.
 
     Fingerprints link if they differ in ``radius`` bits or fewer. Texts without words have the fingerprint 0, which
-    links like any other. ``component_id`` is null only if all ids of the group are.
+    links like any other. ``component_id`` is null only if all ids of the group are. There is a row for every row of
+    ``docs``, repeats included, and no other column is read.
     """
     prints, members, leaders = _group(docs, shingle_words, radius, text, doc_id, max_bucket)
     return (

@@ -57,7 +57,7 @@ def write_token_files(
 
     A null text is just ``end_id``. Null ids come first, and equal ids go by a hash of the text. A shard ends with
     the document that takes it to ``shard_tokens``. ``path`` has to be one that PyArrow reaches from every executor,
-    and must not hold a finished dataset.
+    and must not hold a finished dataset. Repeated rows are all written, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{path}/manifest/_SUCCESS"):
