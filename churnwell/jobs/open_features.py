@@ -10,11 +10,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from churnwell.functions.parsing import parse_as
 from churnwell.jobs.features import exports_in_folder, source_from_folder
 from churnwell.operators.features import MAX_PIVOT_COLUMNS, churn_features, numbered_columns
-from churnwell.schemas import EVENT_TYPES, SOURCE_SCHEMAS, SOURCE_TABLES, STRING, struct
+from churnwell.schemas import EVENT_TYPES, SOURCE_SCHEMAS, SOURCE_TABLES, STRING
 from churnwell.session import collect_bounded, materialize
 from churnwell.sources import csv_files, files
 from churnwell.sources.tables import publish, read_parquet, read_table
@@ -38,8 +38,9 @@ def customers_from_objects(objects: DataFrame, max_columns: int = MAX_PIVOT_COLU
     objects, declared = objects.where(F.col("source_name") == "customers"), SOURCE_SCHEMAS["customers"]
     further = csv_files.header_names(objects).where(~F.col("column_name").isin(declared.names))
     columns = numbered_columns("column", (name for (name,) in collect_bounded(further, max_columns, "columns")))
-    schema = StructType([*declared, *struct(**dict.fromkeys(columns, STRING))])
-    records = csv_files.typed_records(objects, schema, stored_as=columns).select(*schema.names)
+    texts = csv_files.text_records(csv_files.split_into_blocks(objects), [*declared.names, *columns], columns)
+    values = (parse_as(F.col(column), STRING).alias(column) for column in columns)
+    records = csv_files.with_types(texts, declared).select(*declared.names, *values)
     return materialize(_with_exact_names(records, SOURCE_COLUMN, columns))
 
 

@@ -49,14 +49,13 @@ def score_to_log(
     request_id = request_id or f"{to_stamp(scored_at)}-{model.name}-{model.version}"
     request = features.withColumns({"request_id": F.lit(request_id), "scored_at": at(scored_at)})
     entries = log_entries(request, model)
-    logged = list(takewhile(log.has, (f"{request_id}#{part}" for part in count())))
-    batch = f"{request_id}#{len(logged)}"
-    if not logged:
-        log.append(entries, batch)
-        return log.read([batch])
+    if not log.has(request_id):
+        log.append(entries, request_id)
+        return log.read([request_id])
+    logged = [request_id, *takewhile(log.has, (f"{request_id}#{part}" for part in count(1)))]
     missing = materialize(entries.exceptAll(log.read(logged)))
     if not missing.isEmpty():
-        log.append(missing, batch)
+        log.append(missing, f"{request_id}#{len(logged)}")
     return entries
 
 

@@ -53,8 +53,9 @@ def require_setting(spark: SparkSession, name: str) -> None:
 
 def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster that is set like ``spark`` but for ``settings``, which no other job sees."""
-    session = spark.newSession()
-    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+    # newSession() would forget everything that was set since the application started.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

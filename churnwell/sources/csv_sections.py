@@ -26,7 +26,7 @@ from churnwell.errors import ConfigurationError, SourceError
 from churnwell.operators.groups import stack
 from churnwell.operators.skew import broadcast_if_small
 from churnwell.schemas import BOOLEAN, INT, LONG, STRING, struct
-from churnwell.session import materialize, share_package
+from churnwell.session import materialize, separate_session, share_package
 from churnwell.sources import files
 
 PIECE_BYTES = 4 * 2**20
@@ -47,6 +47,7 @@ _PIECE = struct(
     text=STRING,
 )
 _PIECE_KEY = ["object_key", "split", "piece_no", "n_bytes"]
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _WHOLE, _LEAD, _REST = "whole", "lead", "rest"
 
 # A quote opens a field only as its first character.
@@ -71,9 +72,8 @@ def read_objects(
     if overlong:
         raise SourceError(f"the header of {overlong} does not end within {MAX_HEADER_BYTES} bytes")
 
-    # The notes fit only as long as the files, and the settings by which Spark splits them, stay the same.
     placed = pieces.select(*_PIECE_KEY, "text").join(broadcast_if_small(notes), _PIECE_KEY, "left")
-    changed = F.raise_error(F.concat("object_key", F.lit(" changed, or was split differently, between two passes")))
+    changed = F.raise_error(F.concat("object_key", F.lit(" changed while it was being read")))
     placed = placed.where(F.when(F.col("section").isNull(), changed).otherwise(F.col("error").isNull()))
     text = F.when(F.col("unterminated"), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
     lead, rest = F.left(text, "lead_length"), F.substr(text, F.col("lead_length") + 1)
@@ -99,7 +99,10 @@ def _pieces(spark: SparkSession, location: str, encoding: str) -> DataFrame:
         linewise = _LINEWISE_ENCODINGS.fullmatch(codecs.lookup(encoding).name) is not None
     except LookupError as error:
         raise ConfigurationError(str(error)) from error
-    lines = spark.read.text(files.required(spark, location), lineSep="\n", recursiveFileLookup=True).select(
+    # Spark sizes splits by the cores at hand. Both passes must get the same ones, though executors come and go.
+    splits = spark.conf.get(_FEWEST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    reader = separate_session(spark, {_FEWEST_SPLITS: splits}).read
+    lines = reader.text(files.required(spark, location), lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", F.col("value").cast("binary")
     )
     if not linewise:

@@ -130,10 +130,11 @@ def test_files_are_read_from_a_folder_in_a_chosen_encoding(spark, tmp_path):
         read_objects(spark, str(tmp_path / "absent.csv"))
 
 
-def test_one_large_export_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_path, tiny_splits):
+def test_one_large_export_is_parsed_by_many_tasks_even_if_the_split_size_changes(spark, tmp_path, tiny_splits):
     (tmp_path / "product_events.csv").write_text("event_id,event_value\n" + "".join(f"E{n},{n}\n" for n in range(300)))
     events = source_from_folder(spark, str(tmp_path), "product_events").select("event_id", "event_value")
-    assert_rows(events, [(f"E{n}", float(n)) for n in range(300)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "170")
+    assert_rows(frame(spark, [], events.schema).union(events), [(f"E{n}", float(n)) for n in range(300)])
     assert events.selectExpr("spark_partition_id()").distinct().count() > 20
 
 
