@@ -12,79 +12,129 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwell.functions.documents import as_object, as_string
-from churnwell.operators.groups import side_by_side
+from churnwell.operators.groups import side_by_side, stack
 from churnwell.operators.skew import broadcast_if_small
-from churnwell.session import materialize
-from churnwell.sources import json_lines
-from churnwell.sources.raw_zone import SNAPSHOT_KEY, in_snapshots
-from churnwell.sources.tables import publish
+from churnwell.schemas import BOOLEAN, LONG, STRING, struct
+from churnwell.session import local_frame, materialize
+from churnwell.sources import files, json_lines
+from churnwell.sources.raw_zone import SNAPSHOT_KEY, in_snapshots, snapshot_manifest
+from churnwell.sources.tables import read_reports, write_reports
 
 PREVIOUS = "previous_loaded_at_utc"
 
+# ``comparison`` is a hash of a snapshot and the sound one before it, so it changes when either does.
+SNAPSHOT_REPORT = struct(
+    source_name=STRING,
+    loaded_at_utc=STRING,
+    checksum=STRING,
+    records=LONG,
+    malformed_lines=LONG,
+    keyless_records=LONG,
+    left_out=BOOLEAN,
+    previous_loaded_at_utc=STRING,
+    comparison=STRING,
+)
+
+_SNAPSHOT = list(SNAPSHOT_KEY)
 _CHANGE_KEY = [*SNAPSHOT_KEY, "record_key"]
 _SIDES = ("records", "previous_records")
 
 
 def record_changes(lines: DataFrame, primary_keys: Mapping[str, str], output: str) -> DataFrame:
-    """Overwrite ``<output>/changes`` with a row per snapshot and key whose records differ from the load before.
+    """Keep in ``<output>/changes`` a row per snapshot and key whose records differ from the load before.
 
     Records compare as JSON values. A snapshot with a malformed line is left out, so the next one is compared with the
     last sound one. A record counts only if its source's primary key is a non-empty JSON string in it.
     ``<output>/snapshots`` reports both: which snapshots are ``left_out``, and how many ``keyless_records`` each has.
+
+    Every run takes the checksums of all snapshots, but parses and compares only around those that are new or changed.
+    The report is written last, so a run that stops is done over. Returns the changes of the snapshots in ``lines``.
     """
-    records = materialize(_keyed_records(lines, primary_keys))
-    snapshots = publish(_snapshot_report(records), f"{output}/snapshots")
-    versions = materialize(_count_versions(records.dropna(subset="record_key"), snapshots.where(~F.col("left_out"))))
+    earlier = materialize(read_reports(lines.sparkSession, f"{output}/snapshots", SNAPSHOT_REPORT))
+    checksum = F.sha2(F.concat_ws("/", "checksum", _key_name(primary_keys)), 256).alias("checksum")
+    contents = materialize(snapshot_manifest(lines).select(*_SNAPSHOT, checksum))
+    known = contents.join(earlier, contents.columns).drop("checksum")
 
-    now, before = map(F.col, _SIDES)
-    kind = F.when(before == 0, "inserted").when(now == 0, "deleted").when(F.col("_replaced"), "updated")
-    keys = versions.groupBy(*_CHANGE_KEY, PREVIOUS).agg(
-        *_totals(), F.bool_or(now != before).alias("_changed"), _one_sided().alias("_replaced")
-    )
-    changes = keys.where("_changed").withColumn("change_type", kind.otherwise("repeats_changed"))
-    changes = materialize(changes.select(*_CHANGE_KEY, PREVIOUS, "change_type", *_SIDES))
+    def records_of(snapshots: DataFrame) -> DataFrame:
+        chosen = broadcast_if_small(materialize(snapshots.select(*_SNAPSHOT)))
+        return _keyed_records(in_snapshots(lines).join(chosen, _SNAPSHOT, "left_semi"), primary_keys)
 
-    fields = _changed_fields(versions, changes.where(F.col("change_type") == "updated"))
-    described = side_by_side([changes, fields], _CHANGE_KEY)
-    return publish(described.withColumn("changed_fields", F.coalesce("changed_fields", F.array())), f"{output}/changes")
+    fresh = materialize(records_of(contents.join(known, _SNAPSHOT, "left_anti")))
+    report = materialize(_with_comparisons(stack([known, _count_records(fresh)]).join(contents, _SNAPSHOT)))
+    due = report.join(earlier, "comparison", "left_anti")
+    roles = materialize(_roles(due.where(~F.col("left_out"))))
+    records = fresh.union(records_of(known.join(roles, _SNAPSHOT, "left_semi"))).dropna(subset="record_key")
+    placed = records.join(broadcast_if_small(roles), _SNAPSHOT).select("source_name", "record_key", "record", "role.*")
+
+    superseded = earlier.join(due, _SNAPSHOT, "left_semi").select("comparison")
+    stored = _store(_compare(placed), superseded, f"{output}/changes")
+    write_reports(report, f"{output}/snapshots")
+    return stored.join(broadcast_if_small(report.select("comparison")), "comparison", "left_semi").drop("comparison")
+
+
+def _key_name(primary_keys: Mapping[str, str]) -> Column:
+    names = (F.when(F.col("source_name") == source, name) for source, name in primary_keys.items())
+    return F.coalesce(*names, F.lit(None).cast("string"))
 
 
 def _keyed_records(lines: DataFrame, primary_keys: Mapping[str, str]) -> DataFrame:
     """Each line with its key, and its ``record`` in a form that is the same for equal values."""
-    key_names = (F.when(F.col("source_name") == source, name) for source, name in primary_keys.items())
-    key = as_string(as_object(F.col("document"))[F.coalesce(*key_names, F.lit(None).cast("string"))])
-    return json_lines.documents(in_snapshots(lines), keep_blank=True).select(
-        *SNAPSHOT_KEY,
+    key = as_string(as_object(F.col("document"))[_key_name(primary_keys)])
+    return json_lines.documents(lines, keep_blank=True).select(
+        *_SNAPSHOT,
         json_lines.is_well_formed().alias("well_formed"),
         F.nullif(key, F.lit("")).alias("record_key"),
         F.to_json("document").alias("record"),
     )
 
 
-def _snapshot_report(records: DataFrame) -> DataFrame:
+def _count_records(records: DataFrame) -> DataFrame:
     keyless = F.count_if(F.col("well_formed") & F.col("record_key").isNull()).alias("keyless_records")
-    counts = records.groupBy(*SNAPSHOT_KEY).agg(*json_lines.line_counts(F.col("well_formed")), keyless)
-    return counts.withColumn("left_out", F.col("malformed_lines") > 0)
+    return records.groupBy(*_SNAPSHOT).agg(*json_lines.line_counts(F.col("well_formed")), keyless)
 
 
-def _count_versions(records: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """How often each snapshot and the one before it have each distinct record.
+def _with_comparisons(counts: DataFrame) -> DataFrame:
+    snapshot = F.struct(*_SNAPSHOT, "checksum")
+    loads = Window.partitionBy("source_name", "left_out").orderBy("loaded_at_utc")
+    previous = F.when(~F.col("left_out"), F.lag(snapshot).over(loads))
+    comparison = F.sha2(F.to_json(F.array(snapshot, previous)), 256)
+    judged = counts.withColumn("left_out", F.col("malformed_lines") > 0)
+    return judged.withColumns({PREVIOUS: previous["loaded_at_utc"], "comparison": comparison})
 
-    A record enters two comparisons: its own snapshot's, and the next one's as a previous record.
-    """
-    loads, stamp = Window.partitionBy("source_name").orderBy("loaded_at_utc"), F.col("loaded_at_utc")
-    neighbours = snapshots.select(
-        *SNAPSHOT_KEY, F.lag(stamp).over(loads).alias("_before"), F.lead(stamp).over(loads).alias("_after")
-    )
 
-    def role(current: Column, previous: Column, is_current: bool) -> Column:
-        counts = (F.lit(int(count)).alias(side) for side, count in zip(_SIDES, (is_current, not is_current)))
-        return F.struct(current.alias("loaded_at_utc"), previous.alias(PREVIOUS), *counts)
+def _roles(comparisons: DataFrame) -> DataFrame:
+    """For both snapshots of each comparison, the ``role`` that its records have there."""
+
+    def side(stamp: str, *counts: int) -> DataFrame:
+        weights = (F.lit(count).alias(name) for name, count in zip(_SIDES, counts))
+        role = F.struct("comparison", "loaded_at_utc", PREVIOUS, *weights).alias("role")
+        return comparisons.select("source_name", role, F.col(stamp).alias("loaded_at_utc"))
+
+    return side("loaded_at_utc", 1, 0).union(side(PREVIOUS, 0, 1))
+
 
-    roles = F.array(role(stamp, F.col("_before"), True), role(F.col("_after"), stamp, False))
-    placed = records.join(broadcast_if_small(materialize(neighbours)), list(SNAPSHOT_KEY))
-    both = placed.select("source_name", "record_key", "record", F.inline(roles)).where(stamp.isNotNull())
-    return both.groupBy(*_CHANGE_KEY, PREVIOUS, "record").agg(*_totals())
+def _compare(records: DataFrame) -> DataFrame:
+    group = [*_CHANGE_KEY, PREVIOUS, "comparison"]
+    versions = materialize(records.groupBy(*group, "record").agg(*_totals()))
+    now, before = map(F.col, _SIDES)
+    kind = F.when(before == 0, "inserted").when(now == 0, "deleted").when(F.col("_replaced"), "updated")
+    differences = F.bool_or(now != before).alias("_changed"), _one_sided().alias("_replaced")
+    keys = versions.groupBy(*group).agg(*_totals(), *differences).where("_changed")
+    changes = materialize(keys.select(*group, kind.otherwise("repeats_changed").alias("change_type"), *_SIDES))
+    fields = _changed_fields(versions, changes.where(F.col("change_type") == "updated"))
+    described = side_by_side([changes, fields], _CHANGE_KEY)
+    return described.withColumn("changed_fields", F.coalesce("changed_fields", F.array()))
+
+
+def _store(changes: DataFrame, superseded: DataFrame, path: str) -> DataFrame:
+    """Write a partition per comparison, empty those that a late file has made void, and read the whole table."""
+    spark = changes.sparkSession
+    files.claim(spark, path)
+    nothing = local_frame(spark, [], changes.drop("comparison").schema)
+    for (comparison,) in superseded.toLocalIterator():
+        nothing.write.parquet(f"{path}/comparison={comparison}", mode="overwrite")
+    changes.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="comparison")
+    return spark.read.schema(changes.schema).parquet(files.literally(path))
 
 
 def _changed_fields(versions: DataFrame, updated: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ import json
 import re
 from collections import Counter, defaultdict
 
+from churnwell.jobs import raw_changes
 from churnwell.plans.ingestion import raw_snapshot_changes
 from churnwell.schemas import SOURCE_KEYS
 from tests.compare import assert_rows
 from tests.made_up import read_rows, write_tables
+from tests.stops import stopped_at
 
 
 def sound_snapshots(data_dir):
@@ -69,5 +71,28 @@ def test_changes_worked_out_by_hand_are_recorded_once(spark, tmp_path):
             ("3", "gone", "1", "deleted", 0, 1, []),
         ],
     )
-    report = spark.read.parquet(str(tmp_path / "out/snapshots")).select("loaded_at_utc", "left_out", "keyless_records")
+    report = spark.read.json(str(tmp_path / "out/snapshots")).select("loaded_at_utc", "left_out", "keyless_records")
     assert_rows(report, [("1", False, 0), ("2", True, 0), ("3", False, 1)])
+
+
+def test_late_files_redo_only_the_comparisons_that_they_touch(spark, tmp_path):
+    def deliver(part, **keys):
+        lines = [
+            (f"customers/loaded_at={stamp}/{part}.jsonl", line_no, json.dumps({"customer_id": key}))
+            for stamp, of_snapshot in keys.items()
+            for line_no, key in enumerate(of_snapshot, 1)
+        ]
+        return write_tables(tmp_path, {"staged_lines": lines}, part)
+
+    output = str(tmp_path / "out")
+    raw_snapshot_changes(spark, deliver(0, t1="ab", t2="a", t4="abc"), output)
+    first = spark.read.parquet(f"{output}/changes")
+    oldest = first.where("loaded_at_utc = 't1'").selectExpr("input_file_name()").first()[0]
+    data_dir = deliver(1, t2="b", t3="abc", t5="bc")
+    with stopped_at(raw_changes, "write_reports"):
+        raw_snapshot_changes(spark, data_dir, output)
+
+    expected = [("t1", "a", "inserted"), ("t1", "b", "inserted"), ("t3", "c", "inserted"), ("t5", "a", "deleted")]
+    for changes in (raw_snapshot_changes(spark, data_dir, output), spark.read.parquet(f"{output}/changes")):
+        assert_rows(changes.select("loaded_at_utc", "record_key", "change_type"), expected)
+    assert oldest in changes.inputFiles()
