@@ -107,5 +107,6 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name the class takes one call to the JVM, instead of one for each package on the way.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
