@@ -6,6 +6,7 @@ Prediction reads each whole text once and shuffles nothing.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwell.errors import ConfigurationError
 from churnwell.llm import frames
 from churnwell.llm.softmax import Example, Ftrl, SoftmaxModel
 from churnwell.session import collect_bounded
@@ -23,6 +25,7 @@ from churnwell.session import collect_bounded
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 MAX_TRAINING_DOCS = 3_000
+MAX_TRAINING_BYTES = 128 * 2**20
 LONGEST_NGRAM = 4
 FEATURE_BITS = 18
 
@@ -62,13 +65,17 @@ def fit_language_model(
     label: str = "lang",
     max_training_docs: int = MAX_TRAINING_DOCS,
     optimizer: Ftrl = Ftrl(),
+    max_training_bytes: int = MAX_TRAINING_BYTES,
 ) -> LanguageModel:
     """Learn from the documents that have a label and a letter; no other column is looked at.
 
     The weights and the temperature come from at most ``max_training_docs`` distinct texts, equally many per language
-    as far as there are, picked by hash. More languages than that is an error. The model does not depend on the order
-    or the partitioning of the rows.
+    as far as there are, picked by hash. More languages than that is an error. A book's vector can take megabytes, so
+    a language gets no further text once its vectors fill its equal share of ``max_training_bytes``. The model does not
+    depend on the order or the partitioning of the rows.
     """
+    if max_training_docs < 1 or max_training_bytes < 1:
+        raise ConfigurationError("max_training_docs and max_training_bytes must be at least 1")
     usable = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
     labelled = usable.select(F.col(label).cast("string").alias("label"), frames.utf8(text).alias("text"))
     tallies = labelled.groupBy("label").agg(F.count("*").alias("docs"), F.approx_count_distinct("text").alias("texts"))
@@ -79,7 +86,8 @@ def fit_language_model(
     languages, n_docs = tuple(sorted(sizes)), sum(row.docs for row in census)
     idf = (np.log((1 + n_docs) / (1 + _document_frequencies(labelled))) + 1).astype(np.float32)
 
-    vectors = _vectors(_sample(labelled, sizes, max_training_docs // len(sizes)), idf).toArrow()
+    sample = _sample(labelled, sizes, max_training_docs // len(sizes))
+    vectors = _vectors(sample, idf, max_training_bytes / len(sizes)).toArrow()
     fitting, held_out = [], []
     order = pc.sort_indices(vectors, [(name, "ascending") for name in ("rank", "label", "part")])
     for row in order.to_pylist():
@@ -144,7 +152,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
-    """Each language's texts with the smallest hashes, ranked.
+    """Each language's texts with the smallest hashes, in one partition and in the order of their ``rank``.
 
     ``sizes`` estimates the distinct texts, so that about twice the quota is shuffled however many copies there are.
     """
@@ -154,11 +162,14 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame
     return likely.distinct().select(rank.alias("rank"), "label", "text").where(F.col("rank") <= quota)
 
 
-def _vectors(sample: DataFrame, idf: np.ndarray) -> DataFrame:
-    """The vectors of each text and of its excerpts."""
+def _vectors(sample: DataFrame, idf: np.ndarray, bytes_per_language: float) -> DataFrame:
+    """The vectors of each text and of its excerpts, up to the text that fills its language's bytes."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        filled: Counter[str] = Counter()
         for rank, label, text in frames.rows_of(batches):
+            if filled[label] >= bytes_per_language:
+                continue
             parts = [_normalize(text)]
             words, chance = parts[0].split(), Random(rank)
             for length in _EXCERPT_WORDS:
@@ -166,7 +177,9 @@ def _vectors(sample: DataFrame, idf: np.ndarray) -> DataFrame:
                     start = chance.randrange(len(words) - length + 1)
                     parts.append(f" {' '.join(words[start : start + length])} ")
             for number, part in enumerate(parts):
-                yield rank, label, number, *_tf_idf(part, idf)
+                features, values = _tf_idf(part, idf)
+                filled[label] += features.nbytes + values.nbytes
+                yield rank, label, number, features, values
 
     columns = "rank int, label string, part int, features array<int>, values array<float>"
     return frames.map_to_rows(sample, vectorize, columns, batch_rows=512)

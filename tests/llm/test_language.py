@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
@@ -80,3 +81,15 @@ def test_a_language_whose_documents_are_all_copies_is_still_learned(spark):
     rows = [(prose(0, 40, "bb"), "bb")] * 2_000 + [(prose(seed, 40), "aa") for seed in range(50)]
     model = fit_language_model(frame(spark, rows, "text string, lang string"), max_training_docs=10)
     assert [model.predict(prose(99, 40, name).encode())[0] for name in ("aa", "bb")] == ["aa", "bb"]
+
+
+def test_long_texts_fill_the_sample_by_their_size_in_any_partitioning(spark):
+    rows = [(prose(seed, 2_000, name), name) for seed in range(40) for name in ("aa", "bb")]
+    docs, optimizer = frame(spark, rows, "text string, lang string"), Mock(wraps=Ftrl())
+    one, other = (
+        fit_language_model(docs.repartition(parts), optimizer=optimizer, max_training_bytes=60_000) for parts in (1, 7)
+    )
+    sizes = [example.features.nbytes + example.values.nbytes for example in optimizer.fit.call_args.args[0]]
+    assert 30_000 < sum(sizes) < 60_000 + 4 * max(sizes)
+    np.testing.assert_array_equal(one.classifier.weights, other.classifier.weights)
+    assert [one.predict(prose(99, 40, name).encode())[0] for name in ("aa", "bb")] == ["aa", "bb"]
