@@ -82,3 +82,12 @@ def test_one_row_of_each_group_stays_among_repeated_rows_null_ids_and_clashing_c
     docs = awkward_rows(spark, prose(3, 100), "_doc", "_copy", "root", "fingerprint")
     assert_rows(drop_near_duplicates(docs), set(docs.collect()))
     assert_rows(near_duplicate_groups(docs).drop("fingerprint"), [(1, 1)] * 3 + [(None, None)] * 2)
+
+
+def test_copies_of_one_row_are_thinned_out_before_their_texts_are_shuffled(spark, as_if_large, capsys):
+    copies = spark.range(3_000, numPartitions=8).selectExpr("1L AS doc_id", "'ka lo mi' || left('', id) AS text")
+    kept = drop_near_duplicates(copies)
+    kept.explain()
+    on_the_way_to_the_first_shuffle = capsys.readouterr().out.partition("Range (")[0].rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in on_the_way_to_the_first_shuffle
+    assert_rows(kept, [(1, "ka lo mi")])
