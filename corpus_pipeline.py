@@ -3,25 +3,28 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given, further ones included and untouched. An empty table stays empty.
 
-    spark-submit corpus_pipeline.py <folder of tables> <output folder>
+    spark-submit corpus_pipeline.py <folder of tables> <output folder> [--resume]
 """
 
 from __future__ import annotations
 
-import sys
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwell.functions.checksums import data_version
 from churnwell.llm.decontamination import find_contamination
 from churnwell.llm.language import fit_language_model, identify_language
 from churnwell.llm.packing import pack_documents
 from churnwell.llm.queries import read_corpus_table
 from churnwell.llm.repeats import remove_repeats
 from churnwell.llm.simhash import drop_near_duplicates
+from churnwell.operators.groups import stack
 from churnwell.session import build_session, run_folder
-from churnwell.sources.tables import publish
+from churnwell.sources import files
+from churnwell.sources.tables import publish, read_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,15 +76,32 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet under ``output`` and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet under ``output`` and read from there.
+
+    A finished stage notes which files it was made from. With ``resume`` it is not run again unless its input or the
+    benchmark has changed since, so a run that stopped loses one stage's work at most. A change of the code or the
+    tokenizer is not noticed; run without ``resume`` after one.
+    """
     output = output or run_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, benchmark = (read_corpus_table(spark, sf_dir, table) for table in ("documents", "benchmark"))
     for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), f"{output}/{name}")
+        folder = f"{output}/{name}"
+        made_from = f"{folder}/_from_{_files_version(docs, benchmark)}"
+        if not (resume and files.exists(spark, made_from)):
+            publish(stage(spark, docs, sf_dir), folder)
+            files.touch(spark, made_from)
+        docs = read_parquet(spark, files.literally(folder))
     return docs
 
 
+def _files_version(*tables: DataFrame) -> str:
+    """A checksum of the names, sizes and times of the files that hold the tables' rows. No column is read."""
+    changed = F.unix_micros("_metadata.file_modification_time").alias("changed")
+    described = [table.select("_metadata.file_path", "_metadata.file_size", changed) for table in tables]
+    return data_version(stack(described).distinct())
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Rename the columns that are only carried along, so that none that an operator adds can replace one."""
     used = ("doc_id", "text", "n_chars")
@@ -94,4 +114,9 @@ def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run(build_session("corpus pipeline"), *sys.argv[1:])
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result")
+    parser.add_argument("--resume", action="store_true", help="keep the finished stages whose input is unchanged")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output, arguments.resume)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm.corpus import SYLLABLES, awkward_rows, plain_ids, prose, write_corpus
+from tests.stops import stopped_at
 
 
 def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
@@ -49,3 +52,25 @@ def test_stages_carry_clashing_columns_and_cope_with_repeated_rows(spark, odd_di
         result = stage(spark, docs, odd_dir)
         rows = result.collect()
         assert result.dtypes == docs.dtypes and len(rows) == n_kept and set(rows) <= set(docs.collect())
+
+
+def test_a_resumed_run_repeats_only_the_stages_that_are_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    stages = {name: Mock(side_effect=lambda spark, docs, sf_dir: docs) for name in ("first", "second", "third")}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    data_dir = write_corpus(tmp_path, {"documents": [(1, "ka lo", "aa", "made up", 5)], "benchmark": [(1, "mi ta")]})
+
+    def rows_and_calls(resume: bool) -> tuple[int, list[int]]:
+        result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages [1]"), resume)
+        return result.count(), [stage.call_count for stage in stages.values()]
+
+    def add_file(table: str) -> None:
+        pq.write_table(pq.read_table(tmp_path / f"{table}.parquet"), tmp_path / f"{table}.parquet/late.parquet")
+
+    with stopped_at(corpus_pipeline, "publish", call_no=2, after=True):
+        rows_and_calls(resume=False)
+    assert rows_and_calls(resume=True) == rows_and_calls(resume=True) == (1, [1, 2, 1])
+    add_file("documents")
+    assert rows_and_calls(resume=True) == (2, [2, 3, 2])
+    add_file("benchmark")
+    assert rows_and_calls(resume=True) == (2, [3, 4, 3])
+    assert rows_and_calls(resume=False) == (2, [4, 5, 4])
