@@ -7,6 +7,7 @@ import math
 from dataclasses import replace
 from random import Random
 from statistics import fmean
+from threading import Barrier
 from unittest.mock import PropertyMock, patch
 
 import numpy as np
@@ -319,3 +320,18 @@ def test_deep_forests_are_fitted_one_at_a_time(examples):
         forests = replace(candidates.RANDOM_FOREST, grid={"trees": (2, 3), "depth": (2, None)})
         grid_search([forests], examples, TrainingSettings(folds=2))
     assert len(most) == 9 and max(most) == 1
+
+
+def test_a_deep_forest_does_not_wait_for_the_folds_of_other_candidates(examples):
+    both_begun, first_fits, fit_family = Barrier(2, timeout=30), {}, Candidate.fit_family
+
+    def meeting(candidate, data, family, seed):
+        if first_fits.setdefault(candidate.name, data) is data:
+            both_begun.wait()
+        return fit_family(candidate, data, family, seed)
+
+    forest = replace(candidates.RANDOM_FOREST, grid={"trees": (2,), "depth": (None,)})
+    logistic = replace(candidates.LOGISTIC_REGRESSION, grid={"C": (0.1,)})
+    with patch.object(Candidate, "fit_family", meeting):
+        searches = grid_search([forest, logistic], examples, TrainingSettings(folds=2))
+    assert [search.candidate for search in searches] == [forest, logistic]
