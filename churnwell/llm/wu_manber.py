@@ -1,20 +1,24 @@
 """Searching for many byte strings at once (Wu and Manber, "A fast algorithm for multi-pattern searching", 1994).
 
-The text is cut into lanes with a cursor each, so that NumPy moves thousands of cursors in one step.
+The text is cut into lanes with a cursor each, so that NumPy moves thousands of cursors in one step. Patterns written
+from one template all fall into one bucket; such a bucket is kept in order and searched by halving.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 
 from churnwell.llm.hashing import block_hashes, octets
+from churnwell.llm.suffix_array import common_prefix
 
 # The shortest pattern limits every shift, so patterns get tables by length: from each of these to the next.
 _LENGTH_CLASSES = (1, 6, 12, 24, 48)
 _LONGEST_HEAD = 64
 _LANE_BYTES = 1_024
+_LARGEST_SCANNED_BUCKET = 16
 
 
 class PatternSet:
@@ -28,15 +32,35 @@ class PatternSet:
             _Tables(blocks, np.flatnonzero(classes == number), starts, int(lengths[classes == number].min()))
             for number in np.unique(classes)
         ]
+        self.longest_crowded = 0
+        for tables in self.tables:
+            for bucket in tables.crowded_buckets():
+                bucket[:] = sorted(bucket.tolist(), key=self._spelling)
+                self.longest_crowded = max(self.longest_crowded, int(lengths[bucket].max()))
 
     def find(self, text: bytes) -> Iterator[tuple[int, int]]:
         """The position and the pattern's number of every occurrence, overlapping ones too, in no particular order."""
         blocks = octets(text)
         for tables in self.tables:
             for positions in tables.stops(blocks):
-                for position, pattern in tables.candidates(blocks, positions):
-                    if text.startswith(self.source[self.starts[pattern] : self.stops[pattern]], position):
-                        yield position, pattern
+                for position, bucket in tables.buckets(blocks, positions):
+                    crowded = len(bucket) > _LARGEST_SCANNED_BUCKET
+                    for pattern in self._narrowed(bucket, text, position) if crowded else bucket.tolist():
+                        if text.startswith(self._spelling(pattern), position):
+                            yield position, pattern
+
+    def _narrowed(self, bucket: np.ndarray, text: bytes, position: int) -> Iterator[int]:
+        """A few patterns of a sorted bucket, among which are all that occur at ``position``.
+
+        Whatever the text there begins with is also the beginning of the last pattern that does not sort after it.
+        """
+        ahead, stop = text[position : position + self.longest_crowded], len(bucket)
+        while (stop := bisect_right(bucket, ahead, 0, stop, key=self._spelling) - 1) >= 0:
+            yield int(bucket[stop])
+            ahead = ahead[: common_prefix(ahead, self._spelling(bucket[stop]))]
+
+    def _spelling(self, pattern: int) -> bytes:
+        return self.source[self.starts[pattern] : self.stops[pattern]]
 
 
 class _Tables:
@@ -70,14 +94,19 @@ class _Tables:
             running = cursors < ends
             cursors, ends = cursors[running], ends[running]
 
-    def candidates(self, blocks: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, int]]:
+    def buckets(self, blocks: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The patterns to test at each position: those in its suffix's bucket that also begin like it."""
         keys = self._keys(blocks, positions)
         firsts, stops = self.keys.searchsorted(keys, "left"), self.keys.searchsorted(keys, "right")
         filled = firsts < stops
         for position, first, stop in zip(positions[filled].tolist(), firsts[filled], stops[filled]):
-            for pattern in self.patterns[first:stop].tolist():
-                yield position, pattern
+            yield position, self.patterns[first:stop]
+
+    def crowded_buckets(self) -> Iterator[np.ndarray]:
+        """The buckets that are too large to scan, as views that can be reordered."""
+        _, firsts, sizes = np.unique(self.keys, return_index=True, return_counts=True)
+        crowded = sizes > _LARGEST_SCANNED_BUCKET
+        return (self.patterns[first : first + size] for first, size in zip(firsts[crowded], sizes[crowded]))
 
     def _slots(self, blocks: np.ndarray) -> np.ndarray:
         return (block_hashes(blocks, self.block) >> (64 - self.bits)).view(np.int64)
