@@ -32,6 +32,8 @@ FEATURE_BITS = 18
 # Whole documents are told apart by a few n-grams. Excerpts of so many words teach the model short texts too.
 _EXCERPT_WORDS = (2, 5, 16)
 _CALIBRATE_ONE_IN = 5
+# Texts drawn beyond twice the quota, so that chance leaves no small quota unfilled.
+_SPARE_DRAWS = 32
 _CHARACTERS_AT_ONCE = 2**18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # For bytes.translate: a space for each ASCII character that is no letter.
@@ -156,7 +158,8 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame
 
     ``sizes`` estimates the distinct texts, so that about twice the quota is shuffled however many copies there are.
     """
-    shares = F.create_map(*(F.lit(value) for language, size in sizes.items() for value in (language, 2 * quota / size)))
+    draws = 2 * quota + _SPARE_DRAWS
+    shares = F.create_map(*(F.lit(value) for language, size in sizes.items() for value in (language, draws / size)))
     likely = labelled.withColumn("draw", frames.hash_fraction("text")).where(F.col("draw") < shares[F.col("label")])
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     return likely.distinct().select(rank.alias("rank"), "label", "text").where(F.col("rank") <= quota)

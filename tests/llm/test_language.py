@@ -93,3 +93,10 @@ def test_long_texts_fill_the_sample_by_their_size_in_any_partitioning(spark):
     assert 30_000 < sum(sizes) < 60_000 + 4 * max(sizes)
     np.testing.assert_array_equal(one.classifier.weights, other.classifier.weights)
     assert [one.predict(prose(99, 40, name).encode())[0] for name in ("aa", "bb")] == ["aa", "bb"]
+
+
+def test_every_language_gets_its_text_when_the_sample_allows_only_one_each(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(f"{letter * 6} {number}", letter) for letter in letters for number in range(200)]
+    model = fit_language_model(frame(spark, rows, "text string, lang string"), max_training_docs=len(letters))
+    assert "".join(model.predict(letter.encode() * 6)[0] for letter in letters) == letters
