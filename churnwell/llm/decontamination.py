@@ -1,12 +1,13 @@
-"""Finding the passages of benchmark items in documents, with a Wu-Manber search in every task and no shuffle."""
+"""Finding the passages of benchmark items in documents, with a Wu-Manber search in every task."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from churnwell.errors import ConfigurationError
 from churnwell.llm import frames
 from churnwell.llm.words import WordStream
 from churnwell.llm.wu_manber import PatternSet
+from churnwell.operators.groups import stack
 from churnwell.operators.ordering import with_running
+from churnwell.operators.skew import broadcast_if_small
 from churnwell.session import materialize
 
 WINDOW_WORDS = 13
@@ -45,42 +48,75 @@ def find_contamination(
 
     An item without words matches nothing. Rows with one item id are one item; one with a null id hits words but is
     not listed. The benchmark is broadcast ``max_benchmark_bytes`` at a time, with a pass over the documents for each.
+    One part needs no shuffle. Of further passes only the hits are stored, and joined to the documents once.
     """
     if window_words < 1 or max_benchmark_bytes < 1:
         raise ConfigurationError("window_words and max_benchmark_bytes must be at least 1")
-    name, more = frames.spare_name(docs, "found"), frames.spare_name(docs, "more")
-    found = F.col(name)
-    for number, part in enumerate(_parts(benchmark, max_benchmark_bytes)):
-        items = part.toArrow()
-        windows = _Windows(items["item_id"].to_pylist(), items["text"].to_pylist(), window_words)
-        hits = _hits(docs.sparkSession.sparkContext.broadcast(windows), text)
-        if number == 0:
-            docs = docs.withColumn(name, hits)
-        else:
-            merged = (
-                F.sort_array(F.array_union(found[field], F.col(more)[field])).alias(field)
-                for field in ("hit_words", "item_ids")
-            )
-            docs = materialize(docs).withColumn(more, hits)
-            docs = docs.withColumn(name, F.struct(found["n_words"].alias("n_words"), *merged)).drop(more)
+    first, *further = _parts(benchmark, window_words, max_benchmark_bytes)
+    found = frames.with_fields(docs, _hits(_share(first, window_words), text))
+    if further:
+        key, more = frames.spare_name(found, "digest"), frames.spare_name(found, "more")
+        passes = stack([_texts_hit(docs, _share(part, window_words), text) for part in further])
+        by_text = frames.settle(passes.groupBy(F.col("digest").alias(key)).agg(F.collect_list("hits").alias(more)))
+        merged = {
+            field: F.coalesce(F.sort_array(F.array_union(field, F.flatten(F.col(more)[field]))), field)
+            for field in ("hit_words", "item_ids")
+        }
+        found = found.withColumn(key, _digest(text)).join(broadcast_if_small(by_text), key, "left")
+        found = found.withColumns(merged).drop(key, more)
 
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-    return frames.with_fields(docs, found).drop(name).withColumn("contaminated", contaminated)
+    return found.withColumn("contaminated", contaminated)
 
 
-def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The items in parts that exceed ``max_bytes`` by less than one item. There is always a part."""
+def _parts(benchmark: DataFrame, window_words: int, max_bytes: int) -> list[DataFrame]:
+    """The items in parts of about ``max_bytes``: twice that and one window at most. There is always a part."""
     items = benchmark.select(F.col("item_id").cast("string"), frames.utf8("text").alias("text"))
     size = F.octet_length("text").cast("long") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + _ITEM_BYTES
     if (items.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
         return [items]
+    too_long = F.octet_length("text") > max_bytes
+    items = items.where(~too_long).union(_in_pieces(items.where(too_long), window_words, max_bytes))
     running = with_running(items.distinct().withColumn("size", size), {"size": F.sum}, items.columns)
     dealt = materialize(running.withColumn("part", F.floor((F.col("size_so_far") - F.col("size")) / max_bytes)))
     numbers = sorted(row.part for row in dealt.select("part").distinct().collect())
     return [dealt.where(F.col("part") == number).select(*items.columns) for number in numbers]
 
 
+def _in_pieces(items: DataFrame, window_words: int, max_bytes: int) -> DataFrame:
+    """Cut items into overlapping pieces that together have the same windows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for item_id, text in frames.rows_of(batches, step=1):
+            stream = WordStream([text])
+            width = min(stream.counts[0], window_words)
+            starts = stream.gaps[: stream.counts[0] - width + 1]
+            for first, stop in pairwise([*np.flatnonzero(np.diff(starts // max_bytes, prepend=-1)), len(starts)]):
+                yield item_id, stream.data[starts[first] : stream.gaps[stop - 1 + width]]
+
+    return frames.map_to_rows(items, cut, "item_id string, text binary", batch_rows=1)
+
+
+def _share(part: DataFrame, window_words: int) -> Broadcast[_Windows]:
+    items = part.toArrow()
+    windows = _Windows(items["item_id"].to_pylist(), items["text"].to_pylist(), window_words)
+    return part.sparkSession.sparkContext.broadcast(windows)
+
+
+def _texts_hit(docs: DataFrame, windows: Broadcast[_Windows], text: str) -> DataFrame:
+    """The stored ``hits`` of each distinct text that has any, by its ``digest``. The windows are then let go."""
+    searched = docs.select(frames.utf8(text).alias("text")).withColumn("hits", _hits(windows, "text"))
+    hit = searched.where(F.size("hits.hit_words") > 0).select(_digest("text").alias("digest"), "hits")
+    stored = frames.settle(hit.distinct())
+    windows.unpersist()
+    return stored
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(frames.utf8(text), 256))
+
+
 def _hits(windows: Broadcast[_Windows], text: str) -> Column:
     columns = "n_words long, hit_words array<int>, item_ids array<string>"
     return frames.per_chunk(lambda texts: windows.value.search(texts), text, columns)
@@ -99,11 +135,16 @@ class _Windows:
         starts, stops = stream.gaps[firsts], stream.gaps[firsts + widths[items]] + 1
 
         digests = np.fromiter((xxh3_128_digest(stream.data[start:stop]) for start, stop in zip(starts, stops)), "S16")
-        _, distinct, patterns, uses = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
+        _, distinct, patterns = np.unique(digests, return_index=True, return_inverse=True)
         self.patterns = PatternSet(stream.data, starts[distinct].astype(np.int32), stops[distinct].astype(np.int32))
         self.widths = widths[items[distinct]].astype(np.int32)
-        self.item_ids = item_ids
-        self.owners = items[np.argsort(patterns)]
+
+        self.item_ids = np.array(sorted(set(item_ids) - {None}), object)
+        ranks = {item_id: rank for rank, item_id in enumerate(self.item_ids)}
+        owners = np.array([ranks.get(item_id, -1) for item_id in item_ids], np.int32)[items]
+        owners, patterns = owners[owners >= 0], patterns[owners >= 0]
+        uses = np.bincount(patterns, minlength=len(distinct))
+        self.owners = owners[np.argsort(patterns)]
         self.owner_offsets = np.cumulative_sum(uses, dtype=np.int32, include_initial=True)
 
     def search(self, texts: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray, list[str]]]:
@@ -127,4 +168,4 @@ class _Windows:
 
     def _owners(self, patterns: set[int]) -> list[str]:
         owners = [self.owners[self.owner_offsets[pattern] : self.owner_offsets[pattern + 1]] for pattern in patterns]
-        return sorted({self.item_ids[item] for item in np.unique(np.concatenate(owners))} - {None})
+        return self.item_ids[np.unique(np.concatenate(owners))].tolist()

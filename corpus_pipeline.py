@@ -58,7 +58,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have 5% or more of their words from ``benchmark``. Texts without words stay."""
-    judged = find_contamination(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    # Items without an id are not listed, so a passage that thousands of them share costs no more than any other.
+    unnamed = read_corpus_table(spark, sf_dir, "benchmark").withColumn("item_id", F.lit(None))
+    judged = find_contamination(_set_aside(docs), unnamed)
     return _restored(judged.where(~F.col("contaminated")), docs)
 
 
