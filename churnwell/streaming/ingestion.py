@@ -30,14 +30,23 @@ def load_raw_files(
 ) -> LiveTable:
     """Run the audit load on each file under ``raw_root`` once, without opening the files that are loaded.
 
-    Files that were rejected are tried again at each start. The table that is returned lists them.
+    Files that were rejected are tried again at each start. The table that is returned lists them, until they are
+    mended or taken out of the raw zone.
     """
-    for rejected in in_pages(materialize(audit.rejected_files()), "source_file", RETRIED_FILES_AT_ONCE):
+
+    def still_rejected() -> DataFrame:
+        rejected = materialize(audit.rejected_files())
+        if rejected.isEmpty():
+            return rejected
+        present = json_lines.list_staged_files(audit.spark, raw_root)
+        return materialize(rejected.join(present, "source_file", "left_semi"))
+
+    for rejected in in_pages(still_rejected(), "source_file", RETRIED_FILES_AT_ONCE):
         is_rejected = F.col("source_file").isin(rejected)
         audit.load(json_lines.read_staged_lines(audit.spark, raw_root).where(is_rejected), utc_now(), pattern)
     lines = json_lines.in_files(json_lines.stream_staged_lines(audit.spark, raw_root), pattern)
     query = start(lines, lambda rows, _: audit.load(rows, utc_now(), pattern), audit.root, interval)
-    return LiveTable(query, audit.rejected_files)
+    return LiveTable(query, still_rejected)
 
 
 def load_raw_lines(

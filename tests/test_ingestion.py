@@ -311,3 +311,16 @@ def test_old_files_are_loaded_and_any_number_of_rejected_ones_retried(spark, tmp
         (raw / f"{name}.jsonl").write_text("{}")
     os.utime(raw / "d.jsonl", (A_YEAR_AGO, A_YEAR_AGO))
     assert load_raw_files(audit, str(raw)).when_done().isEmpty() and audit.read().count() == 4
+
+
+def test_a_rejected_file_leaves_the_list_when_it_is_taken_out_but_stays_on_record(spark, tmp_path):
+    raw, audit = tmp_path / "raw", RawAudit(spark, str(tmp_path / "audit"))
+    raw.mkdir()
+    # Cut-off documents, made up for the test.
+    for name in ("gone", "still here"):
+        (raw / f"{name}.jsonl").write_text("{")
+    assert load_raw_files(audit, str(raw)).when_done().count() == 2
+    (raw / "gone.jsonl").unlink()
+    assert_rows(load_raw_files(audit, str(raw)).when_done(), [("still here.jsonl", 0, 1)])
+    (raw / "still here.jsonl").unlink()
+    assert load_raw_files(audit, str(raw)).when_done().isEmpty() and audit.rejected_files().count() == 2
