@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest, xxh32_digest
 
 from churnwell.errors import ConfigurationError
 from churnwell.llm import frames
 from churnwell.llm.hashing import block_hashes, octets
 from churnwell.llm.suffix_array import Segment, Suffix, common_prefix, repeats_around_seed
+from churnwell.llm.words import stretches
 from churnwell.operators.groups import greatest_per_key, stack
 from churnwell.operators.skew import broadcast_if_small
 
@@ -34,6 +35,8 @@ MAX_BUCKET = 512
 _SPLIT_FACTOR = 8
 _GROWTH_FACTOR = 32
 _WINDOWS_AT_ONCE = 2**18
+_CODE_BYTES = 4
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 Repeats = Iterable[tuple[int, list[Suffix]]]
 # What to keep of a bucket's repeats, as rows of: the segment's number, an offset in it, a length, the repeat's hash.
@@ -47,6 +50,7 @@ def remove_repeats(
     doc_id: str = "doc_id",
     max_bucket: int = MAX_BUCKET,
     whole_characters: bool = False,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut every occurrence of every string of ``min_length`` bytes or more that starts at two places or more.
 
@@ -54,17 +58,28 @@ def remove_repeats(
     the maximal runs cut, as byte offsets ``start`` and ``stop``, and ``kept_bytes``, the rest. A cut can fall inside
     a character; with ``whole_characters`` what is left of it goes too, so that the rest is valid UTF-8.
 
+    With ``min_words``, every run of that many words that starts at two places goes as well, however few bytes it has
+    and whatever ASCII white space parts its words. Words are told by a 32-bit hash; a collision cannot hide a run.
+
     Every row comes back, with its other columns. A repeated row repeats its text, so both copies lose it. A null text
-    is empty, and like any text shorter than ``min_length`` loses nothing.
+    is empty, and like any text that is too short for a repeat loses nothing.
     """
-    covered = _occurrences(_texts(docs, text, doc_id), _Seeding.of(min_length, max_bucket), _covered_stretches)
-    runs = _overlap_groups(covered.select("doc", "start", "stop").distinct(), "doc").groupBy("doc", "group")
-    spans = runs.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
-    key = frames.spare_name(docs, "doc")
-    by_doc = spans.groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_list("span")).alias("removed_spans"))
-
-    keyed = docs.withColumn(key, frames.document_key(doc_id, text)).drop("removed_spans")
-    joined = keyed.join(frames.settle(by_doc), key, "left").drop(key)
+    if min_words is not None and min_words < 1:
+        raise ConfigurationError("min_words must be at least 1")
+    texts, key = _texts(docs, text, doc_id), frames.spare_name(docs, "doc")
+    by_doc = _repeated_spans(texts, _Seeding.of(min_length, max_bucket)).toDF(key, "removed_spans")
+    keyed = docs.withColumn(key, frames.document_key(doc_id, text)).drop("removed_spans").join(by_doc, key, "left")
+
+    if min_words is not None:
+        coded = texts.withColumn("text", frames.per_text(_word_codes, "text", "binary"))
+        code_spans = _repeated_spans(coded, _Seeding.of(min_words * _CODE_BYTES, max_bucket))
+        name = frames.spare_name(docs, "code_spans")
+        keyed = keyed.join(code_spans.toDF(key, name), key, "left")
+        both = F.when(F.col(name).isNotNull(), F.struct(frames.utf8(text).alias("text"), "removed_spans", name))
+        united = frames.per_array(_united_spans, both, "array<struct<start: int, stop: int>>")
+        keyed = keyed.withColumn("removed_spans", F.coalesce(united, "removed_spans")).drop(name)
+
+    joined = keyed.drop(key)
     # Only the texts that lose something travel to Python.
     work = F.when(F.col("removed_spans").isNotNull(), F.struct(frames.utf8(text).alias("text"), "removed_spans"))
     cut = frames.per_array(partial(_cut_spans, whole_characters=whole_characters), work, "binary")
@@ -144,6 +159,19 @@ def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     return docs.select(frames.document_key(doc_id, text).alias("doc"), frames.utf8(text).alias("text"))
 
 
+def _word_codes(text: bytes) -> bytes:
+    """The text with ``_CODE_BYTES`` for each word, so that a number of words is a number of bytes."""
+    return b"".join(b"".join(map(xxh32_digest, stretch.split())) for stretch in stretches(text))
+
+
+def _repeated_spans(texts: DataFrame, seeding: _Seeding) -> DataFrame:
+    """Each ``doc`` that has repeated windows, with the maximal runs that they cover."""
+    covered = _occurrences(texts, seeding, _covered_stretches)
+    runs = _overlap_groups(covered.select("doc", "start", "stop").distinct(), "doc").groupBy("doc", "group")
+    spans = runs.agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
+    return frames.settle(spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans")))
+
+
 def _occurrences(texts: DataFrame, seeding: _Seeding, report: Report) -> DataFrame:
     """What ``report`` keeps of the repeats, placed in the documents: ``length`` bytes at ``start``, and again every
     ``stride`` bytes up to ``stop`` if the text is periodic there."""
@@ -328,6 +356,25 @@ def _overlap_groups(spans: DataFrame, within: str) -> DataFrame:
     return spans.withColumn("opens", F.col("start") > reached).withColumn("group", F.count_if("opens").over(ordered))
 
 
+def _united_spans(work: pa.StructArray) -> pa.Array:
+    """The maximal runs of bytes that lie in a span of the text, or among the words whose whole codes lie in one."""
+
+    def runs(marked: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+
+    def unite(text: bytes, spans: list[dict[str, int]] | None, code_spans: list[dict[str, int]]) -> list[tuple]:
+        words, removed = runs(_IN_WORD[np.frombuffer(text, np.uint8)]), np.zeros(len(text), bool)
+        for start, stop in map(dict.values, spans or []):
+            removed[start:stop] = True
+        for start, stop in map(dict.values, code_spans):
+            first, last = (start + _CODE_BYTES - 1) // _CODE_BYTES, stop // _CODE_BYTES - 1
+            removed[words[first, 0] : words[last, 1]] = True
+        return list(map(tuple, runs(removed).tolist()))
+
+    span_list = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+    return pa.array((unite(*row.as_py().values()) if row.is_valid else None for row in work), span_list)
+
+
 def _cut_spans(work: pa.StructArray, whole_characters: bool) -> pa.Array:
     def cut(text: bytes, removed_spans: list[dict[str, int]]) -> bytes:
         edges = [0, *(edge for span in removed_spans for edge in span.values()), len(text)]

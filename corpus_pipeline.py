@@ -42,11 +42,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut every passage of 400 bytes, or of over 50 words, that occurs twice, and bring ``n_chars`` up to date.
 
     A document that has only white space left goes. One that loses nothing stays as it is, even with a null text.
     """
-    cut = remove_repeats(_set_aside(docs), whole_characters=True)
+    cut = remove_repeats(_set_aside(docs), whole_characters=True, min_words=51)
     untouched, text = F.size("removed_spans") == 0, F.col("kept_bytes").cast("string")
     changes = {
         name: F.when(untouched, F.col(name)).otherwise(value.cast(docs.schema[name].dataType))

@@ -74,3 +74,21 @@ def test_a_resumed_run_repeats_only_the_stages_that_are_unfinished_or_out_of_dat
     add_file("benchmark")
     assert rows_and_calls(resume=True) == (2, [3, 4, 3])
     assert rows_and_calls(resume=False) == (2, [4, 5, 4])
+
+
+def test_a_repeated_passage_of_over_50_words_goes_however_few_bytes_it_has(spark):
+    # Made-up words, so short that neither passage reaches 400 bytes.
+    passage, shorter = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("é", 51), ("b", 50)))
+    long_word = "".join(map(str, range(200)))
+    cases = [
+        (f"one {passage} two", "one  two"),
+        (f"three\t{passage.replace(' ', ' \n')}", "three\t"),
+        (f"{passage} four x{long_word}x", " four xx"),
+        (f"y{long_word}y", "yy"),
+        (f"five {shorter} six",) * 2,
+        (f"seven {shorter} eight",) * 2,
+        (None, None),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert_rows(kept, [(n, text) for n, (_, text) in enumerate(cases)])
