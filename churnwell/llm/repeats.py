@@ -36,8 +36,10 @@ _SPLIT_FACTOR = 8
 _GROWTH_FACTOR = 32
 _WINDOWS_AT_ONCE = 2**18
 _CODE_BYTES = 4
+_SPANS = "array<struct<start: int, stop: int>>"
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
+Spelling = Callable[[bytes], bytes]
 Repeats = Iterable[tuple[int, list[Suffix]]]
 # What to keep of a bucket's repeats, as rows of: the segment's number, an offset in it, a length, the repeat's hash.
 Report = Callable[[Repeats], Iterable[tuple[int, int, int, bytes | None]]]
@@ -70,21 +72,21 @@ def remove_repeats(
     by_doc = _repeated_spans(texts, _Seeding.of(min_length, max_bucket)).toDF(key, "removed_spans")
     keyed = docs.withColumn(key, frames.document_key(doc_id, text)).drop("removed_spans").join(by_doc, key, "left")
 
+    name, code_spans = frames.spare_name(docs, "code_spans"), F.lit(None).cast(_SPANS)
     if min_words is not None:
-        coded = texts.withColumn("text", frames.per_text(_word_codes, "text", "binary"))
-        code_spans = _repeated_spans(coded, _Seeding.of(min_words * _CODE_BYTES, max_bucket))
-        name = frames.spare_name(docs, "code_spans")
-        keyed = keyed.join(code_spans.toDF(key, name), key, "left")
-        both = F.when(F.col(name).isNotNull(), F.struct(frames.utf8(text).alias("text"), "removed_spans", name))
-        united = frames.per_array(_united_spans, both, "array<struct<start: int, stop: int>>")
-        keyed = keyed.withColumn("removed_spans", F.coalesce(united, "removed_spans")).drop(name)
-
-    joined = keyed.drop(key)
-    # Only the texts that lose something travel to Python.
-    work = F.when(F.col("removed_spans").isNotNull(), F.struct(frames.utf8(text).alias("text"), "removed_spans"))
-    cut = frames.per_array(partial(_cut_spans, whole_characters=whole_characters), work, "binary")
-    kept = F.coalesce(cut, frames.utf8(text))
-    return joined.withColumns({"kept_bytes": kept, "removed_spans": F.coalesce("removed_spans", F.array())})
+        by_doc = _repeated_spans(texts, _Seeding.of(min_words * _CODE_BYTES, max_bucket, _word_codes))
+        keyed, code_spans = keyed.join(by_doc.toDF(key, name), key, "left"), F.col(name)
+
+    # Only the texts that lose something travel to Python, and once: a second call would need a second worker.
+    loses = F.col("removed_spans").isNotNull() | code_spans.isNotNull()
+    work = F.when(loses, F.struct(frames.utf8(text).alias("text"), "removed_spans", code_spans.alias("code_spans")))
+    cut = frames.per_array(partial(_cut_spans, whole_characters=whole_characters), work, f"spans {_SPANS}, kept binary")
+    result = frames.spare_name(docs, "cut")
+    added = {
+        "removed_spans": F.coalesce(F.col(result)["spans"], F.array()),
+        "kept_bytes": F.coalesce(F.col(result)["kept"], frames.utf8(text)),
+    }
+    return keyed.withColumn(result, cut).withColumns(added).drop(key, name, result)
 
 
 def maximal_repeats(
@@ -120,17 +122,22 @@ def maximal_repeats(
 
 @dataclass(frozen=True)
 class _Seeding:
-    """A window's seed starts in its first ``reach`` bytes, a power of two, and is as long as that allows."""
+    """A window's seed starts in its first ``reach`` bytes, a power of two, and is as long as that allows.
+
+    ``spell`` gives the bytes that are searched for a text. The task that reads the text applies it: as a column of its
+    own it would take a second Python worker for each core, and idle workers keep their memory through later jobs.
+    """
 
     min_length: int
     reach: int
     max_bucket: int
+    spell: Spelling
 
     @classmethod
-    def of(cls, min_length: int, max_bucket: int) -> _Seeding:
+    def of(cls, min_length: int, max_bucket: int, spell: Spelling = bytes) -> _Seeding:
         if min_length < 2 or max_bucket < 1:
             raise ConfigurationError("min_length must be at least 2 and max_bucket at least 1")
-        return cls(min_length, 2 ** ((min_length * 3 // 4).bit_length() - 1), max_bucket)
+        return cls(min_length, 2 ** ((min_length * 3 // 4).bit_length() - 1), max_bucket, spell)
 
     @property
     def seed_length(self) -> int:
@@ -179,7 +186,7 @@ def _occurrences(texts: DataFrame, seeding: _Seeding, report: Report) -> DataFra
     shared_seeds = frames.settle(places.groupBy("seed").agg(F.sum("times").alias("times")).where("times > 1"))
     places = frames.settle(places.join(shared_seeds, "seed", "left_semi"))
 
-    found = frames.settle(_search(frames.settle(_distinct_segments(places, texts)), seeding, report))
+    found = frames.settle(_search(frames.settle(_distinct_segments(places, texts, seeding.spell)), seeding, report))
     stride, start = F.col("size") - seeding.min_length + 1, F.col("start") + F.col("offset")
     stop = start + (F.col("times") - 1) * stride + F.col("length")
     return places.join(found, "segment").select(
@@ -197,29 +204,30 @@ def _segment_places(texts: DataFrame, seeding: _Seeding) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc, text in frames.rows_of(batches):
-            for segment, run in groupby(describe(text), itemgetter(0)):
+            for segment, run in groupby(describe(seeding.spell(text)), itemgetter(0)):
                 yield doc, *segment, next(run)[1], 1 + sum(1 for _ in run)
 
     columns = "seed long, segment binary, lead int, size int, start int, times int"
     return frames.map_to_rows(texts, places, f"doc {frames.type_of(texts, 'doc')}, {columns}")
 
 
-def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _distinct_segments(places: DataFrame, texts: DataFrame, spell: Spelling) -> DataFrame:
     """Each segment's bytes, read from one of its places, and whether it has others."""
     distinct = places.groupBy("seed", "segment", "lead", "size").agg(
         F.min(F.struct("doc", "start")).alias("place"), (F.sum("times") > 1).alias("copied")
     )
-    return _with_bytes(distinct.select("seed", "segment", "lead", "copied", "place.*", "size"), texts)
+    return _with_bytes(distinct.select("seed", "segment", "lead", "copied", "place.*", "size"), texts, spell)
 
 
-def _with_bytes(requests: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(requests: DataFrame, texts: DataFrame, spell: Spelling = bytes) -> DataFrame:
     """Replace ``doc``, ``start`` and ``size`` with the ``text`` there. A negative size reads backwards."""
     carried = requests.drop("doc", "start", "size")
     by_doc = requests.groupBy("doc").agg(F.collect_list(F.struct(*carried.columns, "start", "size")).alias("wanted"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, copies in groupby(frames.rows_of(batches), itemgetter(0)):
-            _, text, wanted = next(copies)
+            _, written, wanted = next(copies)
+            text = spell(written)
             for *others, start, size in map(dict.values, wanted):
                 yield *others, text[start : start + size] if size > 0 else text[max(start + size, 0) : start][::-1]
 
@@ -356,29 +364,29 @@ def _overlap_groups(spans: DataFrame, within: str) -> DataFrame:
     return spans.withColumn("opens", F.col("start") > reached).withColumn("group", F.count_if("opens").over(ordered))
 
 
-def _united_spans(work: pa.StructArray) -> pa.Array:
+def _united_spans(text: bytes, spans: list[dict[str, int]], code_spans: list[dict[str, int]]) -> list[dict[str, int]]:
     """The maximal runs of bytes that lie in a span of the text, or among the words whose whole codes lie in one."""
 
     def runs(marked: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
 
-    def unite(text: bytes, spans: list[dict[str, int]] | None, code_spans: list[dict[str, int]]) -> list[tuple]:
-        words, removed = runs(_IN_WORD[np.frombuffer(text, np.uint8)]), np.zeros(len(text), bool)
-        for start, stop in map(dict.values, spans or []):
-            removed[start:stop] = True
-        for start, stop in map(dict.values, code_spans):
-            first, last = (start + _CODE_BYTES - 1) // _CODE_BYTES, stop // _CODE_BYTES - 1
-            removed[words[first, 0] : words[last, 1]] = True
-        return list(map(tuple, runs(removed).tolist()))
-
-    span_list = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
-    return pa.array((unite(*row.as_py().values()) if row.is_valid else None for row in work), span_list)
+    words, removed = runs(_IN_WORD[np.frombuffer(text, np.uint8)]), np.zeros(len(text), bool)
+    for start, stop in map(dict.values, spans):
+        removed[start:stop] = True
+    for start, stop in map(dict.values, code_spans):
+        first, last = (start + _CODE_BYTES - 1) // _CODE_BYTES, stop // _CODE_BYTES - 1
+        removed[words[first, 0] : words[last, 1]] = True
+    return [{"start": start, "stop": stop} for start, stop in runs(removed).tolist()]
 
 
 def _cut_spans(work: pa.StructArray, whole_characters: bool) -> pa.Array:
-    def cut(text: bytes, removed_spans: list[dict[str, int]]) -> bytes:
-        edges = [0, *(edge for span in removed_spans for edge in span.values()), len(text)]
+    """For each text, the runs that it loses and the bytes that it keeps."""
+
+    def cut(text: bytes, removed_spans: list[dict[str, int]] | None, code_spans: list[dict[str, int]] | None) -> tuple:
+        spans = _united_spans(text, removed_spans or [], code_spans) if code_spans else removed_spans
+        edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
         parts = (text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+        return spans, b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
 
-    return pa.array((cut(**row.as_py()) if row.is_valid else None for row in work), pa.binary())
+    result = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept": pa.binary()})
+    return pa.array((cut(**row.as_py()) if row.is_valid else None for row in work), result)

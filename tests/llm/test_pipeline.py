@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from churnwell.llm import frames
 from tests.compare import assert_rows
 from tests.llm.corpus import SYLLABLES, awkward_rows, plain_ids, prose, write_corpus
 from tests.stops import stopped_at
@@ -92,3 +94,16 @@ def test_a_repeated_passage_of_over_50_words_goes_however_few_bytes_it_has(spark
     docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
     kept = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert_rows(kept, [(n, text) for n, (_, text) in enumerate(cases)])
+
+
+def test_cutting_passages_takes_one_python_worker_for_a_task(spark, monkeypatch, capsys):
+    stored = Mock(side_effect=frames.materialize)
+    monkeypatch.setattr(frames, "materialize", stored)
+    kept = corpus_pipeline.cut_repeated_passages(spark, awkward_rows(spark, prose(3, 100)), "")
+
+    def python_steps(frame) -> int:
+        frame.select("*").explain()
+        return len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out))
+
+    assert max(python_steps(call.args[0]) for call in stored.call_args_list) == 1
+    assert python_steps(kept) == 1
