@@ -15,7 +15,7 @@ from churnwell.llm.frames import utf8
 from churnwell.llm.language import fit_language_model, identify_language
 from churnwell.llm.licenses import MIN_SIMILARITY, fit_license_model, scan_licenses
 from churnwell.llm.packing import pack_documents
-from churnwell.llm.repeats import remove_repeats
+from churnwell.llm.repeats import PASSAGE_WORDS, remove_repeats
 from churnwell.llm.sharding import assign_shards
 from churnwell.llm.simhash import near_duplicate_groups
 from churnwell.llm.token_files import read_token_files, write_token_files
@@ -45,14 +45,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut, and a hash of the rest."""
+    """What each document loses when all repeated strings of 400 bytes are cut, and a hash of the rest.
+
+    A passage of over 50 words can have fewer bytes, and then stays. ``n_repeated_words`` counts the words of all
+    repeated passages of over 50 words, cut or not.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
     n_bytes = F.octet_length(utf8("text")).cast("long")
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    n_words = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return remove_repeats(docs, min_words=PASSAGE_WORDS, cut_words=False).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         _size("removed_spans").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
     )
 
 

@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest, xxh32_digest
 
@@ -30,6 +30,7 @@ from churnwell.operators.groups import greatest_per_key, stack
 from churnwell.operators.skew import broadcast_if_small
 
 MIN_LENGTH = 400
+PASSAGE_WORDS = 51
 MAX_BUCKET = 512
 
 _SPLIT_FACTOR = 8
@@ -53,6 +54,7 @@ def remove_repeats(
     max_bucket: int = MAX_BUCKET,
     whole_characters: bool = False,
     min_words: int | None = None,
+    cut_words: bool = True,
 ) -> DataFrame:
     """Cut every occurrence of every string of ``min_length`` bytes or more that starts at two places or more.
 
@@ -62,6 +64,8 @@ def remove_repeats(
 
     With ``min_words``, every run of that many words that starts at two places goes as well, however few bytes it has
     and whatever ASCII white space parts its words. Words are told by a 32-bit hash; a collision cannot hide a run.
+    ``repeated_words`` then lists the stretches that such runs cover, as word offsets ``start`` and ``stop``. Without
+    ``cut_words`` they are only listed, and ``min_length`` alone decides what is cut.
 
     Every row comes back, with its other columns. A repeated row repeats its text, so both copies lose it. A null text
     is empty, and like any text that is too short for a repeat loses nothing.
@@ -72,21 +76,25 @@ def remove_repeats(
     by_doc = _repeated_spans(texts, _Seeding.of(min_length, max_bucket)).toDF(key, "removed_spans")
     keyed = docs.withColumn(key, frames.document_key(doc_id, text)).drop("removed_spans").join(by_doc, key, "left")
 
-    name, code_spans = frames.spare_name(docs, "code_spans"), F.lit(None).cast(_SPANS)
+    word_spans = F.lit(None).cast(_SPANS)
     if min_words is not None:
-        by_doc = _repeated_spans(texts, _Seeding.of(min_words * _CODE_BYTES, max_bucket, _word_codes))
-        keyed, code_spans = keyed.join(by_doc.toDF(key, name), key, "left"), F.col(name)
+        coded = _repeated_spans(texts, _Seeding.of(min_words * _CODE_BYTES, max_bucket, _word_codes))
+        by_doc = coded.select(F.col("doc").alias(key), F.transform("spans", _whole_words).alias("repeated_words"))
+        keyed = keyed.drop("repeated_words").join(by_doc, key, "left")
+        keyed = keyed.withColumn("repeated_words", F.coalesce("repeated_words", F.array()))
+        if cut_words:
+            word_spans = F.when(F.size("repeated_words") > 0, F.col("repeated_words"))
 
     # Only the texts that lose something travel to Python, and once: a second call would need a second worker.
-    loses = F.col("removed_spans").isNotNull() | code_spans.isNotNull()
-    work = F.when(loses, F.struct(frames.utf8(text).alias("text"), "removed_spans", code_spans.alias("code_spans")))
+    loses = F.col("removed_spans").isNotNull() | word_spans.isNotNull()
+    work = F.when(loses, F.struct(frames.utf8(text).alias("text"), "removed_spans", word_spans.alias("word_spans")))
     cut = frames.per_array(partial(_cut_spans, whole_characters=whole_characters), work, f"spans {_SPANS}, kept binary")
     result = frames.spare_name(docs, "cut")
     added = {
         "removed_spans": F.coalesce(F.col(result)["spans"], F.array()),
         "kept_bytes": F.coalesce(F.col(result)["kept"], frames.utf8(text)),
     }
-    return keyed.withColumn(result, cut).withColumns(added).drop(key, name, result)
+    return keyed.withColumn(result, cut).withColumns(added).drop(key, result)
 
 
 def maximal_repeats(
@@ -171,6 +179,12 @@ def _word_codes(text: bytes) -> bytes:
     return b"".join(b"".join(map(xxh32_digest, stretch.split())) for stretch in stretches(text))
 
 
+def _whole_words(span: Column) -> Column:
+    """The words whose codes lie wholly in a span of ``_word_codes``."""
+    start, stop = F.ceil(span["start"] / _CODE_BYTES), F.floor(span["stop"] / _CODE_BYTES)
+    return F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop"))
+
+
 def _repeated_spans(texts: DataFrame, seeding: _Seeding) -> DataFrame:
     """Each ``doc`` that has repeated windows, with the maximal runs that they cover."""
     covered = _occurrences(texts, seeding, _covered_stretches)
@@ -364,8 +378,8 @@ def _overlap_groups(spans: DataFrame, within: str) -> DataFrame:
     return spans.withColumn("opens", F.col("start") > reached).withColumn("group", F.count_if("opens").over(ordered))
 
 
-def _united_spans(text: bytes, spans: list[dict[str, int]], code_spans: list[dict[str, int]]) -> list[dict[str, int]]:
-    """The maximal runs of bytes that lie in a span of the text, or among the words whose whole codes lie in one."""
+def _united_spans(text: bytes, spans: list[dict[str, int]], word_spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """The maximal runs of bytes that lie in a span of the text's bytes or in a span of its words."""
 
     def runs(marked: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
@@ -373,17 +387,16 @@ def _united_spans(text: bytes, spans: list[dict[str, int]], code_spans: list[dic
     words, removed = runs(_IN_WORD[np.frombuffer(text, np.uint8)]), np.zeros(len(text), bool)
     for start, stop in map(dict.values, spans):
         removed[start:stop] = True
-    for start, stop in map(dict.values, code_spans):
-        first, last = (start + _CODE_BYTES - 1) // _CODE_BYTES, stop // _CODE_BYTES - 1
-        removed[words[first, 0] : words[last, 1]] = True
+    for start, stop in map(dict.values, word_spans):
+        removed[words[start, 0] : words[stop - 1, 1]] = True
     return [{"start": start, "stop": stop} for start, stop in runs(removed).tolist()]
 
 
 def _cut_spans(work: pa.StructArray, whole_characters: bool) -> pa.Array:
     """For each text, the runs that it loses and the bytes that it keeps."""
 
-    def cut(text: bytes, removed_spans: list[dict[str, int]] | None, code_spans: list[dict[str, int]] | None) -> tuple:
-        spans = _united_spans(text, removed_spans or [], code_spans) if code_spans else removed_spans
+    def cut(text: bytes, removed_spans: list[dict[str, int]] | None, word_spans: list[dict[str, int]] | None) -> tuple:
+        spans = _united_spans(text, removed_spans or [], word_spans) if word_spans else removed_spans
         edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
         parts = (text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
         return spans, b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)

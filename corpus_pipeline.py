@@ -19,7 +19,7 @@ from churnwell.llm.decontamination import find_contamination
 from churnwell.llm.language import fit_language_model, identify_language
 from churnwell.llm.packing import pack_documents
 from churnwell.llm.queries import read_corpus_table
-from churnwell.llm.repeats import remove_repeats
+from churnwell.llm.repeats import PASSAGE_WORDS, remove_repeats
 from churnwell.llm.simhash import drop_near_duplicates
 from churnwell.operators.groups import stack
 from churnwell.session import build_session, run_folder
@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that has only white space left goes. One that loses nothing stays as it is, even with a null text.
     """
-    cut = remove_repeats(_set_aside(docs), whole_characters=True, min_words=51)
+    cut = remove_repeats(_set_aside(docs), whole_characters=True, min_words=PASSAGE_WORDS)
     untouched, text = F.size("removed_spans") == 0, F.col("kept_bytes").cast("string")
     changes = {
         name: F.when(untouched, F.col(name)).otherwise(value.cast(docs.schema[name].dataType))

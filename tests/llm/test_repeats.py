@@ -16,7 +16,7 @@ from churnwell.llm import queries
 from churnwell.llm.repeats import maximal_repeats, remove_repeats
 from churnwell.llm.suffix_array import DIVERSE, EnhancedSuffixArray, Suffix
 from tests.compare import assert_rows
-from tests.llm.corpus import awkward_rows, documents, prose, read_texts
+from tests.llm.corpus import awkward_rows, documents, prose, read_texts, write_corpus
 from tests.stops import lose_executor_state
 
 
@@ -35,6 +35,15 @@ def cut_by_counting(texts: list[bytes], length: int) -> list[tuple[list[tuple[in
     return results
 
 
+def repeated_words_by_counting(texts: list[bytes], length: int) -> list[int]:
+    """How many of each text's words lie in a run of ``length`` words that starts at two places."""
+    split = (tuple(text.split()) for text in texts)
+    runs = [[hash(words[start : start + length]) for start in range(len(words) - length + 1)] for words in split]
+    counts = Counter(run for of_text in runs for run in of_text)
+    starts = ([start for start, run in enumerate(of_text) if counts[run] > 1] for of_text in runs)
+    return [len({word for start in of_text for word in range(start, start + length)}) for of_text in starts]
+
+
 def maximal_by_definition(text: bytes, min_length: int) -> set[tuple[int, frozenset[int]]]:
     places = defaultdict(set)
     for start in range(len(text)):
@@ -79,9 +88,20 @@ def test_the_query_cuts_what_counting_every_window_cuts(spark, corpus_dir):
         (doc_id, len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), cut_by_counting(list(texts.values()), 400))
     ]
+    expected = [(*row, words) for row, words in zip(expected, repeated_words_by_counting(list(texts.values()), 51))]
     assert_rows(queries.suffix_array_dedup(spark, corpus_dir), expected)
 
 
+def test_the_query_reports_repeated_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    # Made-up words, so short that only the last passage reaches 400 bytes.
+    fifty, over, long = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("abc", (50, 51, 150)))
+    texts = [f"one {fifty}", f"{fifty} two", f"three {over} four", over.replace(" ", "\n"), long, long, None]
+    data_dir = write_corpus(tmp_path, {"documents": [(n, text, "aa", "made up", 0) for n, text in enumerate(texts)]})
+    found = queries.suffix_array_dedup(spark, data_dir).select("doc_id", "n_removed", "n_repeated_words")
+    expected = [(0, 0), (0, 0), (0, 51), (0, 51), (len(long), 150), (len(long), 150), (0, 0)]
+    assert_rows(found, [(n, *counts) for n, counts in enumerate(expected)])
+
+
 @pytest.mark.parametrize(("min_length", "max_bucket"), [(6, 512), (30, 1), (50, 6)])
 def test_splitting_crowded_buckets_loses_nothing_and_neither_does_a_lost_executor(
     spark, as_if_large, min_length, max_bucket
